@@ -1,15 +1,33 @@
 """Dividing a stored table so that a delivery touches little of it."""
 
-BLOCKS = 4096
-KEYS_PER_BLOCK = 1_000_000
+# A block spans at least 2 ** 13 keys, and about one in 2 ** 6 of all keys up to it.
+_LEAST_WIDTH_BITS = 13
+_SHARE_BITS = 6
+_HASHED_BLOCKS = 64
 
+DAYS_PER_BLOCK = 32
+_DAY_BLOCKS = 4096
 
-def key_block(key: str, keys_per_block: int = KEYS_PER_BLOCK) -> str:
-    """One of ``BLOCKS`` numbers, the same for a run of neighbouring keys.
+
+def key_block(key: str) -> str:
+    """The first key of the block of neighbouring keys that a key belongs to.
 
     Order numbers grow with time, so a night's lines fall into a few blocks, where a hash would
-    scatter them over all. The numbers wrap, so choose ``keys_per_block`` near the expected count
-    of keys divided by ``BLOCKS``. Keys that are not numbers are hashed.
+    scatter them over all. Blocks widen as the keys grow: each holds around a hundredth of a table
+    of any size, and there are never more than 6,000. Keys that are not numbers are hashed.
     """
-    run = f"coalesce(try_cast({key} AS bigint) div {keys_per_block}, xxhash64({key}))"
-    return f"int(pmod({run}, {BLOCKS}))"
+    number = f"try_cast({key} AS bigint)"
+    bits = f"greatest(int(log2(abs(double({number})))) - {_SHARE_BITS}, {_LEAST_WIDTH_BITS})"
+    first_key = f"shiftleft(shiftright({number}, {bits}), {bits})"
+    return f"coalesce({first_key}, pmod(xxhash64({key}), {_HASHED_BLOCKS}))"
+
+
+def day_block(day_number: str) -> str:
+    """The same number for about a month of consecutive days; it wraps after 350 years."""
+    return f"int(pmod(floor({day_number} / {DAYS_PER_BLOCK}), {_DAY_BLOCKS}))"
+
+
+def day_blocks_around(block: int, days: int) -> list[int]:
+    """The blocks that hold some day at most ``days`` away from a day of the given one."""
+    reach = -(-days // DAYS_PER_BLOCK)
+    return [(block + step) % _DAY_BLOCKS for step in range(-reach, reach + 1)]

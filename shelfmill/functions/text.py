@@ -1,12 +1,14 @@
 """Values as the plain text that the Bronze layer holds."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 # The space and every control character below it.
 _BLANKS = "".join(f"\\u{code:04x}" for code in range(0x21))
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# The metadata key of a column whose text is known to be trimmed.
+_TRIMMED = "trimmed"
 
 
 def quoted(name: str) -> str:
@@ -19,6 +21,11 @@ def ddl(column_types: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in column_types.items())
 
 
+def bronze_schema(columns: Iterable[str]) -> StructType:
+    """Text columns that were trimmed on landing, and are marked so that no job does it again."""
+    return StructType([StructField(name, StringType(), True, {_TRIMMED: True}) for name in columns])
+
+
 def trimmed(text: str) -> str:
     """Text without outer blanks and control characters; null if nothing is left."""
     return f"nullif(btrim({text}, '{_BLANKS}'), '')"
@@ -29,15 +36,16 @@ def ascii_lower(text: str) -> str:
     return f"translate({text}, '{_ASCII_UPPER}', '{_ASCII_UPPER.lower()}')"
 
 
-def as_text(value: str, data_type: DataType) -> str:
-    """A value of any scalar type as plain text.
+def as_text(column: StructField) -> str:
+    """A column of any scalar type as plain text.
 
     Tools without nullable integers export keys as floating point. Whole values therefore lose
     their ``.0``, or they would never equal the same key exported as an integer.
     """
-    if isinstance(data_type, StringType):
-        return trimmed(value)
-    if isinstance(data_type, (FloatType, DoubleType)):
+    value = quoted(column.name)
+    if isinstance(column.dataType, StringType):
+        return value if column.metadata.get(_TRIMMED) else trimmed(value)
+    if isinstance(column.dataType, (FloatType, DoubleType)):
         whole = f"try_cast({value} AS bigint)"
         return f"if({value} = {whole}, CAST({whole} AS string), CAST({value} AS string))"
     return f"CAST({value} AS string)"

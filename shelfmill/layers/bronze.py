@@ -7,14 +7,15 @@ from collections.abc import Iterable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType, IntegralType, StringType
 
-from shelfmill.functions.text import as_text, ddl, quoted
+from shelfmill.functions.text import as_text, bronze_schema, ddl, quoted
 from shelfmill.layers.jobs import BRONZE, run_jobs
-from shelfmill.operators.frames import literal_rows, spread
+from shelfmill.operators.frames import literal_rows, spread_and_count
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import ALL_TABLES, ITEM, STORE_SALES
 from shelfmill.sources.csv_files import ROWS_PER_FILE, read_csv, write_csv
-from shelfmill.sources.files import Location
+from shelfmill.sources.files import Location, require_apart
 from shelfmill.sources.raw import RawSources
 from shelfmill.sources.receipts import (
     Attempt,
@@ -37,10 +38,19 @@ def file_tier(row_count: int) -> int:
     return next((files for rows, files in FILE_TIERS if row_count > rows), 1)
 
 
-def to_text(rows: DataFrame) -> DataFrame:
-    """Every column as Bronze text: plain digits, ISO dates, and text without outer blanks."""
-    names = [(quoted(column.name), column.dataType) for column in rows.schema]
-    return rows.selectExpr(*(f"{as_text(name, data_type)} AS {name}" for name, data_type in names))
+def as_landed(rows: DataFrame) -> DataFrame:
+    """The rows in a form that the CSV writer turns into Bronze text.
+
+    The writer itself trims text and prints exact numbers plainly, which is cheaper than casting.
+    """
+    return rows.selectExpr(
+        *(
+            quoted(column.name)
+            if isinstance(column.dataType, (StringType, IntegralType, DecimalType))
+            else f"{as_text(column)} AS {quoted(column.name)}"
+            for column in rows.schema
+        )
+    )
 
 
 def land_table(
@@ -53,16 +63,16 @@ def land_table(
     """Replace one Bronze folder with the rows.
 
     The tier is met by bounding the rows per file, so a large source needs no shuffle and gets as
-    many files as its size calls for. Counting a Parquet source reads only its footers. With
-    ``verify``, the written rows are counted by reading them back and not on their way out.
+    many files as its size calls for. With ``verify``, the written rows are counted by reading
+    them back and not on their way out.
     """
     spark = rows.sparkSession
     folder = f"{bronze_dir}/{name}"
     columns = dict.fromkeys(rows.columns, "string")
-    rows_in = rows.count()
+    rows, rows_in = spread_and_count(rows)
     rows_per_file = min(ceil(max(rows_in, 1) / file_tier(rows_in)), ROWS_PER_FILE)
-    text, written = counted(to_text(spread(rows, rows_in)))
-    write_csv(text, folder, rows_per_file)
+    landed, written = counted(as_landed(rows))
+    write_csv(landed, folder, rows_per_file)
     rows_out = read_csv(spark, folder, ddl(columns)).count() if verify else written.get["rows"]
     if rows_out != rows_in:
         raise IncompleteOutput(f"{folder} holds {rows_out} of {rows_in} rows")
@@ -81,7 +91,7 @@ def open_bronze(spark: SparkSession, bronze_dir: str, name: str) -> tuple[DataFr
     folder = f"{bronze_dir}/{name}"
     receipt = read_receipt(spark, folder)
     if receipt:
-        return read_csv(spark, folder, receipt.schema), receipt.rows_out
+        return read_csv(spark, folder, bronze_schema(receipt.columns)), receipt.rows_out
     if not Location(spark, f"{folder}/_SUCCESS").exists():
         raise IncompleteOutput(f"there is no completely written Bronze table in {folder}")
     rows = read_csv(spark, folder)
@@ -97,6 +107,7 @@ def run_bronze(
     verify: bool = False,
 ) -> list[Receipt]:
     """Land the sources of the given tables. The raw files are only read."""
+    require_apart(spark, source_dir, bronze_dir)
     sources = RawSources(spark, source_dir)
     attempt = attempt or Attempt()
 

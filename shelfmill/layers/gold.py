@@ -14,6 +14,7 @@ from shelfmill.plans.channels import CATALOG, WEB, sales_lines
 from shelfmill.plans.extracts import ALL_EXTRACTS, ExtractSpec, build_extract
 from shelfmill.plans.lake import Lake
 from shelfmill.sources.csv_files import read_csv, write_csv
+from shelfmill.sources.files import require_apart
 from shelfmill.sources.receipts import (
     Attempt,
     IncompleteOutput,
@@ -40,7 +41,7 @@ def publish(
         GOLD, name, dict(rows.dtypes), rows_in, totals["rows"], attempt, str(totals["amount"])
     )
     write_receipt(rows.sparkSession, folder, receipt)
-    log.info("gold %s: %d rows worth %s written to %s", name, totals["rows"], receipt.amount, folder)
+    log.info("gold %s: %d rows worth %s in %s", name, receipt.rows_out, receipt.amount, folder)
     return receipt
 
 
@@ -61,6 +62,7 @@ def run_gold(
     attempt: Attempt | None = None,
 ) -> list[Receipt]:
     """Publish extracts from an existing Silver layer, which is only read."""
+    require_apart(spark, silver_dir, gold_dir)
     lake = Lake(spark, silver_dir=silver_dir)
     attempt = attempt or Attempt()
 

@@ -17,6 +17,7 @@ from shelfmill.plans.extracts import ALL_EXTRACTS
 from shelfmill.plans.tables import TABLES
 from shelfmill.settings import Settings
 from shelfmill.sources.csv_files import read_csv
+from shelfmill.sources.files import require_apart
 from shelfmill.sources.receipts import Attempt, Receipt, read_receipt
 from shelfmill.sources.scratch import temporary_folder
 from shelfmill.sources.silver_store import SilverStore
@@ -81,6 +82,7 @@ def run_layers(spark: SparkSession, settings: Settings, run_id: str | None = Non
     ``run_id``, such as the business date, to do only what that run has not completed yet. What
     is complete is learned from the receipts in the folders, so any process can resume a run.
     """
+    require_apart(spark, *settings.folders)
     earlier = stored_receipts(spark, settings) if run_id else []
     progress = _Progress(r for r in earlier if r.attempt.run_id == run_id)
     tries = max((r.attempt.number for r in progress.receipts.values()), default=0)

@@ -9,18 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.layers.bronze import open_bronze
 from shelfmill.layers.jobs import SILVER, run_jobs
-from shelfmill.operators.cleanse import (
-    apply_types,
-    cast_keys,
-    fill_missing,
-    keep_valid,
-    rejected,
-    require_columns,
-    standardise,
-)
-from shelfmill.operators.frames import spread
+from shelfmill.operators.cleanse import Cleanser
+from shelfmill.operators.frames import spread_and_count
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import ALL_TABLES
+from shelfmill.sources.files import require_apart
 from shelfmill.sources.raw import RawSources
 from shelfmill.sources.receipts import Attempt, IncompleteOutput, Receipt, counted, write_receipt
 from shelfmill.sources.silver_store import SilverStore
@@ -43,17 +36,25 @@ def load_table(
     """
     spark = delivery.sparkSession
     attempt = attempt or Attempt()
-    require_columns(delivery, spec)
+    # Rows are counted exactly only in a job of one stage, so only that can notice lost input.
+    watched, read = counted(delivery) if spec.works_row_by_row else (delivery, None)
+    cleanser = Cleanser(watched, spec)
     if rows_in == 0:
         log.warning("silver %s: the delivery is empty, so the table stays as it was", spec.name)
         SilverStore(spark, silver_dir).note_empty_delivery(spec.name)
         return Receipt(SILVER, spec.name, spec.column_types, 0, 0, attempt)
 
     folder = f"{silver_dir}/{spec.name}"
-    rows_out = _write_cleansed(delivery, rows_in, spec, folder)
+    rows_out, text_bytes = _write(cleanser.standardised(), spec, folder)
+    if read and read.get["rows"] != rows_in:
+        raise IncompleteOutput(f"{rows_in} rows were delivered, but {read.get['rows']} were read")
     if quarantine_dir:
-        rejected(delivery, spec).write.parquet(f"{quarantine_dir}/{spec.name}", mode="overwrite")
-    receipt = Receipt(SILVER, spec.name, spec.column_types, rows_in, rows_out, attempt)
+        rejected = Cleanser(delivery, spec).rejected()
+        rejected.write.parquet(f"{quarantine_dir}/{spec.name}", mode="overwrite")
+
+    receipt = Receipt(
+        SILVER, spec.name, spec.column_types, rows_in, rows_out, attempt, text_bytes=text_bytes
+    )
     write_receipt(spark, folder, receipt)
     log.info(
         "silver %s: %d rows read, %d dropped, %d written to %s",
@@ -66,27 +67,21 @@ def load_table(
     return receipt
 
 
-def _write_cleansed(delivery: DataFrame, rows_in: int, spec: TableSpec, folder: str) -> int:
-    """Cleanse, count and write in a single pass, and return the number of rows written."""
-    if spec.unique_by or spec.file_limit:
-        kept = standardise(delivery, spec)
-        # Unlike coalesce, repartition leaves reading and cleansing spread over all tasks.
-        return _write(kept.repartition(spec.file_limit) if spec.file_limit else kept, folder)
-
-    # Counting here also keeps Spark from copying the parsers into the filter, so that each
-    # value is parsed once.
-    filled, read = counted(fill_missing(apply_types(delivery, spec), spec))
-    rows_out = _write(cast_keys(keep_valid(filled, spec), spec, "string"), folder)
-    rows_read = read.get["rows"]
-    if rows_read != rows_in:
-        raise IncompleteOutput(f"{rows_in} rows were delivered, but {rows_read} could be read")
-    return rows_out
+def _write(kept: DataFrame, spec: TableSpec, folder: str) -> tuple[int, dict[str, int] | None]:
+    """Replace the folder's content, and measure the rows on their way out.
 
-
-def _write(rows: DataFrame, folder: str) -> int:
-    rows, written = counted(rows)
-    rows.write.parquet(folder, mode="overwrite")
-    return written.get["rows"]
+    Gives their number and, for a dimension, the bytes of each text column, by which later jobs
+    decide whether they may broadcast it.
+    """
+    if spec.file_limit:
+        # Unlike coalesce, repartition leaves reading and cleansing spread over all tasks.
+        kept = kept.repartition(spec.file_limit)
+    texts = [] if spec.is_fact else [name for name, kind in kept.dtypes if kind == "string"]
+    kept, written = counted(kept, **{name: f"sum(octet_length({name}))" for name in texts})
+    writer = kept.write.option("maxRecordsPerFile", 0) if spec.file_limit else kept.write
+    writer.parquet(folder, mode="overwrite")
+    measured = written.get
+    return measured["rows"], {name: measured[name] or 0 for name in texts} or None
 
 
 def run_silver(
@@ -98,6 +93,7 @@ def run_silver(
     quarantine_dir: str | None = None,
 ) -> list[Receipt]:
     """Standardise tables of an existing Bronze layer, which is only read."""
+    require_apart(spark, bronze_dir, silver_dir, quarantine_dir)
 
     def landed(name: str) -> tuple[DataFrame, int]:
         return open_bronze(spark, bronze_dir, name)
@@ -118,12 +114,11 @@ def run_silver_from_sources(
     The result is the same as by way of Bronze. Use this when nobody needs the CSV copy, whose
     writing and parsing cost more than all the cleansing.
     """
+    require_apart(spark, source_dir, silver_dir, quarantine_dir)
     sources = RawSources(spark, source_dir)
 
     def raw(name: str) -> tuple[DataFrame, int]:
-        rows = sources.read(name)
-        row_count = rows.count()
-        return spread(rows, row_count), row_count
+        return spread_and_count(sources.read(name))
 
     return _load_tables(spark, raw, silver_dir, tables, attempt or Attempt(), quarantine_dir)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.functions.layout import KEYS_PER_BLOCK, key_block
-from shelfmill.operators.cleanse import apply_types, cast_keys, fill_missing, is_valid
+from shelfmill.functions.layout import key_block
+from shelfmill.operators.cleanse import Cleanser
 from shelfmill.plans.channels import common_names
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import CATALOG_SALES, CUSTOMER
@@ -20,12 +20,7 @@ class CurrentRows:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        spec: TableSpec,
-        tie_breakers: tuple[str, ...] = (),
-        keys_per_block: int = KEYS_PER_BLOCK,
+        self, spark: SparkSession, folder: str, spec: TableSpec, tie_breakers: tuple[str, ...] = ()
     ) -> None:
         self._spec = spec
         self.table = KeyedTable(
@@ -34,35 +29,28 @@ class CurrentRows:
             columns={**spec.column_types, "load_date": "date"},
             key=spec.key,
             greatest=("load_date", *tie_breakers),
-            block=key_block(spec.key[0], keys_per_block),
+            block=key_block(spec.key[0]),
         )
 
     def merge(self, delivery: DataFrame) -> None:
         """Cleanse and merge a delivery. A row that is invalid or lacks its key replaces nothing."""
-        spec = self._spec
-        filled = fill_missing(apply_types(delivery, spec, keep=["load_date"]), spec)
-        valid = filled.where(is_valid(spec)).dropna(subset=list(spec.key))
-        self.table.merge(cast_keys(valid, spec, "string"))
+        valid = Cleanser(delivery, self._spec).valid("date(load_date) AS load_date")
+        self.table.merge(valid.dropna(subset=list(self._spec.key)))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
 def current_sales_lines(
-    spark: SparkSession,
-    folder: str,
-    spec: TableSpec = CATALOG_SALES,
-    keys_per_block: int = KEYS_PER_BLOCK,
+    spark: SparkSession, folder: str, spec: TableSpec = CATALOG_SALES
 ) -> CurrentRows:
     """One row per order and item, in which corrected and resent lines replace earlier ones."""
     column = common_names(spec)
     tie_breakers = (column["net_paid"], column["quantity"])
-    return CurrentRows(spark, folder, spec, tie_breakers, keys_per_block)
+    return CurrentRows(spark, folder, spec, tie_breakers)
 
 
-def current_customers(
-    spark: SparkSession, folder: str, keys_per_block: int = KEYS_PER_BLOCK
-) -> CurrentRows:
+def current_customers(spark: SparkSession, folder: str) -> CurrentRows:
     """One record per customer. A newer record wins as a whole, its nulls included."""
     tie_breakers = ("try_cast(c_current_addr_sk AS bigint)", "c_email_address", "c_last_name")
-    return CurrentRows(spark, folder, CUSTOMER, tie_breakers, keys_per_block)
+    return CurrentRows(spark, folder, CUSTOMER, tie_breakers)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.functions.reporting import month_label, total
-from shelfmill.operators.cleanse import standardise
+from shelfmill.operators.cleanse import Cleanser
 from shelfmill.operators.frames import summarise
 from shelfmill.plans.channels import common_names, with_day
 from shelfmill.plans.spec import TableSpec
@@ -30,15 +30,20 @@ class MonthlySales:
         columns = {**spec.column_types, "sold_month": "string"}
         self._table = BatchTable(spark, folder, columns, partition_by="sold_month")
 
-    def load(self, batch_no: int, delivery: DataFrame, days: DataFrame) -> int:
+    def load(
+        self, batch_no: int, delivery: DataFrame, days: DataFrame, replace: bool = False
+    ) -> int:
         """Cleanse and add a delivery, dated by the calendar ``days``; return the rows written.
 
-        Loading a batch number again, after a failure or to correct it, replaces that batch.
+        A half-written batch is written anew. A complete one is skipped as a replay, unless it is
+        to ``replace`` what was loaded under its number.
         """
-        lines = standardise(delivery, self._spec).selectExpr(
-            "*", f"try_cast({self._column['sold_date_sk']} AS bigint) AS sold_date_sk"
-        )
-        dated = with_day(lines, days, "sold")
+        if self._table.has(batch_no) and not replace:
+            log.info("%s batch %d is already loaded", self._spec.name, batch_no)
+            return 0
+        lines = Cleanser(delivery, self._spec).standardised()
+        date_key = f"try_cast({self._column['sold_date_sk']} AS bigint) AS sold_date_sk"
+        dated = with_day(lines.selectExpr("*", date_key), days, "sold")
         written = self._table.write(
             batch_no, dated.selectExpr("*", f"{month_label('sold_day')} AS sold_month")
         )

@@ -35,28 +35,31 @@ def forecast_daily(demand: DataFrame, first: date, last: date, horizon: int) ->
     """
     training_days = (last - first).days + 1
     basis = _basis(training_days, horizon).tolist()
-    days = [(first + timedelta(days=offset), terms) for offset, terms in enumerate(basis)]
+    days = literal_rows(
+        demand.sparkSession,
+        [(first + timedelta(days=n), n >= training_days, terms) for n, terms in enumerate(basis)],
+        "day date, is_ahead boolean, terms array<double>",
+    )
     places = range(len(basis[0]))
-
-    past = literal_rows(demand.sparkSession, days[:training_days], "day date, terms array<double>")
     fits = summarise(
-        demand.join(F.broadcast(past), "day"),
+        demand.join(F.broadcast(days.where("NOT is_ahead")), "day"),
         ["series"],
         squares="sum(pow(units, 2))",
         **{f"weight_{place}": f"sum(units * terms[{place}])" for place in places},
     )
 
-    future = ", ".join(
-        f"DATE'{day}', array({', '.join(f'{term!r}D' for term in terms)})"
-        for day, terms in days[training_days:]
-    )
+    ahead = F.sequence(F.lit(last + timedelta(days=1)), F.lit(last + timedelta(days=horizon)))
     fitted = " + ".join(f"weight_{place} * terms[{place}]" for place in places)
     explained = " + ".join(f"pow(weight_{place}, 2)" for place in places)
-    return fits.selectExpr("*", f"explode(map({future})) AS (forecast_day, terms)").selectExpr(
-        "series",
-        "forecast_day",
-        f"{fitted} AS forecast",
-        f"sqrt(greatest(squares - ({explained}), 0) / {training_days}) AS train_rmse",
+    return (
+        fits.withColumn("day", F.explode(ahead))
+        .join(F.broadcast(days.where("is_ahead")), "day")
+        .selectExpr(
+            "series",
+            "day AS forecast_day",
+            f"{fitted} AS forecast",
+            f"sqrt(greatest(squares - ({explained}), 0) / {training_days}) AS train_rmse",
+        )
     )
 
 

@@ -56,10 +56,12 @@ def _free_places(purchases: DataFrame, shelves: DataFrame, top: int) -> DataFram
     pages = summarise(taken, ["customer_sk", "shelf"], bought="sum(bit_count(mask))").selectExpr(
         "*", f"explode(sequence(0L, (bought + {top - 1}) div {_PAGE})) AS page"
     )
-    free_bits = f"filter(sequence(0, {_PAGE - 1}), bit -> getbit(coalesce(mask, 0L), bit) = 0)"
+    last_bit = f"least(bit_count(mask) + {top}, {_PAGE}) - 1"
     return (
         pages.join(taken, page_key, "left")
-        .selectExpr("*", f"explode(slice({free_bits}, 1, {top})) AS bit")
+        .fillna({"mask": 0})
+        .selectExpr("*", f"explode(sequence(0, {last_bit})) AS bit")
+        .where(f"getbit(mask, bit) = 0 AND bit_count(~mask & ~shiftleft(-1L, bit)) < {top}")
         .selectExpr("customer_sk", "shelf", "bought", f"page * {_PAGE} + bit AS place")
     )
 
@@ -74,13 +76,13 @@ def recommend(purchases: DataFrame, categories: DataFrame, top: int) -> DataFram
     browsing = _BROWSING_WEIGHT / max(purchases.count(), 1)
     shelves = _shelves(purchases, categories)
     shelf_totals = summarise(shelves, ["shelf"], shelf_buyers="sum(buyers)")
-    habit = f"if(shelf = {_WHOLE_RANGE}, 0, bought / shelf_buyers)"
+    habit = F.expr(f"if(shelf = {_WHOLE_RANGE}, 0, bought / shelf_buyers)")
     scored = summarise(
         _free_places(purchases, shelves, top)
         .join(shelves, ["shelf", "place"])
         .join(materialised(shelf_totals), "shelf"),
         ["customer_sk", "product_id"],
-        score=f"max(buyers * ({habit} + {browsing!r}D))",
+        score=F.max(F.col("buyers") * (habit + browsing)),
     )
     rank = "row_number() OVER (PARTITION BY customer_sk ORDER BY score DESC, product_id)"
     ranked = scored.selectExpr("customer_sk", f"{rank} AS rec_rank", "product_id", "score")

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
-from math import log
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.functions.reporting import ratio
 from shelfmill.operators.frames import summarise
-from shelfmill.plans.channels import LINE_KEY, item_attributes, order_lines
+from shelfmill.plans.channels import LINE_KEY, item_attributes, sales_and_returns
 from shelfmill.plans.lake import Lake
-from shelfmill.sources.scratch import checkpointed, materialised
+from shelfmill.sources.scratch import materialised
 
 # A category's return rate is drawn towards the overall rate as if by so many average cases.
 _PRIOR_CASES = 20
@@ -22,6 +21,10 @@ _PRIOR_CASES = 20
 _PENALTY = 1e-4
 
 
+def _log_odds(rate: Column) -> Column:
+    return F.ln(rate / (1 - rate))
+
+
 def with_return_risk(training: DataFrame, cases: DataFrame) -> DataFrame:
     """Add ``risk`` to cases with ``category`` and ``discount``, learned from ``returned``.
 
@@ -29,26 +32,28 @@ def with_return_risk(training: DataFrame, cases: DataFrame) -> DataFrame:
     is fitted to the counts of alike cases, which gives the same weights as fitting to each case
     while its iterations no longer grow with the sales.
     """
-    cells = checkpointed(summarise(training, ["category", "discount", "returned"], cases="count(*)"))
-    returns = "sum(if(returned, cases, 0))"
-    (overall,) = cells.selectExpr(f"coalesce({ratio(returns, 'sum(cases)')}, 0)").first()
+    cells = materialised(
+        summarise(training, ["category", "discount", "returned"], cases="count(*)")
+    )
+    returned, seen = F.sum(F.col("cases") * F.col("returned").cast("int")), F.sum("cases")
+    overall = cells.select(F.try_divide(returned, seen)).first()[0] or 0.0
     if overall in (0, 1):
         return cases.withColumn("risk", F.lit(overall))
 
-    rate = f"({returns} + {_PRIOR_CASES * overall!r}D) / (sum(cases) + {_PRIOR_CASES})"
-    categories = materialised(summarise(cells, ["category"], odds=f"ln({rate} / (1 - {rate}))"))
-    odds = f"coalesce(odds, {log(overall / (1 - overall))!r}D)"
+    smoothed = (returned + _PRIOR_CASES * overall) / (seen + _PRIOR_CASES)
+    categories = materialised(summarise(cells, ["category"], odds=_log_odds(smoothed)))
+    features = [F.coalesce("odds", _log_odds(F.lit(overall))), F.col("discount")]
     examples = cells.join(categories, "category", "left").select(
-        F.expr("double(returned) AS label"),
-        array_to_vector(F.expr(f"array({odds}, discount)")).alias("features"),
+        F.col("returned").cast("double").alias("label"),
+        array_to_vector(F.array(*features)).alias("features"),
         "cases",
     )
     model = LogisticRegression(weightCol="cases", regParam=_PENALTY).fit(examples)
-    odds_weight, discount_weight = model.coefficients.toArray().tolist()
-    logit = f"{model.intercept!r}D + {odds_weight!r}D * {odds} + {discount_weight!r}D * discount"
-    return cases.join(categories, "category", "left").selectExpr(
-        *cases.columns, f"1 / (1 + exp(-({logit}))) AS risk"
-    )
+
+    # As a plain expression, scoring stays in generated code and builds no vector per case.
+    weighted = (weight * x for weight, x in zip(model.coefficients.toArray().tolist(), features))
+    risk = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+    return cases.join(categories, "category", "left").select(*cases.columns, risk.alias("risk"))
 
 
 def return_risk_model(
@@ -63,9 +68,10 @@ def return_risk_model(
     part in the score.
     """
     lake = Lake(spark, source_dir, silver_dir)
-    paid_share = f"coalesce({ratio('sum(sales_price)', 'sum(list_price)')}, 1)"
-    lines = order_lines(
-        lake,
+    paid_share = f"coalesce({ratio('max(sales_price)', 'max(list_price)')}, 1)"
+    lines = summarise(
+        sales_and_returns(lake),
+        LINE_KEY,
         sold_day="min(sold_day)",
         returned="bool_or(NOT is_sale)",
         discount=f"rint(100 * least(greatest(1 - {paid_share}, 0), 1)) / 100",
@@ -73,6 +79,5 @@ def return_risk_model(
     categories = item_attributes(lake, "lower(i_category) AS category")
     cases = materialised(lines.join(categories, "item_sk", "left"))
     is_scored = F.col("sold_day") >= scored_from
-    return with_return_risk(cases.where(~is_scored), cases.where(is_scored)).selectExpr(
-        *LINE_KEY, "returned", "risk"
-    )
+    scored = with_return_risk(cases.where(~is_scored), cases.where(is_scored))
+    return scored.select(*LINE_KEY, "returned", "risk")

@@ -21,22 +21,18 @@ def with_segments(rows: DataFrame, measures: Sequence[str], segments: int, seed:
 
     The measures are long-tailed, so their logarithms are clustered, scaled to unit variance.
     """
-    logs = [f"log1p(greatest({name}, 0))" for name in measures]
-    spreads = rows.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in logs)).first()
-    scaled = [
-        f"({x} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
-        for x, (mean, deviation) in zip(logs, spreads)
-    ]
-    if not any(deviation for _, deviation in spreads):
+    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in measures]
+    moments = rows.select(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
+    scaled = [(x - mean) / deviation for x, (mean, deviation) in zip(logs, moments) if deviation]
+    if not scaled:
         return rows.withColumn("segment", F.lit(0))
 
-    points = rows.withColumn("features", array_to_vector(F.array(*map(F.expr, scaled))))
+    points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = ", ".join(str(sorted(centres).index(centre)) for centre in centres)
-    return model.transform(points).selectExpr(
-        *rows.columns, f"array({numbers})[prediction] AS segment"
-    )
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    segment = numbers[F.col("prediction")].alias("segment")
+    return model.transform(points).select(*rows.columns, segment)
 
 
 def customer_segments(

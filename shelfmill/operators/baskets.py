@@ -16,12 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.operators.frames import shuffle_partitions, summarise, union_all
-from shelfmill.operators.joins import with_group_aggregate
-from shelfmill.sources.scratch import checkpointed, materialised
+from shelfmill.sources.scratch import materialised
 
 CHUNK_ITEMS = 256
 MOST_SET_ASIDE = 8
-MOST_BROADCAST_ITEMS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -30,32 +28,28 @@ class Baskets:
 
     Attributes:
         members: Each ``basket`` and ``item`` once.
-        sizes: Each ``basket`` with its ``size``.
         count: The number of baskets.
-        largest: The largest baskets of more than one chunk, in descending size.
+        large: The ``basket`` and ``size`` of those with more than one chunk, if there are any.
+        largest: The first few of these, in descending size.
     """
 
     members: DataFrame
-    sizes: DataFrame
     count: int
-    largest: tuple[int, ...]
     chunk_items: int
+    large: DataFrame | None = None
+    largest: tuple[int, ...] = ()
 
     @classmethod
     def of(cls, lines: DataFrame, chunk_items: int = CHUNK_ITEMS) -> Baskets:
         """The baskets of lines with integer ``basket`` and ``item``; nulls are ignored."""
         members = materialised(lines.where("basket IS NOT NULL AND item IS NOT NULL").distinct())
-        sizes = checkpointed(summarise(members, ["basket"], size="count(*)"))
+        sizes = summarise(members, ["basket"], size="count(*)")
         count, top_size = sizes.selectExpr("count(*)", "coalesce(max(size), 0)").first()
-        largest = []
-        if top_size > chunk_items:
-            large = sizes.where(f"size > {chunk_items}").orderBy(F.desc("size"), "basket")
-            largest = [row.basket for row in large.take(MOST_SET_ASIDE + 1)]
-        return cls(members, sizes, count, tuple(largest), chunk_items)
-
-    @property
-    def large(self) -> DataFrame:
-        return self.sizes.where(f"size > {self.chunk_items}")
+        if top_size <= chunk_items:
+            return cls(members, count, chunk_items)
+        large = materialised(sizes.where(f"size > {chunk_items}"))
+        largest = large.orderBy(F.desc("size"), "basket").take(MOST_SET_ASIDE + 1)
+        return cls(members, count, chunk_items, large, tuple(row.basket for row in largest))
 
 
 def _items(baskets: Baskets, set_aside: Sequence[int]) -> DataFrame:
@@ -69,7 +63,7 @@ def _members_to_pair(baskets: Baskets, set_aside: Sequence[int], items: DataFram
     """The given items in the other baskets: ``basket``, its ``chunks``, ``item`` and ``mask``."""
     members = baskets.members.where(~F.col("basket").isin(list(set_aside)))
     if len(baskets.largest) > len(set_aside):
-        members = members.join(materialised(baskets.large), "basket", "left")
+        members = members.join(baskets.large, "basket", "left")
         chunks = f"int(ceil(coalesce(size, 1) / {baskets.chunk_items}))"
     else:
         chunks = "1"
@@ -158,41 +152,3 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
         .selectExpr("explode(array(item, other)) AS item", "1 AS found")
     )
     return summarise(union_all([in_set_aside, in_others]), ["item"], neighbour_count="sum(found)")
-
-
-def copurchase_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
-    """Weighted PageRank of the items, where a weight is the number of baskets that two share.
-
-    Gives ``item``, ``strength`` (the sum of its weights) and ``score``. The links between items
-    are never built: what an item receives is, over its baskets, what all members send less its
-    own part. So an iteration is linear in the number of lines.
-    """
-    sized = baskets.members.join(baskets.sizes.where("size > 1"), "basket")
-    items = checkpointed(summarise(sized, ["item"], strength="sum(size - 1)"))
-    item_count = items.count()
-    scores = items.selectExpr("*", f"1D / {max(item_count, 1)} AS score")
-    if item_count == 0:
-        return scores
-
-    for_lookup = F.broadcast if item_count <= MOST_BROADCAST_ITEMS else (lambda rows: rows)
-    ordinary = sized.where(f"size <= {baskets.chunk_items}").repartition("basket").persist()
-    large = materialised(sized.where(f"size > {baskets.chunk_items}")) if baskets.largest else None
-    try:
-        for _ in range(iterations):
-            sent = for_lookup(scores.selectExpr("item", "score / strength AS sent"))
-            flows = ordinary.join(sent, "item").selectExpr(
-                "*", "sum(sent) OVER (PARTITION BY basket) AS sent_by_all"
-            )
-            if large is not None:
-                flows = flows.unionByName(
-                    with_group_aggregate(
-                        large.join(sent, "item"), "basket", "sum", "sent", "sent_by_all", "item"
-                    )
-                )
-            received = f"{(1 - damping) / item_count!r}D + {damping!r}D * sum(sent_by_all - sent)"
-            scores = checkpointed(
-                summarise(flows, ["item"], strength="sum(size - 1)", score=received)
-            )
-    finally:
-        ordinary.unpersist()
-    return scores

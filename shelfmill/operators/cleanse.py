@@ -1,24 +1,24 @@
-"""The steps that turn delivered rows into Silver rows: type, fill, validate and deduplicate.
+"""Turning delivered rows into Silver rows: type, fill, validate and deduplicate.
 
-The steps accept Bronze text as well as typed Parquet and give the same rows for both. Apart from
-deduplication and the mean fill they work row by row, so they also apply to streams.
+Bronze text and typed Parquet give the same rows. Apart from deduplication and the mean fill,
+everything works row by row and therefore also on streams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from decimal import ROUND_HALF_UP, Context, Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType
 
 from shelfmill.functions import parsing
 from shelfmill.functions.text import as_text
 from shelfmill.operators.dedupe import keep_first
-from shelfmill.plans.spec import Field, Fill, Kind, TableSpec
+from shelfmill.plans.spec import NEGATIVE, Field, Fill, Kind, Rule, TableSpec
 
 # For each parsed kind: its reader of text, and the delivered types that only need a cast.
-READERS = {
+_READERS = {
     Kind.INTEGER: (parsing.whole_number, (IntegralType, DecimalType)),
     Kind.AMOUNT: (parsing.amount, (IntegralType, DecimalType)),
     Kind.REAL: (parsing.real_number, (IntegralType, DecimalType)),
@@ -30,118 +30,122 @@ READERS = {
 _EXACT = Context(prec=80, rounding=ROUND_HALF_UP)
 
 
-def require_columns(rows: DataFrame, spec: TableSpec) -> None:
-    """Fail with a plain message if a delivery lacks a column that the table needs."""
-    delivered = set(rows.columns)
-    missing = [f.source for f in spec.fields if not f.formula and f.source not in delivered]
-    if missing:
-        raise ValueError(f"the delivery of {spec.name} lacks the columns {', '.join(missing)}")
+class Cleanser:
+    """A table's declaration, applied to the rows of one delivery.
 
+    Values and rules are SQL expressions over the delivered columns. Rows are filtered before they
+    are typed, so required keys reach a Parquet scan and a dropped row is never parsed.
 
-def typed_value(field: Field, delivered: Mapping[str, DataType]) -> str:
-    """The expression that reads a field, given the types of the delivered columns."""
-    if field.formula:
-        return field.formula
-    value, data_type = field.source, delivered[field.source]
-    if field.kind is Kind.KEY and isinstance(data_type, IntegralType):
-        return value
-    if field.kind not in READERS:
-        return as_text(value, data_type)
-    reader, castable = READERS[field.kind]
-    if isinstance(data_type, castable):
-        return f"try_cast({value} AS {field.sql_type})"
-    return reader(value if isinstance(data_type, StringType) else as_text(value, data_type))
-
-
-def column_types(rows: DataFrame) -> dict[str, DataType]:
-    return {column.name: column.dataType for column in rows.schema}
-
-
-def apply_types(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Project to the table's columns, followed by the expressions in ``keep``.
-
-    Unreadable values become null. Integer keys stay integers until ``cast_keys``, so that
-    filters on them reach a Parquet scan and reports never pay for a detour through text.
+    The methods that return rows take expressions to ``keep`` after the table's own columns, and
+    the ``key_type``: ``string`` as Silver publishes keys, or ``bigint`` to compute with them.
     """
-    require_columns(rows, spec)
-    delivered = column_types(rows)
-    typed = [f"{typed_value(field, delivered)} AS {field.name}" for field in spec.fields]
-    return rows.selectExpr(*typed, *keep)
-
-
-def column_means(typed: DataFrame, fields: Sequence[Field]) -> dict[str, object]:
-    """The mean of each field that has a value: amounts to the cent, integers without fraction."""
-    if not fields:
-        return {}
-    sums = typed.selectExpr(*(f"struct(sum({f.name}), count({f.name}))" for f in fields)).first()
-    means: dict[str, object] = {}
-    for field, (value_sum, count) in zip(fields, sums):
-        if not count:
-            continue
-        mean = _EXACT.divide(Decimal(value_sum), count)
-        if field.kind is Kind.AMOUNT:
-            means[field.name] = _EXACT.quantize(mean, Decimal("0.01"))
-        else:
-            means[field.name] = int(mean) if field.kind is Kind.INTEGER else float(mean)
-    return means
-
-
-def fill_missing(typed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Replace null measures with 0 or, at the cost of one more pass, with their column's mean."""
-    fields = [field for field in spec.fields if field.filled]
-    means = column_means(typed, fields) if spec.fill is Fill.MEAN else {}
-    return _replace_columns(
-        typed,
-        {
-            f.name: f"coalesce({f.name}, CAST('{means.get(f.name, 0)}' AS {f.sql_type}))"
-            for f in fields
-        },
-    )
-
-
-def is_valid(spec: TableSpec) -> str:
-    """The condition that a typed and filled row meets all of the table's rules."""
-    return " AND ".join(f"({rule.condition})" for rule in spec.rules) or "true"
-
-
-def keep_valid(filled: DataFrame, spec: TableSpec) -> DataFrame:
-    """Drop the rows that break a rule, and then the repeats that the table does not allow."""
-    valid = filled.where(is_valid(spec))
-    if not spec.unique_by:
-        return valid
-    # Compared as text, keys pick the same survivor from Bronze as from typed Parquet.
-    return keep_first(cast_keys(valid, spec, "string"), spec.unique_by)
+
+    def __init__(self, rows: DataFrame, spec: TableSpec) -> None:
+        self.rows = rows
+        self.spec = spec
+        self._delivered = {column.name: column for column in rows.schema}
+        needed = [field.source for field in spec.fields if not field.formula]
+        if missing := [name for name in needed if name not in self._delivered]:
+            raise ValueError(f"the delivery of {spec.name} lacks the columns {', '.join(missing)}")
+
+    def typed(self, *keep: str, key_type: str = "string") -> DataFrame:
+        """All rows, typed and filled."""
+        return self._project(self.rows, keep, key_type)
+
+    def valid(self, *keep: str, key_type: str = "string") -> DataFrame:
+        """The rows that meet every rule, typed and filled."""
+        return self._project(self.rows.where(self.is_valid), keep, key_type)
+
+    def standardised(self, *keep: str, key_type: str = "string") -> DataFrame:
+        """The Silver rows: the valid ones, without the repeats that the table does not allow."""
+        if not self.spec.unique_by:
+            return self.valid(*keep, key_type=key_type)
+        # Keys are compared as text, so that the survivor does not depend on the key type.
+        return cast_keys(keep_first(self.valid(*keep), self.spec.unique_by), self.spec, key_type)
+
+    def rejected(self) -> DataFrame:
+        """The rows that break a rule, as delivered, and their sorted ``failed_columns``."""
+        blamed = sorted({rule.column for rule in self.spec.rules})
+        faults = [f"if({self._is_sound(column)}, NULL, '{column}')" for column in blamed]
+        return self.rows.where(f"({self.is_valid}) IS NOT TRUE").selectExpr(
+            "*", f"concat_ws(',', {', '.join(faults) or 'NULL'}) AS failed_columns"
+        )
+
+    @cached_property
+    def is_valid(self) -> str:
+        """True for a row that meets all rules; false or null for any other."""
+        return " AND ".join(map(self.meets, self.spec.rules)) or "true"
+
+    def meets(self, rule: Rule) -> str:
+        """True for a row that meets the rule once it is typed and filled."""
+        condition = rule.condition.format_map(self._values)
+        field = self.spec.field(rule.column)
+        if rule.name == NEGATIVE and self.is_parsed(field) and self._fills.get(field.name, -1) >= 0:
+            # Text without a minus sign passes whatever it reads as, so it need not be parsed.
+            return f"(NOT contains({field.source}, '-') OR {condition})"
+        return f"({condition})"
+
+    def is_parsed(self, field: Field) -> bool:
+        """Whether the field is a number or date that was delivered as text."""
+        if field.formula or field.kind not in _READERS:
+            return False
+        return isinstance(self._delivered[field.source].dataType, StringType)
+
+    def read(self, field: Field) -> str:
+        """The field's value before any fill: null where it is missing or unreadable."""
+        if field.formula:
+            return field.formula
+        column = self._delivered[field.source]
+        if field.kind is Kind.KEY and isinstance(column.dataType, IntegralType):
+            return column.name
+        if field.kind not in _READERS:
+            return as_text(column)
+        reader, castable = _READERS[field.kind]
+        if isinstance(column.dataType, castable):
+            return f"try_cast({column.name} AS {field.sql_type})"
+        return reader(column.name if self.is_parsed(field) else as_text(column))
+
+    def _is_sound(self, column: str) -> str:
+        return " AND ".join(self.meets(rule) for rule in self.spec.rules if rule.column == column)
+
+    def _project(self, rows: DataFrame, keep: tuple[str, ...], key_type: str) -> DataFrame:
+        values = dict(self._values)
+        for name in self.spec.key_columns:
+            values[name] = f"try_cast({values[name]} AS {key_type})"
+        return rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()), *keep)
+
+    @cached_property
+    def _values(self) -> dict[str, str]:
+        values = {field.name: f"({self.read(field)})" for field in self.spec.fields}
+        for name, fill in self._fills.items():
+            sql_type = self.spec.field(name).sql_type
+            values[name] = f"coalesce({values[name]}, CAST('{fill}' AS {sql_type}))"
+        return values
+
+    @cached_property
+    def _fills(self) -> dict[str, Decimal | float | int]:
+        """What replaces a missing measure. Means cost one more pass over the delivery."""
+        fields = [field for field in self.spec.fields if field.filled]
+        if self.spec.fill is Fill.ZERO or not fields:
+            return {field.name: 0 for field in fields}
+        values = self.rows.selectExpr(*(f"{self.read(f)} AS {f.name}" for f in fields))
+        sums = values.selectExpr(*(f"struct(sum({f.name}), count({f.name}))" for f in fields))
+        return {field.name: _mean(field, *found) for field, found in zip(fields, sums.first())}
+
+
+def _mean(field: Field, value_sum: Decimal | float | int, count: int) -> Decimal | float | int:
+    """An exact mean: amounts to the cent, integers without their fraction, and 0 of nothing."""
+    if not count:
+        return 0
+    mean = _EXACT.divide(Decimal(value_sum), count)
+    if field.kind is Kind.AMOUNT:
+        return _EXACT.quantize(mean, Decimal("0.01"))
+    return int(mean) if field.kind is Kind.INTEGER else float(mean)
 
 
 def cast_keys(rows: DataFrame, spec: TableSpec, key_type: str) -> DataFrame:
-    """Give all keys one type: ``string`` as published, or ``bigint`` to compute with."""
-    current = dict(rows.dtypes)
-    keys = [f.name for f in spec.fields if f.kind is Kind.KEY and current[f.name] != key_type]
-    return _replace_columns(rows, {name: f"try_cast({name} AS {key_type})" for name in keys})
-
-
-def standardise(
-    rows: DataFrame, spec: TableSpec, keep: Sequence[str] = (), key_type: str = "string"
-) -> DataFrame:
-    """The Silver rows of a delivery, with the delivered columns in ``keep`` carried along."""
-    filled = fill_missing(apply_types(rows, spec, keep), spec)
-    return cast_keys(keep_valid(filled, spec), spec, key_type)
-
-
-def rejected(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows that break a rule, as delivered, with the columns at fault in ``failed_columns``."""
-    filled = fill_missing(apply_types(rows, spec, ["struct(*) AS _delivered"]), spec)
-    faults = ", ".join(
-        f"if({rule.broken}, '{rule.column}', NULL)"
-        for rule in sorted(spec.rules, key=lambda rule: rule.column)
-    )
-    # Exploding zero or one value stands in for a filter. From one condition over many computed
-    # columns, Spark's optimiser would infer exponentially many constraints.
-    failed = f"explode(array_remove(array(concat_ws(',', {faults or 'NULL'})), ''))"
-    return filled.selectExpr("_delivered.*", f"{failed} AS failed_columns")
-
-
-def _replace_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    if not expressions:
+    """Silver rows with their keys, which are text, in the given type."""
+    if key_type == "string":
         return rows
-    return rows.selectExpr(*(f"{expressions.get(name, name)} AS {name}" for name in rows.columns))
+    casts = {name: f"try_cast({name} AS {key_type}) AS {name}" for name in spec.key_columns}
+    return rows.selectExpr(*(casts.get(name, name) for name in rows.columns))

@@ -4,14 +4,13 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_WORTH_A_TASK = 10_000
-_MOST_SPREAD_TASKS = 8
-_MOST_SPREAD_ROWS = 4_000_000
+_ENOUGH_TASKS = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,11 +18,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def summarise(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
-    """Group by the expressions in ``by`` and compute one named aggregate per keyword."""
-    return rows.groupBy(*map(F.expr, by)).agg(
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
-    )
+def summarise(rows: DataFrame, by: Sequence[str], **aggregates: str | Column) -> DataFrame:
+    """Group by the SQL expressions in ``by`` and compute one named aggregate per keyword."""
+    named = [
+        (F.expr(aggregate) if isinstance(aggregate, str) else aggregate).alias(name)
+        for name, aggregate in aggregates.items()
+    ]
+    return rows.groupBy(*map(F.expr, by)).agg(*named)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -37,14 +38,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, row_count: int) -> DataFrame:
-    """Share a mid-sized table among a few tasks ahead of costly work on each row.
+def spread_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Make a scan ready for costly work on each row, and count its rows.
 
-    Such a table is often one Parquet row group, which a single task must read. Tiny tables gain
-    nothing, and large ones are read in parallel anyway, so neither is shuffled.
+    A Parquet row group cannot be split, so a source with very few of them would keep as few tasks
+    busy. Only such a source is shuffled. Counting reads no column.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(row_count // _ROWS_WORTH_A_TASK, cores, _MOST_SPREAD_TASKS)
-    if tasks < 2 or row_count > _MOST_SPREAD_ROWS or len(rows.inputFiles()) >= tasks:
-        return rows
-    return rows.repartition(tasks)
+    row_count, busy_tasks = (
+        rows.selectExpr("spark_partition_id() % 64 AS task")
+        .selectExpr("count(*)", "coalesce(bit_count(bit_or(shiftleft(1L, task))), 0)")
+        .first()
+    )
+    tasks = min(row_count // _ROWS_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    if busy_tasks < min(tasks, _ENOUGH_TASKS):
+        rows = rows.repartition(tasks)
+    return rows, row_count

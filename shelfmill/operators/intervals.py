@@ -1,36 +1,68 @@
 """Looking up the version that was valid on a day."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from shelfmill.operators.frames import summarise
 from shelfmill.sources.scratch import materialised
 
+FEW_VERSIONS = 32
+
 
-def with_valid_version(events: DataFrame, versions: DataFrame, first: date, last: date) -> DataFrame:
+def with_valid_version(
+    events: DataFrame, versions: DataFrame, few_versions: int = FEW_VERSIONS
+) -> DataFrame:
     """Add to ``events`` (``entity``, ``day``) the ``version`` that was valid on that day, or null.
 
     ``versions`` has ``entity``, ``version``, ``valid_from`` and ``valid_to``; both days are
     included and a null end is open. Among several, the latest start wins, then the greatest
-    version. Only days from ``first`` to ``last`` are looked up.
+    version.
 
-    A join on the entity alone would compare each event with all of its versions. Here versions
-    are cut into months, and of those that cover the same days of a month only the winner stays.
-    So an event meets at most 496 candidates, however many versions its entity has.
+    Each event is joined with one short list of candidates. As a rule these are all versions of
+    its entity. A crowded entity, one with more than ``few_versions``, has a list for each month.
     """
-    monthly = (
-        versions.selectExpr(
-            "entity",
-            "struct(valid_from, version) AS precedence",
-            f"greatest(valid_from, DATE'{first}') AS first_day",
-            f"least(valid_to, DATE'{last}') AS last_day",
+    spans = versions.where("entity IS NOT NULL").selectExpr(
+        "entity",
+        "struct(valid_from, version) AS precedence",
+        "valid_from AS first_day",
+        "coalesce(valid_to, DATE'9999-12-31') AS last_day",
+    )
+    counts = summarise(spans, ["entity"], versions="count(*)")
+    crowded = counts.where(f"versions > {few_versions}").selectExpr("entity", "true AS _crowded")
+    keyed, key = events, ["entity"]
+    if not crowded.isEmpty():
+        keyed, spans = _by_month(events, spans, materialised(crowded))
+        key = ["entity", "_month"]
+
+    candidates = summarise(
+        spans, key, _candidates="collect_list(struct(precedence, first_day, last_day))"
+    )
+    covering = "filter(_candidates, c -> day BETWEEN c.first_day AND c.last_day)"
+    # Once stored, the candidates have a true size, and adaptive execution can split a hot entity.
+    return keyed.join(materialised(candidates), key, "left").selectExpr(
+        *events.columns, f"array_max({covering}).precedence.version AS version"
+    )
+
+
+def _by_month(
+    events: DataFrame, spans: DataFrame, crowded: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The events and spans with a ``_month``, which is constant unless the entity is crowded.
+
+    Spans of a crowded entity are cut to the months in which it has events. Of those that cover
+    the same days only the winner stays, so a month has at most 496 however many there were.
+    """
+    any_month = "DATE'1970-01-01'"
+    keyed = materialised(
+        events.join(crowded, "entity", "left").selectExpr(
+            *events.columns, f"if(_crowded, trunc(day, 'MM'), {any_month}) AS _month"
         )
-        .where("entity IS NOT NULL AND first_day <= last_day")
-        .selectExpr("*", "explode(sequence(trunc(first_day, 'MM'), last_day, INTERVAL 1 MONTH)) AS _month")
     )
-    spans = summarise(
-        monthly,
+    months = materialised(keyed.select("entity", "_month").distinct().join(crowded, "entity"))
+    overlapping = spans.join(months, "entity").where(
+        "first_day <= last_day(_month) AND last_day >= _month"
+    )
+    pieces = summarise(
+        overlapping,
         [
             "entity",
             "_month",
@@ -39,15 +71,5 @@ def with_valid_version(events: DataFrame, versions: DataFrame, first: date, last
         ],
         precedence="max(precedence)",
     )
-    candidates = summarise(
-        spans,
-        ["entity", "_month"],
-        _candidates="collect_list(struct(precedence, first_day, last_day))",
-    )
-    covering = "filter(_candidates, c -> day BETWEEN c.first_day AND c.last_day)"
-    # Once stored, the candidates have a true size, and adaptive execution can split a hot month.
-    return (
-        events.selectExpr("*", "trunc(day, 'MM') AS _month")
-        .join(materialised(candidates), ["entity", "_month"], "left")
-        .selectExpr(*events.columns, f"array_max({covering}).precedence.version AS version")
-    )
+    whole = spans.join(crowded, "entity", "left_anti").selectExpr("*", f"{any_month} AS _month")
+    return keyed, whole.unionByName(pieces)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -13,6 +14,8 @@ from shelfmill.sources.scratch import materialised
 
 _HISTOGRAM_BINS = 2048
 
+Number = int | Decimal
+
 
 def running_totals(
     rows: DataFrame,
@@ -73,45 +76,44 @@ class _Search(NamedTuple):
     """The wanted value is the ``rank``-th smallest of those from ``low`` to ``high``."""
 
     rank: int
-    low: int
-    high: int
+    low: Number
+    high: Number
 
     def narrowed(self, bins: Sequence[Row]) -> _Search:
+        """The same search within the one bin that holds the wanted value."""
+        if self.low == self.high:
+            return self
         rank = self.rank
-        for candidate in sorted(bins, key=lambda row: row.low):
-            if rank <= candidate.size:
-                return _Search(rank, candidate.low, candidate.high)
-            rank -= candidate.size
+        for low, high, size in sorted(b for b in bins if self.low <= b.low <= self.high):
+            if rank <= size:
+                return _Search(rank, low, high)
+            rank -= size
         raise ValueError("a rank exceeds the number of values")
 
 
 def values_at_ranks(
-    rows: DataFrame, value: str, ranks: Sequence[int], low: int, high: int
-) -> list[int]:
-    """The exact values at the given ranks, counted from 1, of an integer from ``low`` to ``high``.
+    rows: DataFrame, column: str, ranks: Sequence[int], low: Number, high: Number
+) -> list[Number]:
+    """The exact values at some ranks, counted from 1, of a column from ``low`` to ``high``.
 
     Nothing is sorted. Each pass over the rows takes a histogram of fixed size and keeps only the
-    bin that holds the rank, so 64-bit values need six passes at most.
+    bin that holds the rank, which settles more than three digits.
     """
     searches = [_Search(rank, low, high) for rank in ranks]
-    while open_ranges := sorted({(s.low, s.high) for s in searches if s.low < s.high}):
-        bin_of_value = " ".join(
-            f"WHEN value BETWEEN {first}L AND {last}L THEN struct({first}L AS origin, "
-            f"(value - {first}BD) div {(last - first) // _HISTOGRAM_BINS + 1} AS bin)"
-            for first, last in open_ranges
-        )
-        binned = rows.selectExpr(f"{value} AS value").selectExpr(
-            "value", f"CASE {bin_of_value} END AS place"
-        )
-        bins = summarise(
-            binned.where("place IS NOT NULL"),
-            ["place.origin AS origin", "place.bin AS bin"],
-            size="count(*)",
-            low="min(value)",
-            high="max(value)",
-        ).collect()
-        searches = [
-            s.narrowed([b for b in bins if b.origin == s.low]) if s.low < s.high else s
-            for s in searches
-        ]
+    while open_ranges := {(s.low, s.high) for s in searches if s.low < s.high}:
+        bins = _histograms(rows, column, sorted(open_ranges))
+        searches = [search.narrowed(bins) for search in searches]
     return [search.low for search in searches]
+
+
+def _histograms(rows: DataFrame, column: str, ranges: Sequence[tuple[Number, Number]]) -> list[Row]:
+    """The ``low``, ``high`` and ``size`` of each filled bin of some ranges that do not overlap."""
+    value = F.col(column)
+    places = []
+    for number, (low, high) in enumerate(ranges):
+        share = (value - F.lit(Decimal(low))).cast("double") / float(high - low)
+        place = F.floor((2 * number + share) * _HISTOGRAM_BINS)
+        places.append(F.when(value.between(low, high), place))
+    binned = rows.select(value.alias("value"), F.coalesce(*places).alias("bin")).dropna()
+    bins = summarise(binned, ["bin"], low="min(value)", high="max(value)", size="count(*)")
+    return bins.drop("bin").collect()

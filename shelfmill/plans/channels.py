@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shelfmill.concurrency import concurrently
-from shelfmill.operators.cleanse import apply_types, cast_keys
-from shelfmill.operators.frames import summarise, union_all
+from shelfmill.operators.frames import union_all
 from shelfmill.plans import tables
 from shelfmill.plans.lake import Lake
 from shelfmill.plans.spec import TableSpec
@@ -113,21 +112,20 @@ def dated_sales(lake: Lake, channels: Sequence[Channel] = CHANNELS) -> DataFrame
     return with_day(sales_lines(lake, channels), calendar(lake), "sold", "inner")
 
 
-def sales_and_returns(lake: Lake) -> DataFrame:
-    """All sales and return lines in one table, told apart by ``is_sale``, each with its day.
+def sales_and_returns(lake: Lake, dated: bool = True) -> DataFrame:
+    """All sales and return lines in one table, told apart by ``is_sale``.
 
-    Grouping this table relates sales to returns in a single shuffle that is aggregated on the
-    map side, where a join would multiply repeated lines and gather a hot key in one task.
+    Unless ``dated`` is off, a line has its ``sold_day`` or ``returned_day``. Grouping this table
+    relates sales to returns in a single shuffle that is aggregated on the map side, where a join
+    would multiply repeated lines and gather a hot key in one task.
     """
-    days = calendar(lake)
-    sales = with_day(sales_lines(lake), days, "sold").selectExpr("*", "true AS is_sale")
-    returns = with_day(return_lines(lake), days, "returned").selectExpr("*", "false AS is_sale")
-    return union_all([sales, returns])
-
-
-def order_lines(lake: Lake, **aggregates: str) -> DataFrame:
-    """One row per ``LINE_KEY``, with aggregates over its rows of ``sales_and_returns``."""
-    return summarise(sales_and_returns(lake), LINE_KEY, **aggregates)
+    sales, returns = concurrently(lake.spark, lambda read: read(lake), (sales_lines, return_lines))
+    if dated:
+        days = calendar(lake)
+        sales, returns = with_day(sales, days, "sold"), with_day(returns, days, "returned")
+    return union_all(
+        [sales.selectExpr("*", "true AS is_sale"), returns.selectExpr("*", "false AS is_sale")]
+    )
 
 
 def item_attributes(lake: Lake, *columns: str) -> DataFrame:
@@ -135,5 +133,6 @@ def item_attributes(lake: Lake, *columns: str) -> DataFrame:
 
     The Silver table leaves out current versions, which would hide most recent sales.
     """
-    items = cast_keys(apply_types(lake.raw(tables.ITEM), tables.ITEM), tables.ITEM, "bigint")
-    return lake.for_lookup(items.selectExpr("i_item_sk AS item_sk", *columns), tables.ITEM, raw=True)
+    items = lake.cleanser(tables.ITEM).typed(key_type="bigint")
+    chosen = items.selectExpr("i_item_sk AS item_sk", *columns)
+    return lake.for_lookup(chosen, tables.ITEM, raw=True)

@@ -227,17 +227,20 @@ def dimension_sides(lake: Lake, extract: ExtractSpec, key_type: str) -> list[Sid
     """The extract's dimensions, cut down to the columns it takes and checked for size."""
 
     def side(lookup: Lookup) -> Side:
-        path = extract.path(lookup)
-        rows = lake.silver(path[0], key_type)
-        if lookup.onward:
-            further = lake.for_lookup(lake.silver(path[1], key_type), path[1])
-            rows = rows.join(further, rows[lookup.onward] == further[path[1].key[0]])
+        dimension, *onward = extract.path(lookup)
+        rows = lake.silver(dimension, key_type)
+        taken = [lookup.onward] if onward else [column for _, column in lookup.columns]
+        small = lake.is_small(dimension, [*dimension.key, *taken])
+        for further in onward:
+            details = lake.for_lookup(lake.silver(further, key_type), further)
+            rows = rows.join(details, rows[lookup.onward] == details[further.key[0]])
+            small = small and lake.is_small(further)
         rows = rows.selectExpr(
-            f"{path[0].key[0]} AS {lookup.key}",
+            f"{dimension.key[0]} AS {lookup.key}",
             *(f"{column} AS {name}" for name, column in lookup.columns),
         )
         how = "inner" if extract.fact.field(lookup.key).required else "left"
-        return Side(rows, lookup.key, how, lake.is_small(*path))
+        return Side(rows, lookup.key, how, small)
 
     return concurrently(lake.spark, side, extract.lookups)
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmill.operators.cleanse import cast_keys, standardise
+from shelfmill.operators.cleanse import Cleanser, cast_keys
 from shelfmill.plans.spec import TableSpec
 from shelfmill.sources.raw import RawSources
 from shelfmill.sources.silver_store import SilverStore
 
+# The most memory that a lookup table may take if it is to be broadcast.
 BROADCAST_SETTING = "spark.shelfmill.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+# Raw sources have not been measured, so their files must leave room to grow this many times.
+_RAW_EXPANSION = 16
 
 
 class Lake:
@@ -41,27 +46,37 @@ class Lake:
         """A table as it was delivered."""
         return self.sources.read(spec.name)
 
+    def cleanser(self, spec: TableSpec) -> Cleanser:
+        """A raw table under the rules of ``spec``, whichever rules the stored layer followed."""
+        return Cleanser(self.raw(spec), spec)
+
     def silver(self, spec: TableSpec, key_type: str = "bigint") -> DataFrame:
         """A table's Silver rows. Keys are numbers by default, which halves them in a shuffle."""
         if self._store:
             return cast_keys(self._store.read(spec), spec, key_type)
-        return self.standardised(spec, key_type)
-
-    def standardised(self, spec: TableSpec, key_type: str = "bigint") -> DataFrame:
-        """A raw table under the rules of ``spec``, whichever rules the stored layer followed."""
-        return standardise(self.raw(spec), spec, key_type=key_type)
+        return self.cleanser(spec).standardised(key_type=key_type)
 
     def silver_count(self, spec: TableSpec) -> int:
         return self._store.row_count(spec.name) if self._store else self.silver(spec).count()
 
-    def is_small(self, *specs: TableSpec, raw: bool = False) -> bool:
-        """Whether each of the Silver or raw tables is, on storage, within the broadcast limit."""
-        holder = self.sources if raw or not self._store else self._store
-        return all(holder.size(spec.name) <= self._broadcast_bytes for spec in specs)
+    def delivered_keys(self, dimension: TableSpec) -> DataFrame:
+        """Each raw ``key`` of a dimension, with repeats; some row has ``kept`` if Silver has it."""
+        key, cleanser = f"{dimension.key[0]} AS key", self.cleanser(dimension)
+        kept = "false" if self._store else f"({cleanser.is_valid}) IS TRUE"
+        keys = cleanser.typed(f"{kept} AS kept", key_type="bigint").selectExpr(key, "kept")
+        return keys.union(self.silver(dimension).selectExpr(key, "true")) if self._store else keys
+
+    def is_small(self, spec: TableSpec, columns: Sequence[str] = (), raw: bool = False) -> bool:
+        """Whether some columns, by default all, of a Silver or raw table may be broadcast."""
+        if raw or not self._store:
+            size = self.sources.size(spec.name) * _RAW_EXPANSION
+        else:
+            size = self._store.memory_size(spec.name, columns or spec.columns)
+        return size <= self._broadcast_bytes
 
-    def for_lookup(self, rows: DataFrame, *made_from: TableSpec, raw: bool = False) -> DataFrame:
-        """Mark rows for broadcast if the tables they were reduced from are small enough.
+    def for_lookup(self, rows: DataFrame, made_from: TableSpec, raw: bool = False) -> DataFrame:
+        """Mark rows for broadcast if the table they were reduced from is small enough.
 
         Otherwise the join is a shuffle join, whose hot keys adaptive execution splits.
         """
-        return F.broadcast(rows) if self.is_small(*made_from, raw=raw) else rows
+        return F.broadcast(rows) if self.is_small(made_from, raw=raw) else rows

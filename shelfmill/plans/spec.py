@@ -11,6 +11,12 @@ from enum import Enum, StrEnum, auto
 
 from shelfmill.functions.parsing import AMOUNT_TYPE
 
+# The reasons for which a row is dropped.
+NULL_KEY = "null_key"
+NEGATIVE = "negative"
+BAD_ORDER = "bad_order"
+DUPLICATE = "duplicate"
+
 
 class Kind(Enum):
     """How a delivered value is read."""
@@ -77,17 +83,17 @@ class Field:
 
 @dataclass(frozen=True)
 class Rule:
-    """A condition that a typed and filled row must meet, and the column to blame otherwise."""
+    """Something that a typed and filled row must meet, and the column to blame otherwise.
+
+    Attributes:
+        condition: SQL with the table's columns in braces, such as ``{low} < {high}``. A row for
+            which it is null breaks the rule.
+    """
 
     name: str
     column: str
     condition: str
 
-    @property
-    def broken(self) -> str:
-        """The opposite condition; a comparison with null counts as broken."""
-        return f"({self.condition}) IS NOT TRUE"
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -113,6 +119,15 @@ class TableSpec:
         if self.file_limit is not None and self.file_limit < 1:
             raise ValueError(f"the file limit of {self.name} must be at least 1")
 
+    @property
+    def is_fact(self) -> bool:
+        return self.line_key is not None
+
+    @property
+    def works_row_by_row(self) -> bool:
+        """Whether the table is cleansed and written in one pass, without a shuffle."""
+        return not (self.unique_by or self.file_limit) and self.fill is Fill.ZERO
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -122,6 +137,11 @@ class TableSpec:
         """The columns that are meant to name one row, although deliveries may repeat them."""
         return self.line_key or (self.fields[0].name,)
 
+    @property
+    def key_columns(self) -> list[str]:
+        """All surrogate keys and ticket or order numbers."""
+        return [field.name for field in self.fields if field.kind is Kind.KEY]
+
     @property
     def column_types(self) -> dict[str, str]:
         """The published columns, in order, with their SQL types."""
@@ -131,12 +151,12 @@ class TableSpec:
     def rules(self) -> list[Rule]:
         """Every condition that a row must meet to be kept."""
         present = [
-            Rule("null_key", field.name, f"{field.name} IS NOT NULL")
+            Rule(NULL_KEY, field.name, f"{{{field.name}}} IS NOT NULL")
             for field in self.fields
             if field.required
         ]
         signs = [
-            Rule("negative", field.name, f"{field.name} >= 0")
+            Rule(NEGATIVE, field.name, f"{{{field.name}}} >= 0")
             for field in self.fields
             if field.non_negative
         ]

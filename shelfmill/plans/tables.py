@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from shelfmill.functions.parsing import date_from_parts
 from shelfmill.functions.text import trimmed
-from shelfmill.plans.spec import Field, Kind, Rule, TableSpec
+from shelfmill.plans.spec import BAD_ORDER, Field, Kind, Rule, TableSpec
 
 # The four keys that describe one party to a sale or return, and the dimension of each.
 PARTY_KEYS = {
@@ -208,7 +208,7 @@ ITEM = TableSpec(
         Field("i_manager_id", required=True),
         Field("i_product_name"),
     ),
-    checks=(Rule("bad_order", "i_rec_end_date", "i_rec_start_date <= i_rec_end_date"),),
+    checks=(Rule(BAD_ORDER, "i_rec_end_date", "{i_rec_start_date} <= {i_rec_end_date}"),),
 )
 
 # ITEM drops the versions that have no end date yet and reads sizes and units in words as 0.
@@ -220,8 +220,8 @@ ITEM_WITH_CURRENT = replace(
         Field("is_current", Kind.FLAG, formula=f"{trimmed('string(i_rec_end_date)')} IS NULL"),
     ),
     checks=(
-        Rule("bad_order", "i_rec_start_date", "i_rec_start_date IS NOT NULL"),
-        Rule("bad_order", "i_rec_end_date", "is_current OR i_rec_start_date <= i_rec_end_date"),
+        Rule(BAD_ORDER, "i_rec_start_date", "{i_rec_start_date} IS NOT NULL"),
+        Rule(BAD_ORDER, "i_rec_end_date", "{is_current} OR {i_rec_start_date} <= {i_rec_end_date}"),
     ),
 )
 
@@ -268,7 +268,7 @@ INCOME_BAND = TableSpec(
         Field("ib_lower_bound", Kind.INTEGER),
         Field("ib_upper_bound", Kind.INTEGER),
     ),
-    checks=(Rule("bad_order", "ib_upper_bound", "ib_lower_bound < ib_upper_bound"),),
+    checks=(Rule(BAD_ORDER, "ib_upper_bound", "{ib_lower_bound} < {ib_upper_bound}"),),
 )
 
 CUSTOMER_ADDRESS = _text_dimension(

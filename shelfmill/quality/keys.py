@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmill.concurrency import concurrently
 from shelfmill.operators.frames import literal_rows, summarise, union_all
@@ -13,7 +12,6 @@ from shelfmill.plans.channels import STORE, dated_sales, item_attributes
 from shelfmill.plans.lake import Lake
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import ALL_TABLES, FACTS, ITEM_WITH_CURRENT, TABLES
-from shelfmill.sources.scratch import materialised
 
 
 def orphan_key_report(
@@ -39,10 +37,8 @@ def orphan_key_report(
         )
 
     def keys_known(name: str) -> DataFrame:
-        spec = TABLES[name]
-        key = f"{dimensions.index(name)} AS dimension_id", f"try_cast({spec.key[0]} AS bigint) AS key"
-        delivered = lake.raw(spec).selectExpr(*key, "false AS kept")
-        return delivered.unionByName(lake.silver(spec).selectExpr(*key, "true AS kept"))
+        keys = lake.delivered_keys(TABLES[name])
+        return keys.selectExpr(f"{dimensions.index(name)} AS dimension_id", "*")
 
     used = union_all(concurrently(spark, keys_used, FACTS))
     known = union_all(concurrently(spark, keys_known, dimensions))
@@ -70,10 +66,11 @@ def orphan_key_report(
     return names.join(counts, "link_id", "left").drop("link_id").fillna(0)
 
 
-def _fingerprint(columns: list[str], seed: int) -> str:
-    """A 64-bit hash of a row. Hashing skips nulls, so their positions go in separately."""
-    null_flags = [f"{name} IS NULL" for name in columns]
-    return f"xxhash64({seed}, {', '.join([*columns, *null_flags])})"
+def _fingerprint(spec: TableSpec, seed: int) -> str:
+    """A 64-bit hash of a row without its key. Hashing skips nulls, so they go in as flags."""
+    fields = [field for field in spec.fields if field.name not in spec.key]
+    null_flags = [f"{f.name} IS NULL" for f in fields if not (f.required or f.filled)]
+    return f"xxhash64({', '.join([str(seed), *(f.name for f in fields), *null_flags])})"
 
 
 def repeated_key_report(
@@ -88,21 +85,32 @@ def repeated_key_report(
     lake = Lake(spark, source_dir, silver_dir)
 
     def fingerprints(spec: TableSpec) -> DataFrame:
-        key_text = " || '/' || ".join(f"string({name})" for name in spec.key)
         return lake.silver(spec).selectExpr(
-            f"'{spec.name}' AS table_name",
-            f"{key_text} AS key_text",
-            f"{_fingerprint(spec.columns, 1)} AS first_half",
-            f"{_fingerprint(spec.columns, 2)} AS second_half",
+            f"{ALL_TABLES.index(spec)} AS table_id",
+            f"{spec.key[0]} AS key",
+            f"{spec.key[1] if spec.is_fact else '0L'} AS item",
+            f"{_fingerprint(spec, 1)} AS first_half",
+            f"{_fingerprint(spec, 2)} AS second_half",
         )
 
-    rows = union_all(concurrently(spark, fingerprints, ALL_TABLES)).where("key_text IS NOT NULL")
-    return summarise(
+    rows = union_all(concurrently(spark, fingerprints, ALL_TABLES)).where("key IS NOT NULL")
+    repeated = summarise(
         summarise(rows, rows.columns, copies="count(*)"),
-        ["table_name", "key_text"],
+        ["table_id", "key", "item"],
         row_count="sum(copies)",
         variant_count="count(*)",
     ).where("row_count > 1")
+    names = literal_rows(
+        spark,
+        [(table_id, spec.name, spec.is_fact) for table_id, spec in enumerate(ALL_TABLES)],
+        "table_id int, table_name string, is_fact boolean",
+    )
+    return repeated.join(F.broadcast(names), "table_id").selectExpr(
+        "table_name",
+        "if(is_fact, concat(key, '/', item), string(key)) AS key_text",
+        "row_count",
+        "variant_count",
+    )
 
 
 def item_version_at_sale(
@@ -116,15 +124,17 @@ def item_version_at_sale(
     daily = summarise(
         dated_sales(lake, [STORE]), ["item_sk", "sold_day AS day"], line_count="count(*)"
     )
-    sold = materialised(daily.join(item_attributes(lake, "i_item_id AS entity"), "item_sk", "left"))
-    first, last = sold.selectExpr("min(day)", "max(day)").first()
-    versions = lake.standardised(ITEM_WITH_CURRENT).selectExpr(
+    sold = daily.join(item_attributes(lake, "i_item_id AS entity"), "item_sk", "left")
+    versions = lake.cleanser(ITEM_WITH_CURRENT).standardised(key_type="bigint").selectExpr(
         "i_item_id AS entity",
         "i_item_sk AS version",
         "i_rec_start_date AS valid_from",
         "i_rec_end_date AS valid_to",
     )
-    status = "CASE WHEN version IS NULL THEN 'none' WHEN version = item_sk THEN 'same' ELSE 'other' END"
-    return with_valid_version(sold, versions, first or date.max, last or date.min).selectExpr(
-        "item_sk", "day AS sold_day", "line_count", "version AS valid_item_sk", f"{status} AS status"
+    return with_valid_version(sold, versions).selectExpr(
+        "item_sk",
+        "day AS sold_day",
+        "line_count",
+        "version AS valid_item_sk",
+        "if(version IS NULL, 'none', if(version = item_sk, 'same', 'other')) AS status",
     )

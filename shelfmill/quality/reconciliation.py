@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.concurrency import concurrently
 from shelfmill.functions.reporting import total
-from shelfmill.operators.cleanse import apply_types, cast_keys, fill_missing, is_valid
 from shelfmill.operators.frames import summarise, union_all
 from shelfmill.operators.joins import join_large_sides, join_small_sides
 from shelfmill.plans import extracts
-from shelfmill.plans.channels import CATALOG, LINE_KEY, STORE, WEB, order_lines
+from shelfmill.plans.channels import CATALOG, LINE_KEY, STORE, WEB, sales_and_returns
 from shelfmill.plans.lake import Lake
 
 _SALES_EXTRACTS = {
@@ -22,33 +21,43 @@ _SALES_EXTRACTS = {
 }
 
 
-def _lines_with_copies(lake: Lake, extract: extracts.ExtractSpec) -> DataFrame:
-    """Each raw line's ``amount``, whether Silver has ``kept`` it, and its ``copies`` in Gold.
+def _with_copies(lake: Lake, extract: extracts.ExtractSpec) -> DataFrame:
+    """Each Silver line's key and ``amount``, and the ``copies`` that the dimensions make of it.
 
     A line has as many copies as the product of its matches on all sides. Joining those counts
     gives the number without building the extract or multiplying a single row.
     """
-    fact, line_key = extract.fact, list(extract.fact.line_key)
-    sides = [
-        replace(side, rows=summarise(side.rows, [side.key], **{f"{side.key}_rows": "count(*)"}))
-        for side in extracts.dimension_sides(lake, extract, "bigint")
-    ]
-    returns = summarise(
-        extracts.counterpart_lines(lake, extract, "bigint"), line_key, return_rows="count(*)"
+    line_key = extract.fact.line_key
+    sides, matches = [], []
+    for side in extracts.dimension_sides(lake, extract, "bigint"):
+        counts = summarise(side.rows, [side.key], **{f"{side.key}_rows": "count(*)"})
+        sides.append(replace(side, rows=counts, how="left"))
+        matches.append(f"coalesce({side.key}_rows, {0 if side.how == 'inner' else 1})")
+    lines = join_large_sides(lake.silver(extract.fact), sides, line_key)
+    return join_small_sides(lines, sides).selectExpr(
+        *line_key, f"{extract.control_amount} AS amount", f"{' * '.join(matches)} AS copies"
     )
-    lines = cast_keys(fill_missing(apply_types(lake.raw(fact), fact), fact), fact, "bigint")
-    lines = lines.selectExpr("*", f"{is_valid(fact)} AS kept")
-    matches = [f"coalesce({s.key}_rows, {0 if s.how == 'inner' else 1})" for s in sides]
-    looked_up = join_small_sides(join_large_sides(lines, sides, line_key), sides)
-    alike = summarise(
-        looked_up,
-        [*line_key, "kept", f"if(kept, {' * '.join(matches)}, 0) AS copies"],
-        lines="count(*)",
-        amount=f"sum({extract.control_amount})",
+
+
+def _cleansed_stages(lake: Lake, extract: extracts.ExtractSpec) -> DataFrame:
+    """The lines and revenue of the stages ``silver``, ``matched`` and ``gold``."""
+    line_key = extract.fact.line_key
+    returns = extracts.counterpart_lines(lake, extract, "bigint").select(*line_key).dropna()
+    weights = {"silver": "int(copies >= 0)", "matched": "int(copies > 0)", "gold": "copies"}
+    per_line = summarise(
+        union_all([_with_copies(lake, extract), returns]),
+        line_key,
+        returns="count_if(copies IS NULL)",
+        **{f"{stage}_lines": f"sum({weight})" for stage, weight in weights.items()},
+        **{f"{stage}_paid": f"sum(amount * {weight})" for stage, weight in weights.items()},
     )
-    return alike.join(returns, line_key, "left").selectExpr(
-        "kept", "copies * coalesce(return_rows, 1) AS copies", "lines", "amount"
+    repeats = {"silver": "1", "matched": "1", "gold": "greatest(returns, 1)"}
+    stages = ", ".join(
+        f"struct('{stage}' AS stage, coalesce(sum({stage}_lines * {times}), 0) AS line_count, "
+        f"{total(f'{stage}_paid * {times}')} AS net_paid)"
+        for stage, times in repeats.items()
     )
+    return per_line.selectExpr(f"inline(array({stages}))")
 
 
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,16 +67,12 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     dimension joins drop, and from there to ``gold`` what repeated keys add.
     """
     lake = Lake(spark, source_dir)
-    weights = {"raw": "1", "silver": "int(kept)", "matched": "int(copies > 0)", "gold": "copies"}
-    stages = ", ".join(
-        f"struct('{stage}' AS stage, coalesce(sum(lines * {weight}), 0) AS line_count, "
-        f"{total(f'amount * {weight}')} AS net_paid)"
-        for stage, weight in weights.items()
-    )
 
     def traced(channel: str) -> DataFrame:
-        lines = _lines_with_copies(lake, _SALES_EXTRACTS[channel])
-        return lines.selectExpr(f"'{channel}' AS channel", f"inline(array({stages}))")
+        extract = _SALES_EXTRACTS[channel]
+        delivered = lake.cleanser(extract.fact).typed()
+        raw = delivered.selectExpr("'raw'", "count(*)", total(extract.control_amount))
+        return _cleansed_stages(lake, extract).union(raw).selectExpr(f"'{channel}' AS channel", "*")
 
     return union_all(concurrently(spark, traced, _SALES_EXTRACTS))
 
@@ -78,8 +83,9 @@ def return_audit(spark: SparkSession, source_dir: str, silver_dir: str | None =
     ``finding`` is the first that applies: ``no_sale``, ``over_returned`` (more units came back
     than were sold) or ``before_sale``.
     """
-    lines = order_lines(
-        Lake(spark, source_dir, silver_dir),
+    lines = summarise(
+        sales_and_returns(Lake(spark, source_dir, silver_dir)),
+        LINE_KEY,
         sold_quantity="sum(quantity)",
         returned_quantity="sum(return_quantity)",
         too_early="min(returned_day) < min(sold_day)",

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmill.concurrency import concurrently
 from shelfmill.layers.jobs import SILVER
 from shelfmill.layers.silver import run_silver_from_sources
-from shelfmill.operators.cleanse import apply_types, fill_missing, is_valid
+from shelfmill.operators.cleanse import Cleanser
 from shelfmill.operators.frames import literal_rows, summarise, union_all
 from shelfmill.plans.lake import Lake
-from shelfmill.plans.spec import TableSpec
+from shelfmill.plans.spec import DUPLICATE, TableSpec
 from shelfmill.plans.tables import ALL_TABLES, FACTS
 from shelfmill.sources.scratch import new_folder, temporary_folder
 
@@ -17,21 +17,16 @@ _QUARANTINE_SCHEMA = (
 )
 
 
-def _faults(delivery: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per fault, or per group of repeats, with the number of rows it stands for."""
-    filled = fill_missing(apply_types(delivery, spec), spec)
-    verdicts = ", ".join(f"if({r.broken}, ('{r.name}', '{r.column}'), NULL)" for r in spec.rules)
-    faults = filled.selectExpr(
-        f"inline(array_compact(array({verdicts}))) AS (rule_name, column_name)", "1L AS row_count"
-    )
+def _faults(cleanser: Cleanser) -> DataFrame:
+    """Lists of ``faults`` like ``rule:column,rule:column``, and the rows that each stands for."""
+    spec = cleanser.spec
+    verdicts = [f"if({cleanser.meets(r)}, NULL, '{r.name}:{r.column}')" for r in spec.rules]
+    faults = cleanser.rows.selectExpr(f"concat_ws(',', {', '.join(verdicts)})", "1L")
     if spec.unique_by:
-        repeats = summarise(filled.where(is_valid(spec)), spec.unique_by, row_count="count(*) - 1")
-        faults = faults.unionByName(
-            repeats.where("row_count > 0").selectExpr(
-                "'duplicate' AS rule_name", f"'{spec.key[0]}' AS column_name", "row_count"
-            )
-        )
-    return faults.selectExpr(f"'{spec.name}' AS table_name", "*")
+        repeats = summarise(cleanser.valid(), spec.unique_by, copies="count(*) - 1")
+        fault = f"'{DUPLICATE}:{spec.key[0]}'"
+        faults = faults.union(repeats.where("copies > 0").selectExpr(fault, "copies"))
+    return faults.toDF("faults", "row_count").selectExpr(f"'{spec.name}' AS table_name", "*")
 
 
 def silver_drop_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,9 +36,13 @@ def silver_drop_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     every rule that it breaks, so a table's counts can add up to more than its dropped rows.
     """
     lake = Lake(spark, source_dir)
-    faults = concurrently(spark, lambda spec: _faults(lake.raw(spec), spec), ALL_TABLES)
+    faults = union_all(concurrently(spark, lambda spec: _faults(lake.cleanser(spec)), ALL_TABLES))
+    alike = summarise(faults, ["table_name", "faults"], row_count="sum(row_count)")
+    single = alike.selectExpr("*", "explode(split(faults, ',')) AS fault").where("fault != ''")
     return summarise(
-        union_all(faults), ["table_name", "rule_name", "column_name"], row_count="sum(row_count)"
+        single,
+        ["table_name", "split(fault, ':')[0] AS rule_name", "split(fault, ':')[1] AS column_name"],
+        row_count="sum(row_count)",
     )
 
 

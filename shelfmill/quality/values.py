@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
 
 from shelfmill.concurrency import concurrently
-from shelfmill.functions.text import as_text, quoted, trimmed
-from shelfmill.layers.bronze import to_text
-from shelfmill.operators.cleanse import READERS, column_types, typed_value
-from shelfmill.operators.frames import literal_rows, summarise, union_all
+from shelfmill.functions.text import as_text, trimmed
+from shelfmill.operators.frames import literal_rows, union_all
+from shelfmill.operators.profiling import profile_columns
 from shelfmill.plans.lake import Lake
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import ALL_TABLES, BIRTH_DATE_PARTS, CUSTOMER
@@ -21,35 +19,12 @@ _CAST_LOSS_SCHEMA = (
 
 
 def bronze_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows, nulls, exact distinct values and greatest length of every column, as Bronze text.
+    """Rows, nulls, exact distinct values and greatest length of every source column.
 
-    Each table is read once. Equal values are counted before the shuffle, which is keyed by
-    column and value, so neither a hot value nor a wide column lands in one task.
+    Values count as the Bronze text they are landed as, before any rule is applied.
     """
     sources = concurrently(spark, Lake(spark, source_dir).raw, ALL_TABLES)
-    names: list[tuple[int, str, str]] = []
-    cells = []
-    for spec, rows in zip(ALL_TABLES, sources):
-        values = ", ".join(map(quoted, rows.columns))
-        exploded = to_text(rows).selectExpr(f"posexplode(array({values})) AS (place, value)")
-        cells.append(exploded.selectExpr(f"place + {len(names)} AS column_id", "value"))
-        names += [(i, spec.name, name) for i, name in enumerate(rows.columns, len(names))]
-
-    profile = summarise(
-        summarise(union_all(cells), ["column_id", "value"], repeats="count(*)"),
-        ["column_id"],
-        row_count="sum(repeats)",
-        null_count="sum(repeats) FILTER (WHERE value IS NULL)",
-        distinct_count="count(value)",
-        max_length="max(length(value))",
-    )
-    columns = literal_rows(spark, names, "column_id int, table_name string, column_name string")
-    return columns.join(profile, "column_id", "left").selectExpr(
-        "table_name",
-        "column_name",
-        *(f"coalesce({n}, 0) AS {n}" for n in ("row_count", "null_count", "distinct_count")),
-        "max_length",
-    )
+    return profile_columns({spec.name: rows for spec, rows in zip(ALL_TABLES, sources)})
 
 
 def cast_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,21 +36,20 @@ def cast_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake(spark, source_dir)
 
     def losses(spec: TableSpec) -> DataFrame | None:
-        rows = lake.raw(spec)
-        types = column_types(rows)
+        cleanser = lake.cleanser(spec)
         counts = []
-        for field in spec.fields:
-            if field.kind in READERS and isinstance(types.get(field.source), StringType):
-                present = f"count({trimmed(field.source)})"
-                readable = f"count({typed_value(field, types)})"
-                counts.append(
-                    f"struct('{spec.name}' AS table_name, '{field.source}' AS column_name, "
-                    f"count(*) - {present} AS missing_count, "
-                    f"{present} - {readable} AS unreadable_count, {readable} AS readable_count)"
-                )
-        return rows.selectExpr(f"inline(array({', '.join(counts)}))") if counts else None
-
-    parsed = [spec for spec in ALL_TABLES if any(f.kind in READERS for f in spec.fields)]
+        for field in filter(cleanser.is_parsed, spec.fields):
+            # Text that starts with a visible character is present, which saves trimming it.
+            present = f"count_if({field.source} >= '!' OR {trimmed(field.source)} IS NOT NULL)"
+            readable = f"count({cleanser.read(field)})"
+            counts.append(
+                f"struct('{spec.name}' AS table_name, '{field.source}' AS column_name, "
+                f"count(*) - {present} AS missing_count, "
+                f"{present} - {readable} AS unreadable_count, {readable} AS readable_count)"
+            )
+        return cleanser.rows.selectExpr(f"inline(array({', '.join(counts)}))") if counts else None
+
+    parsed = [spec for spec in ALL_TABLES if set(spec.column_types.values()) != {"string"}]
     reports = [report for report in concurrently(spark, losses, parsed) if report is not None]
     return union_all(reports) if reports else literal_rows(spark, [], _CAST_LOSS_SCHEMA)
 
@@ -86,13 +60,8 @@ def customer_birth_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     ``dob_status`` is ``missing`` if day, month or year is absent, ``invalid`` if together they
     make no date with a four-digit year, and ``ok`` otherwise.
     """
-    records = Lake(spark, source_dir).raw(CUSTOMER)
-    types = column_types(records)
-    incomplete = " OR ".join(f"{as_text(part, types[part])} IS NULL" for part in BIRTH_DATE_PARTS)
-    dated = records.selectExpr(
-        f"{as_text('c_customer_sk', types['c_customer_sk'])} AS c_customer_sk",
-        f"{typed_value(CUSTOMER.field('dob'), types)} AS dob",
-        f"{incomplete} AS incomplete",
-    )
+    records = Lake(spark, source_dir).cleanser(CUSTOMER)
+    parts = [as_text(records.rows.schema[part]) for part in BIRTH_DATE_PARTS]
+    dated = records.typed(f"concat({', '.join(parts)}) IS NULL AS incomplete")
     status = "CASE WHEN incomplete THEN 'missing' WHEN dob IS NULL THEN 'invalid' ELSE 'ok' END"
     return dated.selectExpr("c_customer_sk", "dob", f"{status} AS dob_status")

@@ -42,16 +42,16 @@ def customer_value(
     )
     buyers = materialised(customers.where("net_paid IS NOT NULL"))
 
-    cents = "bigint(net_paid * 100)"
     count, least, most, latest_day = buyers.selectExpr(
-        "count(*)", f"min({cents})", f"max({cents})", "max(last_day)"
+        "count(*)", "min(net_paid)", "max(net_paid)", "max(last_day)"
     ).first()
     ranks = [(fifths * count + 4) // 5 for fifths in range(1, 5)] if count else []
-    steps = [f"int({cents} > {cut}L)" for cut in values_at_ranks(buyers, cents, ranks, least, most)]
+    cut_offs = values_at_ranks(buyers, "net_paid", ranks, least, most)
+    steps = ((F.col("net_paid") > cut_off).cast("int") for cut_off in cut_offs)
     return buyers.withColumns(
         {
             "idle_days": F.datediff(F.lit(latest_day), "last_day"),
-            "spend_quintile": F.expr(" + ".join(["1", *steps])),
+            "spend_quintile": sum(steps, F.lit(1)),
         }
     )
 

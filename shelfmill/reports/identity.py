@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.functions.text import ascii_lower
-from shelfmill.operators.cleanse import apply_types, cast_keys, is_valid
 from shelfmill.operators.components import connected_components
 from shelfmill.operators.frames import summarise, union_all
 from shelfmill.operators.joins import with_group_aggregate
+from shelfmill.plans.lake import Lake
 from shelfmill.plans.tables import CUSTOMER
-from shelfmill.sources.raw import read_source
 
 # The greatest record in this order stands for its customer.
 _RECORD_PRECEDENCE = (
@@ -21,11 +20,6 @@ _RECORD_PRECEDENCE = (
 )
 
 
-def _records(spark: SparkSession, source_dir: str, *keep: str) -> DataFrame:
-    delivered = read_source(spark, source_dir, CUSTOMER.name)
-    return cast_keys(apply_types(delivered, CUSTOMER, keep), CUSTOMER, "bigint")
-
-
 def customer_latest_record(spark: SparkSession, source_dir: str) -> DataFrame:
     """One valid record per customer key, the one with the latest first sale.
 
@@ -33,7 +27,7 @@ def customer_latest_record(spark: SparkSession, source_dir: str) -> DataFrame:
     many valid records the customer had.
     """
     winners = summarise(
-        _records(spark, source_dir, "load_date").where(is_valid(CUSTOMER)),
+        Lake(spark, source_dir).cleanser(CUSTOMER).valid("load_date", key_type="bigint"),
         ["c_customer_sk"],
         winner=f"max(struct({', '.join(_RECORD_PRECEDENCE)}))",
         record_count="count(*)",
@@ -50,7 +44,8 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     least key in the cluster. Those who share a value are linked to the least of them and not to
     each other, so a placeholder address costs one link per account.
     """
-    records = _records(spark, source_dir).where("c_customer_sk IS NOT NULL")
+    delivered = Lake(spark, source_dir).cleanser(CUSTOMER).typed(key_type="bigint")
+    records = delivered.where("c_customer_sk IS NOT NULL")
     tagged = f"'mail:' || {ascii_lower('c_email_address')}, 'login:' || {ascii_lower('c_login')}"
     handles = records.selectExpr("c_customer_sk AS node", f"explode(array({tagged})) AS handle")
     links = with_group_aggregate(

@@ -10,8 +10,8 @@ from shelfmill.plans.channels import (
     LINE_KEY,
     calendar,
     dated_sales,
-    order_lines,
     return_lines,
+    sales_and_returns,
     with_day,
 )
 from shelfmill.plans.lake import Lake
@@ -25,8 +25,11 @@ def item_return_rates(
 
     Only returns of a known sales line count, and each counts once. The rate may exceed 1.
     """
-    lines = order_lines(
-        Lake(spark, source_dir, silver_dir), sold="sum(quantity)", returned="sum(return_quantity)"
+    lines = summarise(
+        sales_and_returns(Lake(spark, source_dir, silver_dir), dated=False),
+        LINE_KEY,
+        sold="sum(quantity)",
+        returned="sum(return_quantity)",
     )
     per_item = summarise(
         lines.where("sold IS NOT NULL"),

@@ -34,11 +34,10 @@ class Settings:
     tables: tuple[TableSpec, ...] = ALL_TABLES
     spark: Mapping[str, Any] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        given = (getattr(self, f"{name}_dir") for name in (*_REQUIRED_FOLDERS, *_OPTIONAL_FOLDERS))
-        folders = [folder.rstrip("/") for folder in given if folder]
-        if len(set(folders)) < len(folders):
-            raise ValueError("each layer needs its own folder, or one would replace the other")
+    @property
+    def folders(self) -> list[str]:
+        named = (getattr(self, f"{name}_dir") for name in (*_REQUIRED_FOLDERS, *_OPTIONAL_FOLDERS))
+        return [folder for folder in named if folder]
 
 
 def load_settings(path: str | Path) -> Settings:

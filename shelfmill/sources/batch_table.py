@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmill.functions.text import ddl
 from shelfmill.operators.frames import literal_rows
@@ -19,8 +18,9 @@ _MARKER = "_complete"
 class BatchTable:
     """Parquet files in ``batch_no=<n>/<partition_by>=<value>`` folders.
 
-    A batch owns its folder. Writing it again replaces exactly its own rows, even if they now
-    fall into other partitions, and never touches those of another batch.
+    A batch owns its folder and counts only once it is marked complete. Writing it again replaces
+    exactly its own rows, even if they now fall into other partitions, and never touches those of
+    another batch.
 
     Attributes:
         columns: The columns with their SQL types, ``partition_by`` among them.
@@ -29,29 +29,43 @@ class BatchTable:
     spark: SparkSession
     folder: str
     columns: dict[str, str]
-    partition_by: str
+    partition_by: str | None = None
 
     def write(self, batch_no: int, rows: DataFrame) -> int:
         """Add or replace a batch, and return the number of its rows."""
-        batch = f"{self.folder}/batch_no={batch_no}"
-        # Rebalancing gives few files per partition, yet shares a hot partition among many tasks.
-        arranged = rows.selectExpr(*self.columns).hint("rebalance", self.partition_by)
-        arranged, written = counted(arranged)
-        arranged.write.parquet(batch, mode="overwrite", partitionBy=self.partition_by)
-        Location(self.spark, f"{batch}/{_MARKER}").touch()
+        rows = rows.selectExpr(*self.columns)
+        if self.partition_by:
+            # This gives few files per partition, yet shares a hot partition among many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        rows, written = counted(rows)
+        rows.write.parquet(self._batch(batch_no), mode="overwrite", partitionBy=self.partition_by)
+        self._marker(batch_no).touch()
         return written.get["rows"]
 
-    def read(self) -> DataFrame:
-        """The rows of all completely written batches, with their ``batch_no``."""
-        columns = {**self.columns, "batch_no": "int"}
+    def has(self, batch_no: int) -> bool:
+        """Whether the batch was completely written."""
+        return self._marker(batch_no).exists()
+
+    def batches(self) -> list[int]:
+        """The numbers of the completely written batches."""
         markers = Location(self.spark, self.folder).find(f"batch_no=*/{_MARKER}")
-        if not markers:
+        return sorted(int(marker.split("/")[-2].removeprefix("batch_no=")) for marker in markers)
+
+    def partitions(self, batch_no: int) -> list[str]:
+        """The values of ``partition_by`` that a batch holds, as its folder names spell them."""
+        return Location(self.spark, self._batch(batch_no)).partition_values(self.partition_by)
+
+    def read(self, batches: list[int] | None = None) -> DataFrame:
+        """The rows of the given or of all complete batches, with their ``batch_no``."""
+        columns = {**self.columns, "batch_no": "int"}
+        folders = [self._batch(n) for n in (self.batches() if batches is None else batches)]
+        if not folders:
             return literal_rows(self.spark, [], ddl(columns))
-        batches = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder)
-        return reader.parquet(*batches).selectExpr(*columns)
+        return reader.parquet(*folders).selectExpr(*columns)
+
+    def _batch(self, batch_no: int) -> str:
+        return f"{self.folder}/batch_no={batch_no}"
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Like ``read``, but only the partitions into which some of the given rows fall."""
-        touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-        return self.read().where(F.col(self.partition_by).isin(touched))
+    def _marker(self, batch_no: int) -> Location:
+        return Location(self.spark, f"{self._batch(batch_no)}/{_MARKER}")

@@ -1,36 +1,45 @@
 """The CSV dialect of the Bronze and Gold layers: RFC 4180 with a header and ``\\n`` line ends.
 
-Commas, quotes, backslashes and line breaks inside values all come back unchanged.
+Commas, quotes, backslashes and line breaks inside values all come back unchanged. Text loses its
+outer blanks and control characters when it is written, and is read as null if nothing was left.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # A file whose values may hold line breaks cannot be split among tasks, so its size is bounded.
 ROWS_PER_FILE = 1_000_000
 
-WRITE_OPTIONS = {
+_DIALECT = {
     "header": "true",
     "escape": '"',
     # Left unset, this is the NUL character, and a NUL next to a quote would split the value.
     "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
 }
+WRITE_OPTIONS = {
+    **_DIALECT,
+    "ignoreLeadingWhiteSpace": "true",
+    "ignoreTrailingWhiteSpace": "true",
+}
 READ_OPTIONS = {
-    **WRITE_OPTIONS,
+    **_DIALECT,
     "multiLine": "true",
     # A header that disagrees with the schema fails the read instead of shifting columns.
     "enforceSchema": "false",
 }
 
 
-def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Replace the folder's content with the rows."""
+def write_csv(
+    rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, mode: str = "overwrite"
+) -> None:
+    """Replace the folder's content with the rows or, with mode ``append``, add to it."""
     writer = rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
-    writer.save(folder, format="csv", mode="overwrite")
+    writer.save(folder, format="csv", mode=mode)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV folder. Without a schema, the header names the columns and all are text."""
     return spark.read.load(folder, format="csv", schema=schema, **READ_OPTIONS)

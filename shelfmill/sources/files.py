@@ -17,6 +17,11 @@ class Location:
         self.path = self._new_path(path)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The full path with its scheme, the same however the path was spelled."""
+        return self.file_system.makeQualified(self.path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
@@ -29,6 +34,10 @@ class Location:
         found = self.file_system.globStatus(self._new_path(self.path, pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def partition_values(self, column: str) -> list[str]:
+        """The values for which the folder has a subfolder ``<column>=<value>``."""
+        return [path.rpartition(f"/{column}=")[2] for path in self.find(f"{column}=*")]
+
     def touch(self) -> None:
         self.file_system.createNewFile(self.path)
 
@@ -49,3 +58,10 @@ class Location:
             stream.close()
         if self.exists() or not self.file_system.rename(draft, self.path):
             raise FileExistsError(self.path.toString())
+
+
+def require_apart(spark: SparkSession, *folders: str | None) -> None:
+    """Fail if two of the folders are the same, since writing one would then replace the other."""
+    addresses = [Location(spark, folder).address for folder in folders if folder]
+    if len(set(addresses)) < len(addresses):
+        raise ValueError(f"each layer needs a folder of its own: {', '.join(addresses)}")

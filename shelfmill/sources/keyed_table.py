@@ -25,7 +25,8 @@ class KeyedTable:
 
     Attributes:
         columns: The columns with their SQL types.
-        block: A ``key_block`` expression over the key. It must never change for a table.
+        block: An integer expression over the key with few values, such as a ``key_block``. It
+            must never change for a table.
     """
 
     spark: SparkSession
@@ -40,18 +41,19 @@ class KeyedTable:
         return self._read_blocks(blocks.values())
 
     def merge(self, changes: DataFrame) -> None:
-        """Insert new keys and update known ones. The changes are evaluated twice."""
+        """Insert new keys and update known ones. The changes may be evaluated twice."""
         version, blocks = self._current()
-        changes = changes.selectExpr(*self.columns)
-        touched = [str(block) for (block,) in changes.selectExpr(self.block).distinct().collect()]
-        if not touched:
-            return
-        stored = self._read_blocks(blocks[block] for block in touched if block in blocks)
-        merged = keep_first(stored.unionByName(changes), self.key, self.greatest)
+        rows = changes.selectExpr(*self.columns)
+        if blocks:
+            touched = {block for (block,) in rows.selectExpr(self.block).distinct().collect()}
+            stored = [folder for block, folder in blocks.items() if int(block) in touched]
+            rows = rows.union(self._read_blocks(stored))
+        merged = keep_first(rows, self.key, self.greatest).selectExpr("*", f"{self.block} AS block")
         target = f"data/{version + 1}-{uuid.uuid4().hex}"
-        arranged = merged.selectExpr("*", f"{self.block} AS block").hint("rebalance", "block")
-        arranged.write.parquet(f"{self.folder}/{target}", partitionBy="block")
-        blocks |= {block: f"{target}/block={block}" for block in touched}
+        folder = f"{self.folder}/{target}"
+        merged.hint("rebalance", "block").write.parquet(folder, partitionBy="block")
+        for block in Location(self.spark, folder).partition_values("block"):
+            blocks[block] = f"{target}/block={block}"
         Location(self.spark, f"{self.folder}/versions/{version + 1:010d}.json").create_json(
             {"version": version + 1, "block": self.block, "blocks": blocks}
         )

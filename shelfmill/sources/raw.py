@@ -55,6 +55,10 @@ class RawSources:
         """The bytes that the files holding a source take up."""
         return Location(self._spark, f"{self._folder}/{self._entry(name)}").size()
 
+    def pattern(self, name: str) -> str:
+        """A glob for the source's file or folder. A stream cannot be given a plain file name."""
+        return f"{self._folder}/{{{self._entry(name)}}}"
+
     def _entry(self, name: str) -> str:
         if name not in self._entries:
             self._entries[name] = self._search(name)

@@ -42,6 +42,7 @@ class Receipt:
     Attributes:
         columns: The columns of the output, in order, with their SQL types.
         amount: For an extract, the exact sum of its control amount, as text.
+        text_bytes: For a Silver dimension, the uncompressed size of each text column.
     """
 
     layer: str
@@ -51,6 +52,7 @@ class Receipt:
     rows_out: int
     attempt: Attempt
     amount: str | None = None
+    text_bytes: dict[str, int] | None = None
 
     @property
     def schema(self) -> str:

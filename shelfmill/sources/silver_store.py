@@ -1,5 +1,8 @@
 """The stored Silver layer: one Parquet folder per table."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.functions.text import ddl
@@ -8,6 +11,10 @@ from shelfmill.plans.spec import TableSpec
 from shelfmill.sources.files import Location
 from shelfmill.sources.receipts import IncompleteOutput, Receipt, read_receipt
 
+# What a row of a hash table and each of its values take at most, apart from the text itself.
+_BYTES_PER_ROW = 96
+_BYTES_PER_VALUE = 16
+
 
 class SilverStore:
     """Read access to the completely written tables of a Silver folder."""
@@ -32,9 +39,15 @@ class SilverStore:
         receipt = self._receipt(name)
         return receipt.rows_out if receipt else 0
 
-    def size(self, name: str) -> int:
-        """The bytes that a table takes up."""
-        return Location(self._spark, f"{self._folder}/{name}").size() if self._receipt(name) else 0
+    def memory_size(self, name: str, columns: Sequence[str]) -> float:
+        """The most bytes that some columns of a table take in memory, as measured on writing it."""
+        receipt = self._receipt(name)
+        if receipt is None:
+            return 0
+        if receipt.text_bytes is None:
+            return math.inf
+        fixed = receipt.rows_out * (_BYTES_PER_ROW + _BYTES_PER_VALUE * len(columns))
+        return fixed + sum(receipt.text_bytes.get(column, 0) for column in columns)
 
     def note_empty_delivery(self, name: str) -> None:
         """Leave a note beside the tables that tells an empty table from one never loaded."""

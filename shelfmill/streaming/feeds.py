@@ -8,24 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelfmill.functions.text import ddl
+from shelfmill.functions.text import bronze_schema
+from shelfmill.plans.lake import Lake
+from shelfmill.plans.spec import TableSpec
 from shelfmill.sources.csv_files import READ_OPTIONS
 
-# A backlog is worked off in micro-batches of this many files, each of which is committed.
-FILES_PER_BATCH = 10_000
+_FEED_OPTIONS = {
+    # A backlog is worked off in micro-batches of this many files, each of which is committed.
+    "maxFilesPerTrigger": 10_000,
+    # By default Spark would skip a file that lands with a time stamp more than a week old.
+    "maxFileAge": "3650d",
+}
 
 
 def csv_feed(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:
     """The Bronze CSV files that land in a folder. Each header must name exactly these columns."""
-    schema = ddl(dict.fromkeys(columns, "string"))
-    return spark.readStream.load(
-        folder, "csv", schema, maxFilesPerTrigger=FILES_PER_BATCH, **READ_OPTIONS
-    )
+    schema = bronze_schema(columns)
+    return spark.readStream.load(folder, "csv", schema, **_FEED_OPTIONS, **READ_OPTIONS)
 
 
-def parquet_feed(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that land in a folder."""
-    return spark.readStream.load(folder, "parquet", schema, maxFilesPerTrigger=FILES_PER_BATCH)
+def parquet_feed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that land in a folder or under a glob pattern."""
+    reader = spark.readStream.option("pathGlobFilter", "*.parquet")
+    return reader.load(path, "parquet", schema, **_FEED_OPTIONS)
+
+
+def source_feed(lake: Lake, spec: TableSpec) -> DataFrame:
+    """A raw source as a stream of files, declared with the schema that the source has now."""
+    return parquet_feed(lake.spark, lake.sources.pattern(spec.name), lake.raw(spec).schema)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:

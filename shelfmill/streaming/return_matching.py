@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmill.functions.layout import KEYS_PER_BLOCK, key_block
+from shelfmill.functions.layout import day_block, day_blocks_around
 from shelfmill.functions.parsing import AMOUNT_TYPE
-from shelfmill.operators.cleanse import standardise
+from shelfmill.operators.cleanse import Cleanser
 from shelfmill.plans.channels import with_day
+from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import STORE_RETURNS, STORE_SALES
 from shelfmill.sources.batch_table import BatchTable
 from shelfmill.streaming.feeds import start
@@ -32,7 +34,6 @@ _PAIR_COLUMNS = {
     "net_paid": AMOUNT_TYPE,
     "return_quantity": "int",
     "return_amount": AMOUNT_TYPE,
-    "block": "int",
 }
 
 log = logging.getLogger(__name__)
@@ -42,21 +43,14 @@ class ReturnMatches:
     """Every pair of a sales line and a return of it within ``window_days``.
 
     A stream-stream join without a watermark would hold every sale ever made in executor state.
-    Here the lines are stored in narrow form by blocks of ticket numbers, and each micro-batch is
-    joined with just the blocks that it touches.
+    Here the lines are stored in narrow form by blocks of days, and each micro-batch is joined
+    with just the blocks that lie within the window of its own days.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        window_days: int = 60,
-        keys_per_block: int = KEYS_PER_BLOCK,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, window_days: int = 60) -> None:
         self._window_days = window_days
-        self._block = key_block("ticket_number", keys_per_block)
         self._events = BatchTable(spark, f"{folder}/events", _EVENT_COLUMNS, "block")
-        self._pairs = BatchTable(spark, f"{folder}/pairs", _PAIR_COLUMNS, "block")
+        self._pairs = BatchTable(spark, f"{folder}/pairs", _PAIR_COLUMNS)
 
     def start(
         self,
@@ -67,44 +61,57 @@ class ReturnMatches:
         every: str | None = None,
     ) -> StreamingQuery:
         """Follow both feeds. Lines without a ticket number or a day in ``days`` match nothing."""
-        sold = standardise(sales, STORE_SALES, key_type="bigint").selectExpr(
-            *STORE_SALES.line_key, "true", "ss_sold_date_sk", "ss_quantity", "ss_net_paid"
-        )
-        returned = standardise(returns, STORE_RETURNS, key_type="bigint").selectExpr(
-            *STORE_RETURNS.line_key,
-            "false",
-            "sr_returned_date_sk",
-            "sr_return_quantity",
-            "sr_return_amt",
+        sold = _events(sales, STORE_SALES, "ss_sold_date_sk", "ss_quantity", "ss_net_paid")
+        returned = _events(
+            returns, STORE_RETURNS, "sr_returned_date_sk", "sr_return_quantity", "sr_return_amt"
         )
-        both = sold.union(returned).toDF(*_LINE_KEY, "is_sale", "event_date_sk", "quantity", "amount")
-        events = with_day(both.where("ticket_number IS NOT NULL"), days, "event", "inner")
-        writer = events.selectExpr("*", f"{self._block} AS block").writeStream
+        events = with_day(sold.union(returned), days, "event", "inner")
+        writer = events.selectExpr("*", f"{day_block('unix_date(event_day)')} AS block").writeStream
         return start(writer.foreachBatch(self._match), checkpoint, every)
 
     def read(self) -> DataFrame:
-        return self._pairs.read().drop("block", "batch_no")
+        return self._pairs.read().drop("batch_no")
 
     def _match(self, events: DataFrame, batch_no: int) -> None:
         """Store a batch's lines, and the pairs whose later half it has brought."""
+        if self._pairs.has(batch_no):
+            return
         self._events.write(batch_no, events)
-        known = self._events.read_partitions_of(self._events.read().where(f"batch_no = {batch_no}"))
-        key = ["block", *_LINE_KEY]
-
-        def sales(batches: str) -> DataFrame:
-            return known.where(f"is_sale AND batch_no {batches} {batch_no}").selectExpr(
-                *key, "event_day AS sold_day", "quantity AS sold_quantity", "amount AS net_paid"
-            )
-
-        def returns(batches: str) -> DataFrame:
-            return known.where(f"NOT is_sale AND batch_no {batches} {batch_no}").selectExpr(
-                *key,
-                "event_day AS returned_day",
-                "quantity AS return_quantity",
-                "amount AS return_amount",
-            )
-
-        pairs = sales("=").join(returns("<="), key).union(sales("<").join(returns("="), key))
-        in_time = f"datediff(returned_day, sold_day) BETWEEN 0 AND {self._window_days}"
-        written = self._pairs.write(batch_no, pairs.where(in_time))
+        new = self._events.read([batch_no])
+        pairs = self._pair(new, new)
+        if earlier := [number for number in self._events.batches() if number < batch_no]:
+            near = {
+                block
+                for touched in self._events.partitions(batch_no)
+                for block in day_blocks_around(int(touched), self._window_days)
+            }
+            known = self._events.read(earlier).where(F.col("block").isin(near))
+            pairs = self._pair(new, known.union(new)).union(self._pair(known, new))
+        written = self._pairs.write(batch_no, pairs)
         log.info("batch %d: %d sales paired with returns", batch_no, written)
+
+    def _pair(self, with_sales: DataFrame, with_returns: DataFrame) -> DataFrame:
+        sales = with_sales.where("is_sale").selectExpr(
+            *_LINE_KEY, "event_day AS sold_day", "quantity AS sold_quantity", "amount AS net_paid"
+        )
+        returns = with_returns.where("NOT is_sale").selectExpr(
+            *_LINE_KEY,
+            "event_day AS returned_day",
+            "quantity AS return_quantity",
+            "amount AS return_amount",
+        )
+        in_time = F.datediff("returned_day", "sold_day").between(0, self._window_days)
+        return sales.join(returns, list(_LINE_KEY)).where(in_time)
+
+
+def _events(feed: DataFrame, spec: TableSpec, date_key: str, units: str, amount: str) -> DataFrame:
+    ticket, item = spec.line_key
+    lines = Cleanser(feed, spec).valid(key_type="bigint").where(f"{ticket} IS NOT NULL")
+    return lines.selectExpr(
+        f"{ticket} AS ticket_number",
+        f"{item} AS item_sk",
+        f"{spec is STORE_SALES} AS is_sale",
+        f"{date_key} AS event_date_sk",
+        f"{units} AS quantity",
+        f"{amount} AS amount",
+    )

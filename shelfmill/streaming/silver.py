@@ -9,22 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmill.functions.layout import key_block
+from shelfmill.functions.layout import day_block
+from shelfmill.functions.text import ddl
 from shelfmill.loads.current import CurrentRows
-from shelfmill.operators.cleanse import (
-    apply_types,
-    cast_keys,
-    fill_missing,
-    keep_valid,
-    standardise,
-)
+from shelfmill.operators.cleanse import Cleanser
 from shelfmill.plans.spec import TableSpec
 from shelfmill.sources.batch_table import BatchTable
 from shelfmill.streaming.feeds import start
 
-# Date keys count days, so a block of the deduplicated table holds about a month.
-_DAYS_PER_BLOCK = 32
-
 log = logging.getLogger(__name__)
 
 
@@ -39,12 +31,17 @@ def start_cleansing(
     feed: DataFrame, spec: TableSpec, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the Silver rows of each landed file to a Parquet folder, exactly once."""
-    filled = fill_missing(apply_types(feed, spec), spec).observe("read", F.count("*").alias("rows"))
-    kept = cast_keys(keep_valid(filled, spec), spec, "string")
-    writer = kept.observe("written", F.count("*").alias("rows")).writeStream
+    row_count = F.count("*").alias("rows")
+    kept = Cleanser(feed.observe("read", row_count), spec).standardised()
+    writer = kept.observe("written", row_count).writeStream
     return start(writer.format("parquet").option("path", folder), checkpoint, every)
 
 
+def read_cleansed(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
+    """The committed rows of a folder that ``start_cleansing`` writes."""
+    return spark.read.schema(ddl(spec.column_types)).parquet(folder)
+
+
 def audit_cleansing(query: StreamingQuery) -> list[BatchAudit]:
     """Log and return the row counts of a cleansing job's recent micro-batches."""
     audits = []
@@ -66,15 +63,20 @@ class DistinctLines:
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
         self._spec = spec
         date_key = next(field.name for field in spec.fields if field.dimension == "date_dim")
-        self._block = key_block(date_key, _DAYS_PER_BLOCK)
+        self._block = f"{day_block(f'coalesce(try_cast({date_key} AS double), 0)')} AS block"
         self._table = BatchTable(spark, folder, {**spec.column_types, "block": "int"}, "block")
 
     def add(self, delivery: DataFrame, batch_no: int) -> None:
-        """Store the rows that no batch with a lower number has brought."""
-        lines = standardise(delivery, self._spec).selectExpr("*", f"{self._block} AS block")
-        seen = self._table.read_partitions_of(delivery.selectExpr(f"{self._block} AS block"))
-        earlier = seen.where(f"batch_no < {batch_no}").drop("batch_no")
-        written = self._table.write(batch_no, lines.distinct().subtract(earlier))
+        """Store the rows that no earlier batch has brought. A replayed batch adds nothing."""
+        if self._table.has(batch_no):
+            return
+        lines = Cleanser(delivery, self._spec).standardised().selectExpr("*", self._block)
+        new = lines.distinct()
+        if earlier := self._table.batches():
+            touched = [block for (block,) in delivery.selectExpr(self._block).distinct().collect()]
+            seen = self._table.read(earlier).where(F.col("block").isin(touched))
+            new = new.subtract(seen.drop("batch_no"))
+        written = self._table.write(batch_no, new)
         log.info("%s batch %d: %d new rows", self._spec.name, batch_no, written)
 
     def start(self, feed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmill.functions.layout import key_block
 from shelfmill.functions.reporting import TOTAL_TYPE, total
-from shelfmill.operators.cleanse import standardise
+from shelfmill.operators.cleanse import Cleanser
 from shelfmill.operators.frames import summarise
 from shelfmill.plans.channels import with_day
 from shelfmill.plans.tables import STORE_SALES
@@ -40,18 +39,18 @@ class DailyStoreTotals:
             _COLUMNS,
             key=("store_sk", "sold_day"),
             greatest=("line_count + late_count",),
-            block=key_block("year(sold_day)", 1),
+            block="year(sold_day)",
         )
 
     def start(
         self, sales: DataFrame, days: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
         """Follow a feed of in-store sales. Lines whose day the calendar lacks are left out."""
-        lines = standardise(sales, STORE_SALES, keep=["load_date"], key_type="bigint")
-        dated = with_day(lines.selectExpr("*", "ss_sold_date_sk AS sold_date_sk"), days, "sold", "inner")
+        lines = Cleanser(sales, STORE_SALES).standardised("load_date", key_type="bigint")
+        lines = lines.withColumnRenamed("ss_sold_date_sk", "sold_date_sk")
         late = f"datediff(load_date, sold_day) > {self._open_days}"
         totals = summarise(
-            dated,
+            with_day(lines, days, "sold", "inner"),
             ["ss_store_sk AS store_sk", "sold_day"],
             line_count=f"count_if(NOT {late})",
             net_paid=total(f"if({late}, 0, ss_net_paid)"),
