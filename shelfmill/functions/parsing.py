@@ -33,7 +33,12 @@ def whole_number(text: str) -> str:
 
 
 def amount(text: str) -> str:
-    """Money to the cent, halves going away from zero; overflow gives null.
+    """Money to the cent, halves going away from zero; overflow gives null."""
+    return _cast_matching(text, _NUMBER + _EXPONENT, AMOUNT_TYPE)
+
+
+def bulk_amount(text: str) -> str:
+    """The same as ``amount``, with more generated code and less work for each value.
 
     Nearly all amounts are short and skip the pattern, which costs more than the cast.
     """

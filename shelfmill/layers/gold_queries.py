@@ -49,6 +49,15 @@ def gold_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return _published(spark, source_dir, extracts.SALES)
 
 
+def gold_sales_complete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The columns of ``gold_sales`` for every Silver line exactly once, so that totals agree.
+
+    ``gold_sales`` leaves out the lines of current items and unknown keys, and repeats a line for
+    each match. Here a missing match gives nulls, and a line's returns are added up.
+    """
+    return _published(spark, source_dir, extracts.SALES_COMPLETE)
+
+
 def gold_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """In-store returns with date, item, customer, address, store, reason and original sale."""
     return _published(spark, source_dir, extracts.RETURNS)

@@ -14,6 +14,7 @@ from shelfmill.layers.jobs import BRONZE, GOLD, SILVER
 from shelfmill.layers.silver import run_silver, run_silver_from_sources
 from shelfmill.operators.frames import literal_rows
 from shelfmill.plans.extracts import ALL_EXTRACTS
+from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import TABLES
 from shelfmill.settings import Settings
 from shelfmill.sources.csv_files import read_csv
@@ -56,6 +57,18 @@ def recount(spark: SparkSession, settings: Settings, receipt: Receipt) -> int:
     return read_csv(spark, folder, receipt.schema).count()
 
 
+def load_silver(
+    spark: SparkSession,
+    settings: Settings,
+    tables: Iterable[TableSpec],
+    attempt: Attempt | None = None,
+) -> list[Receipt]:
+    """Standardise tables from the Bronze layer or, if the settings have none, from the sources."""
+    load = run_silver if settings.bronze_dir else run_silver_from_sources
+    deliveries = settings.bronze_dir or settings.source_dir
+    return load(spark, deliveries, settings.silver_dir, tables, attempt, settings.quarantine_dir)
+
+
 class _Progress:
     """The outputs that a run has completed so far."""
 
@@ -92,14 +105,9 @@ def run_layers(spark: SparkSession, settings: Settings, run_id: str | None = Non
     if settings.bronze_dir:
         to_land = [t for t in settings.tables if progress.lacks((BRONZE, t.name))]
         progress.add(run_bronze(spark, settings.source_dir, settings.bronze_dir, to_land, attempt))
-        load, deliveries = run_silver, settings.bronze_dir
-    else:
-        load, deliveries = run_silver_from_sources, settings.source_dir
 
     to_load = [t for t in settings.tables if progress.lacks((SILVER, t.name), (BRONZE, t.name))]
-    progress.add(
-        load(spark, deliveries, settings.silver_dir, to_load, attempt, settings.quarantine_dir)
-    )
+    progress.add(load_silver(spark, settings, to_load, attempt))
 
     to_publish = [
         extract

@@ -11,6 +11,8 @@ from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import CATALOG_SALES, CUSTOMER
 from shelfmill.sources.keyed_table import KeyedTable
 
+CUSTOMER_TIE_BREAKERS = ("try_cast(c_current_addr_sk AS bigint)", "c_email_address", "c_last_name")
+
 
 class CurrentRows:
     """The Silver columns and ``load_date`` of the latest valid delivery of each key.
@@ -52,5 +54,4 @@ def current_sales_lines(
 
 def current_customers(spark: SparkSession, folder: str) -> CurrentRows:
     """One record per customer. A newer record wins as a whole, its nulls included."""
-    tie_breakers = ("try_cast(c_current_addr_sk AS bigint)", "c_email_address", "c_last_name")
-    return CurrentRows(spark, folder, CUSTOMER, tie_breakers)
+    return CurrentRows(spark, folder, CUSTOMER, CUSTOMER_TIE_BREAKERS)

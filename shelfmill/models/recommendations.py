@@ -23,7 +23,7 @@ from shelfmill.plans.lake import Lake
 from shelfmill.sources.scratch import materialised
 
 # Browsing the whole range weighs as much as this many of a customer's own purchases.
-_BROWSING_WEIGHT = 10
+BROWSING_WEIGHT = 10
 _WHOLE_RANGE = "'*'"
 # The bought places of a shelf are kept as bit masks, one for each page of this many places.
 _PAGE = 64
@@ -73,7 +73,7 @@ def recommend(purchases: DataFrame, categories: DataFrame, top: int) -> DataFram
     at most once, with its ``category``. Ties go to the lesser product id.
     """
     purchases = materialised(purchases.distinct())
-    browsing = _BROWSING_WEIGHT / max(purchases.count(), 1)
+    browsing = BROWSING_WEIGHT / max(purchases.count(), 1)
     shelves = _shelves(purchases, categories)
     shelf_totals = summarise(shelves, ["shelf"], shelf_buyers="sum(buyers)")
     habit = F.expr(f"if(shelf = {_WHOLE_RANGE}, 0, bought / shelf_buyers)")

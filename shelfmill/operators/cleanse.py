@@ -6,10 +6,14 @@ everything works row by row and therefore also on streams.
 
 from __future__ import annotations
 
+import uuid
 from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import cached_property
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType
 
 from shelfmill.functions import parsing
@@ -26,6 +30,8 @@ _READERS = {
     Kind.LOOSE_DATE: (parsing.loose_date, (DateType,)),
 }
 
+_MOST_FUSED_PARSERS = 8
+
 # Enough digits that the quotient of a 38-digit sum and a row count settles every cent.
 _EXACT = Context(prec=80, rounding=ROUND_HALF_UP)
 
@@ -54,7 +60,7 @@ class Cleanser:
 
     def valid(self, *keep: str, key_type: str = "string") -> DataFrame:
         """The rows that meet every rule, typed and filled."""
-        return self._project(self.rows.where(self.is_valid), keep, key_type)
+        return self._project(self._where(self.is_valid), keep, key_type)
 
     def standardised(self, *keep: str, key_type: str = "string") -> DataFrame:
         """The Silver rows: the valid ones, without the repeats that the table does not allow."""
@@ -65,25 +71,23 @@ class Cleanser:
 
     def rejected(self) -> DataFrame:
         """The rows that break a rule, as delivered, and their sorted ``failed_columns``."""
-        blamed = sorted({rule.column for rule in self.spec.rules})
-        faults = [f"if({self._is_sound(column)}, NULL, '{column}')" for column in blamed]
-        return self.rows.where(f"({self.is_valid}) IS NOT TRUE").selectExpr(
+        blamed = attrgetter("column")
+        faults = [
+            f"if({' OR '.join(map(self.breaks, rules))}, '{column}', NULL)"
+            for column, rules in groupby(sorted(self.spec.rules, key=blamed), blamed)
+        ]
+        return self._where(f"({self.is_valid}) IS NOT TRUE").selectExpr(
             "*", f"concat_ws(',', {', '.join(faults) or 'NULL'}) AS failed_columns"
         )
 
     @cached_property
     def is_valid(self) -> str:
         """True for a row that meets all rules; false or null for any other."""
-        return " AND ".join(map(self.meets, self.spec.rules)) or "true"
+        return " AND ".join(map(self._meets, self.spec.rules)) or "true"
 
-    def meets(self, rule: Rule) -> str:
-        """True for a row that meets the rule once it is typed and filled."""
-        condition = rule.condition.format_map(self._values)
-        field = self.spec.field(rule.column)
-        if rule.name == NEGATIVE and self.is_parsed(field) and self._fills.get(field.name, -1) >= 0:
-            # Text without a minus sign passes whatever it reads as, so it need not be parsed.
-            return f"(NOT contains({field.source}, '-') OR {condition})"
-        return f"({condition})"
+    def breaks(self, rule: Rule) -> str:
+        """True for a row that breaks the rule once it is typed and filled; else false or null."""
+        return self._negative_text(rule) or f"({self._meets(rule)} IS NOT TRUE)"
 
     def is_parsed(self, field: Field) -> bool:
         """Whether the field is a number or date that was delivered as text."""
@@ -103,15 +107,38 @@ class Cleanser:
         reader, castable = _READERS[field.kind]
         if isinstance(column.dataType, castable):
             return f"try_cast({column.name} AS {field.sql_type})"
-        return reader(column.name if self.is_parsed(field) else as_text(column))
+        text = column.name if self.is_parsed(field) else as_text(column)
+        return parsing.bulk_amount(text) if field.kind is Kind.AMOUNT else reader(text)
+
+    def _meets(self, rule: Rule) -> str:
+        if negative := self._negative_text(rule):
+            return f"({negative} IS NOT TRUE)"
+        return f"({rule.condition.format_map(self._values)})"
 
-    def _is_sound(self, column: str) -> str:
-        return " AND ".join(self.meets(rule) for rule in self.spec.rules if rule.column == column)
+    def _negative_text(self, rule: Rule) -> str | None:
+        """Where it applies, a sign check that parses only the few texts with a minus in them."""
+        field = self.spec.field(rule.column)
+        fill_passes = field.filled and self._fills[field.name] >= 0
+        if not (rule.name == NEGATIVE and self.is_parsed(field) and fill_passes):
+            return None
+        reader, _ = _READERS[field.kind]
+        return f"if(contains({field.source}, '-'), {reader(field.source)} < 0, NULL)"
+
+    def _where(self, condition: str) -> DataFrame:
+        """Filter the delivery, keeping the generated code of a wide text table in two parts.
+
+        Fused with the parsers that follow, the filter would make a method too long for the JVM
+        to compile. Spark does not fuse across an observed metric, which costs next to nothing.
+        """
+        rows = self.rows.where(condition)
+        if sum(map(self.is_parsed, self.spec.fields)) <= _MOST_FUSED_PARSERS:
+            return rows
+        return rows.observe(f"{self.spec.name}-{uuid.uuid4().hex}", F.count("*").alias("rows"))
 
     def _project(self, rows: DataFrame, keep: tuple[str, ...], key_type: str) -> DataFrame:
         values = dict(self._values)
         for name in self.spec.key_columns:
-            values[name] = f"try_cast({values[name]} AS {key_type})"
+            values[name] = _as_key(values[name], key_type)
         return rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()), *keep)
 
     @cached_property
@@ -143,9 +170,13 @@ def _mean(field: Field, value_sum: Decimal | float | int, count: int) -> Decimal
     return int(mean) if field.kind is Kind.INTEGER else float(mean)
 
 
+def _as_key(value: str, key_type: str) -> str:
+    return f"string({value})" if key_type == "string" else f"try_cast({value} AS {key_type})"
+
+
 def cast_keys(rows: DataFrame, spec: TableSpec, key_type: str) -> DataFrame:
     """Silver rows with their keys, which are text, in the given type."""
     if key_type == "string":
         return rows
-    casts = {name: f"try_cast({name} AS {key_type}) AS {name}" for name in spec.key_columns}
+    casts = {name: f"{_as_key(name, key_type)} AS {name}" for name in spec.key_columns}
     return rows.selectExpr(*(casts.get(name, name) for name in rows.columns))

@@ -18,7 +18,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def summarise(rows: DataFrame, by: Sequence[str], **aggregates: str | Column) -> DataFrame:
+def summarise(rows: DataFrame, by: Sequence[str], /, **aggregates: str | Column) -> DataFrame:
     """Group by the SQL expressions in ``by`` and compute one named aggregate per keyword."""
     named = [
         (F.expr(aggregate) if isinstance(aggregate, str) else aggregate).alias(name)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmill.operators.frames import summarise
 
@@ -14,9 +15,10 @@ _MERGE_GROUPS = 256
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Find, in one pass and fixed memory, the values that ``share`` of the rows or more hold.
 
-    Gives ``column_name``, ``value`` and ``row_estimate`` for columns of one type. Nulls count as
-    rows but are not reported. A frequent-items sketch keeps every estimate within a tenth of
-    ``share`` of the rows, so no frequent value is missed and none under 0.8 ``share`` is reported.
+    Gives ``column_name``, ``value``, ``row_estimate`` and the estimated ``share`` for columns of
+    one type. Nulls count as rows but are not reported. A frequent-items sketch keeps each estimate
+    within a tenth of ``share`` of the rows, so no frequent value is missed and none under 0.8
+    ``share`` is reported.
     """
     tracked = ceil(30 / share)
     reported = ceil(2 / share)
@@ -38,6 +40,6 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     )
     return (
         merged.selectExpr("column_name", "row_count", "inline(leaders) AS (value, row_estimate)")
-        .where(f"value IS NOT NULL AND row_estimate >= {0.9 * share}D * row_count")
-        .drop("row_count")
+        .selectExpr("column_name", "value", "row_estimate", "row_estimate / row_count AS share")
+        .where(F.col("value").isNotNull() & (F.col("share") >= 0.9 * share))
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from shelfmill.operators.frequent import frequent_values
 
 # A key is hot from this share of the rows on, which allows about a thousand hot keys per column.
 HOT_SHARE = 0.001
+# Slices are dealt to tasks by a hash, so they must be well below a task's fair share to even out.
+_SLICES_PER_TASK = 8
 
 _SALT = "_salt"
 
@@ -33,27 +36,28 @@ class Side:
     small: bool
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[object]]:
-    """The hot values of each column, from one pass over just those columns."""
-    found = defaultdict(list)
+def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[object, float]]:
+    """The hot values of each column with their share, from one pass over just those columns."""
+    found = defaultdict(dict)
     if columns:
-        for column, value, _ in frequent_values(rows, columns, HOT_SHARE).collect():
-            found[column].append(value)
+        for hot in frequent_values(rows, columns, HOT_SHARE).collect():
+            found[hot.column_name][hot.value] = hot.share
     return found
 
 
 def salted_join(
-    facts: DataFrame, side: Side, hot: Sequence[object], spread_by: Sequence[str]
+    facts: DataFrame, side: Side, hot: Mapping[object, float], spread_by: Sequence[str]
 ) -> DataFrame:
     """An inner or left shuffle join in which hot and null keys are spread over all tasks.
 
     Only the dimension rows of hot keys are copied. The salt is a hash of ``spread_by`` and not a
     random number, so that a retried task sends every row where its first attempt did.
     """
-    salts = shuffle_partitions(facts.sparkSession)
-    is_hot = F.col(side.key).isin(list(hot))
-    salt = F.pmod(F.hash(*spread_by), F.lit(salts))
-    salted = facts.withColumn(_SALT, F.when(is_hot | F.isnull(side.key), salt).otherwise(0))
+    slices = _SLICES_PER_TASK * shuffle_partitions(facts.sparkSession)
+    salts = max(ceil(slices * max(hot.values(), default=0)), 1)
+    is_hot, scatter = F.col(side.key).isin(list(hot)), F.hash(*spread_by)
+    salt = F.when(is_hot, F.pmod(scatter, salts)).when(F.isnull(side.key), scatter).otherwise(0)
+    salted = facts.withColumn(_SALT, salt)
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = side.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies, [side.key, _SALT], side.how).drop(_SALT)
@@ -87,7 +91,7 @@ def with_group_aggregate(
     aggregate, which adaptive execution cannot split. Here a key is cut into slices by a hash of
     ``spread_by``, and only one row per slice meets the others.
     """
-    slices = shuffle_partitions(rows.sparkSession)
+    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {slices}) AS {_SALT}")
     partial = summarise(salted, [key, _SALT], _partial=f"{function}({value})")
     whole = partial.selectExpr(

@@ -23,6 +23,7 @@ _COMMON_NAMES = {
     "bill_hdemo_sk": "hdemo_sk",
     "refunded_customer_sk": "customer_sk",
     "return_amt": "return_amount",
+    "account_credit": "store_credit",
 }
 _SALES_COLUMNS = (
     "order_number",

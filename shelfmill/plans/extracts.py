@@ -1,21 +1,24 @@
-"""The six Gold extracts: each channel's sales and returns, joined with their dimensions.
+"""The Gold extracts: each channel's sales and returns, joined with their dimensions.
 
 A key that Silver requires must match its dimension, or the line is left out; an optional key
 leaves nulls. Sales are paired with their returns and returns with their sales by ticket or order
-number and item. Repeated keys on any side multiply rows: nothing is merged here.
+number and item. Repeated keys on any side multiply rows, except in a ``complete`` extract.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from shelfmill.concurrency import concurrently
+from shelfmill.operators.dedupe import keep_first
+from shelfmill.operators.frames import summarise
 from shelfmill.operators.joins import Side, join_large_sides, join_small_sides
 from shelfmill.plans import tables
 from shelfmill.plans.lake import Lake
 from shelfmill.plans.spec import TableSpec
+from shelfmill.sources.scratch import materialised
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,8 @@ class ExtractSpec:
         fact: The leading table, all of whose columns are published.
         counterpart: The returns of a sales table, or the sales of a returns table.
         control_amount: The column whose sum lets consumers check what they loaded.
+        complete: Every line of the fact is published exactly once. No match is required, a
+            repeated dimension key counts with its greatest values, and counterparts are added up.
     """
 
     name: str
@@ -48,10 +53,13 @@ class ExtractSpec:
     counterpart: TableSpec
     counterpart_columns: tuple[str, ...]
     control_amount: str
+    complete: bool = False
 
     def path(self, lookup: Lookup) -> list[TableSpec]:
         """The dimensions that a lookup passes through."""
         path = [tables.TABLES[self.fact.field(lookup.key).dimension]]
+        if self.complete and path == [tables.ITEM]:
+            return [tables.ITEM_WITH_CURRENT]
         if lookup.onward:
             path.append(tables.TABLES[path[0].field(lookup.onward).dimension])
         return path
@@ -63,15 +71,10 @@ class ExtractSpec:
         return list(dict.fromkeys([self.fact, self.counterpart, *dimensions]))
 
     @property
-    def column_types(self) -> dict[str, str]:
-        """The published columns, in order, with their SQL types."""
-        types = {field.name: field.sql_type for field in self.fact.fields}
-        for lookup in self.lookups:
-            origin = self.path(lookup)[-1]
-            types |= {name: origin.field(column).sql_type for name, column in lookup.columns}
-        for name in self.counterpart_columns:
-            types[name] = self.counterpart.field(name).sql_type
-        return types
+    def columns(self) -> list[str]:
+        """The published columns, in order."""
+        looked_up = [name for lookup in self.lookups for name, _ in lookup.columns]
+        return [*self.fact.columns, *looked_up, *self.counterpart_columns]
 
 
 def _take(key: str, *columns: str, role: str = "", onward: str | None = None) -> Lookup:
@@ -219,8 +222,11 @@ RETURNS_CATALOG = ExtractSpec(
     control_amount="cr_return_amount",
 )
 
+SALES_COMPLETE = replace(SALES, name="sales_complete", complete=True)
+
+# The extracts of a whole run. Any other is published on request.
 ALL_EXTRACTS = (SALES, RETURNS, SALES_WEB, RETURNS_WEB, SALES_CATALOG, RETURNS_CATALOG)
-EXTRACTS = {extract.name: extract for extract in ALL_EXTRACTS}
+EXTRACTS = {extract.name: extract for extract in (*ALL_EXTRACTS, SALES_COMPLETE)}
 
 
 def dimension_sides(lake: Lake, extract: ExtractSpec, key_type: str) -> list[Side]:
@@ -239,6 +245,8 @@ def dimension_sides(lake: Lake, extract: ExtractSpec, key_type: str) -> list[Sid
             f"{dimension.key[0]} AS {lookup.key}",
             *(f"{column} AS {name}" for name, column in lookup.columns),
         )
+        if extract.complete:
+            return Side(keep_first(rows, [lookup.key]), lookup.key, "left", small)
         how = "inner" if extract.fact.field(lookup.key).required else "left"
         return Side(rows, lookup.key, how, small)
 
@@ -248,9 +256,16 @@ def dimension_sides(lake: Lake, extract: ExtractSpec, key_type: str) -> list[Sid
 def counterpart_lines(lake: Lake, extract: ExtractSpec, key_type: str) -> DataFrame:
     """The counterpart's published columns, with its line key under the leading fact's names."""
     renamed = zip(extract.counterpart.line_key, extract.fact.line_key)
-    return lake.silver(extract.counterpart, key_type).selectExpr(
+    lines = lake.silver(extract.counterpart, key_type).selectExpr(
         *(f"{theirs} AS {ours}" for theirs, ours in renamed), *extract.counterpart_columns
     )
+    if not extract.complete:
+        return lines
+    date_key = extract.counterpart.event_date_key
+    totals = {name: f"sum({name})" for name in extract.counterpart_columns}
+    totals[date_key] = f"CAST(min(try_cast({date_key} AS bigint)) AS {key_type})"
+    # Once stored, the totals have a true size, and adaptive execution can split a hot line.
+    return materialised(summarise(lines, extract.fact.line_key, **totals))
 
 
 def build_extract(lake: Lake, extract: ExtractSpec) -> DataFrame:
@@ -262,4 +277,4 @@ def build_extract(lake: Lake, extract: ExtractSpec) -> DataFrame:
     sides = dimension_sides(lake, extract, "string")
     lines = join_large_sides(lake.silver(extract.fact, "string"), sides, line_key)
     paired = lines.join(counterpart_lines(lake, extract, "string"), line_key, "left")
-    return join_small_sides(paired, sides).selectExpr(*extract.column_types)
+    return join_small_sides(paired, sides).selectExpr(*extract.columns)

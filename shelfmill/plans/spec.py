@@ -137,6 +137,11 @@ class TableSpec:
         """The columns that are meant to name one row, although deliveries may repeat them."""
         return self.line_key or (self.fields[0].name,)
 
+    @property
+    def event_date_key(self) -> str:
+        """For a fact, the key of the day on which the line was sold or returned."""
+        return next(field.name for field in self.fields if field.dimension == "date_dim")
+
     @property
     def key_columns(self) -> list[str]:
         """All surrogate keys and ticket or order numbers."""

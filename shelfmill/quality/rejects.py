@@ -20,7 +20,7 @@ _QUARANTINE_SCHEMA = (
 def _faults(cleanser: Cleanser) -> DataFrame:
     """Lists of ``faults`` like ``rule:column,rule:column``, and the rows that each stands for."""
     spec = cleanser.spec
-    verdicts = [f"if({cleanser.meets(r)}, NULL, '{r.name}:{r.column}')" for r in spec.rules]
+    verdicts = [f"if({cleanser.breaks(r)}, '{r.name}:{r.column}', NULL)" for r in spec.rules]
     faults = cleanser.rows.selectExpr(f"concat_ws(',', {', '.join(verdicts)})", "1L")
     if spec.unique_by:
         repeats = summarise(cleanser.valid(), spec.unique_by, copies="count(*) - 1")

@@ -73,4 +73,5 @@ def approx_heavy_keys(spark: SparkSession, source_dir: str, share: float = 0.01)
     keys = read_source(spark, source_dir, STORE_SALES.name).selectExpr(
         *(f"try_cast({key} AS bigint) AS {key}" for key in _WATCHED_KEYS)
     )
-    return frequent_values(keys, _WATCHED_KEYS, share).withColumnRenamed("value", "key_value")
+    heavy = frequent_values(keys, _WATCHED_KEYS, share)
+    return heavy.selectExpr("column_name", "value AS key_value", "row_estimate")

@@ -15,6 +15,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages block sizes, which would hide hot partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The JVM only interprets longer methods, so Spark had better not fuse such a stage into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A run compiles several hundred classes, and the default of 100 would evict them before reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unattended jobs open no web page unless their settings ask for one.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -49,6 +49,8 @@ def load_settings(path: str | Path) -> Settings:
     _allow_only(options, tuple(TABLES), "table")
     if missing := [name for name in _REQUIRED_FOLDERS if name not in folders]:
         raise ValueError(f"missing folder: {', '.join(missing)}")
+    if any(isinstance(value, dict) for value in document.get("spark", {}).values()):
+        raise ValueError("the names of Spark settings must be in quotes")
     return Settings(
         **{f"{name}_dir": folder for name, folder in folders.items()},
         tables=tuple(_configured(spec, options.get(spec.name, {})) for spec in ALL_TABLES),

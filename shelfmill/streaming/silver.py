@@ -62,8 +62,8 @@ class DistinctLines:
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
         self._spec = spec
-        date_key = next(field.name for field in spec.fields if field.dimension == "date_dim")
-        self._block = f"{day_block(f'coalesce(try_cast({date_key} AS double), 0)')} AS block"
+        day_number = f"coalesce(try_cast({spec.event_date_key} AS bigint), 0)"
+        self._block = f"{day_block(day_number)} AS block"
         self._table = BatchTable(spark, folder, {**spec.column_types, "block": "int"}, "block")
 
     def add(self, delivery: DataFrame, batch_no: int) -> None:
