@@ -137,9 +137,10 @@ def test_the_valid_version_is_found_among_overlaps_and_gaps(spark, chance, few_v
 def test_frequent_values_are_found_among_many_rare_ones(spark):
     value = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 50 = 1 THEN -1 WHEN id % 200 = 2 THEN -2"
     rows = spark.range(300_000, numPartitions=5).selectExpr(f"{value} ELSE id END AS key")
-    ((column, found, estimate),) = frequent_values(rows, ["key"], 0.01).collect()
+    ((column, found, estimate, share),) = frequent_values(rows, ["key"], 0.01).collect()
     assert (column, found) == ("key", -1)
     assert estimate == pytest.approx(4000, abs=300)
+    assert share == estimate / 300_000
 
 
 def test_a_profile_of_numbers_equals_that_of_their_text(spark):
