@@ -30,18 +30,31 @@ log = logging.getLogger(__name__)
 
 
 def publish(
-    rows: DataFrame, name: str, gold_dir: str, rows_in: int, control_amount: str, attempt: Attempt
+    rows: DataFrame,
+    name: str,
+    gold_dir: str,
+    *,
+    rows_in: int,
+    control_amount: str,
+    attempt: Attempt | None = None,
+    verify: bool = False,
 ) -> Receipt:
-    """Replace one extract with the rows, taking their count and control total on the way out."""
-    folder = f"{gold_dir}/{name}"
+    """Replace one extract with the rows, taking their count and control total on the way out.
+
+    With ``verify``, the extract counts as complete only if it gives the same when read back.
+    """
+    spark, folder = rows.sparkSession, f"{gold_dir}/{name}"
     observed, written = counted(rows, amount=total(control_amount))
     write_csv(observed, folder)
-    totals = written.get
-    receipt = Receipt(
-        GOLD, name, dict(rows.dtypes), rows_in, totals["rows"], attempt, str(totals["amount"])
-    )
-    write_receipt(rows.sparkSession, folder, receipt)
-    log.info("gold %s: %d rows worth %s in %s", name, receipt.rows_out, receipt.amount, folder)
+    rows_out, amount = totals = written.get["rows"], written.get["amount"]
+    if verify:
+        stored = read_csv(spark, folder, rows.schema)
+        if stored.selectExpr("count(*)", total(control_amount)).first() != totals:
+            raise IncompleteOutput(f"{folder} does not give {rows_out} rows worth {amount}")
+    columns = dict(rows.dtypes)
+    receipt = Receipt(GOLD, name, columns, rows_in, rows_out, attempt or Attempt(), str(amount))
+    write_receipt(spark, folder, receipt)
+    log.info("gold %s: %d rows worth %s written to %s", name, rows_out, amount, folder)
     return receipt
 
 
@@ -60,16 +73,23 @@ def run_gold(
     gold_dir: str,
     extracts: Iterable[ExtractSpec] = ALL_EXTRACTS,
     attempt: Attempt | None = None,
+    verify: bool = False,
 ) -> list[Receipt]:
-    """Publish extracts from an existing Silver layer, which is only read."""
+    """Publish extracts from an existing Silver layer and, with ``verify``, read each one back."""
     require_apart(spark, silver_dir, gold_dir)
     lake = Lake(spark, silver_dir=silver_dir)
     attempt = attempt or Attempt()
 
     def job(extract: ExtractSpec) -> Receipt:
-        rows = build_extract(lake, extract)
-        fact_rows = lake.silver_count(extract.fact)
-        return publish(rows, extract.name, gold_dir, fact_rows, extract.control_amount, attempt)
+        return publish(
+            build_extract(lake, extract),
+            extract.name,
+            gold_dir,
+            rows_in=lake.silver_count(extract.fact),
+            control_amount=extract.control_amount,
+            attempt=attempt,
+            verify=verify,
+        )
 
     return run_jobs(spark, GOLD, job, extracts)
 
@@ -97,4 +117,5 @@ def publish_web_catalog(spark: SparkSession, silver_dir: str, gold_dir: str) ->
     lake = Lake(spark, silver_dir=silver_dir)
     rows_in = lake.silver_count(WEB.sales) + lake.silver_count(CATALOG.sales)
     amount = "coalesce(web_net_paid, 0) + coalesce(catalog_net_paid, 0)"
-    return publish(web_beside_catalog(lake), WEB_CATALOG, gold_dir, rows_in, amount, Attempt())
+    rows = web_beside_catalog(lake)
+    return publish(rows, WEB_CATALOG, gold_dir, rows_in=rows_in, control_amount=amount)

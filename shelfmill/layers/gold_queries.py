@@ -17,7 +17,9 @@ from shelfmill.sources.scratch import new_folder, temporary_folder
 
 
 @contextmanager
-def _silver_layer(spark: SparkSession, source_dir: str, specs: Iterable[TableSpec]) -> Iterator[str]:
+def _silver_layer(
+    spark: SparkSession, source_dir: str, specs: Iterable[TableSpec]
+) -> Iterator[str]:
     with temporary_folder(spark, SILVER) as silver_dir:
         run_silver_from_sources(spark, source_dir, silver_dir, specs)
         yield silver_dir
@@ -31,12 +33,12 @@ def _published(spark: SparkSession, source_dir: str, extract: extracts.ExtractSp
 
 
 def gold_layer_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish all six extracts, and report each one's fact rows, rows written and control total."""
+    """Publish the six extracts, read them back, and report their fact rows, rows and totals."""
     with (
         _silver_layer(spark, source_dir, ALL_TABLES) as silver_dir,
         temporary_folder(spark, GOLD) as gold_dir,
     ):
-        receipts = run_gold(spark, silver_dir, gold_dir)
+        receipts = run_gold(spark, silver_dir, gold_dir, verify=True)
     return literal_rows(
         spark,
         [(r.name, r.rows_in, r.rows_out, Decimal(r.amount)) for r in receipts],

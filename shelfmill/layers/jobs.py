@@ -12,7 +12,9 @@ from shelfmill.plans.extracts import ExtractSpec
 from shelfmill.plans.spec import TableSpec
 from shelfmill.sources.receipts import Receipt
 
-BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
+BRONZE = "bronze"
+SILVER = "silver"
+GOLD = "gold"
 
 S = TypeVar("S", TableSpec, ExtractSpec)
 

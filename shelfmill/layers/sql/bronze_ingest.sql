@@ -16,7 +16,8 @@ FROM (
     SELECT name, width, count(dim_name)
     FROM (VALUES ('call_center', 7), ('catalog_page', 5), ('customer_demographics', 7),
                  ('household_demographics', 3), ('income_band', 3), ('reason', 3),
-                 ('ship_mode', 6), ('warehouse', 6), ('web_page', 5), ('web_site', 6)) AS dims(name, width)
+                 ('ship_mode', 6), ('warehouse', 6), ('web_page', 5), ('web_site', 6))
+        AS dims(name, width)
     LEFT JOIN small_dims ON dim_name = name
     GROUP BY name, width
 ) AS sources(table_name, column_count, rows_read)

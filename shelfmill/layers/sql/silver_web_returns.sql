@@ -10,7 +10,8 @@ SELECT wr_returned_date_sk::VARCHAR AS wr_returned_date_sk, wr_item_sk::VARCHAR
        wr_web_page_sk::VARCHAR AS wr_web_page_sk, wr_reason_sk::VARCHAR AS wr_reason_sk,
        wr_order_number::VARCHAR AS wr_order_number,
        coalesce(wr_return_quantity, 0) AS wr_return_quantity,
-       coalesce(COLUMNS('(cost|price|amt|amount|tax|paid|ship|profit|fee|cash|charge|credit|loss)$'),
-                0)::DECIMAL(18, 2)
+       coalesce(
+           COLUMNS('(cost|price|amt|amount|tax|paid|ship|profit|fee|cash|charge|credit|loss)$'), 0
+       )::DECIMAL(18, 2)
 FROM checked_web_returns
 WHERE len(faults) = 0

@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmill.functions.text import ascii_lower
 from shelfmill.operators.frames import summarise
 from shelfmill.operators.ordering import running_totals
 from shelfmill.plans.channels import dated_sales, item_attributes
@@ -24,6 +25,7 @@ from shelfmill.sources.scratch import materialised
 
 # Browsing the whole range weighs as much as this many of a customer's own purchases.
 BROWSING_WEIGHT = 10
+
 _WHOLE_RANGE = "'*'"
 # The bought places of a shelf are kept as bit masks, one for each page of this many places.
 _PAGE = 64
@@ -33,7 +35,7 @@ def _shelves(purchases: DataFrame, categories: DataFrame) -> DataFrame:
     """Each product with its ``buyers``, once per ``shelf``, at a ``place`` counted from 0."""
     products = summarise(purchases, ["product_id"], buyers="count(*)")
     stocked = products.join(categories, "product_id", "left").selectExpr(
-        f"explode(array({_WHOLE_RANGE}, concat_ws(':', 'category', category))) AS shelf",
+        f"explode(array({_WHOLE_RANGE}, concat_ws(':', '', category))) AS shelf",
         "product_id",
         "buyers",
         "-buyers AS obscurity",
@@ -42,27 +44,36 @@ def _shelves(purchases: DataFrame, categories: DataFrame) -> DataFrame:
     return materialised(ranked.selectExpr("shelf", "rank - 1 AS place", "product_id", "buyers"))
 
 
-def _free_places(purchases: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
-    """For each customer and shelf, places that include the first ``top`` they have not bought.
+def _front_pages(purchases: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """Each ``page`` of a shelf that may hold one of a customer's first ``top`` unbought products.
 
-    Someone who has ``bought`` n products of a shelf finds these among its first n + ``top``.
+    Someone who has ``bought`` n products of a shelf finds these among its first n + ``top``. For
+    nearly everyone that is the first page, whose ``mask`` comes with the count.
     """
-    page_key = ["customer_sk", "shelf", "page"]
-    taken = summarise(
-        purchases.join(shelves, "product_id"),
-        ["customer_sk", "shelf", f"place div {_PAGE} AS page"],
-        mask=f"bit_or(shiftleft(1L, int(place % {_PAGE})))",
+    habit = ["customer_sk", "shelf"]
+    placed = purchases.join(shelves, "product_id").selectExpr(
+        *habit, f"place div {_PAGE} AS page", f"shiftleft(1L, int(place % {_PAGE})) AS bit"
+    )
+    first = materialised(
+        summarise(placed, habit, bought="count(*)", mask="bit_or(if(page = 0, bit, 0))")
     )
-    pages = summarise(taken, ["customer_sk", "shelf"], bought="sum(bit_count(mask))").selectExpr(
-        "*", f"explode(sequence(0L, (bought + {top - 1}) div {_PAGE})) AS page"
+    last_page = f"(bought + {top - 1}) div {_PAGE}"
+    keen = first.where(f"{last_page} > 0")
+    masks = summarise(placed.join(keen, habit, "left_semi"), [*habit, "page"], mask="bit_or(bit)")
+    further = keen.selectExpr(*habit, "bought", f"explode(sequence(1L, {last_page})) AS page")
+    return first.selectExpr("*", "0L AS page").unionByName(
+        further.join(masks, [*habit, "page"], "left").fillna({"mask": 0})
     )
+
+
+def _free_places(pages: DataFrame, top: int) -> DataFrame:
+    """Each page once for every ``place`` among the first ``top`` that its mask leaves free."""
     last_bit = f"least(bit_count(mask) + {top}, {_PAGE}) - 1"
+    free_before = "bit_count(~mask & ~shiftleft(-1L, bit))"
     return (
-        pages.join(taken, page_key, "left")
-        .fillna({"mask": 0})
-        .selectExpr("*", f"explode(sequence(0, {last_bit})) AS bit")
-        .where(f"getbit(mask, bit) = 0 AND bit_count(~mask & ~shiftleft(-1L, bit)) < {top}")
-        .selectExpr("customer_sk", "shelf", "bought", f"page * {_PAGE} + bit AS place")
+        pages.selectExpr("*", f"explode(sequence(0, {last_bit})) AS bit")
+        .where(f"getbit(mask, bit) = 0 AND {free_before} < {top}")
+        .selectExpr("*", f"page * {_PAGE} + bit AS place")
     )
 
 
@@ -75,12 +86,11 @@ def recommend(purchases: DataFrame, categories: DataFrame, top: int) -> DataFram
     purchases = materialised(purchases.distinct())
     browsing = BROWSING_WEIGHT / max(purchases.count(), 1)
     shelves = _shelves(purchases, categories)
-    shelf_totals = summarise(shelves, ["shelf"], shelf_buyers="sum(buyers)")
+    shelf_totals = materialised(summarise(shelves, ["shelf"], shelf_buyers="sum(buyers)"))
+    pages = _front_pages(purchases, shelves, top).join(shelf_totals, "shelf")
     habit = F.expr(f"if(shelf = {_WHOLE_RANGE}, 0, bought / shelf_buyers)")
     scored = summarise(
-        _free_places(purchases, shelves, top)
-        .join(shelves, ["shelf", "place"])
-        .join(materialised(shelf_totals), "shelf"),
+        _free_places(pages, top).join(shelves, ["shelf", "place"]),
         ["customer_sk", "product_id"],
         score=F.max(F.col("buyers") * (habit + browsing)),
     )
@@ -101,5 +111,5 @@ def item_recommendations(
     items = item_attributes(lake, "i_item_id AS product_id", "i_category")
     lines = dated_sales(lake).where(F.col("sold_day") < trained_before).join(items, "item_sk")
     purchases = lines.selectExpr("customer_sk", "product_id").where("product_id IS NOT NULL")
-    categories = summarise(items, ["product_id"], category="min(lower(i_category))")
+    categories = summarise(items, ["product_id"], category=f"min({ascii_lower('i_category')})")
     return recommend(purchases, categories, top)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.functions.reporting import ratio
+from shelfmill.functions.text import ascii_lower
 from shelfmill.operators.frames import summarise
 from shelfmill.plans.channels import LINE_KEY, item_attributes, sales_and_returns
 from shelfmill.plans.lake import Lake
@@ -76,7 +77,7 @@ def return_risk_model(
         returned="bool_or(NOT is_sale)",
         discount=f"rint(100 * least(greatest(1 - {paid_share}, 0), 1)) / 100",
     ).where("order_number IS NOT NULL AND sold_day IS NOT NULL")
-    categories = item_attributes(lake, "lower(i_category) AS category")
+    categories = item_attributes(lake, f"{ascii_lower('i_category')} AS category")
     cases = materialised(lines.join(categories, "item_sk", "left"))
     is_scored = F.col("sold_day") >= scored_from
     scored = with_return_risk(cases.where(~is_scored), cases.where(is_scored))

@@ -1,10 +1,10 @@
 """Exact co-occurrence statistics over baskets of any size.
 
 Pairing the items of a basket takes quadratic work, so one catch-all ticket would outweigh all
-real ones. The few largest baskets are therefore *set aside* and never paired. Each item carries
-a bit mask of those that hold it, and the bits that a set of items shares are its exact count
-among them. Any other large basket is cut into chunks that meet in separate tiles, and no basket
-is ever gathered in one row or task.
+real ones. The largest baskets are therefore *set aside*. Each item carries a bit mask of those
+that hold it, and the bits that a set of items shares are its exact count among them. Any other
+large basket is cut into chunks that meet in separate tiles, so no basket is ever gathered in one
+row or task.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.operators.frames import shuffle_partitions, summarise, union_all
+from shelfmill.operators.frames import literal_rows, shuffle_partitions, summarise, union_all
 from shelfmill.sources.scratch import materialised
 
 CHUNK_ITEMS = 256
-MOST_SET_ASIDE = 8
+MOST_SET_ASIDE = 16
 
 
 @dataclass(frozen=True)
@@ -30,17 +31,19 @@ class Baskets:
         members: Each ``basket`` and ``item`` once.
         count: The number of baskets.
         large: The ``basket`` and ``size`` of those with more than one chunk, if there are any.
-        largest: The first few of these, in descending size.
+        set_aside: The largest few of these, in descending size.
     """
 
     members: DataFrame
     count: int
     chunk_items: int
     large: DataFrame | None = None
-    largest: tuple[int, ...] = ()
+    set_aside: tuple[int, ...] = ()
 
     @classmethod
-    def of(cls, lines: DataFrame, chunk_items: int = CHUNK_ITEMS) -> Baskets:
+    def of(
+        cls, lines: DataFrame, chunk_items: int = CHUNK_ITEMS, most_set_aside: int = MOST_SET_ASIDE
+    ) -> Baskets:
         """The baskets of lines with integer ``basket`` and ``item``; nulls are ignored."""
         members = materialised(lines.where("basket IS NOT NULL AND item IS NOT NULL").distinct())
         sizes = summarise(members, ["basket"], size="count(*)")
@@ -48,26 +51,27 @@ class Baskets:
         if top_size <= chunk_items:
             return cls(members, count, chunk_items)
         large = materialised(sizes.where(f"size > {chunk_items}"))
-        largest = large.orderBy(F.desc("size"), "basket").take(MOST_SET_ASIDE + 1)
+        largest = large.orderBy(F.desc("size"), "basket").take(most_set_aside)
         return cls(members, count, chunk_items, large, tuple(row.basket for row in largest))
 
+    @property
+    def bit(self) -> Column:
+        """The mask bit of a row's basket, the lowest for the largest; 0 unless it is set aside."""
+        bits = (F.when(F.col("basket") == key, 1 << n) for n, key in enumerate(self.set_aside))
+        return F.coalesce(*bits, F.lit(0))
 
-def _items(baskets: Baskets, set_aside: Sequence[int]) -> DataFrame:
-    """Each ``item`` with its ``basket_count`` and its ``mask`` of set-aside baskets."""
-    bits = [f"if(basket = {basket}L, {1 << place}, 0)" for place, basket in enumerate(set_aside)]
-    mask = " + ".join(bits) or "0"
-    return summarise(baskets.members, ["item"], basket_count="count(*)", mask=f"bit_or({mask})")
+    @property
+    def items(self) -> DataFrame:
+        """Each ``item`` with its ``basket_count`` and its ``mask`` of set-aside baskets."""
+        return summarise(self.members, ["item"], basket_count="count(*)", mask=F.bit_or(self.bit))
 
-
-def _members_to_pair(baskets: Baskets, set_aside: Sequence[int], items: DataFrame) -> DataFrame:
-    """The given items in the other baskets: ``basket``, its ``chunks``, ``item`` and ``mask``."""
-    members = baskets.members.where(~F.col("basket").isin(list(set_aside)))
-    if len(baskets.largest) > len(set_aside):
-        members = members.join(baskets.large, "basket", "left")
-        chunks = f"int(ceil(coalesce(size, 1) / {baskets.chunk_items}))"
-    else:
-        chunks = "1"
-    return members.join(items, "item").selectExpr("basket", f"{chunks} AS chunks", "item", "mask")
+    def with_chunks(self, members: DataFrame) -> DataFrame:
+        """Some of the members, with the number of ``chunks`` that they make of their basket."""
+        if self.large is None:
+            return members.withColumn("chunks", F.lit(1))
+        sizes = summarise(members, ["basket"], chunks=f"int(ceil(count(*) / {self.chunk_items}))")
+        chunked = materialised(sizes.where("chunks > 1"))
+        return members.join(chunked, "basket", "left").fillna({"chunks": 1})
 
 
 def _extended(sets: DataFrame, prefix: Sequence[str], next_column: str) -> DataFrame:
@@ -109,19 +113,26 @@ def frequent_sets(baskets: Baskets, min_count: int, max_size: int) -> list[DataF
     """The sets held by at least ``min_count`` baskets, one frame per size from 1 to ``max_size``.
 
     Each has ``items``, an ascending array, and the exact ``basket_count``. A set is only built
-    from two frequent sets of the size below. Fewer than ``min_count`` baskets are set aside, so
-    every frequent set is found in one of the others.
+    from two frequent sets of the size below.
+
+    A frequent set that no ordinary basket holds is found in the smallest set-aside one that does,
+    where all its items are known from ``min_count - 1`` larger ones. So only such items are
+    paired in a set-aside basket, and in the very largest none are.
     """
-    set_aside = baskets.largest[: min(min_count - 1, MOST_SET_ASIDE)]
-    frequent = materialised(_items(baskets, set_aside).where(f"basket_count >= {min_count}"))
+    frequent = materialised(baskets.items.where(f"basket_count >= {min_count}"))
     found = [frequent.selectExpr("array(item) AS items", "basket_count")]
-    held = _members_to_pair(baskets, set_aside, frequent)
+    is_ordinary = baskets.bit == 0
+    larger_baskets = F.bit_count(F.col("mask").bitwiseAND(baskets.bit - 1))
+    members = baskets.members.join(frequent, "item")
+    held = baskets.with_chunks(members.where(is_ordinary | (larger_baskets >= min_count - 1)))
+
+    basket_count = F.count_if(is_ordinary) + F.bit_count("mask")
     prefix: list[str] = []
     for size in range(2, max_size + 1):
         held = _extended(held, prefix, f"item_{size - 1}")
         prefix = [*prefix, f"item_{size - 1}"]
         items = [*prefix, "item"]
-        counts = summarise(held, [*items, "mask"], basket_count="count(*) + bit_count(mask)")
+        counts = summarise(held, [*items, "mask"], basket_count=basket_count)
         frequent = counts.where(f"basket_count >= {min_count}").drop("mask")
         if size < max_size:
             frequent = materialised(frequent)
@@ -131,24 +142,30 @@ def frequent_sets(baskets: Baskets, min_count: int, max_size: int) -> list[DataF
 
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
-    """For each ``item``, the exact ``neighbour_count`` of other items that share a basket with it.
-
-    Items with the same mask have the same neighbours in the set-aside baskets, so those are
-    counted once per mask, of which there are at most 256.
-    """
-    set_aside = baskets.largest[:MOST_SET_ASIDE]
-    items = materialised(_items(baskets, set_aside))
-    mask_sizes = dict(summarise(items, ["mask"], size="count(*)").collect()) if set_aside else {}
-    reach = [
-        sum(size for other, size in mask_sizes.items() if mask & other) - 1 if mask else 0
-        for mask in range(1 << len(set_aside))
-    ]
-    in_set_aside = items.selectExpr("item", f"array({', '.join(map(str, reach))})[mask] AS found")
-    in_others = (
-        _extended(_members_to_pair(baskets, set_aside, items), [], "other")
+    """For each ``item``, the exact ``neighbour_count`` of others that share a basket with it."""
+    items = materialised(baskets.items)
+    ordinary = baskets.with_chunks(baskets.members.where(baskets.bit == 0)).join(items, "item")
+    only_in_ordinary = (
+        _extended(ordinary, [], "other")
         .where("mask = 0")
         .select("item", "other")
         .distinct()
-        .selectExpr("explode(array(item, other)) AS item", "1 AS found")
+        .selectExpr("explode(array(item, other)) AS item", "1L AS found")
     )
-    return summarise(union_all([in_set_aside, in_others]), ["item"], neighbour_count="sum(found)")
+    in_set_aside = items.join(F.broadcast(_mask_neighbours(items, len(baskets.set_aside))), "mask")
+    found = union_all([in_set_aside.select("item", "found"), only_in_ordinary])
+    return summarise(found, ["item"], neighbour_count="sum(found)")
+
+
+def _mask_neighbours(items: DataFrame, bits: int) -> DataFrame:
+    """For each ``mask`` of so many bits that occurs, the other items ``found`` to share a bit."""
+    sizes = np.zeros(1 << bits, dtype=np.int64)
+    for mask, size in items.where("mask > 0").groupBy("mask").count().collect() if bits else ():
+        sizes[mask] = size
+    # Summing along every bit gives, for each mask, the items that have no bit outside it.
+    within = sizes.reshape([2] * bits)
+    for axis in range(bits):
+        within = within.cumsum(axis)
+    sharing = sizes.sum() - within.ravel()[::-1]
+    found = [(int(mask), int(sharing[mask]) - 1) for mask in np.flatnonzero(sizes)]
+    return literal_rows(items.sparkSession, [(0, 0), *found], "mask int, found bigint")

@@ -87,7 +87,7 @@ class Cleanser:
 
     def breaks(self, rule: Rule) -> str:
         """True for a row that breaks the rule once it is typed and filled; else false or null."""
-        return self._negative_text(rule) or f"({self._meets(rule)} IS NOT TRUE)"
+        return self._quick_sign_check(rule) or f"({self._meets(rule)} IS NOT TRUE)"
 
     def is_parsed(self, field: Field) -> bool:
         """Whether the field is a number or date that was delivered as text."""
@@ -111,12 +111,12 @@ class Cleanser:
         return parsing.bulk_amount(text) if field.kind is Kind.AMOUNT else reader(text)
 
     def _meets(self, rule: Rule) -> str:
-        if negative := self._negative_text(rule):
+        if negative := self._quick_sign_check(rule):
             return f"({negative} IS NOT TRUE)"
         return f"({rule.condition.format_map(self._values)})"
 
-    def _negative_text(self, rule: Rule) -> str | None:
-        """Where it applies, a sign check that parses only the few texts with a minus in them."""
+    def _quick_sign_check(self, rule: Rule) -> str | None:
+        """Where it applies, a form of ``breaks`` that parses only the few texts with a minus."""
         field = self.spec.field(rule.column)
         fill_passes = field.filled and self._fills[field.name] >= 0
         if not (rule.name == NEGATIVE and self.is_parsed(field) and fill_passes):

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfmill.operators.frames import summarise
@@ -34,42 +34,39 @@ def running_totals(
     before. That is at most one row per range, which bounds the broadcast.
     """
     previous = previous or {}
-    ordering = ", ".join(order)
     # Range bounds are estimated anew on every execution, so they are fixed before being used twice.
     ranged = materialised(
-        rows.repartitionByRange(group, *order).selectExpr("*", "spark_partition_id() AS _range")
+        rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
     )
 
     ends = summarise(
         ranged,
         [group, "_range"],
-        **{name: f"sum({value})" for name, value in sums.items()},
-        **{name: f"max_by({value}, struct({ordering}))" for name, value in previous.items()},
+        **{name: F.sum(F.expr(value)) for name, value in sums.items()},
+        **{name: F.max_by(F.expr(value), F.struct(*order)) for name, value in previous.items()},
     )
-    ranges = f"PARTITION BY {group} ORDER BY _range"
-    earlier = f"{ranges} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = ends.selectExpr(
+    ranges = Window.partitionBy(group).orderBy("_range")
+    earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(
         group,
         "_range",
-        f"lag(true) OVER ({ranges}) AS _continued",
-        *(f"sum({name}) OVER ({earlier}) AS _carried_{name}" for name in sums),
-        *(f"lag({name}) OVER ({ranges}) AS _carried_{name}" for name in previous),
+        (F.row_number().over(ranges) > 1).alias("_continued"),
+        *(F.sum(name).over(earlier_ranges).alias(name) for name in sums),
+        *(F.lag(name).over(ranges).alias(name) for name in previous),
     ).where("_continued")
 
-    local = f"PARTITION BY {group}, _range ORDER BY {ordering}"
-    so_far = f"{local} ROWS UNBOUNDED PRECEDING"
-    return ranged.join(F.broadcast(carried), [group, "_range"], "left").selectExpr(
-        *rows.columns,
-        *(
-            f"sum({value}) OVER ({so_far}) + coalesce(_carried_{name}, 0) AS {name}"
-            for name, value in sums.items()
-        ),
-        *(
-            f"if(row_number() OVER ({local}) = 1, _carried_{name}, lag({value}) OVER ({local})) "
-            f"AS {name}"
-            for name, value in previous.items()
-        ),
-    )
+    local = Window.partitionBy(group, "_range").orderBy(*order)
+    so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_first = F.row_number().over(local) == 1
+    results = {
+        name: F.sum(F.expr(value)).over(so_far) + F.coalesce(name, F.lit(0))
+        for name, value in sums.items()
+    } | {
+        name: F.when(is_first, F.col(name)).otherwise(F.lag(F.expr(value)).over(local))
+        for name, value in previous.items()
+    }
+    joined = ranged.join(F.broadcast(carried), [group, "_range"], "left")
+    return joined.withColumns(results).select(*rows.columns, *results)
 
 
 class _Search(NamedTuple):

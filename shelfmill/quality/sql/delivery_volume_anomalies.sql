@@ -1,6 +1,7 @@
 WITH nights AS (
     SELECT table_name,
-           unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+           unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE
+               AS load_date
     FROM fact_arrivals
     GROUP BY table_name
 ), counted AS (

@@ -8,7 +8,8 @@ FROM (
     UNION ALL SELECT 'catalog', 'raw', count(*), sum(cs_net_paid) FROM catalog_sales
     UNION ALL SELECT 'catalog', 'silver', count(*), sum(cs_net_paid) FROM silver_catalog_sales
     UNION ALL SELECT 'catalog', 'matched', count(*), sum(cs_net_paid) FROM silver_catalog_sales line
-    WHERE to_json(line) IN (SELECT to_json(g) FROM (SELECT COLUMNS('^cs_') FROM gold_sales_catalog) g)
+    WHERE to_json(line) IN (
+        SELECT to_json(g) FROM (SELECT COLUMNS('^cs_') FROM gold_sales_catalog) g)
     UNION ALL SELECT 'catalog', 'gold', count(*), sum(cs_net_paid) FROM gold_sales_catalog
     UNION ALL SELECT 'web', 'raw', count(*), sum(ws_net_paid) FROM typed_web_sales
     UNION ALL SELECT 'web', 'silver', count(*), sum(ws_net_paid) FROM silver_web_sales

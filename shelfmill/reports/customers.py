@@ -71,7 +71,10 @@ def channel_overlap(
         net_paid="sum(net_paid)",
     )
     return summarise(
-        customers, ["sale_year", "channel_mix"], customer_count="count(*)", net_paid=total("net_paid")
+        customers,
+        ["sale_year", "channel_mix"],
+        customer_count="count(*)",
+        net_paid=total("net_paid"),
     )
 
 

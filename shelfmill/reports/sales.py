@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmill.functions.reporting import TOTAL_TYPE, month_label, ratio, total
@@ -36,7 +36,10 @@ def channel_monthly_summary(
         sales_and_returns(Lake(spark, source_dir, silver_dir)),
         ["channel", "is_sale", "coalesce(sold_day, returned_day) AS day"],
         lines="count(*)",
-        **{name: f"sum({name})" for name in ("net_paid", "net_profit", "return_amount", "net_loss")},
+        net_paid="sum(net_paid)",
+        net_profit="sum(net_profit)",
+        return_amount="sum(return_amount)",
+        net_loss="sum(net_loss)",
     )
     monthly = summarise(
         daily,
@@ -64,7 +67,9 @@ def category_rollup(
         sales_lines(lake),
         ["channel", "item_sk"],
         line_count="count(*)",
-        **{name: f"sum({name})" for name in ("quantity", "net_paid", "net_profit")},
+        quantity="sum(quantity)",
+        net_paid="sum(net_paid)",
+        net_profit="sum(net_profit)",
     )
     levels = ("channel", "i_category", "i_class")
     measures = {
@@ -125,13 +130,12 @@ def store_daily_trend(
         net_paid=total("net_paid"),
     )
 
-    def paid_between(most_days_ago: int, least_days_ago: int) -> str:
-        days = f"RANGE BETWEEN {most_days_ago} PRECEDING AND {least_days_ago} PRECEDING"
-        window = f"PARTITION BY store_sk ORDER BY sold_day {days}"
-        return f"CAST(sum(net_paid) OVER ({window}) AS {TOTAL_TYPE})"
+    def paid_between(first: int, last: int) -> Column:
+        days = Window.partitionBy("store_sk").orderBy(F.unix_date("sold_day"))
+        return F.sum("net_paid").over(days.rangeBetween(first, last)).cast(TOTAL_TYPE)
 
-    return daily.selectExpr(
-        "*", f"{paid_between(27, 0)} AS net_paid_28d", f"{paid_between(364, 364)} AS net_paid_year_ago"
+    return daily.withColumns(
+        {"net_paid_28d": paid_between(-27, 0), "net_paid_year_ago": paid_between(-364, -364)}
     )
 
 

@@ -24,7 +24,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def start_session(name: str = "shelfmill", settings: Mapping[str, Any] | None = None) -> SparkSession:
+def start_session(
+    name: str = "shelfmill", settings: Mapping[str, Any] | None = None
+) -> SparkSession:
     """Start or join a session. The master and executor sizes are left to ``spark-submit``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +56,18 @@ class BatchTable:
         """The values of ``partition_by`` that a batch holds, as its folder names spell them."""
         return Location(self.spark, self._batch(batch_no)).partition_values(self.partition_by)
 
-    def read(self, batches: list[int] | None = None) -> DataFrame:
-        """The rows of the given or of all complete batches, with their ``batch_no``."""
+    def read(
+        self, batches: Iterable[int] | None = None, partitions: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The rows of the given or of all complete batches, with their ``batch_no``.
+
+        If ``partitions`` are named, the files of the others are not even listed.
+        """
         columns = {**self.columns, "batch_no": "int"}
         folders = [self._batch(n) for n in (self.batches() if batches is None else batches)]
+        if partitions is not None:
+            wanted = f"{self.partition_by}={{{','.join(map(str, partitions))}}}"
+            folders = [path for f in folders for path in Location(self.spark, f).find(wanted)]
         if not folders:
             return literal_rows(self.spark, [], ddl(columns))
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder)

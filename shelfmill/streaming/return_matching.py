@@ -85,7 +85,7 @@ class ReturnMatches:
                 for touched in self._events.partitions(batch_no)
                 for block in day_blocks_around(int(touched), self._window_days)
             }
-            known = self._events.read(earlier).where(F.col("block").isin(near))
+            known = self._events.read(earlier, near)
             pairs = self._pair(new, known.union(new)).union(self._pair(known, new))
         written = self._pairs.write(batch_no, pairs)
         log.info("batch %d: %d sales paired with returns", batch_no, written)

@@ -74,8 +74,7 @@ class DistinctLines:
         new = lines.distinct()
         if earlier := self._table.batches():
             touched = [block for (block,) in delivery.selectExpr(self._block).distinct().collect()]
-            seen = self._table.read(earlier).where(F.col("block").isin(touched))
-            new = new.subtract(seen.drop("batch_no"))
+            new = new.subtract(self._table.read(earlier, touched).drop("batch_no"))
         written = self._table.write(batch_no, new)
         log.info("%s batch %d: %d new rows", self._spec.name, batch_no, written)
 
@@ -90,4 +89,5 @@ def start_merging(
     feed: DataFrame, table: CurrentRows, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Merge each micro-batch into a table of current rows. Merging one twice changes nothing."""
-    return start(feed.writeStream.foreachBatch(lambda rows, _: table.merge(rows)), checkpoint, every)
+    writer = feed.writeStream.foreachBatch(lambda rows, _: table.merge(rows))
+    return start(writer, checkpoint, every)

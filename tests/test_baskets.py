@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, stated, tuples
 def made_up_lines() -> list[tuple]:
     chance = random.Random(11)
     sizes = [40, 30, *[12] * 10, *(chance.randint(1, 5) for _ in range(150))]
-    lines = [(b, item) for b, size in enumerate(sizes) for item in chance.choices(range(45), k=size)]
+    lines = [(b, chance.randrange(45)) for b, size in enumerate(sizes) for _ in range(size)]
     return [*lines, (None, 1), (1, None), (500, 99), (0, 98)]
 
 
@@ -46,13 +46,20 @@ def plain_pagerank(lines, iterations: int) -> list[tuple]:
     return [(item, neighbours[item], strength[item], scores[item]) for item in scores]
 
 
-def baskets_of(spark, lines, chunk_items: int) -> Baskets:
-    return Baskets.of(literal_rows(spark, lines, "basket bigint, item bigint"), chunk_items)
+def baskets_of(spark, lines, **limits: int) -> Baskets:
+    return Baskets.of(literal_rows(spark, lines, "basket bigint, item bigint"), **limits)
 
 
-@pytest.fixture(scope="module", params=[4, 15, 1000], ids=["tiled", "set aside", "ordinary"])
+LIMITS = {
+    "tiled": {"chunk_items": 4, "most_set_aside": 6},
+    "set aside": {"chunk_items": 15},
+    "ordinary": {},
+}
+
+
+@pytest.fixture(scope="module", params=LIMITS)
 def baskets(spark, request):
-    return baskets_of(spark, LINES, request.param)
+    return baskets_of(spark, LINES, **LIMITS[request.param])
 
 
 @pytest.mark.parametrize(("min_count", "max_size"), [(1, 2), (3, 4)])
@@ -85,6 +92,18 @@ def test_pagerank_equals_that_over_explicit_links(baskets, most_broadcast_items)
     assert_same_rows(copurchase_pagerank(baskets, 3, 0.85, most_broadcast_items), expected)
 
 
+def test_giant_baskets_cost_no_more_than_their_overlap(spark):
+    """Pairing any one of these baskets in full would give five billion rows."""
+    own = spark.range(10, 500_010).selectExpr("id % 5 AS basket", "id AS item")
+    shared = spark.range(15).selectExpr("id % 5 AS basket", "id div 5 AS item")
+    giants = Baskets.of(own.union(shared))
+    _, pairs = frequent_sets(giants, min_count=3, max_size=2)
+    expected = [(*pair, 5) for pair in combinations(range(3), 2)]
+    assert_same_rows(pairs.selectExpr("items[0]", "items[1]", "basket_count"), expected)
+    reach = neighbour_counts(giants).groupBy("neighbour_count").count()
+    assert_same_rows(reach, [(100_002, 500_000), (500_002, 3)])
+
+
 def test_items_bought_alone_have_no_rank(spark):
     alone = baskets_of(spark, [(1, 1), (1, 1), (2, 2)], chunk_items=4)
     assert copurchase_pagerank(alone, 3, 0.85).isEmpty()

@@ -26,7 +26,7 @@ def round_trip(rows, folder):
 def test_any_text_comes_back_trimmed_and_otherwise_unchanged(spark, tmp_path):
     chance = random.Random(3)
     pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "\x00", "#", "'", "a", "é", "𝄞"]
-    pieces += [" ", "﻿", " ", "null"]
+    pieces += ["\u00a0", "\ufeff", "\u2028", "null"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in range(9000)]
     texts += [None, None, None, "N/A", "NaN", "long, " * 50_000]
     rows = list(zip(texts[0::3], texts[1::3], texts[2::3])) + [("a", "b", "c")]

@@ -26,7 +26,11 @@ def test_the_example_settings_load():
 
 
 def test_table_options_change_the_declarations(tmp_path):
-    options = '[tables.item]\nkeep_current = true\nfile_limit = 2\n[tables.web_sales]\nfill = "mean"'
+    options = """
+        [tables]
+        item = { keep_current = true, file_limit = 2 }
+        web_sales = { fill = "mean" }
+    """
     tables = {t.name: t for t in load_settings(settings_file(tmp_path, "raw", options)).tables}
     assert "is_current" in tables["item"].columns
     assert tables["item"].file_limit == 2

@@ -106,9 +106,8 @@ def test_history_starts_a_version_only_when_something_changes(spark):
     nights = [date(2022, 1, day) for day in (1, 5, 9, 20)]
     records = [(1, "Oslo", nights[0]), (1, "Oslo", nights[1]), (1, None, nights[2])]
     records += [(1, "Bern", nights[3]), (1, "Oslo", nights[3]), (2, None, nights[1])]
-    history = as_history(literal_rows(spark, records, "key int, city string, load_date date"), "key")
     assert_same_rows(
-        history,
+        as_history(literal_rows(spark, records, "key int, city string, load_date date"), "key"),
         [
             (1, 1, nights[0], date(2022, 1, 8), "Oslo", None),
             (1, 2, nights[2], date(2022, 1, 19), None, "city"),

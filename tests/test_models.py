@@ -107,9 +107,8 @@ def test_risk_is_defined_for_any_case_and_ignores_its_own_outcome(spark, outcome
 def test_recommendations_beat_the_best_sellers_on_later_sales(spark, rough_dir, sales):
     named = sales.dropna(subset="i_item_id")
     is_earlier = named.sold_day < date(2023, 7, 1)
-    bought, later = (
-        set(zip(part.customer_sk, part.i_item_id)) for part in (named[is_earlier], named[~is_earlier])
-    )
+    periods = named[is_earlier], named[~is_earlier]
+    bought, later = (set(zip(lines.customer_sk, lines.i_item_id)) for lines in periods)
     buyers = Counter(product for _, product in bought)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     best_sellers = {

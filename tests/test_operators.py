@@ -66,7 +66,8 @@ def test_a_group_aggregate_reaches_every_row_without_gathering_the_group(spark,
 
 def test_keep_first_thins_each_key_out_before_the_shuffle(spark):
     rows = [(1, None, "z"), (1, 2, "a"), (1, 2, "b"), (1, 2, "b"), (None, 1, None), (None, 0, "x")]
-    kept = keep_first(literal_rows(spark, rows, "key int, rank int, text string"), ["key"], ["rank"])
+    frame = literal_rows(spark, rows, "key int, rank int, text string")
+    kept = keep_first(frame, ["key"], ["rank"])
     assert_same_rows(kept, [(1, 2, "b"), (None, 1, None)])
     assert "Partial" in plan_of(kept)
 
@@ -123,7 +124,11 @@ def test_the_valid_version_is_found_among_overlaps_and_gaps(spark, chance, few_v
     events = [(entity, some_day()) for entity in ("crowded", "a", "b", "c", None) * 150]
 
     def valid_version(entity, day):
-        valid = [(s, v) for e, v, s, end in versions if e and e == entity and s <= day <= (end or day)]
+        valid = [
+            (start, version)
+            for owner, version, start, end in versions
+            if entity and owner == entity and start <= day <= (end or day)
+        ]
         return max(valid)[1] if valid else None
 
     found = with_valid_version(

@@ -13,7 +13,7 @@ from tests.support import configured, tuples
 
 BLANKS = "".join(map(chr, range(0x21)))
 NOT_NUMBERS = [None, "", " ", "N/A", "NaN", "Infinity", "12,50", "$1", "3 pcs", "1 2", "1.2.3"]
-NOT_NUMBERS += ["-", ".", "+-1", "1d", "0x10", "1_0", "١٢", "１２", "1 ", "1\x7f"]
+NOT_NUMBERS += ["-", ".", "+-1", "1d", "0x10", "1_0", "١٢", "１２", "1\u00a0", "1\x7f"]
 
 CASES = {
     parsing.whole_number: {
@@ -57,7 +57,7 @@ CASES = {
     },
     text.trimmed: {
         " \ta  b\r\n": "a  b",
-        "a ": "a ",
+        "a\u00a0": "a\u00a0",
         "null": "null",
         **dict.fromkeys([None, "", BLANKS]),
     },
@@ -91,9 +91,8 @@ def plain_amount(value: str) -> Decimal | None:
 @pytest.mark.parametrize("reader", [parsing.amount, parsing.bulk_amount])
 def test_scrambled_amounts_are_read_as_plain_python_reads_them(spark, reader):
     chance = random.Random(1)
-    scrambled = {
-        "".join(chance.choices("11557799..+-eE \t٣", k=chance.randint(1, 12))) for _ in range(20_000)
-    }
+    symbols = "11557799..+-eE \t٣"
+    scrambled = {"".join(chance.choices(symbols, k=chance.randint(1, 12))) for _ in range(20_000)}
     values = [value for value in scrambled if not re.search(r"[eE][+-]?\d{4}", value)]
     assert read_all(spark, reader, values) == {v: plain_amount(v) for v in values}
 

@@ -34,7 +34,8 @@ def test_a_failed_run_is_resumed_from_what_storage_holds(spark, tiny_dir, tmp_pa
     audit = {(r.layer, r.name, r.rows_in, r.rows_out) for r in receipts}
     assert audit == set(tuples(stated(tiny_dir, "full_run")))
     assert all(recount(spark, settings, receipt) == receipt.rows_out for receipt in receipts)
-    assert_same_rows(read_extract(spark, settings.gold_dir, "sales"), stated(tiny_dir, "gold_sales"))
+    sales = read_extract(spark, settings.gold_dir, "sales")
+    assert_same_rows(sales, stated(tiny_dir, "gold_sales"))
 
     # A folder without its receipt stands for one that a crash has left half written.
     (tmp_path / "silver" / "web_site" / RECEIPT_FILE).unlink()

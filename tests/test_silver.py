@@ -1,7 +1,5 @@
 """Storing Silver tables: replacing, auditing, limiting files and noticing damage."""
 
-from dataclasses import replace
-
 import pytest
 
 from shelfmill.layers.bronze import land_table

@@ -2,12 +2,14 @@
 
 import inspect
 
+import pyarrow as pa
 import pytest
 
 from shelfmill.catalog import QUERIES
 from shelfmill.layers.silver import run_silver_from_sources
 from shelfmill.plans.extracts import ALL_EXTRACTS, build_extract
 from shelfmill.plans.lake import Lake
+from tests.samples import derive
 from tests.support import (
     NO_BROADCASTS,
     STATEMENTS,
@@ -62,3 +64,22 @@ def test_report_is_the_same_from_stored_tables_without_broadcasts(
     stored = [silver_dir] if "silver_dir" in inspect.signature(report).parameters else []
     with configured(spark, NO_BROADCASTS):
         assert_same_rows(report(spark, rough_dir, *stored), stated(rough_dir, name))
+
+
+def as_text(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    return column.cast(pa.string())
+
+
+def as_floating_point(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    is_number = pa.types.is_integer(column.type) or pa.types.is_decimal(column.type)
+    return as_text(column).cast(pa.float64()) if is_number else column
+
+
+@pytest.mark.parametrize("export", [as_text, as_floating_point])
+@pytest.mark.parametrize("name", ["gold_sales", "silver_customer", "top_items_per_store"])
+def test_result_does_not_depend_on_the_types_of_the_export(spark, tiny_dir, tmp_path, name, export):
+    def exported(_: str, table: pa.Table) -> pa.Table:
+        return pa.table({column: export(table[column]) for column in table.column_names})
+
+    source_dir = derive(tiny_dir, tmp_path, exported)
+    assert_same_rows(QUERIES[name](spark, source_dir), stated(tiny_dir, name))
