@@ -22,6 +22,8 @@ from shelfmill.plans.tables import TABLES
 from shelfmill.session import start_session
 from shelfmill.settings import Settings, load_settings
 from shelfmill.sources.csv_files import write_csv
+from shelfmill.sources.receipts import IncompleteOutput
+from shelfmill.sources.scratch import clear_scratch
 
 _LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
 
@@ -148,12 +150,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (OSError, ValueError) as error:
         parser.error(f"cannot use the settings in {options.settings}: {error}")
     _start_logging(options.log_level, options.log_dir)
+    spark = start_session(settings=settings.spark)
     try:
-        options.action(start_session(settings=settings.spark), settings, options)
-    except CommandFailed as failure:
+        options.action(spark, settings, options)
+    except (CommandFailed, IncompleteOutput) as failure:
         log.error("%s", failure)
         return 1
     except JobFailed:
         log.exception("stopped")
         return 1
+    finally:
+        clear_scratch(spark)
     return 0

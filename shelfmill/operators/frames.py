@@ -53,3 +53,8 @@ def spread_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     if busy_tasks < min(tasks, _ENOUGH_TASKS):
         rows = rows.repartition(tasks)
     return rows, row_count
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Like ``spread_and_count``, for a caller that has no use for the count."""
+    return spread_and_count(rows)[0]

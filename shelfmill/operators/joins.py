@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -19,6 +18,7 @@ HOT_SHARE = 0.001
 _SLICES_PER_TASK = 8
 
 _SALT = "_salt"
+_COMBINATION = "_combination"
 
 
 @dataclass(frozen=True)
@@ -36,42 +36,77 @@ class Side:
     small: bool
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[object, float]]:
-    """The hot values of each column with their share, from one pass over just those columns."""
-    found = defaultdict(dict)
-    if columns:
-        for hot in frequent_values(rows, columns, HOT_SHARE).collect():
-            found[hot.column_name][hot.value] = hot.share
+def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[int, float]]:
+    """For each column, the hashes of its hot values, null included, and their share of the rows.
+
+    This takes one pass over just those columns. A key that shares the hash of a hot one is
+    treated as hot too, which does no harm.
+    """
+    hashes = rows.select(*(F.xxhash64(name).alias(name) for name in columns))
+    found = {name: {} for name in columns}
+    for hot in frequent_values(hashes, columns, HOT_SHARE).collect():
+        found[hot.column_name][hot.value] = hot.share
     return found
 
 
 def salted_join(
-    facts: DataFrame, side: Side, hot: Mapping[object, float], spread_by: Sequence[str]
+    facts: DataFrame, side: Side, hot: Mapping[int, float], spread_by: Sequence[str]
 ) -> DataFrame:
-    """An inner or left shuffle join in which hot and null keys are spread over all tasks.
+    """An inner or left shuffle join in which the rows of ``hot_keys`` are spread over many tasks.
 
     Only the dimension rows of hot keys are copied. The salt is a hash of ``spread_by`` and not a
     random number, so that a retried task sends every row where its first attempt did.
     """
     slices = _SLICES_PER_TASK * shuffle_partitions(facts.sparkSession)
-    salts = max(ceil(slices * max(hot.values(), default=0)), 1)
-    is_hot, scatter = F.col(side.key).isin(list(hot)), F.hash(*spread_by)
-    salt = F.when(is_hot, F.pmod(scatter, salts)).when(F.isnull(side.key), scatter).otherwise(0)
-    salted = facts.withColumn(_SALT, salt)
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = side.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copies, [side.key, _SALT], side.how).drop(_SALT)
+    hot_slices = ceil(slices * max(hot.values(), default=1))
+    key_hash = F.xxhash64(side.key)
+    own_slices = F.when(key_hash.isin(list(hot)), hot_slices).otherwise(1)
+    salted = facts.withColumn(_SALT, key_hash.bitwiseXOR(F.pmod(F.hash(*spread_by), own_slices)))
+    copies = side.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), own_slices - 1)))
+    copies = copies.withColumn(_SALT, key_hash.bitwiseXOR(F.col(_SALT)))
+    return salted.join(copies, [_SALT, side.key], side.how).drop(_SALT)
 
 
 def join_large_sides(
-    facts: DataFrame, sides: Sequence[Side], spread_by: Sequence[str]
+    facts: DataFrame,
+    sides: Sequence[Side],
+    spread_by: Sequence[str],
+    recurring: Collection[str] = (),
 ) -> DataFrame:
-    """Join the sides that are too large to broadcast. Do this while the rows are still narrow."""
+    """Join the sides that are too large to broadcast. Do this while the rows are still narrow.
+
+    Each side costs a shuffle of the facts, except that all ``recurring`` keys share one. These
+    are keys that many rows have in the same combination, such as the customers and addresses of
+    an order. Their sides are joined to the distinct combinations, which are few and narrow.
+    """
     large = [side for side in sides if not side.small]
-    hot = hot_keys(facts, [side.key for side in large])
-    for side in large:
-        facts = salted_join(facts, side, hot[side.key], spread_by)
-    return facts
+    if not large:
+        return facts
+    together = [side for side in large if side.key in recurring]
+    if len(together) < 2:
+        return _join_all(facts, large, hot_keys(facts, [side.key for side in large]), spread_by)
+
+    # Unlike plain keys, structs with equal nulls in them match, as optional keys must here.
+    keys = [side.key for side in together]
+    packed = facts.withColumn(_COMBINATION, F.struct(*keys))
+    hot = hot_keys(packed, [_COMBINATION, *(side.key for side in large)])
+    found = _join_all(facts.select(*keys).distinct(), together, hot, spread_by=keys)
+    found = found.withColumn(_COMBINATION, F.struct(*keys)).drop(*keys)
+    steps = [side for side in large if side.key not in keys]
+    steps.append(Side(found, _COMBINATION, "inner", small=False))
+    joined = _join_all(packed.drop(*keys), steps, hot, spread_by)
+    return joined.select("*", f"{_COMBINATION}.*").drop(_COMBINATION)
+
+
+def _join_all(
+    rows: DataFrame,
+    sides: Sequence[Side],
+    hot: Mapping[str, Mapping[int, float]],
+    spread_by: Sequence[str],
+) -> DataFrame:
+    for side in sides:
+        rows = salted_join(rows, side, hot[side.key], spread_by)
+    return rows
 
 
 def join_small_sides(facts: DataFrame, sides: Sequence[Side]) -> DataFrame:

@@ -275,6 +275,7 @@ def build_extract(lake: Lake, extract: ExtractSpec) -> DataFrame:
     """
     line_key = list(extract.fact.line_key)
     sides = dimension_sides(lake, extract, "string")
-    lines = join_large_sides(lake.silver(extract.fact, "string"), sides, line_key)
+    parties = [f.name for f in extract.fact.fields if f.dimension in tables.PARTY_KEYS.values()]
+    lines = join_large_sides(lake.silver(extract.fact, "string"), sides, line_key, parties)
     paired = lines.join(counterpart_lines(lake, extract, "string"), line_key, "left")
     return join_small_sides(paired, sides).selectExpr(*extract.columns)

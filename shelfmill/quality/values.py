@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.concurrency import concurrently
 from shelfmill.functions.text import as_text, trimmed
-from shelfmill.operators.frames import literal_rows, union_all
+from shelfmill.operators.frames import literal_rows, spread, union_all
 from shelfmill.operators.profiling import profile_columns
 from shelfmill.plans.lake import Lake
 from shelfmill.plans.spec import TableSpec
@@ -23,7 +23,12 @@ def bronze_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Values count as the Bronze text they are landed as, before any rule is applied.
     """
-    sources = concurrently(spark, Lake(spark, source_dir).raw, ALL_TABLES)
+    lake = Lake(spark, source_dir)
+
+    def source(spec: TableSpec) -> DataFrame:
+        return spread(lake.raw(spec)) if spec.is_fact else lake.raw(spec)
+
+    sources = concurrently(spark, source, ALL_TABLES)
     return profile_columns({spec.name: rows for spec, rows in zip(ALL_TABLES, sources)})
 
 

@@ -14,6 +14,9 @@ from shelfmill.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Everything that this process puts into the shared folder lies below a folder of this name.
+_OWN_FOLDER = f"shelfmill-{uuid.uuid4().hex}"
+
 _choosing_folder = threading.Lock()
 
 
@@ -41,7 +44,14 @@ def _local_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process has made, once no result still reads them."""
+    if spark.sparkContext.getCheckpointDir():
+        made = Location(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+        made.file_system.delete(made.path, True)
 
 
 @contextmanager

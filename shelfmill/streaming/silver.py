@@ -13,6 +13,7 @@ from shelfmill.functions.layout import day_block
 from shelfmill.functions.text import ddl
 from shelfmill.loads.current import CurrentRows
 from shelfmill.operators.cleanse import Cleanser
+from shelfmill.operators.frames import spread
 from shelfmill.plans.spec import TableSpec
 from shelfmill.sources.batch_table import BatchTable
 from shelfmill.streaming.feeds import start
@@ -70,7 +71,7 @@ class DistinctLines:
         """Store the rows that no earlier batch has brought. A replayed batch adds nothing."""
         if self._table.has(batch_no):
             return
-        lines = Cleanser(delivery, self._spec).standardised().selectExpr("*", self._block)
+        lines = Cleanser(spread(delivery), self._spec).standardised().selectExpr("*", self._block)
         new = lines.distinct()
         if earlier := self._table.batches():
             touched = [block for (block,) in delivery.selectExpr(self._block).distinct().collect()]

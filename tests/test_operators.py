@@ -53,6 +53,27 @@ def test_a_large_side_is_joined_whole_and_its_hot_keys_are_spread(spark, chance,
     assert largest_task_share(joined) < 0.3
 
 
+def test_recurring_keys_are_joined_at_once_as_they_would_be_one_by_one(spark, chance):
+    keys = [1, 1, 1, 2, 3, 9, None]
+    facts = [(line, chance.choice(keys), chance.choice(keys)) for line in range(3000)]
+    members = [(1, "a"), (2, "b"), (2, "c"), (3, None), (None, "keyless")]
+    sides = [
+        Side(literal_rows(spark, members, f"{role} int, {role}_name string"), role, how, False)
+        for role, how in (("payer", "inner"), ("receiver", "left"))
+    ]
+    frame = literal_rows(spark, facts, "line int, payer int, receiver int")
+    joined = join_large_sides(frame, sides, ["line"], recurring=["payer", "receiver"])
+
+    def names(key):
+        return [name for member, name in members if key is not None and member == key]
+
+    assert_same_rows(
+        joined.select(*frame.columns, "payer_name", "receiver_name"),
+        [(n, a, b, x, y) for n, a, b in facts for x in names(a) for y in names(b) or [None]],
+    )
+    assert largest_task_share(joined) < 0.3
+
+
 def test_a_group_aggregate_reaches_every_row_without_gathering_the_group(spark, chance):
     rows = [(chance.choice([0, 0, chance.randrange(500)]), value) for value in range(4000)]
     totals = Counter()

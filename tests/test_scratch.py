@@ -7,6 +7,7 @@ import pytest
 
 from shelfmill.sources.scratch import (
     CHECKPOINT_SETTING,
+    clear_scratch,
     materialised,
     shared_folder,
     temporary_folder,
@@ -19,6 +20,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_clearing_removes_only_what_this_process_made(spark):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    (shared / "of-another-job").touch()
+    materialised(spark.range(3))
+    clear_scratch(spark)
+    assert not list(shared.rglob("*.parquet"))
+    assert (shared / "of-another-job").exists()
+
+
 def test_a_temporary_folder_is_removed_even_after_a_failure(spark):
     with pytest.raises(KeyError), temporary_folder(spark, "sample") as folder:
         path = Path(folder.removeprefix("file:"))
