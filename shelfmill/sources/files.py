@@ -25,6 +25,9 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
+    def is_folder(self) -> bool:
+        return self.file_system.getFileStatus(self.path).isDirectory()
+
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
         return self.file_system.getContentSummary(self.path).getLength()

@@ -45,19 +45,21 @@ class RawSources:
     def read(self, name: str) -> DataFrame:
         """All rows and columns of a source, with the types they were delivered in."""
         entry = self._entry(name)
-        rows = self._open(entry)
-        if not entry.startswith(_STACKED_TABLE):
-            return rows
-        own = [column for column in rows.columns if column.startswith(_STACKED_PREFIXES[name])]
-        return rows.where(f"dim_name = '{name}'").selectExpr(*own)
+        return _own_part(self._open(entry), entry, name)
 
     def size(self, name: str) -> int:
         """The bytes that the files holding a source take up."""
         return Location(self._spark, f"{self._folder}/{self._entry(name)}").size()
 
-    def pattern(self, name: str) -> str:
-        """A glob for the source's file or folder. A stream cannot be given a plain file name."""
-        return f"{self._folder}/{{{self._entry(name)}}}"
+    def stream(self, name: str, **options: object) -> DataFrame:
+        """A source as a stream of its files, declared with the schema that they have now."""
+        entry = self._entry(name)
+        path = f"{self._folder}/{entry}"
+        if not Location(self._spark, path).is_folder():
+            # A stream accepts a single file only in the form of a glob.
+            path = f"{self._folder}/{{{entry}}}"
+        reader = self._spark.readStream.options(**_file_filter(entry), **options)
+        return _own_part(reader.schema(self._open(entry).schema).parquet(path), entry, name)
 
     def _entry(self, name: str) -> str:
         if name not in self._entries:
@@ -77,13 +79,23 @@ class RawSources:
     def _open(self, entry: str) -> DataFrame:
         with self._opening[entry]:
             if entry not in self._opened:
-                reader = self._spark.read
-                if not entry.endswith(".parquet"):
-                    reader = reader.option("pathGlobFilter", "*.parquet")
+                reader = self._spark.read.options(**_file_filter(entry))
                 self._opened[entry] = reader.parquet(f"{self._folder}/{entry}")
         return self._opened[entry]
 
 
+def _file_filter(entry: str) -> dict[str, str]:
+    """A folder that is not named as Parquet may hold other files as well."""
+    return {} if entry.endswith(".parquet") else {"pathGlobFilter": "*.parquet"}
+
+
+def _own_part(rows: DataFrame, entry: str, name: str) -> DataFrame:
+    if not entry.startswith(_STACKED_TABLE):
+        return rows
+    own = [column for column in rows.columns if column.startswith(_STACKED_PREFIXES[name])]
+    return rows.where(f"dim_name = '{name}'").selectExpr(*own)
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """All rows and columns of one raw source."""
     return RawSources(spark, source_dir).read(name)

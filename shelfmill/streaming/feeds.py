@@ -6,7 +6,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from shelfmill.functions.text import bronze_schema
 from shelfmill.plans.lake import Lake
@@ -27,15 +26,9 @@ def csv_feed(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFr
     return spark.readStream.load(folder, "csv", schema, **_FEED_OPTIONS, **READ_OPTIONS)
 
 
-def parquet_feed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that land in a folder or under a glob pattern."""
-    reader = spark.readStream.option("pathGlobFilter", "*.parquet")
-    return reader.load(path, "parquet", schema, **_FEED_OPTIONS)
-
-
 def source_feed(lake: Lake, spec: TableSpec) -> DataFrame:
-    """A raw source as a stream of files, declared with the schema that the source has now."""
-    return parquet_feed(lake.spark, lake.sources.pattern(spec.name), lake.raw(spec).schema)
+    """The Parquet files that land in a raw source."""
+    return lake.sources.stream(spec.name, **_FEED_OPTIONS)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:

@@ -52,6 +52,13 @@ def test_stream_reaches_the_batch_result(spark, rough_dir, tmp_path, name):
     assert_same_rows(rows, stated(rough_dir, name))
 
 
+def test_a_source_may_be_partitioned_by_its_load_date(spark, tiny_dir, tmp_path):
+    records = read_sample(tiny_dir, "customer_dim")
+    pq.write_to_dataset(records, tmp_path / "customer", partition_cols=["load_date"])
+    name = "stream_customer_upsert"
+    assert_same_rows(STREAMS[name](spark, str(tmp_path)), stated(tiny_dir, name))
+
+
 def test_each_landed_csv_file_is_cleansed_exactly_once(spark, rough_dir, tmp_path):
     sales = read_source(spark, rough_dir, STORE_SALES.name)
     inbox, silver, checkpoint = (tmp_path / name for name in ("inbox", "silver", "checkpoint"))
