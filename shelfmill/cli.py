@@ -18,12 +18,13 @@ from shelfmill.layers.jobs import JobFailed
 from shelfmill.layers.run import load_silver, output_folders, recount, run_layers, stored_receipts
 from shelfmill.plans.extracts import ALL_EXTRACTS, EXTRACTS
 from shelfmill.plans.spec import TableSpec
-from shelfmill.plans.tables import TABLES
+from shelfmill.plans.tables import FACTS, TABLES
 from shelfmill.session import start_session
 from shelfmill.settings import Settings, load_settings
 from shelfmill.sources.csv_files import write_csv
 from shelfmill.sources.receipts import IncompleteOutput
 from shelfmill.sources.scratch import clear_scratch
+from shelfmill.streaming.queries import follow_bronze
 
 _LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
 
@@ -95,6 +96,14 @@ def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace
     STREAMS[options.name](spark, settings.source_dir, options.folder, options.every)
 
 
+def _follow(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Cleanse the CSV files of a fact table as they land in a folder."""
+    (spec,) = _chosen(settings, [options.name])
+    if not spec.works_row_by_row:
+        raise CommandFailed("a stream can have neither a mean fill nor a file limit")
+    follow_bronze(spark, options.inbox, spec, options.folder, options.every)
+
+
 def _chosen(settings: Settings, names: Sequence[str] | None) -> list[TableSpec]:
     return [spec for spec in settings.tables if not names or spec.name in names]
 
@@ -108,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for action in (_run, _bronze, _silver, _gold, _status, _report, _stream):
+    for action in (_run, _bronze, _silver, _gold, _status, _report, _stream, _follow):
         commands[action] = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         commands[action].set_defaults(action=action)
 
@@ -125,8 +134,11 @@ def _parser() -> argparse.ArgumentParser:
         "--from-sources", action="store_true", help="cleanse on the fly instead of reading Silver"
     )
     commands[_stream].add_argument("name", choices=STREAMS, **named)
-    commands[_stream].add_argument("--folder", required=True, help="holds table and checkpoint")
-    commands[_stream].add_argument("--every", help="keep running, such as every '5 minutes'")
+    commands[_follow].add_argument("name", choices=[fact.name for fact in FACTS], **named)
+    commands[_follow].add_argument("--inbox", required=True, help="where the files land")
+    for command in (commands[_stream], commands[_follow]):
+        command.add_argument("--folder", required=True, help="holds the table and its checkpoint")
+        command.add_argument("--every", help="keep running, such as every '5 minutes'")
     return parser
 
 

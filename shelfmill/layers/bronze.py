@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType, IntegralType, StringType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 
 from shelfmill.functions.text import as_text, bronze_schema, ddl, quoted
 from shelfmill.layers.jobs import BRONZE, run_jobs
@@ -43,14 +43,18 @@ def as_landed(rows: DataFrame) -> DataFrame:
 
     The writer itself trims text and prints exact numbers plainly, which is cheaper than casting.
     """
-    return rows.selectExpr(
-        *(
-            quoted(column.name)
-            if isinstance(column.dataType, (StringType, IntegralType, DecimalType))
-            else f"{as_text(column)} AS {quoted(column.name)}"
-            for column in rows.schema
-        )
-    )
+    values = {
+        quoted(column.name): quoted(column.name) if _prints_plainly(column) else as_text(column)
+        for column in rows.schema
+    }
+    return rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+
+
+def _prints_plainly(column: StructField) -> bool:
+    if isinstance(column.dataType, DecimalType):
+        # With more places, the writer would give small values an exponent.
+        return column.dataType.scale <= 6
+    return isinstance(column.dataType, (StringType, IntegralType))
 
 
 def land_table(

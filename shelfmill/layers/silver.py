@@ -36,7 +36,7 @@ def load_table(
     """
     spark = delivery.sparkSession
     attempt = attempt or Attempt()
-    # Rows are counted exactly only in a job of one stage, so only that can notice lost input.
+    # Counting the input notices lost files, but is exact only if no shuffle follows the count.
     watched, read = counted(delivery) if spec.works_row_by_row else (delivery, None)
     cleanser = Cleanser(watched, spec)
     if rows_in == 0:

@@ -160,9 +160,10 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
 def _mask_neighbours(items: DataFrame, bits: int) -> DataFrame:
     """For each ``mask`` of so many bits that occurs, the other items ``found`` to share a bit."""
     sizes = np.zeros(1 << bits, dtype=np.int64)
-    for mask, size in items.where("mask > 0").groupBy("mask").count().collect() if bits else ():
+    for mask, size in items.where("mask > 0").groupBy("mask").count().collect():
         sizes[mask] = size
-    # Summing along every bit gives, for each mask, the items that have no bit outside it.
+    # Summing along every bit gives, for each mask, the items that have no bit outside it. Read
+    # backwards, that is the same for its complement: the items that share no bit with it.
     within = sizes.reshape([2] * bits)
     for axis in range(bits):
         within = within.cumsum(axis)

@@ -55,7 +55,8 @@ def salted_join(
     """An inner or left shuffle join in which the rows of ``hot_keys`` are spread over many tasks.
 
     Only the dimension rows of hot keys are copied. The salt is a hash of ``spread_by`` and not a
-    random number, so that a retried task sends every row where its first attempt did.
+    random number, so that a retried task sends every row where its first attempt did. It is mixed
+    with the key's own hash, which gives the join a number to sort by first.
     """
     slices = _SLICES_PER_TASK * shuffle_partitions(facts.sparkSession)
     hot_slices = ceil(slices * max(hot.values(), default=1))

@@ -70,6 +70,12 @@ class ExtractSpec:
         dimensions = [spec for lookup in self.lookups for spec in self.path(lookup)]
         return list(dict.fromkeys([self.fact, self.counterpart, *dimensions]))
 
+    @property
+    def party_keys(self) -> list[str]:
+        """The keys of customers, demographics and addresses, which an order's lines share."""
+        dimensions = tables.PARTY_KEYS.values()
+        return [field.name for field in self.fact.fields if field.dimension in dimensions]
+
     @property
     def columns(self) -> list[str]:
         """The published columns, in order."""
@@ -275,7 +281,7 @@ def build_extract(lake: Lake, extract: ExtractSpec) -> DataFrame:
     """
     line_key = list(extract.fact.line_key)
     sides = dimension_sides(lake, extract, "string")
-    parties = [f.name for f in extract.fact.fields if f.dimension in tables.PARTY_KEYS.values()]
-    lines = join_large_sides(lake.silver(extract.fact, "string"), sides, line_key, parties)
+    facts = lake.silver(extract.fact, "string")
+    lines = join_large_sides(facts, sides, spread_by=line_key, recurring=extract.party_keys)
     paired = lines.join(counterpart_lines(lake, extract, "string"), line_key, "left")
     return join_small_sides(paired, sides).selectExpr(*extract.columns)

@@ -43,21 +43,33 @@ def _cleansed_stages(lake: Lake, extract: extracts.ExtractSpec) -> DataFrame:
     """The lines and revenue of the stages ``silver``, ``matched`` and ``gold``."""
     line_key = extract.fact.line_key
     returns = extracts.counterpart_lines(lake, extract, "bigint").select(*line_key).dropna()
-    weights = {"silver": "int(copies >= 0)", "matched": "int(copies > 0)", "gold": "copies"}
     per_line = summarise(
-        union_all([_with_copies(lake, extract), returns]),
+        union_all([_with_copies(lake, extract), returns.selectExpr("*", "true AS is_return")]),
         line_key,
-        returns="count_if(copies IS NULL)",
-        **{f"{stage}_lines": f"sum({weight})" for stage, weight in weights.items()},
-        **{f"{stage}_paid": f"sum(amount * {weight})" for stage, weight in weights.items()},
+        repeats="greatest(count(is_return), 1)",
+        silver_lines="count(copies)",
+        silver_paid="sum(amount)",
+        matched_lines="count_if(copies > 0)",
+        matched_paid="sum(amount) FILTER (WHERE copies > 0)",
+        copied_lines="sum(copies)",
+        copied_paid="sum(amount * copies)",
     )
-    repeats = {"silver": "1", "matched": "1", "gold": "greatest(returns, 1)"}
-    stages = ", ".join(
-        f"struct('{stage}' AS stage, coalesce(sum({stage}_lines * {times}), 0) AS line_count, "
-        f"{total(f'{stage}_paid * {times}')} AS net_paid)"
-        for stage, times in repeats.items()
+    return _stage_totals(
+        per_line,
+        silver=("silver_lines", "silver_paid"),
+        matched=("matched_lines", "matched_paid"),
+        gold=("copied_lines * repeats", "copied_paid * repeats"),
     )
-    return per_line.selectExpr(f"inline(array({stages}))")
+
+
+def _stage_totals(rows: DataFrame, **stages: tuple[str, str]) -> DataFrame:
+    """One row per stage, adding up its two expressions for lines and revenue."""
+    totals = ", ".join(
+        f"struct('{stage}' AS stage, coalesce(sum({lines}), 0) AS line_count, "
+        f"{total(paid)} AS net_paid)"
+        for stage, (lines, paid) in stages.items()
+    )
+    return rows.selectExpr(f"inline(array({totals}))")
 
 
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,8 +82,7 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def traced(channel: str) -> DataFrame:
         extract = _SALES_EXTRACTS[channel]
-        delivered = lake.cleanser(extract.fact).typed()
-        raw = delivered.selectExpr("'raw'", "count(*)", total(extract.control_amount))
+        raw = _stage_totals(lake.cleanser(extract.fact).typed(), raw=("1", extract.control_amount))
         return _cleansed_stages(lake, extract).union(raw).selectExpr(f"'{channel}' AS channel", "*")
 
     return union_all(concurrently(spark, traced, _SALES_EXTRACTS))

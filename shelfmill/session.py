@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages block sizes, which would hide hot partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Audit counts arrive as listener events, which a job of very many tasks must not crowd out.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # The JVM only interprets longer methods, so Spark had better not fuse such a stage into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A run compiles several hundred classes, and the default of 100 would evict them before reuse.

@@ -21,7 +21,7 @@ _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names.
 
     A cluster must name that folder. A local session without one gets a temporary folder, which
     is removed when the process ends.
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(configured or _local_folder(context.master))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def _local_folder(master: str) -> str:

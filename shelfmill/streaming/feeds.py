@@ -22,8 +22,11 @@ _FEED_OPTIONS = {
 
 def csv_feed(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:
     """The Bronze CSV files that land in a folder. Each header must name exactly these columns."""
-    schema = bronze_schema(columns)
-    return spark.readStream.load(folder, "csv", schema, **_FEED_OPTIONS, **READ_OPTIONS)
+    reader = spark.readStream.options(**_FEED_OPTIONS, **READ_OPTIONS)
+    # Other tools may land files here too, so padding is removed on reading.
+    return reader.csv(
+        folder, bronze_schema(columns), ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
+    )
 
 
 def source_feed(lake: Lake, spec: TableSpec) -> DataFrame:

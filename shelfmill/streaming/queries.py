@@ -12,11 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmill.loads.current import current_customers
 from shelfmill.plans.channels import calendar
 from shelfmill.plans.lake import Lake
+from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import CUSTOMER, STORE_RETURNS, STORE_SALES, WEB_SALES
+from shelfmill.sources.csv_files import read_csv
 from shelfmill.sources.scratch import new_folder
-from shelfmill.streaming.feeds import source_feed
+from shelfmill.streaming.feeds import csv_feed, source_feed
 from shelfmill.streaming.return_matching import ReturnMatches
-from shelfmill.streaming.silver import DistinctLines, start_merging
+from shelfmill.streaming.silver import (
+    DistinctLines,
+    await_cleansing,
+    read_cleansed,
+    start_cleansing,
+    start_merging,
+)
 from shelfmill.streaming.store_totals import DailyStoreTotals
 
 
@@ -25,6 +33,23 @@ def _table_and_checkpoint(spark: SparkSession, folder: str | None) -> tuple[str,
     return f"{folder}/table", f"{folder}/checkpoint"
 
 
+def follow_bronze(
+    spark: SparkSession,
+    inbox: str,
+    spec: TableSpec,
+    folder: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """The Silver rows of all Bronze CSV files that have landed in ``inbox``, each added once.
+
+    Every file must have the header of those that are there at the start.
+    """
+    table, checkpoint = _table_and_checkpoint(spark, folder)
+    feed = csv_feed(spark, inbox, read_csv(spark, inbox).columns)
+    await_cleansing(start_cleansing(feed, spec, table, checkpoint, every))
+    return read_cleansed(spark, spec, table)
+
+
 def stream_daily_store_totals(
     spark: SparkSession, source_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:

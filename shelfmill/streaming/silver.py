@@ -18,6 +18,8 @@ from shelfmill.plans.spec import TableSpec
 from shelfmill.sources.batch_table import BatchTable
 from shelfmill.streaming.feeds import start
 
+_AUDIT_SECONDS = 10
+
 log = logging.getLogger(__name__)
 
 
@@ -43,15 +45,18 @@ def read_cleansed(spark: SparkSession, spec: TableSpec, folder: str) -> DataFram
     return spark.read.schema(ddl(spec.column_types)).parquet(folder)
 
 
-def audit_cleansing(query: StreamingQuery) -> list[BatchAudit]:
-    """Log and return the row counts of a cleansing job's recent micro-batches."""
-    audits = []
-    for progress in query.recentProgress:
-        if progress.numInputRows:
-            read, written = (progress.observedMetrics[name].rows for name in ("read", "written"))
-            audits.append(BatchAudit(progress.batchId, read, read - written, written))
-            log.info("batch %d: %d rows read, %d dropped, %d written", *audits[-1])
-    return audits
+def await_cleansing(query: StreamingQuery) -> list[BatchAudit]:
+    """Wait for a cleansing job to end, logging the row counts of its micro-batches meanwhile."""
+    audits: dict[int, BatchAudit] = {}
+    has_ended = False
+    while not has_ended:
+        has_ended = query.awaitTermination(_AUDIT_SECONDS)
+        for batch in query.recentProgress:
+            if batch.numInputRows and batch.batchId not in audits:
+                read, written = (batch.observedMetrics[name].rows for name in ("read", "written"))
+                audits[batch.batchId] = BatchAudit(batch.batchId, read, read - written, written)
+                log.info("batch %d: %d rows read, %d dropped, %d written", *audits[batch.batchId])
+    return list(audits.values())
 
 
 class DistinctLines:

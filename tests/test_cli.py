@@ -7,6 +7,7 @@ import pytest
 from shelfmill.cli import main
 from shelfmill.layers.gold import read_extract
 from shelfmill.plans.spec import Fill
+from shelfmill.plans.tables import STORE_RETURNS
 from shelfmill.settings import load_settings
 from shelfmill.sources.csv_files import read_csv
 from tests.support import assert_same_rows, stated
@@ -73,10 +74,23 @@ def test_layers_and_reports_run_one_after_the_other(spark, tiny_dir, tmp_path, c
 
     assert shelfmill("status") == 0
     assert capsys.readouterr().out.count("not written") == 6
-    next((tmp_path / "silver" / "reason").glob("*.parquet")).unlink()
+    for data_file in (tmp_path / "silver" / "reason").glob("*.parquet"):
+        data_file.unlink()
     assert shelfmill("status", "--recount") == 1
 
 
+def test_files_from_another_tool_are_followed(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", tmp_path / "job"
+    inbox.mkdir()
+    command = ["follow", "store_returns", "--inbox", str(inbox), "--folder", str(job)]
+    for night in ("1", "2"):
+        lines = [STORE_RETURNS.columns, [f" {night}\t"] * len(STORE_RETURNS.columns)]
+        (inbox / f"{night}.csv").write_text("".join(",".join(line) + "\n" for line in lines))
+        assert main(["--settings", settings_file(tmp_path, "raw"), *command]) == 0
+    stored = spark.read.parquet(str(job / "table")).select("sr_item_sk", "sr_fee")
+    assert_same_rows(stored, [("1", 1), ("2", 2)])
+
+
 def test_a_failure_gives_an_exit_code(spark, tmp_path, caplog):
     file = settings_file(tmp_path, str(tmp_path / "nowhere"), f'bronze = "{tmp_path}/bronze"')
     assert main(["--settings", file, "bronze", "--only", "store"]) == 1

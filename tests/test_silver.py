@@ -1,5 +1,7 @@
 """Storing Silver tables: replacing, auditing, limiting files and noticing damage."""
 
+import os
+
 import pytest
 
 from shelfmill.layers.bronze import land_table
@@ -40,8 +42,8 @@ def test_missing_and_half_written_tables_cannot_be_read(spark, tmp_path):
 
 def test_a_lost_bronze_file_fails_the_job(spark, tmp_path):
     bronze, silver = tmp_path / "bronze", tmp_path / "silver"
-    land_table(delivery(spark, REASON, {}, {}).coalesce(1).repartition(2), "reason", str(bronze))
-    next((bronze / "reason").glob("*.csv")).unlink()
+    land_table(delivery(spark, REASON, {}, {}), "reason", str(bronze))
+    max((bronze / "reason").glob("*.csv"), key=os.path.getsize).unlink()
     with pytest.raises(JobFailed, match="silver job for reason") as failure:
         run_silver(spark, str(bronze), str(silver), [REASON])
     assert isinstance(failure.value.__cause__, IncompleteOutput)

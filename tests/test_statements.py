@@ -7,7 +7,7 @@ import pytest
 
 from shelfmill.catalog import QUERIES
 from shelfmill.layers.silver import run_silver_from_sources
-from shelfmill.plans.extracts import ALL_EXTRACTS, build_extract
+from shelfmill.plans.extracts import ALL_EXTRACTS, SALES_WEB, build_extract
 from shelfmill.plans.lake import Lake
 from tests.samples import derive
 from tests.support import (
@@ -37,6 +37,13 @@ def test_query_gives_what_its_statement_gives(spark, rough_dir, name):
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
+def test_small_dimensions_cost_an_extract_no_shuffle(spark, silver_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(build_extract(Lake(spark, silver_dir=silver_dir), SALES_WEB), "simple")
+    assert plan.count("BroadcastHashJoin") == len(SALES_WEB.lookups)
+    assert plan.count("SortMergeJoin") == 1
+
+
 @pytest.mark.parametrize("extract", ALL_EXTRACTS, ids=lambda extract: extract.name)
 def test_extract_is_the_same_when_nothing_can_be_broadcast(spark, rough_dir, silver_dir, extract):
     with configured(spark, NO_BROADCASTS):

@@ -14,9 +14,9 @@ from shelfmill.plans.tables import STORE_SALES
 from shelfmill.sources.csv_files import write_csv
 from shelfmill.sources.raw import read_source
 from shelfmill.streaming.feeds import csv_feed
-from shelfmill.streaming.silver import audit_cleansing, read_cleansed, start_cleansing
+from shelfmill.streaming.silver import await_cleansing, read_cleansed, start_cleansing
 from tests.samples import read_sample
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, delivery, stated
 
 FEEDS = ("store_sales", "store_returns", "web_sales", "customer_dim")
 DELIVERIES = 3
@@ -68,8 +68,7 @@ def test_each_landed_csv_file_is_cleansed_exactly_once(spark, rough_dir, tmp_pat
         write_csv(as_landed(part), str(inbox), mode="append")
         feed = csv_feed(spark, str(inbox), sales.columns)
         query = start_cleansing(feed, STORE_SALES, str(silver), str(checkpoint))
-        query.awaitTermination()
-        audits |= {audit.batch_id: audit for audit in audit_cleansing(query)}
+        audits |= {audit.batch_id: audit for audit in await_cleansing(query)}
         if number == 1:
             forget_last_commit(checkpoint)
 
@@ -77,3 +76,20 @@ def test_each_landed_csv_file_is_cleansed_exactly_once(spark, rough_dir, tmp_pat
     assert_same_rows(read_cleansed(spark, STORE_SALES, str(silver)), expected)
     assert sum(audit.rows_read for audit in audits.values()) == sales.count()
     assert sum(audit.rows_written for audit in audits.values()) == len(expected)
+
+
+def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
+    inbox, silver, checkpoint = (str(tmp_path / name) for name in ("inbox", "silver", "checkpoint"))
+    rows = delivery(spark, STORE_SALES, {}, {"ss_item_sk": None}).coalesce(1)
+    write_csv(rows, inbox)
+    feed = csv_feed(spark, inbox, rows.columns)
+    query = start_cleansing(feed, STORE_SALES, silver, checkpoint, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_csv(rows, inbox, mode="append")
+        # The first call may return on a look at the folder that began before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert await_cleansing(query) == [(0, 2, 1, 1), (1, 2, 1, 1)]
