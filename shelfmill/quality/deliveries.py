@@ -14,8 +14,8 @@ from shelfmill.plans.tables import FACTS
 
 _WEEKS_COMPARED = 8
 _WEEKS_NEEDED = 4
-# A count is within chance unless it is off by this many Poisson standard deviations.
-_DEVIATIONS = 3
+# A night stands out if it is off by this many times what the feed's nights are off on average.
+_USUAL_GAPS = 5
 
 
 def _arrivals(lake: Lake) -> DataFrame:
@@ -61,8 +61,8 @@ def delivery_volume_anomalies(spark: SparkSession, source_dir: str, factor: floa
     """The nights on which a fact feed was ``missing``, ``low`` or ``high``.
 
     A night is held against the median of the same weekday in the eight weeks before. It is listed
-    if it differs by more than ``factor`` and by more than chance explains. The windows run over
-    one row per night.
+    if it differs by more than ``factor``, and by far more than the nights of those weeks did. The
+    windows run over one row per night.
     """
     arrivals = _arrivals(Lake(spark, source_dir))
     nightly = summarise(arrivals, ["table_name", "load_date AS landed"], lines="count(*)")
@@ -85,9 +85,14 @@ def delivery_volume_anomalies(spark: SparkSession, source_dir: str, factor: floa
         .when(seen > usual * factor, "high")
     )
     median = F.when(has_history, F.percentile(seen, 0.5).over(weeks_before))
+    nights_before = (
+        Window.partitionBy("table_name").orderBy("load_date").rowsBetween(-7 * _WEEKS_COMPARED, -1)
+    )
+    gap = F.abs(seen - usual)
+    # However steady a feed has been, a count varies by about its square root.
+    usual_gap = F.greatest(F.avg(gap).over(nights_before), F.sqrt(usual + 1))
     return (
         every_night.withColumn("usual_count", median)
-        .where(F.abs(seen - usual) > _DEVIATIONS * F.sqrt(usual + 1))
-        .withColumn("finding", finding)
+        .withColumn("finding", F.when(gap > _USUAL_GAPS * usual_gap, finding))
         .where("finding IS NOT NULL")
     )

@@ -22,4 +22,8 @@ SELECT *, CASE WHEN row_count = 0 THEN 'missing'
                WHEN 2 * row_count < usual_count THEN 'low'
                WHEN row_count > 2 * usual_count THEN 'high' END AS finding
 FROM compared
-WHERE abs(row_count - usual_count) > 3 * sqrt(usual_count + 1) AND finding IS NOT NULL
+QUALIFY finding IS NOT NULL AND abs(row_count - usual_count) > 5 * greatest(
+    sqrt(usual_count + 1),
+    avg(abs(row_count - usual_count)) OVER (
+        PARTITION BY table_name ORDER BY load_date ROWS BETWEEN 56 PRECEDING AND 1 PRECEDING)
+)
