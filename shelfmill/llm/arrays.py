@@ -80,6 +80,19 @@ def chunks(
             yield batch[part]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew so that no run of an integer key is split. The caller bounds the runs."""
+    held = []
+    for batch in batches:
+        last_run = run_bounds(batch[key].to_numpy())[-2]
+        if last_run or (held and held[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last_run]])
+            held = []
+        held.append(batch[last_run:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def apply_in_chunks(
     function: Callable[[pa.Array], pa.Array], column: Column | str, result_type: str
 ) -> Column:
