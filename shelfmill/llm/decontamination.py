@@ -13,7 +13,8 @@ from shelfmill.llm.expressions import ascii_lower, indexes, let
 from shelfmill.llm.lookups import broadcast_if_few, row_key
 from shelfmill.sources.scratch import materialised
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java matches ``\w`` by a table, which is much faster than ranges. Underscores are blanked first.
+_WORD = r"[\w\x80-\x{10FFFF}]+"
 # A mark is a hash whose low bits are replaced by its place, so that ties go to the leftmost.
 _PLACE_BITS = (1 << 30) - 1
 # Where the benchmark is too large to broadcast, each fingerprint is dealt to this many tasks.
@@ -167,7 +168,7 @@ def _index(passages: DataFrame, windows: dict[int, int], gram_words: int) -> Dat
 
 
 def _words(text_column: str) -> Column:
-    text = F.coalesce(F.col(text_column), F.lit(""))
+    text = F.replace(F.coalesce(F.col(text_column), F.lit("")), F.lit("_"), F.lit(" "))
     return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
 
 
