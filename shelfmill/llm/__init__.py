@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
 Nothing else in the library imports this package. Its task code travels with the tasks, so
-executors need NumPy, PyArrow, tokenizers and xxhash, but no copy of the library.
+executors need NumPy, pandas, PyArrow, tokenizers and xxhash, but no copy of the library.
 """
 
 import sys

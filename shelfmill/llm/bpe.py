@@ -1,67 +1,23 @@
 """Byte-level BPE encoding and decoding, as column functions that need no shuffle.
 
-A chunk of texts is cut into phrases, and only the distinct ones are split and merged. A segment
-tree over the ranks of adjacent pairs picks each merge, so a word of n bytes costs n log n.
+A chunk of texts is cut into words, and only the distinct ones go through ``merge_tree``.
 """
 
 import json
 import os
 import re
-from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
-from tokenizers.pre_tokenizers import ByteLevel
+from pyspark.sql import functions as F
 
 from shelfmill.llm.arrays import apply_in_chunks, binary_array, byte_view
-
-_NO_MERGE = 1 << 62
-_CACHED_WORDS = 300_000
-_LONGEST_CACHED_WORD = 64
-
-
-def merge_pairs(
-    symbols: Sequence[int], ranks: Mapping[tuple[int, int], int], results: Sequence[int]
-) -> list[int]:
-    """Merge the leftmost pair of lowest rank into ``results[rank]``, until no pair has a rank.
-
-    A leaf holds the rank of the pair that starts at its place, with the place in its low bits.
-    Inner nodes hold the least of their children, so the root names the next merge.
-    """
-    count = len(symbols)
-    if count < 2:
-        return list(symbols)
-    bits = (count - 1).bit_length()
-    leaves = 1 << bits
-    symbols = [*symbols, None]
-    following, preceding = list(range(1, count + 2)), list(range(-1, count))
-    tree = [_NO_MERGE] * (2 * leaves)
-
-    def update(place: int) -> None:
-        rank = ranks.get((symbols[place], symbols[following[place]]))
-        least = _NO_MERGE if rank is None else rank << bits | place
-        node = leaves + place
-        while node and tree[node] != least:
-            tree[node] = least
-            least = min(least, tree[node ^ 1])
-            node >>= 1
-
-    for place in range(count - 1):
-        update(place)
-    while tree[1] != _NO_MERGE:
-        rank, place = divmod(tree[1], leaves)
-        absorbed = following[place]
-        symbols[place], symbols[absorbed] = results[rank], None
-        following[place] = following[absorbed]
-        preceding[following[place]] = place
-        update(absorbed)
-        update(place)
-        if place:
-            update(preceding[place])
-    return [symbol for symbol in symbols if symbol is not None]
+from shelfmill.llm.merge_tree import Merges
+from shelfmill.llm.pretokenize import WordSplitter
 
 
 class BytePairTokenizer:
@@ -69,27 +25,28 @@ class BytePairTokenizer:
 
     def __init__(self, definition: dict) -> None:
         _require_plain_byte_level(definition)
-        vocabulary = definition["model"]["vocab"]
-        merges = definition["model"]["merges"]
+        vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
-        self._results = [vocabulary[a + b] for a, b in pairs]
-        self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        alternatives = "|".join(map(re.escape, longest_first)) or "(?!)"
-        self._added_pattern = re.compile(f"({alternatives})")
-        # Which characters are letters depends on the Unicode version, so the splitting is borrowed.
-        self._splitter = ByteLevel(add_prefix_space=False)
+        self._merges = Merges(
+            [(vocabulary[left], vocabulary[right]) for left, right in pairs],
+            [vocabulary[left + right] for left, right in pairs],
+        )
+        self._splitter = WordSplitter()
+
+        added = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
+        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
+        self._added_pattern = re.compile(b"|".join(longest_first) or b"(?!)")
+        self._added_words = pa.array(list(added), pa.large_binary())
+        self._added_ids = pa.array([n.to_bytes(4, "little") for n in added.values()], pa.large_binary())
 
         byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
-        self._byte_ids = [vocabulary[character] for character in byte_of]
-        spellings = {number: token.encode() for token, number in self._added.items()}
+        self._byte_ids = np.array([vocabulary[character] for character in byte_of])
+        spellings = {number: spelling for spelling, number in added.items()}
         for token, number in vocabulary.items():
             if number not in spellings:
                 spellings[number] = bytes(map(byte_of.get, token))
         # The last spelling is empty, and stands for every unknown id.
         self._spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
-        self._cache: dict[bytes, bytes] = {}
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "BytePairTokenizer":
@@ -100,13 +57,14 @@ class BytePairTokenizer:
     def encode(self, text: Column | str) -> Column:
         """The token ids of each whole text, as an array. Null and empty texts have none.
 
-        No special token is added, but one that is spelled out in a text gets its own id.
+        No special token is added, but one that is spelled out in a text gets its own id. Each row
+        is encoded by itself, so repeated rows and other columns make no difference.
         """
-        return apply_in_chunks(self._encode_to_lists, text, "array<int>")
+        return apply_in_chunks(self._encode_to_lists, F.make_valid_utf8(text), "array<int>")
 
     def encode_packed(self, text: Column | str) -> Column:
         """Like ``encode``, but as the little-endian 32-bit integers that training shards hold."""
-        return apply_in_chunks(self._encode_to_bytes, text, "binary")
+        return apply_in_chunks(self._encode_to_bytes, F.make_valid_utf8(text), "binary")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids or of packed ids.
@@ -122,33 +80,21 @@ class BytePairTokenizer:
 
     def _encode_to_bytes(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = byte_view(texts)
-        cuts = _phrase_bounds(data, text_bounds)
-        phrases = binary_array(data, cuts).dictionary_encode()
-        distinct = phrases.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self._cache.get(phrase) or self._encode_phrase(phrase) for phrase in distinct]
-        packed, bounds = byte_view(pa.array(encoded, pa.large_binary()).take(phrases.indices))
-        return binary_array(packed, bounds[np.searchsorted(cuts, text_bounds)]).cast(pa.binary())
-
-    def _encode_phrase(self, phrase: bytes) -> bytes:
-        parts = []
-        for part in self._added_pattern.split(phrase.decode(errors="replace")):
-            if part in self._added:
-                parts.append(pack("<I", self._added[part]))
-            else:
-                words = (part[a:b].encode() for _, (a, b) in self._splitter.pre_tokenize_str(part))
-                parts += [self._cache.get(word) or self._encode_word(word) for word in words]
-        return self._remember(phrase, b"".join(parts))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = merge_pairs([self._byte_ids[byte] for byte in word], self._ranks, self._results)
-        return self._remember(word, pack(f"<{len(ids)}I", *ids))
-
-    def _remember(self, spelling: bytes, packed: bytes) -> bytes:
-        if len(self._cache) >= _CACHED_WORDS:
-            self._cache.clear()
-        if len(spelling) <= _LONGEST_CACHED_WORD:
-            self._cache[spelling] = packed
-        return packed
+        added = (
+            match.span()
+            for text in pairwise(text_bounds.tolist())
+            for match in self._added_pattern.finditer(data, *text)
+        )
+        cuts = self._splitter.word_bounds(data, text_bounds, added)
+        words = binary_array(data, cuts).dictionary_encode()
+        packed, bounds = byte_view(self._encode_words(words.dictionary).take(words.indices))
+        return binary_array(packed, bounds[cuts.searchsorted(text_bounds)]).cast(pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, byte_bounds = byte_view(words)
+        ids, bounds = self._merges.apply(self._byte_ids[data], byte_bounds)
+        added = self._added_ids.take(pc.index_in(words, self._added_words))
+        return pc.coalesce(added, binary_array(ids.astype("<u4"), 4 * bounds))
 
     def _decode(self, rows: pa.Array) -> pa.Array:
         if isinstance(rows, pa.ListArray):
@@ -167,19 +113,6 @@ class BytePairTokenizer:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-def _phrase_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Places that no word spans: before a space or line feed that follows a visible character.
-
-    Only ASCII and two-byte characters are recognised as visible. After others, the phrase goes on.
-    """
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:] = (data > 0x20) & (data < 0x7F)
-    cuts[2:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
-    cuts[:-1] &= (data == 0x20) | (data == 0x0A)
-    cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
-
-
 def _byte_characters() -> list[str]:
     """How a vocabulary spells each byte: as itself if visible, else as U+0100 and following."""
     stand_ins = map(chr, range(0x100, 0x200))
@@ -200,6 +133,5 @@ def _require_plain_byte_level(definition: dict) -> None:
     ):
         raise ValueError("only plain byte-level BPE vocabularies are supported")
     for token in definition["added_tokens"]:
-        takes_context = any(map(token.get, ("lstrip", "rstrip", "single_word")))
-        if takes_context or re.search(r"\s", token["content"]):
-            raise ValueError(f"the added token {token['content']!r} depends on white space")
+        if any(map(token.get, ("lstrip", "rstrip", "single_word"))):
+            raise ValueError(f"the added token {token['content']!r} depends on its neighbours")
