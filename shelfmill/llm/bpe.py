@@ -37,7 +37,9 @@ class BytePairTokenizer:
         longest_first = map(re.escape, sorted(added, key=len, reverse=True))
         self._added_pattern = re.compile(b"|".join(longest_first) or b"(?!)")
         self._added_words = pa.array(list(added), pa.large_binary())
-        self._added_ids = pa.array([n.to_bytes(4, "little") for n in added.values()], pa.large_binary())
+        self._added_ids = pa.array(
+            [n.to_bytes(4, "little") for n in added.values()], pa.large_binary()
+        )
 
         byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
         self._byte_ids = np.array([vocabulary[character] for character in byte_of])

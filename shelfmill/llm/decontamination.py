@@ -62,8 +62,12 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
     hits = _hits(documents, benchmark, passage_words, gram_words, id_column, text_column)
-    leaked = broadcast_if_few(materialised(hits.where("NOT is_roll_call").select("row_key").distinct()))
-    keyed = documents.select(F.struct("*").alias("row"), row_key(id_column, text_column).alias("row_key"))
+    leaked = broadcast_if_few(
+        materialised(hits.where("NOT is_roll_call").select("row_key").distinct())
+    )
+    keyed = documents.select(
+        F.struct("*").alias("row"), row_key(id_column, text_column).alias("row_key")
+    )
     return keyed.join(leaked, "row_key", "left_anti").select("row.*")
 
 

@@ -133,7 +133,8 @@ class LanguageIdentifier:
             by_word = np.bincount(word_of, log_odds[buckets], len(words.vocabulary))
             evidence[:, bit] = np.bincount(text_of, by_word[codes], len(texts))
         # The words of a text are not independent either, so evidence grows with their square root.
-        margins = _EVIDENCE_SCALE * evidence / np.sqrt(np.maximum(np.diff(words.bounds), 1))[:, None]
+        word_counts = np.maximum(np.diff(words.bounds), 1)
+        margins = _EVIDENCE_SCALE * evidence / np.sqrt(word_counts)[:, None]
         return _LARGEST_MARGIN * np.tanh(margins / _LARGEST_MARGIN)
 
     def _measure_bits(self, examples: DataFrame) -> np.ndarray:

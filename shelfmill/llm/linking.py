@@ -41,7 +41,9 @@ def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest) -> D
     dealt = (
         join_groups(members, groups, ["group"], ["id"])
         .withColumn("block", F.explode(own_blocks))
-        .withColumns({"tile": F.xxhash64("group", "block"), "root": F.col("id"), "side": F.col("id")})
+        .withColumns(
+            {"tile": F.xxhash64("group", "block"), "root": F.col("id"), "side": F.col("id")}
+        )
     )
     settled = materialised(_settle(dealt.drop("members"), payloads, test).drop("tile", "side"))
 

@@ -80,7 +80,9 @@ class Merges:
         """
         leaves = 1 << bits
         trees = np.full(rows.shape, _NO_MERGE)
-        trees[:, leaves:] = self._leaves(rows[:, :leaves], rows[:, 1 : leaves + 1], np.arange(leaves), bits)
+        trees[:, leaves:] = self._leaves(
+            rows[:, :leaves], rows[:, 1 : leaves + 1], np.arange(leaves), bits
+        )
         for level in reversed(range(bits)):
             children = trees[:, 2 << level : 4 << level]
             trees[:, 1 << level : 2 << level] = np.minimum(children[:, ::2], children[:, 1::2])
@@ -103,7 +105,9 @@ class Merges:
                     tree[nodes] = least
                     least = np.minimum(least, tree[nodes ^ 1])
 
-    def _leaves(self, left: np.ndarray, right: np.ndarray, places: np.ndarray, bits: int) -> np.ndarray:
+    def _leaves(
+        self, left: np.ndarray, right: np.ndarray, places: np.ndarray, bits: int
+    ) -> np.ndarray:
         pairs = left << 32 | right
         ranks = np.full(pairs.shape, _GONE)
         whole = pairs >= 0

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from shelfmill.llm.arrays import binary_array, bounds_of, byte_view, mix, owners, ranges
+from shelfmill.llm.arrays import binary_array, byte_view, mix, owners, ranges
 from shelfmill.llm.words import WHITE_SPACE, split_words
 
 SKETCH = "n_shingles long, set_digest binary, signature binary, bands array<long>"
@@ -56,12 +56,11 @@ class BitMinHash:
         """The ``SKETCH`` of each text. That of an empty set has only its size to go by."""
         sets = self._shingle_sets(texts)
         minima = self._minima(sets)
-        keys = self._band_keys(minima)
         columns = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "set_digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
             "signature": self._packed(minima),
-            "bands": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * keys.shape[1], keys.ravel()),
+            "bands": self._band_keys(minima),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -114,7 +113,8 @@ class BitMinHash:
         """Each text's sorted shingle hashes. A shorter text is one shingle, filled with zeros."""
         words = split_words(texts, WHITE_SPACE)
         extra = self.shingle_words - 1
-        hashes = np.insert(words.vocabulary_hashes()[words.codes], words.bounds[1:].repeat(extra), 0)
+        hashes = words.vocabulary_hashes()[words.codes]
+        hashes = np.insert(hashes, words.bounds[1:].repeat(extra), 0)
         shingles = np.zeros(len(hashes) - extra, np.uint64)
         for offset in range(self.shingle_words):
             shingles += hashes[offset : offset + len(shingles)]
@@ -145,10 +145,11 @@ class BitMinHash:
         bounds = np.arange(len(packed) + 1) * packed.shape[1]
         return binary_array(packed.ravel(), bounds).cast(pa.binary())
 
-    def _band_keys(self, minima: np.ndarray) -> np.ndarray:
+    def _band_keys(self, minima: np.ndarray) -> pa.Array:
         length = self.band_length
         used = minima[:, : self.minima - self.minima % length]
-        return used.reshape(len(minima), -1, length).sum(axis=2).view(np.int64)
+        keys = used.reshape(len(minima), -1, length).sum(axis=2).view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ def find_near_duplicates(
     Words are parted by ASCII white space, and the case of A-Z is ignored. A text with fewer words
     than a shingle is one shingle. Documents are linked from the method's threshold on, and a
     component is named for its least id, which is the one kept. Every link is confirmed on all
-    shingles, as 64-bit hashes. A link at the very threshold is missed once in 100,000 times at most.
+    shingles, as 64-bit hashes. Of links at the very threshold, under 1 in 100,000 is missed.
 
     Null, empty and blank texts have no shingles and are linked with nothing. So are rows with a
     null id, which are kept and have a null component. Each input row gives one row; the links of
@@ -77,7 +77,9 @@ def _components(
         F.col(text_column).alias("text"),
     )
     sketch = apply_in_chunks(method.sketch, "text", SKETCH).alias("sketch")
-    sketches = materialised(texts.select("id", "row_key", sketch).select("id", "row_key", "sketch.*"))
+    sketches = materialised(
+        texts.select("id", "row_key", sketch).select("id", "row_key", "sketch.*")
+    )
     takes_part = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     sets = materialised(
         summarise(
@@ -116,7 +118,9 @@ def _neighbourhoods(sets: DataFrame, method: BitMinHash, block_members: int) ->
     share = F.lit(1 / block_members)
     buckets = sets.select("id", F.explode("bands").alias("group"), share.alias("share"))
     links = spanning_links(buckets, sets.select("id", "signature"), method.may_be_similar)
-    ends = connected_components(links).selectExpr("explode(array(node, root)) AS id", "root AS group")
+    ends = connected_components(links).selectExpr(
+        "explode(array(node, root)) AS id", "root AS group"
+    )
     weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_MEMBER, F.lit(1))
     return materialised(
         ends.distinct().join(sets, "id").select("id", "group", (weight * share).alias("share"))

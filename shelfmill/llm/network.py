@@ -26,7 +26,9 @@ def descend(
     squares = [np.zeros_like(parameter) for parameter in parameters]
     for step in range(1, steps + 1):
         size = rate * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for parameter, slope, mean, square in zip(parameters, gradients(), means, squares, strict=True):
+        for parameter, slope, mean, square in zip(
+            parameters, gradients(), means, squares, strict=True
+        ):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope * slope - square)
             parameter -= size * mean / (np.sqrt(square) + 1e-8)

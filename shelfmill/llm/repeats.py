@@ -68,7 +68,9 @@ def remove_repeats(
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, most_pieces: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, window: int, anchor_bytes: int, most_pieces: int
+) -> DataFrame:
     """By ``key``, the repeated ``spans`` of ``data``; a ``copied`` text stands for several."""
     occurrences = _shared_pieces(texts, window, anchor_bytes)
     pieces = _distinct_pieces(occurrences, texts)
@@ -80,7 +82,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, most_piece
         .withColumn("anchor", F.col("key.anchor"))
         .repartition("anchor")
         .sortWithinPartitions("crowd", "anchor")
-        .mapInArrow(partial(_find_repeats, window=window), f"key {_key_type(pieces)}, spans {_SPANS}")
+        .mapInArrow(
+            partial(_find_repeats, window=window), f"key {_key_type(pieces)}, spans {_SPANS}"
+        )
     )
     if not pieces.where(crowded).isEmpty():
         longer = window - (window - anchor_bytes) // _NARROWING
@@ -93,7 +97,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, most_piece
         .selectExpr("key", "struct(offset + start AS start, offset + end AS end) AS span")
     )
     gathered = summarise(spans, ["key"], spans="collect_set(span)")
-    edges = gathered.selectExpr("key", "sort_array(spans.start) AS starts", "sort_array(spans.end) AS ends")
+    edges = gathered.selectExpr(
+        "key", "sort_array(spans.start) AS starts", "sort_array(spans.end) AS ends"
+    )
     return edges.select("key", _merged(F.col("starts"), F.col("ends")).alias("spans"))
 
 
@@ -121,9 +127,14 @@ def _distinct_pieces(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
         copied="count(*) > 1 OR any(copied)",
         first="min(struct(key, offset, size))",
     )
-    piece = "struct(struct(anchor, digest, members) AS key, crowd, copied, first.offset, first.size)"
-    wanted = materialised(summarise(distinct, ["first.key AS key"], pieces=f"collect_list({piece})"))
-    sources = texts.select("key", "data").join(broadcast_if_few(wanted.select("key")), "key", "left_semi")
+    own_key = "struct(anchor, digest, members) AS key"
+    piece = f"struct({own_key}, crowd, copied, first.offset, first.size)"
+    wanted = materialised(
+        summarise(distinct, ["first.key AS key"], pieces=f"collect_list({piece})")
+    )
+    sources = texts.select("key", "data").join(
+        broadcast_if_few(wanted.select("key")), "key", "left_semi"
+    )
     return materialised(
         sources.dropDuplicates(["key"])
         .join(wanted, "key")
@@ -136,7 +147,9 @@ def _key_type(rows: DataFrame) -> str:
     return rows.schema["key"].dataType.simpleString()
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "data"):
         data, bounds = byte_view(chunk["data"])
         text, start, size, anchor, recurs = cut_pieces(data, bounds, window, anchor_bytes)
@@ -172,7 +185,9 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         piece = piece_of[first]
         edges = [first - bounds[piece], last + window - bounds[piece]]
         by_piece = run_bounds(piece)
-        spans = pa.ListArray.from_arrays(by_piece, pa.StructArray.from_arrays(edges, ["start", "end"]))
+        spans = pa.ListArray.from_arrays(
+            by_piece, pa.StructArray.from_arrays(edges, ["start", "end"])
+        )
         yield pa.record_batch({"key": pieces["key"].take(piece[by_piece[:-1]]), "spans": spans})
 
 
@@ -195,5 +210,7 @@ def _outside(data: Column, spans: Column) -> Column:
     """The bytes between the spans. Only strings can be joined in one pass, hence the hex."""
     starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
     stops = F.array_append(spans["start"].cast("array<int>"), F.length(data))
-    parts = F.zip_with(starts, stops, lambda start, stop: F.hex(data.substr(start + 1, stop - start)))
+    parts = F.zip_with(
+        starts, stops, lambda start, stop: F.hex(data.substr(start + 1, stop - start))
+    )
     return F.unhex(F.array_join(parts, ""))

@@ -21,7 +21,7 @@ from shelfmill.llm.randomness import assess_randomness
 KINDS = ("assign", "access", "hex", "random")
 SHORTEST_TOKEN = 20
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 _SHORTEST_ASSIGNED = 6
 _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 _HEX = r"[0-9a-f]{24,}"

@@ -26,7 +26,9 @@ class _Step(NamedTuple):
     after_runs: np.ndarray
 
 
-def suffix_arrays(data: np.ndarray, string_bounds: np.ndarray, family_bounds: np.ndarray) -> np.ndarray:
+def suffix_arrays(
+    data: np.ndarray, string_bounds: np.ndarray, family_bounds: np.ndarray
+) -> np.ndarray:
     """The places of ``data``, with those of each family in the order of their suffixes.
 
     Both bounds count bytes, and a family is a run of whole strings. A suffix ends with its string,
@@ -45,7 +47,8 @@ def suffix_arrays(data: np.ndarray, string_bounds: np.ndarray, family_bounds: np
     rank = np.zeros(len(data) + 1, np.int64)
     for members, slots, run_lengths, after_runs in reversed(steps):
         further_repeats = -ranges(1 - run_lengths, run_lengths)
-        keys = (groups.group_of[members] + further_repeats) << 32 | rank[after_runs].repeat(run_lengths)
+        rank_after = rank[after_runs].repeat(run_lengths)
+        keys = (groups.group_of[members] + further_repeats) << 32 | rank_after
         members = members[keys.argsort(kind="stable")]
         groups.order[slots] = members
         rank[members] = slots + 1

@@ -102,7 +102,9 @@ def _search(queries: _Vectors, rows: DataFrame, k: int, lists: int) -> DataFrame
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         scores = rows.mapInArrow(best_of_task, _SCORES).repartition("query_id")
         best = scores.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        ranked = best.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+        ranked = best.select(
+            "query_id", F.row_number().over(order).alias("rank"), "vec_id", "score"
+        )
         return ranked.where(F.col("rank") <= k)
 
     last_places = scan(partial(_list_heads, k=k)).where(F.col("rank") == k)
@@ -144,7 +146,9 @@ def _scan(
                 query, row = choose(parts, tile)
                 totals = parts[:, query, row].sum(axis=0)
                 found = np.stack((queries.ids[tile][query], rows.ids[row], totals))
-                best[number] = _leaders(np.hstack((best[number], found[:, found[0] != found[1]])), k)
+                best[number] = _leaders(
+                    np.hstack((best[number], found[:, found[0] != found[1]])), k
+                )
     return pa.record_batch(list(np.hstack([nothing, *best])), ["query_id", "vec_id", "score"])
 
 

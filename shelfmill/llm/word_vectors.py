@@ -61,7 +61,9 @@ class WordVectors:
         """
         words = split_words(texts, WHITE_SPACE, keep_case=True)
         hashes = words.vocabulary_hashes()
-        vectors = np.hstack((_index_vectors(words, hashes), self.contexts[hashes % len(self.contexts)]))
+        vectors = np.hstack(
+            (_index_vectors(words, hashes), self.contexts[hashes % len(self.contexts)])
+        )
         pooled = np.zeros((len(texts), self.pooled_size), np.float32)
         for row, (start, stop) in zip(pooled, pairwise(words.bounds.tolist()), strict=True):
             if count := stop - start:
@@ -75,7 +77,9 @@ class WordVectors:
         return pooled
 
 
-def _index_vectors(words: Words, hashes: np.ndarray, dimensions: int = _INDEX_DIMENSIONS) -> np.ndarray:
+def _index_vectors(
+    words: Words, hashes: np.ndarray, dimensions: int = _INDEX_DIMENSIONS
+) -> np.ndarray:
     """For each distinct word, the signs that the bytes of its two hashes place."""
     seeds = mix(_shapes(words.vocabulary)) << 16 | hashes >> 48
     places = seeds.view(np.uint8).reshape(-1, len(_SIGNS)) % dimensions

@@ -20,7 +20,9 @@ CLASHING_COLUMNS = (
 
 def prose(words: int, seed: object, syllables: tuple[str, ...] = SYLLABLES) -> str:
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words)
+    )
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

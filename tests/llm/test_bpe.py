@@ -43,7 +43,9 @@ def merged_by_scanning(word):
 @given(st.lists(st.integers(0, 70), max_size=6), st.randoms())
 def test_trees_take_the_leftmost_pair_of_lowest_rank(lengths, chance):
     words = [chance.choices((0, 1), k=length) for length in lengths]
-    symbols, bounds = Merges(PAIRS, range(2, 10)).apply(np.array(sum(words, [])), bounds_of(lengths))
+    symbols, bounds = Merges(PAIRS, range(2, 10)).apply(
+        np.array(sum(words, [])), bounds_of(lengths)
+    )
     merged = [part.tolist() for part in np.split(symbols, bounds[1:])[:-1]]
     assert merged == list(map(merged_by_scanning, words))
 
@@ -81,6 +83,8 @@ def test_query_digests(spark, tiny_dir, library_ids):
     expected = set()
     for doc_id, text in texts.items():
         ids = library_ids(text)
-        digests = (sha256(data).hexdigest() for data in (pack(f"<{len(ids)}I", *ids), text.encode()))
+        digests = (
+            sha256(data).hexdigest() for data in (pack(f"<{len(ids)}I", *ids), text.encode())
+        )
         expected.add((doc_id, len(ids), *digests))
     assert set(bpe_round_trip(spark, tiny_dir).collect()) == expected

@@ -54,7 +54,9 @@ def test_texts_full_of_ties_match_brute_force(spark, lengths, limit):
 def test_odd_rows(spark):
     item = prose(25, "item")
     nine, ten = (" ".join(item.split()[3 : 3 + count]) for count in (9, 10))
-    items = [(7, item), (7, item), (10, ten.upper()), (None, "no id"), (8, None), (9, " ?! "), (3, "É x")]
+    items = [
+        (7, item), (7, item), (10, ten.upper()), (None, "no id"), (8, None), (9, " ?! "), (3, "É x")
+    ]
     rows = [(1, None), (2, ""), (3, nine), (4, ten), (4, ten), (4, "other"), (None, f"x_{ten}!y")]
     rows += [(5, f"{prose(200_000, 'long')}\n{item}"), (6, "No-id é x")]
     check(spark, rows, items)
@@ -67,7 +69,11 @@ def test_empty_tables(spark):
 
 def test_dropping_keeps_clean_rows_with_all_columns(spark):
     item = prose(12, "item")
-    table = documents(spark, [(1, item), (1, "clean"), (None, item), (None, None), (2, ""), (2, "")])
+    table = documents(
+        spark, [(1, item), (1, "clean"), (None, item), (None, None), (2, ""), (2, "")]
+    )
     kept = drop_contaminated(table, items_table(spark, [(1, item)]))
     assert kept.columns == table.columns
-    assert Counter(row[:2] for row in kept.collect()) == {(1, "clean"): 1, (None, None): 1, (2, ""): 2}
+    assert Counter(row[:2] for row in kept.collect()) == {
+        (1, "clean"): 1, (None, None): 1, (2, ""): 2
+    }

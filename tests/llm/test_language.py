@@ -17,7 +17,9 @@ LANGUAGES = {
 
 
 def predictions(spark, examples, texts):
-    model = LanguageIdentifier.fit(with_clashes(literal_rows(spark, examples, "lang string, text string")))
+    model = LanguageIdentifier.fit(
+        with_clashes(literal_rows(spark, examples, "lang string, text string"))
+    )
     found = documents(spark, enumerate(texts)).select("doc_id", model.predict(F.col("text")))
     return [guess for _, guess in sorted(found.collect())]
 
@@ -30,7 +32,9 @@ def test_query_is_accurate_on_held_out_documents(spark, sample_dir):
 
 
 def test_many_languages_and_odd_rows(spark):
-    examples = [(name, prose(50, seed, own)) for name, own in LANGUAGES.items() for seed in range(3)]
+    examples = [
+        (name, prose(50, seed, own)) for name, own in LANGUAGES.items() for seed in range(3)
+    ]
     examples += [examples[0], (None, "no label"), ("x0", None), ("x1", "")]
     texts = [prose(12, "new", own) for own in LANGUAGES.values()]
     texts += [prose(300_000, "long", LANGUAGES["x2"]), "zzz", None, "", "12 € ?!"]

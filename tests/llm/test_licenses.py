@@ -28,7 +28,9 @@ def test_every_block_over_the_threshold_is_found(spark):
     chance = random.Random(10)
     templates = {"a b c d e f": "long", "f e d": "short", "a c a b": "loop"}
     texts = [" ".join(chance.choices("abcdef", k=length)) for length in range(200)]
-    found = scan_licenses(documents(spark, enumerate(texts)), templates, {}, threshold=0.6).collect()
+    found = scan_licenses(
+        documents(spark, enumerate(texts)), templates, {}, threshold=0.6
+    ).collect()
     assert {notice.label for row in found for notice in row.notices} == set(templates.values())
     for row in found:
         words, expected = texts[row.doc_id].split(), []
@@ -41,16 +43,20 @@ def test_every_block_over_the_threshold_is_found(spark):
 
 
 def test_query_on_odd_rows(spark, tmp_path):
-    wrapped = "Permission is hereby granted, free of\ncharge, to any person obtaining a copy of this\nsoftware"
+    wrapped = "Permission is hereby granted, free of\ncharge, to any person obtaining a copy of"
     nothing = (0, None, None, "", "", 0)
     expected = {
         None: (0, *nothing),
         "": (0, *nothing),
         "all rights": (2, *nothing),
         "reserved acc by é": (4, *nothing),
-        "x CC_BY-NC. All\nRIGHTS reserved": (7, 2, 1, 4, "cc-by,reserved", "cc-by,cc-by-nc,reserved", 1),
-        f"{wrapped} and associated files": (19, 0, None, None, "", "mit", 17 / 19),
-        f"{prose(300_000, 1)} general public license": (300_003, 1, 300_000, 300_000, "gpl", "gpl", 0),
+        "x CC_BY-NC. All\nRIGHTS reserved": (
+            7, 2, 1, 4, "cc-by,reserved", "cc-by,cc-by-nc,reserved", 1
+        ),
+        f"{wrapped}\nthis software and associated files": (19, 0, None, None, "", "mit", 17 / 19),
+        f"{prose(300_000, 1)} general public license": (
+            300_003, 1, 300_000, 300_000, "gpl", "gpl", 0
+        ),
     }
     rows = [(None, text) for text in expected] * 2
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

@@ -25,7 +25,9 @@ def brute_force(rows, width):
         common = len(sets[one] & sets[other])
         if common and 100 * common >= 80 * len(sets[one] | sets[other]):
             low, high = sorted((component[one], component[other]))
-            component = {doc_id: low if root == high else root for doc_id, root in component.items()}
+            component = {
+                doc_id: low if root == high else root for doc_id, root in component.items()
+            }
     return Counter((i, len(sets[i]), component[i], component[i] == i) for i, _ in rows)
 
 

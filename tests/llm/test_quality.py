@@ -22,7 +22,9 @@ def junk(words, seed):
 
 def test_query_is_accurate_on_held_out_labels(spark, sample_dir):
     scores = quality_scores(spark, sample_dir)
-    rows = scores.join(read_table(spark, sample_dir, "labels"), "doc_id").where("held_out").collect()
+    rows = scores.join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    ).where("held_out").collect()
     always_good = np.mean([row.quality for row in rows])
     assert np.mean([row.predicted == row.quality for row in rows]) > max(0.9, always_good)
 
@@ -32,8 +34,12 @@ def test_odd_rows_and_labels(spark):
     labels = [(number, number % 2) for number in range(80)]
     rows += [rows[0], (None, "no id"), (90, None), (91, "")]
     labels += [labels[0], (None, 1), (1, None), (2, 7), (90, 0), (999, 1)]
-    classifier = QualityClassifier.fit(documents(spark, rows), labels_table(spark, labels), most_examples=70)
-    texts = [None, "", " \n", junk(40, "new"), prose(40, "new"), prose(40, "new"), prose(300_000, "long")]
+    classifier = QualityClassifier.fit(
+        documents(spark, rows), labels_table(spark, labels), most_examples=70
+    )
+    texts = [
+        None, "", " \n", junk(40, "new"), prose(40, "new"), prose(40, "new"), prose(300_000, "long")
+    ]
     scored = documents(spark, enumerate(texts)).select("doc_id", classifier.score("text"))
     scores = [score for _, score in sorted(scored.collect())]
     assert scores[:3] == [0, 0, 0]

@@ -34,7 +34,9 @@ def brute_force(rows, window):
 
 def check(spark, rows, window, **options):
     found = remove_repeats(documents(spark, rows), window, **options).collect()
-    got = Counter((i, size, tuple(map(tuple, spans)), bytes(kept)) for i, size, spans, kept in found)
+    got = Counter(
+        (i, size, tuple(map(tuple, spans)), bytes(kept)) for i, size, spans, kept in found
+    )
     assert got == Counter(brute_force(rows, window))
 
 
@@ -60,7 +62,9 @@ def test_each_window_lies_in_one_piece_whose_anchor_follows_from_its_content():
         for start, size, anchor in zip(pieces.start, pieces.size, pieces.anchor, strict=True)
         for window in windows_of(data[start : start + size], 40)
     ]
-    assert [window for window, _ in found] == [one for text in texts for one in windows_of(text, 40)]
+    assert [window for window, _ in found] == [
+        one for text in texts for one in windows_of(text, 40)
+    ]
     assert len(set(found)) == len(dict(found))
     assert pieces.size.max() == MOST_WINDOWS + 39
 
@@ -78,7 +82,9 @@ def test_odd_rows(spark):
     long = prose(60_000, "long")
     texts = [None, "", "short", "short", f"é{just}1", f"©{just}2", f"3{almost}4", f"5{almost}6"]
     texts += ["a" * 200, "b" * 201, "cde" * 4000, long + long[1000:1300]]
-    check(spark, [*enumerate(texts), (20, twice), (20, twice), (20, "other"), (None, just * 2)], 200)
+    check(
+        spark, [*enumerate(texts), (20, twice), (20, twice), (20, "other"), (None, just * 2)], 200
+    )
 
 
 def test_crowded_anchors_are_cut_again_and_lose_nothing(spark):

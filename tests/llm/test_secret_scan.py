@@ -15,7 +15,9 @@ from tests.llm.samples import documents, prose
 RANDOM_TOKEN = "q7Zp2LxV9mKc4RtB8wNs3HfY6dJg1AeU"
 ACCESS_KEY = "AKIA" + "MADEUP23" * 2
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
@@ -39,7 +41,9 @@ def scanned(spark, texts):
 
 
 def test_patterns_match_brute_force_on_odd_texts(spark):
-    parts = ["token", "API_key", "PassWd", "=", ": ", "'", '"', " ", "😀", "abc", "0123456789ab", "\n"]
+    parts = [
+        "token", "API_key", "PassWd", "=", ": ", "'", '"', " ", "😀", "abc", "0123456789ab", "\n"
+    ]
     chance = random.Random(4)
     texts = ["".join(chance.choices([*parts, ACCESS_KEY], k=30)) for _ in range(400)]
     texts += [None, "", "", "token=token: abcdefgh", ACCESS_KEY[:-1], "é secret=hunter22 " * 20_000]
@@ -54,7 +58,9 @@ def test_random_tokens_are_found_among_many_words(spark, length):
     secrets = {"".join(chance.choices(alphabet, k=length)) for alphabet in alphabets * 40}
     words = [prose(length, seed).replace(" ", "")[:length] for seed in range(300)]
     words += [word.upper() for word in words] + [word.title() for word in words]
-    words += ["0" * length, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "-" * 40]
+    words += [
+        "0" * length, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "-" * 40
+    ]
     words += ["usr/share/doc/python3/examples", "AbstractSingletonProxyFactoryBean", "a1" * 11]
     flagged = {text for text, spans in scanned(spark, [*secrets, *words]) if spans}
     assert flagged - secrets == set(filter(by_pattern, words))
@@ -76,7 +82,9 @@ def test_redaction_with_a_scanner_of_an_empty_table(spark):
         f"token = '{'0f' * 20}' and {ACCESS_KEY}": "[SECRET]' and [SECRET]",
     }
     redacted = SecretScanner.fit(documents(spark, [])).redact(F.col("text"))
-    assert dict(documents(spark, enumerate(expected)).select("text", redacted).collect()) == expected
+    assert dict(
+        documents(spark, enumerate(expected)).select("text", redacted).collect()
+    ) == expected
 
 
 def test_query_digests(spark, sample_dir):

@@ -26,7 +26,9 @@ def brute_force(queries, rows, k):
 
 
 @pytest.mark.parametrize(
-    ("spread", "options"), [(1, {"lists": 3}), (300, {"block_bytes": 1500}), (1 << 29, {"lists": 1})]
+    ("spread", "options"), [
+        (1, {"lists": 3}), (300, {"block_bytes": 1500}), (1 << 29, {"lists": 1})
+    ]
 )
 def test_ties_blocks_and_large_scores_match_brute_force(spark, spread, options):
     chance = random.Random(spread)

@@ -37,7 +37,9 @@ def test_random_rules_match_brute_force(spark):
 
     def address():
         host = ".".join(chance.choices(["a", "b", "ab"], k=chance.randint(1, 3)))
-        return host, "".join(f"/{chance.choice(['', 'x', 'xy'])}" for _ in range(chance.randrange(4)))
+        return host, "".join(
+            f"/{chance.choice(['', 'x', 'xy'])}" for _ in range(chance.randrange(4))
+        )
 
     rules = [UrlRule(chance.choice([ALLOW, BLOCK]), *address()) for _ in range(60)]
     urls = ["http://" + "".join(address()) for _ in range(1000)]
