@@ -47,13 +47,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker and count ``n_chars`` anew. All rows stay, and null stays null."""
+    """Replace secrets by a marker and count ``n_chars`` anew. All rows stay, null texts too."""
     redacted = docs.withColumn("text", SecretScanner.fit(docs).redact(F.col("text")))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``. Null and empty texts have no tokens."""
+    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``. Null and empty texts have none."""
     token_ids = BytePairTokenizer.load(TOKENIZER_FILE).encode("text").alias("token_ids")
     return docs.select("doc_id", token_ids).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
