@@ -34,18 +34,11 @@ class BatchTable:
 
     def write(self, batch_no: int, rows: DataFrame) -> int:
         """Add or replace a batch, and return the number of its rows."""
-        rows = rows.selectExpr(*self.columns)
-        if self.partition_by:
-            # This gives few files per partition, yet shares a hot partition among many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows, written = counted(rows)
-        rows.write.parquet(self._batch(batch_no), mode="overwrite", partitionBy=self.partition_by)
-        self._marker(batch_no).touch()
-        return written.get["rows"]
+        return self._write_folder(self._batch(batch_no), rows)
 
     def has(self, batch_no: int) -> bool:
         """Whether the batch was completely written."""
-        return self._marker(batch_no).exists()
+        return self._marker(self._batch(batch_no)).exists()
 
     def batches(self) -> list[int]:
         """The numbers of the completely written batches."""
@@ -56,25 +49,27 @@ class BatchTable:
         """The values of ``partition_by`` that a batch holds, as its folder names spell them."""
         return Location(self.spark, self._batch(batch_no)).partition_values(self.partition_by)
 
-    def read(
-        self, batches: Iterable[int] | None = None, partitions: Iterable[int] | None = None
-    ) -> DataFrame:
-        """The rows of the given or of all complete batches, with their ``batch_no``.
-
-        If ``partitions`` are named, the files of the others are not even listed.
-        """
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given or of all complete batches, with their ``batch_no``."""
         columns = {**self.columns, "batch_no": "int"}
         folders = [self._batch(n) for n in (self.batches() if batches is None else batches)]
-        if partitions is not None:
-            wanted = f"{self.partition_by}={{{','.join(map(str, partitions))}}}"
-            folders = [path for f in folders for path in Location(self.spark, f).find(wanted)]
         if not folders:
             return literal_rows(self.spark, [], ddl(columns))
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder)
         return reader.parquet(*folders).selectExpr(*columns)
 
+    def _write_folder(self, folder: str, rows: DataFrame) -> int:
+        rows = rows.selectExpr(*self.columns)
+        if self.partition_by:
+            # This gives few files per partition, yet shares a hot partition among many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        rows, written = counted(rows)
+        rows.write.parquet(folder, mode="overwrite", partitionBy=self.partition_by)
+        self._marker(folder).touch()
+        return written.get["rows"]
+
     def _batch(self, batch_no: int) -> str:
         return f"{self.folder}/batch_no={batch_no}"
 
-    def _marker(self, batch_no: int) -> Location:
-        return Location(self.spark, f"{self._batch(batch_no)}/{_MARKER}")
+    def _marker(self, folder: str) -> Location:
+        return Location(self.spark, f"{folder}/{_MARKER}")

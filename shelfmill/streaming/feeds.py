@@ -15,8 +15,8 @@ from shelfmill.sources.csv_files import READ_OPTIONS
 _FEED_OPTIONS = {
     # A backlog is worked off in micro-batches of this many files, each of which is committed.
     "maxFilesPerTrigger": 10_000,
-    # By default Spark would skip a file that lands with a time stamp more than a week old.
-    "maxFileAge": "3650d",
+    # Spark skips a file whose time stamp is this much older than the newest: 10,000 years.
+    "maxFileAge": "3650000d",
 }
 
 

@@ -14,6 +14,7 @@ from shelfmill.operators.cleanse import Cleanser
 from shelfmill.plans.channels import with_day
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import STORE_RETURNS, STORE_SALES
+from shelfmill.sources.batch_history import BatchHistory
 from shelfmill.sources.batch_table import BatchTable
 from shelfmill.streaming.feeds import start
 
@@ -49,7 +50,7 @@ class ReturnMatches:
 
     def __init__(self, spark: SparkSession, folder: str, window_days: int = 60) -> None:
         self._window_days = window_days
-        self._events = BatchTable(spark, f"{folder}/events", _EVENT_COLUMNS, "block")
+        self._events = BatchHistory(spark, f"{folder}/events", _EVENT_COLUMNS, "block")
         self._pairs = BatchTable(spark, f"{folder}/pairs", _PAIR_COLUMNS)
 
     def start(
@@ -77,15 +78,15 @@ class ReturnMatches:
         if self._pairs.has(batch_no):
             return
         self._events.write(batch_no, events)
-        new = self._events.read([batch_no])
+        new = self._events.read([batch_no]).drop("batch_no")
         pairs = self._pair(new, new)
-        if earlier := [number for number in self._events.batches() if number < batch_no]:
+        if batch_no:
             near = {
                 block
                 for touched in self._events.partitions(batch_no)
                 for block in day_blocks_around(int(touched), self._window_days)
             }
-            known = self._events.read(earlier, near)
+            known = self._events.before(batch_no, near)
             pairs = self._pair(new, known.union(new)).union(self._pair(known, new))
         written = self._pairs.write(batch_no, pairs)
         log.info("batch %d: %d sales paired with returns", batch_no, written)

@@ -15,7 +15,7 @@ from shelfmill.loads.current import CurrentRows
 from shelfmill.operators.cleanse import Cleanser
 from shelfmill.operators.frames import spread
 from shelfmill.plans.spec import TableSpec
-from shelfmill.sources.batch_table import BatchTable
+from shelfmill.sources.batch_history import BatchHistory
 from shelfmill.streaming.feeds import start
 
 _AUDIT_SECONDS = 10
@@ -70,17 +70,17 @@ class DistinctLines:
         self._spec = spec
         day_number = f"coalesce(try_cast({spec.event_date_key} AS bigint), 0)"
         self._block = f"{day_block(day_number)} AS block"
-        self._table = BatchTable(spark, folder, {**spec.column_types, "block": "int"}, "block")
+        self._table = BatchHistory(spark, folder, {**spec.column_types, "block": "int"}, "block")
 
     def add(self, delivery: DataFrame, batch_no: int) -> None:
-        """Store the rows that no earlier batch has brought. A replayed batch adds nothing."""
+        """Store what no earlier batch has brought. Batches count from 0; a replay adds nothing."""
         if self._table.has(batch_no):
             return
         lines = Cleanser(spread(delivery), self._spec).standardised().selectExpr("*", self._block)
         new = lines.distinct()
-        if earlier := self._table.batches():
+        if batch_no:
             touched = [block for (block,) in delivery.selectExpr(self._block).distinct().collect()]
-            new = new.subtract(self._table.read(earlier, touched).drop("batch_no"))
+            new = new.subtract(self._table.before(batch_no, touched))
         written = self._table.write(batch_no, new)
         log.info("%s batch %d: %d new rows", self._spec.name, batch_no, written)
 
@@ -88,7 +88,7 @@ class DistinctLines:
         return start(feed.writeStream.foreachBatch(self.add), checkpoint, every)
 
     def read(self) -> DataFrame:
-        return self._table.read().selectExpr(*self._spec.columns)
+        return self._table.everything().selectExpr(*self._spec.columns)
 
 
 def start_merging(

@@ -1,5 +1,6 @@
 """A stream's result depends neither on how rows are delivered nor on restarts and replays."""
 
+import os
 import shutil
 from collections.abc import Iterator
 from pathlib import Path
@@ -11,7 +12,9 @@ import pytest
 from shelfmill.catalog import STREAMS
 from shelfmill.layers.bronze import as_landed
 from shelfmill.plans.tables import STORE_SALES
+from shelfmill.sources.batch_history import BatchHistory
 from shelfmill.sources.csv_files import write_csv
+from shelfmill.sources.files import Location
 from shelfmill.sources.raw import read_source
 from shelfmill.streaming.feeds import csv_feed
 from shelfmill.streaming.silver import await_cleansing, read_cleansed, start_cleansing
@@ -23,7 +26,10 @@ DELIVERIES = 3
 
 
 def deliveries(source_dir: str, inbox: Path) -> Iterator[int]:
-    """Land a random part of every feed at each step, so that any row may precede any other."""
+    """Land a random part of every feed at each step, so that any row may precede any other.
+
+    The last files come with a time stamp of 1970, as from a copy that preserves times.
+    """
     inbox.mkdir()
     shutil.copy(f"{source_dir}/date_dim.parquet", inbox)
     for number in range(DELIVERIES):
@@ -32,6 +38,8 @@ def deliveries(source_dir: str, inbox: Path) -> Iterator[int]:
             lots = np.random.default_rng(seed).integers(DELIVERIES, size=len(table))
             (inbox / name).mkdir(exist_ok=True)
             pq.write_table(table.filter(lots == number), inbox / name / f"{number}.parquet")
+            if number == DELIVERIES - 1:
+                os.utime(inbox / name / f"{number}.parquet", (0, 0))
         yield number
 
 
@@ -65,7 +73,11 @@ def test_each_landed_csv_file_is_cleansed_exactly_once(spark, rough_dir, tmp_pat
     audits = {}
     for number in range(DELIVERIES):
         part = sales.where(f"pmod(hash(ss_item_sk), {DELIVERIES}) = {number}")
+        landed_before = set(inbox.glob("*.csv"))
         write_csv(as_landed(part), str(inbox), mode="append")
+        if number == DELIVERIES - 1:
+            for file in set(inbox.glob("*.csv")) - landed_before:
+                os.utime(file, (0, 0))
         feed = csv_feed(spark, str(inbox), sales.columns)
         query = start_cleansing(feed, STORE_SALES, str(silver), str(checkpoint))
         audits |= {audit.batch_id: audit for audit in await_cleansing(query)}
@@ -93,3 +105,29 @@ def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_pat
     finally:
         query.stop()
     assert await_cleansing(query) == [(0, 2, 1, 1), (1, 2, 1, 1)]
+
+
+def test_consulting_the_past_costs_no_more_after_many_batches(spark, tmp_path, monkeypatch):
+    history = BatchHistory(
+        spark, str(tmp_path), {"batch": "int", "block": "int"}, "block", fan_in=3
+    )
+    patterns, find = [], Location.find
+    monkeypatch.setattr(Location, "find", lambda *given: patterns.append(given[1]) or find(*given))
+    for count in range(1, 29):
+        rows = spark.range(2, numPartitions=1).selectExpr(
+            f"{count - 1} AS batch", "int(id) AS block"
+        )
+        history.write(count - 1, rows)
+        if count in (4, 10, 28):
+            assert_same_rows(history.before(count, [1, 7]), [(n, 1) for n in range(count)])
+            patterns.clear()
+            assert len(history.before(count, [1, 7]).inputFiles()) == 2
+            assert len(patterns) == 1
+
+    superseded = history.superseded()
+    assert len(superseded) == 27 + 9 + 3
+    everything = history.everything()
+    assert everything.count() == 56
+    assert {Path(file).parents[1].name for file in everything.inputFiles()}.isdisjoint(
+        Path(folder).name for folder in superseded
+    )
