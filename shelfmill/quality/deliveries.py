@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from shelfmill.plans.channels import calendar, with_day
 from shelfmill.plans.lake import Lake
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import FACTS
+from shelfmill.sources.scratch import materialised
 
 _WEEKS_COMPARED = 8
 _WEEKS_NEEDED = 4
@@ -57,42 +60,69 @@ def load_lateness_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def delivery_volume_anomalies(spark: SparkSession, source_dir: str, factor: float = 2) -> DataFrame:
+def _with_habits(deliveries: DataFrame) -> DataFrame:
+    """Add the ``habit`` that a feed's last deliveries on a weekday show, once there are enough."""
+    weekday = Window.partitionBy("table_name", F.weekday("landed")).orderBy("landed")
+    lately = weekday.rowsBetween(1 - _WEEKS_COMPARED, 0)
+    habit = F.struct(
+        F.percentile("lines", 0.5).over(lately).alias("usual_count"),
+        (F.percentile("pause", 0.5).over(lately) == 7).alias("is_due"),
+    )
+    paused = deliveries.withColumn("pause", F.datediff("landed", F.lag("landed").over(weekday)))
+    return paused.withColumn("habit", F.when(F.count("*").over(lately) >= _WEEKS_NEEDED, habit))
+
+
+def _every_night(deliveries: DataFrame, as_of: date | None) -> DataFrame:
+    """Each feed's nights up to ``as_of``, with the ``lines`` and ``habit`` of any delivery."""
+    next_delivery = F.lead("landed").over(Window.partitionBy("table_name").orderBy("landed"))
+    return (
+        deliveries.withColumn("silent_until", F.coalesce(next_delivery - 1, F.lit(as_of)))
+        .selectExpr("*", "explode(sequence(landed, silent_until)) AS load_date")
+        .selectExpr(
+            "table_name",
+            "load_date",
+            *(f"if(load_date = landed, {name}, NULL) AS {name}" for name in ("lines", "habit")),
+        )
+    )
+
+
+def delivery_volume_anomalies(
+    spark: SparkSession, source_dir: str, factor: float = 2, as_of: date | None = None
+) -> DataFrame:
     """The nights on which a fact feed was ``missing``, ``low`` or ``high``.
 
-    A night is held against the median of the same weekday in the eight weeks before. It is listed
-    if it differs by more than ``factor``, and by far more than the nights of those weeks did. The
-    windows run over one row per night.
+    Every feed is followed up to ``as_of``, by default the last night on which any feed delivered.
+    A night is held against the feed's last eight deliveries on that weekday, so an outage never
+    becomes the norm. It is missing if nothing came although most of those came a week apart. It is
+    low or high if it differs from their median by more than ``factor``, and by far more than the
+    deliveries of the last eight weeks did. The windows run over one row per night.
     """
     arrivals = _arrivals(Lake(spark, source_dir))
-    nightly = summarise(arrivals, ["table_name", "load_date AS landed"], lines="count(*)")
-    next_night = "lead(landed) OVER (PARTITION BY table_name ORDER BY landed)"
-    every_night = (
-        nightly.selectExpr("*", f"coalesce({next_night} - 1, landed) AS silent_until")
-        .selectExpr("*", "explode(sequence(landed, silent_until)) AS load_date")
-        .selectExpr("table_name", "load_date", "if(load_date = landed, lines, 0) AS row_count")
-    )
-    weeks_before = (
-        Window.partitionBy("table_name", F.weekday("load_date"))
-        .orderBy("load_date")
-        .rowsBetween(-_WEEKS_COMPARED, -1)
+    nightly = materialised(
+        summarise(arrivals, ["table_name", "load_date AS landed"], lines="count(*)")
     )
-    seen, usual = F.col("row_count"), F.col("usual_count")
-    has_history = F.count(seen).over(weeks_before) >= _WEEKS_NEEDED
-    finding = (
-        F.when(seen == 0, "missing")
-        .when(seen * factor < usual, "low")
-        .when(seen > usual * factor, "high")
+    as_of = as_of or nightly.selectExpr("max(landed)").first()[0]
+    nights = _every_night(_with_habits(nightly.where(F.col("landed") <= as_of)), as_of)
+
+    weekday = Window.partitionBy("table_name", F.weekday("load_date")).orderBy("load_date")
+    habit = F.last("habit", ignorenulls=True).over(
+        weekday.rowsBetween(Window.unboundedPreceding, -1)
     )
-    median = F.when(has_history, F.percentile(seen, 0.5).over(weeks_before))
     nights_before = (
         Window.partitionBy("table_name").orderBy("load_date").rowsBetween(-7 * _WEEKS_COMPARED, -1)
     )
+    seen, usual = F.col("lines"), F.col("habit.usual_count")
     gap = F.abs(seen - usual)
     # However steady a feed has been, a count varies by about its square root.
-    usual_gap = F.greatest(F.avg(gap).over(nights_before), F.sqrt(usual + 1))
+    stands_out = gap > _USUAL_GAPS * F.greatest(F.avg(gap).over(nights_before), F.sqrt(usual + 1))
+    finding = (
+        F.when(seen.isNull() & F.col("habit.is_due"), "missing")
+        .when(stands_out & (seen * factor < usual), "low")
+        .when(stands_out & (seen > usual * factor), "high")
+    )
     return (
-        every_night.withColumn("usual_count", median)
-        .withColumn("finding", F.when(gap > _USUAL_GAPS * usual_gap, finding))
+        nights.withColumn("habit", habit)
+        .withColumns({"row_count": F.coalesce(seen, F.lit(0)), "finding": finding})
+        .select("table_name", "load_date", "row_count", usual, "finding")
         .where("finding IS NOT NULL")
     )

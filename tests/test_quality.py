@@ -10,26 +10,51 @@ from shelfmill.quality.repair import TICKET_KEYS, recover_lines
 from tests.samples import derive
 from tests.support import assert_same_rows, delivery, stated
 
+NIGHTS = [date(2022, 1, 3) + timedelta(days=n) for n in range(200)]
 
-def test_missing_thin_and_doubled_nights_are_found(spark, tiny_dir, tmp_path):
-    nights = [date(2022, 1, 3) + timedelta(days=n) for n in range(70)]
-    volumes = {night: 30 if night.weekday() == 6 else 100 for night in nights}
-    volumes |= {nights[1]: 900, nights[50]: 0, nights[57]: 20, nights[60]: 250, nights[61]: 150}
-    load_dates = pa.array([night for night, lines in volumes.items() for _ in range(lines)])
+
+def anomalies(spark, tiny_dir, folder, **feeds: dict[date, int]):
+    """The findings on feeds with these numbers of lines per night; all other feeds are empty."""
 
     def change(name: str, table: pa.Table) -> pa.Table:
-        if name != "store_sales":
+        nights = [night for night, lines in feeds.get(name, {}).items() for _ in range(lines)]
+        if not nights:
             return table[:0]
-        lines = table.drop_columns("load_date").take([0] * len(load_dates))
-        return lines.append_column("load_date", load_dates)
+        lines = table.drop_columns("load_date").take([0] * len(nights))
+        return lines.append_column("load_date", pa.array(nights))
 
-    source_dir = derive(tiny_dir, tmp_path, change)
+    source_dir = derive(tiny_dir, folder, change)
     found = delivery_volume_anomalies(spark, source_dir)
+    assert_same_rows(found, stated(source_dir, "delivery_volume_anomalies"))
+    return found
+
+
+def test_missing_thin_and_doubled_nights_are_found(spark, tiny_dir, tmp_path):
+    volumes = {night: 30 if night.weekday() == 6 else 100 for night in NIGHTS[:70]}
+    volumes |= {NIGHTS[1]: 900, NIGHTS[50]: 0, NIGHTS[57]: 20, NIGHTS[60]: 250, NIGHTS[61]: 150}
     assert_same_rows(
-        found.select("load_date", "finding"),
-        [(nights[50], "missing"), (nights[57], "low"), (nights[60], "high")],
+        anomalies(spark, tiny_dir, tmp_path, store_sales=volumes).select("load_date", "finding"),
+        [(NIGHTS[50], "missing"), (NIGHTS[57], "low"), (NIGHTS[60], "high")],
     )
-    assert_same_rows(found, stated(source_dir, "delivery_volume_anomalies"))
+
+
+def test_every_night_of_a_stopped_feed_and_of_a_long_gap_is_missing(spark, tiny_dir, tmp_path):
+    found = anomalies(
+        spark,
+        tiny_dir,
+        tmp_path,
+        store_sales=dict.fromkeys(NIGHTS, 100),
+        store_returns={night: 50 for night in NIGHTS if night.weekday() < 5},
+        web_sales=dict.fromkeys(NIGHTS[:180], 3),
+        catalog_sales=dict.fromkeys(NIGHTS[:100] + NIGHTS[130:], 100),
+        catalog_returns=dict.fromkeys(NIGHTS[:60] + NIGHTS[170:], 100),
+    )
+    outages = {"web_sales": (180, 200), "catalog_sales": (100, 130), "catalog_returns": (60, 170)}
+    assert_same_rows(
+        found.select("table_name", "load_date", "finding"),
+        [(name, night, "missing") for name, (a, b) in outages.items() for night in NIGHTS[a:b]],
+    )
+    assert delivery_volume_anomalies(spark, str(tmp_path), as_of=NIGHTS[61]).count() == 2
 
 
 def test_a_key_is_taken_only_from_a_ticket_that_agrees_on_it(spark):
