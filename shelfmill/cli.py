@@ -13,15 +13,17 @@ from pyspark.sql import SparkSession
 
 from shelfmill.catalog import REPORTS, STREAMS
 from shelfmill.layers.bronze import run_bronze
+from shelfmill.layers.changes import publish_changes
 from shelfmill.layers.gold import WEB_CATALOG, publish_web_catalog, run_gold
 from shelfmill.layers.jobs import JobFailed
 from shelfmill.layers.run import load_silver, output_folders, recount, run_layers, stored_receipts
 from shelfmill.plans.extracts import ALL_EXTRACTS, EXTRACTS
 from shelfmill.plans.spec import TableSpec
-from shelfmill.plans.tables import FACTS, TABLES
+from shelfmill.plans.tables import FACTS, FURTHER_FORMS, TABLES
 from shelfmill.session import start_session
 from shelfmill.settings import Settings, load_settings
 from shelfmill.sources.csv_files import write_csv
+from shelfmill.sources.editions import superseded_editions
 from shelfmill.sources.receipts import IncompleteOutput
 from shelfmill.sources.scratch import clear_scratch
 from shelfmill.streaming.queries import follow_bronze
@@ -42,14 +44,15 @@ def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -
 
 def _bronze(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Land the raw sources as CSV."""
-    if not settings.bronze_dir:
-        raise CommandFailed("the settings name no bronze folder")
+    if not settings.own_bronze_dir:
+        raise CommandFailed("the settings name no bronze folder that may be written")
     run_bronze(spark, settings.source_dir, settings.bronze_dir, _chosen(settings, options.only))
 
 
 def _silver(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Cleanse the tables into Parquet."""
-    load_silver(spark, settings, _chosen(settings, options.only))
+    further = [spec for spec in FURTHER_FORMS.values() if spec.name in (options.only or ())]
+    load_silver(spark, settings, _chosen(settings, options.only) + further)
 
 
 def _gold(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -61,6 +64,17 @@ def _gold(spark: SparkSession, settings: Settings, options: argparse.Namespace)
         publish_web_catalog(spark, settings.silver_dir, settings.gold_dir)
 
 
+def _changes(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Publish the rows inserted into and deleted from an extract since an earlier edition."""
+    present = f"{settings.gold_dir}/{options.name}"
+    earlier = options.earlier or max(superseded_editions(spark, present), default=None)
+    if not earlier:
+        raise CommandFailed(f"{options.name} has no earlier edition")
+    output = options.output or f"{present}_changes"
+    counts = publish_changes(spark, earlier, options.later or present, output)
+    print(f"{counts.inserted} inserted, {counts.deleted} deleted")
+
+
 def _status(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Show which outputs are complete, with their row counts."""
     receipts = {(r.layer, r.name): r for r in stored_receipts(spark, settings)}
@@ -117,15 +131,20 @@ def _parser() -> argparse.ArgumentParser:
 
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for action in (_run, _bronze, _silver, _gold, _status, _report, _stream, _follow):
+    for action in (_run, _bronze, _silver, _gold, _changes, _status, _report, _stream, _follow):
         commands[action] = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         commands[action].set_defaults(action=action)
 
     named = {"metavar": "NAME", "help": "%(choices)s"}
     commands[_run].add_argument("--run-id", help="give the same id again to resume a failed run")
     commands[_bronze].add_argument("--only", nargs="+", choices=TABLES, **named)
-    commands[_silver].add_argument("--only", nargs="+", choices=TABLES, **named)
+    silver_tables = [*TABLES, *(spec.name for spec in FURTHER_FORMS.values())]
+    commands[_silver].add_argument("--only", nargs="+", choices=silver_tables, **named)
     commands[_gold].add_argument("--only", nargs="+", choices=[*EXTRACTS, WEB_CATALOG], **named)
+    commands[_changes].add_argument("name", choices=[*EXTRACTS, WEB_CATALOG], **named)
+    commands[_changes].add_argument("--earlier", help="a folder; by default the last one replaced")
+    commands[_changes].add_argument("--later", help="a folder; by default the present edition")
+    commands[_changes].add_argument("--output", help="by default NAME_changes in the gold folder")
     commands[_status].add_argument("--recount", action="store_true", help="read each output back")
     commands[_report].add_argument("name", choices=REPORTS, **named)
     commands[_report].add_argument("--output", help="a folder that does not exist yet")

@@ -14,7 +14,7 @@ from shelfmill.layers.jobs import BRONZE, run_jobs
 from shelfmill.operators.frames import literal_rows, spread_and_count
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import ALL_TABLES, ITEM, STORE_SALES
-from shelfmill.sources.csv_files import ROWS_PER_FILE, read_csv, write_csv
+from shelfmill.sources.csv_files import ROWS_PER_FILE, Dialect, read_csv, write_csv
 from shelfmill.sources.files import Location, require_apart
 from shelfmill.sources.raw import RawSources
 from shelfmill.sources.receipts import (
@@ -87,18 +87,29 @@ def land_table(
 
 
 def open_bronze(spark: SparkSession, bronze_dir: str, name: str) -> tuple[DataFrame, int]:
-    """A completely written Bronze table as text, and the number of its rows.
+    """A Bronze table that has its receipt, as text, and the number of its rows."""
+    folder = f"{bronze_dir}/{name}"
+    receipt = read_receipt(spark, folder)
+    if receipt is None:
+        raise IncompleteOutput(f"there is no completely written Bronze table in {folder}")
+    return read_csv(spark, folder, bronze_schema(receipt.columns)), receipt.rows_out
 
-    A folder that another Spark job has filled is accepted on its ``_SUCCESS`` marker; its
-    columns then come from the header and its rows have to be counted.
+
+def open_foreign_bronze(
+    spark: SparkSession, bronze_dir: str, name: str, dialect: Dialect
+) -> tuple[DataFrame, int]:
+    """Like ``open_bronze``, for plain CSV files that another job has landed.
+
+    The columns come from the header, and the rows have to be counted. A folder in which a Spark or
+    Hadoop job has left its working files is refused.
     """
     folder = f"{bronze_dir}/{name}"
-    receipt = read_receipt(spark, folder)
-    if receipt:
-        return read_csv(spark, folder, bronze_schema(receipt.columns)), receipt.rows_out
-    if not Location(spark, f"{folder}/_SUCCESS").exists():
+    location = Location(spark, folder)
+    if not location.exists() or location.find("_temporary"):
         raise IncompleteOutput(f"there is no completely written Bronze table in {folder}")
-    rows = read_csv(spark, folder)
+    if read_receipt(spark, folder):
+        return open_bronze(spark, bronze_dir, name)
+    rows = read_csv(spark, folder, dialect=dialect) if location.size() else spark.range(0)
     return rows, rows.count()
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmill.concurrency import CONCURRENT_JOBS
 from shelfmill.functions.reporting import TOTAL_TYPE, total
 from shelfmill.layers.jobs import GOLD, run_jobs
 from shelfmill.operators.frames import summarise
@@ -14,6 +15,7 @@ from shelfmill.plans.channels import CATALOG, WEB, sales_lines
 from shelfmill.plans.extracts import ALL_EXTRACTS, ExtractSpec, build_extract
 from shelfmill.plans.lake import Lake
 from shelfmill.sources.csv_files import read_csv, write_csv
+from shelfmill.sources.editions import new_edition
 from shelfmill.sources.files import require_apart
 from shelfmill.sources.receipts import (
     Attempt,
@@ -41,30 +43,36 @@ def publish(
 ) -> Receipt:
     """Replace one extract with the rows, taking their count and control total on the way out.
 
-    With ``verify``, the extract counts as complete only if it gives the same when read back.
+    With ``verify``, the new edition must give the same when read back. Until it is complete, and if
+    it fails, consumers see the earlier one.
     """
     spark, folder = rows.sparkSession, f"{gold_dir}/{name}"
     observed, written = counted(rows, amount=total(control_amount))
-    write_csv(observed, folder)
-    rows_out, amount = totals = written.get["rows"], written.get["amount"]
-    if verify:
-        stored = read_csv(spark, folder, rows.schema)
-        if stored.selectExpr("count(*)", total(control_amount)).first() != totals:
-            raise IncompleteOutput(f"{folder} does not give {rows_out} rows worth {amount}")
-    columns = dict(rows.dtypes)
-    receipt = Receipt(GOLD, name, columns, rows_in, rows_out, attempt or Attempt(), str(amount))
-    write_receipt(spark, folder, receipt)
+    with new_edition(spark, folder) as draft:
+        write_csv(observed, draft)
+        rows_out, amount = totals = written.get["rows"], written.get["amount"]
+        if verify:
+            stored = read_csv(spark, draft, rows.schema)
+            if stored.selectExpr("count(*)", total(control_amount)).first() != totals:
+                raise IncompleteOutput(f"{folder} does not give {rows_out} rows worth {amount}")
+        columns = dict(rows.dtypes)
+        receipt = Receipt(GOLD, name, columns, rows_in, rows_out, attempt or Attempt(), str(amount))
+        write_receipt(spark, draft, receipt)
     log.info("gold %s: %d rows worth %s written to %s", name, rows_out, amount, folder)
     return receipt
 
 
-def read_extract(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
-    """A completely published extract, with the column types that its receipt declares."""
-    folder = f"{gold_dir}/{name}"
+def open_extract(spark: SparkSession, folder: str) -> tuple[DataFrame, Receipt]:
+    """A completely published edition and its receipt, which declares the column types."""
     receipt = read_receipt(spark, folder)
     if receipt is None:
         raise IncompleteOutput(f"there is no completely published extract in {folder}")
-    return read_csv(spark, folder, receipt.schema)
+    return read_csv(spark, folder, receipt.schema), receipt
+
+
+def read_extract(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
+    """The rows of an extract's present edition."""
+    return open_extract(spark, f"{gold_dir}/{name}")[0]
 
 
 def run_gold(
@@ -77,7 +85,8 @@ def run_gold(
 ) -> list[Receipt]:
     """Publish extracts from an existing Silver layer and, with ``verify``, read each one back."""
     require_apart(spark, silver_dir, gold_dir)
-    lake = Lake(spark, silver_dir=silver_dir)
+    extracts = list(extracts)
+    lake = Lake(spark, silver_dir=silver_dir, concurrent_jobs=min(len(extracts), CONCURRENT_JOBS))
     attempt = attempt or Attempt()
 
     def job(extract: ExtractSpec) -> Receipt:

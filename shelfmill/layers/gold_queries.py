@@ -55,7 +55,8 @@ def gold_sales_complete(spark: SparkSession, source_dir: str) -> DataFrame:
     """The columns of ``gold_sales`` for every Silver line exactly once, so that totals agree.
 
     ``gold_sales`` leaves out the lines of current items and unknown keys, and repeats a line for
-    each match. Here a missing match gives nulls, and a line's returns are added up.
+    each match. Here a missing match gives nulls, and a customer is their latest record. A line's
+    returns are added up, so ``sr_return_quantity`` is a bigint and their amounts decimal(28,2).
     """
     return _published(spark, source_dir, extracts.SALES_COMPLETE)
 

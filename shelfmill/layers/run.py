@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 def output_folders(settings: Settings) -> dict[Output, str]:
     """The folder of every output, by layer and name, in the order of the layers."""
     layers = [
-        (BRONZE, settings.bronze_dir, settings.tables),
+        (BRONZE, settings.own_bronze_dir, settings.tables),
         (SILVER, settings.silver_dir, settings.tables),
         (GOLD, settings.gold_dir, ALL_EXTRACTS),
     ]
@@ -64,9 +64,10 @@ def load_silver(
     attempt: Attempt | None = None,
 ) -> list[Receipt]:
     """Standardise tables from the Bronze layer or, if the settings have none, from the sources."""
-    load = run_silver if settings.bronze_dir else run_silver_from_sources
-    deliveries = settings.bronze_dir or settings.source_dir
-    return load(spark, deliveries, settings.silver_dir, tables, attempt, settings.quarantine_dir)
+    targets = (settings.silver_dir, tables, attempt, settings.quarantine_dir)
+    if settings.bronze_dir:
+        return run_silver(spark, settings.bronze_dir, *targets, foreign=settings.foreign_bronze)
+    return run_silver_from_sources(spark, settings.source_dir, *targets)
 
 
 class _Progress:
@@ -102,7 +103,7 @@ def run_layers(spark: SparkSession, settings: Settings, run_id: str | None = Non
     attempt = Attempt(run_id, tries + 1) if run_id else Attempt()
     log.info("run %s, attempt %d", attempt.run_id, attempt.number)
 
-    if settings.bronze_dir:
+    if settings.own_bronze_dir:
         to_land = [t for t in settings.tables if progress.lacks((BRONZE, t.name))]
         progress.add(run_bronze(spark, settings.source_dir, settings.bronze_dir, to_land, attempt))
 

@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.layers.bronze import open_bronze
+from shelfmill.layers.bronze import open_bronze, open_foreign_bronze
 from shelfmill.layers.jobs import SILVER, run_jobs
 from shelfmill.operators.cleanse import Cleanser
 from shelfmill.operators.frames import spread_and_count
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import ALL_TABLES
+from shelfmill.sources.csv_files import Dialect
+from shelfmill.sources.editions import new_edition
 from shelfmill.sources.files import require_apart
 from shelfmill.sources.raw import RawSources
 from shelfmill.sources.receipts import Attempt, IncompleteOutput, Receipt, counted, write_receipt
@@ -31,31 +33,31 @@ def load_table(
 ) -> Receipt:
     """Replace one Silver table with the cleansed rows of a delivery that has ``rows_in`` rows.
 
-    An empty delivery is no error: it is reported, and the table stays as it was. With a
-    ``quarantine_dir``, the rows that break a rule are kept there, in a folder per table.
+    If the load fails, the table stays as it was. So it does after an empty delivery, which is no
+    error. With a ``quarantine_dir``, the rows that break a rule are kept there, by table.
     """
     spark = delivery.sparkSession
     attempt = attempt or Attempt()
-    # Counting the input notices lost files, but is exact only if no shuffle follows the count.
-    watched, read = counted(delivery) if spec.works_row_by_row else (delivery, None)
-    cleanser = Cleanser(watched, spec)
     if rows_in == 0:
         log.warning("silver %s: the delivery is empty, so the table stays as it was", spec.name)
         SilverStore(spark, silver_dir).note_empty_delivery(spec.name)
         return Receipt(SILVER, spec.name, spec.column_types, 0, 0, attempt)
 
+    # Counting the input notices lost files. It can ride on the write only if no shuffle follows.
+    watched, read = counted(delivery) if spec.works_row_by_row else (delivery, None)
     folder = f"{silver_dir}/{spec.name}"
-    rows_out, text_bytes = _write(cleanser.standardised(), spec, folder)
-    if read and read.get["rows"] != rows_in:
-        raise IncompleteOutput(f"{rows_in} rows were delivered, but {read.get['rows']} were read")
-    if quarantine_dir:
-        rejected = Cleanser(delivery, spec).rejected()
-        rejected.write.parquet(f"{quarantine_dir}/{spec.name}", mode="overwrite")
-
-    receipt = Receipt(
-        SILVER, spec.name, spec.column_types, rows_in, rows_out, attempt, text_bytes=text_bytes
-    )
-    write_receipt(spark, folder, receipt)
+    with new_edition(spark, folder) as draft:
+        rows_out, text_bytes = _write(Cleanser(watched, spec).standardised(), spec, draft)
+        rows_read = read.get["rows"] if read else delivery.count()
+        if rows_read != rows_in:
+            raise IncompleteOutput(f"{rows_in} rows were delivered, but {rows_read} were read")
+        if quarantine_dir:
+            rejected = Cleanser(delivery, spec).rejected()
+            rejected.write.parquet(f"{quarantine_dir}/{spec.name}", mode="overwrite")
+        receipt = Receipt(
+            SILVER, spec.name, spec.column_types, rows_in, rows_out, attempt, text_bytes=text_bytes
+        )
+        write_receipt(spark, draft, receipt)
     log.info(
         "silver %s: %d rows read, %d dropped, %d written to %s",
         spec.name,
@@ -68,7 +70,7 @@ def load_table(
 
 
 def _write(kept: DataFrame, spec: TableSpec, folder: str) -> tuple[int, dict[str, int] | None]:
-    """Replace the folder's content, and measure the rows on their way out.
+    """Write a new folder, and measure the rows on their way out.
 
     Gives their number and, for a dimension, the bytes of each text column, by which later jobs
     decide whether they may broadcast it.
@@ -79,7 +81,7 @@ def _write(kept: DataFrame, spec: TableSpec, folder: str) -> tuple[int, dict[str
     texts = [] if spec.is_fact else [name for name, kind in kept.dtypes if kind == "string"]
     kept, written = counted(kept, **{name: f"sum(octet_length({name}))" for name in texts})
     writer = kept.write.option("maxRecordsPerFile", 0) if spec.file_limit else kept.write
-    writer.parquet(folder, mode="overwrite")
+    writer.parquet(folder)
     measured = written.get
     return measured["rows"], {name: measured[name] or 0 for name in texts} or None
 
@@ -91,11 +93,18 @@ def run_silver(
     tables: Iterable[TableSpec] = ALL_TABLES,
     attempt: Attempt | None = None,
     quarantine_dir: str | None = None,
+    foreign: Dialect | None = None,
 ) -> list[Receipt]:
-    """Standardise tables of an existing Bronze layer, which is only read."""
+    """Standardise tables of an existing Bronze layer, which is only read.
+
+    Folders without a receipt are accepted only if ``foreign`` names the dialect in which another
+    job has written them.
+    """
     require_apart(spark, bronze_dir, silver_dir, quarantine_dir)
 
     def landed(name: str) -> tuple[DataFrame, int]:
+        if foreign:
+            return open_foreign_bronze(spark, bronze_dir, name, foreign)
         return open_bronze(spark, bronze_dir, name)
 
     return _load_tables(spark, landed, silver_dir, tables, attempt or Attempt(), quarantine_dir)
@@ -132,6 +141,6 @@ def _load_tables(
     quarantine_dir: str | None,
 ) -> list[Receipt]:
     def load(spec: TableSpec) -> Receipt:
-        return load_table(*open_delivery(spec.name), spec, silver_dir, attempt, quarantine_dir)
+        return load_table(*open_delivery(spec.source), spec, silver_dir, attempt, quarantine_dir)
 
     return run_jobs(spark, SILVER, load, tables)

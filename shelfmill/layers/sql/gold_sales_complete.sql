@@ -6,9 +6,18 @@ FROM silver_store_sales sale
 LEFT JOIN silver_date_dim ON d_date_sk = ss_sold_date_sk
 LEFT JOIN silver_item_current ON i_item_sk = ss_item_sk
 LEFT JOIN (
-    SELECT DISTINCT ON (c_customer_sk) * FROM silver_customer
-    ORDER BY c_customer_id DESC, c_first_name DESC, c_last_name DESC
-) ON c_customer_sk = ss_customer_sk
+    SELECT DISTINCT ON (c_customer_sk) * FROM (
+        SELECT COLUMNS('_sk$'), load_date,
+               nullif(regexp_replace(COLUMNS('.*(_id|_name|_salutation|_review_date)$')::VARCHAR,
+                   '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS "\0"
+        FROM customer_dim
+        WHERE COLUMNS('_sk$') IS NOT NULL
+    )
+    ORDER BY c_first_sales_date_sk DESC, c_first_shipto_date_sk DESC, load_date DESC,
+             c_current_addr_sk DESC, c_current_hdemo_sk DESC, c_current_cdemo_sk DESC,
+             c_customer_id DESC, c_last_review_date DESC, c_salutation DESC,
+             c_first_name DESC, c_last_name DESC
+) ON c_customer_sk::VARCHAR = ss_customer_sk
 LEFT JOIN (
     SELECT DISTINCT ON (cd_demo_sk) * FROM silver_customer_demographics
     ORDER BY cd_gender DESC, cd_marital_status DESC, cd_education_status DESC

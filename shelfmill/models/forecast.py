@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.operators.frames import literal_rows, summarise
+from shelfmill.operators.joins import join_even
 from shelfmill.plans.channels import dated_sales, item_attributes
 from shelfmill.plans.lake import Lake
 
@@ -73,9 +74,12 @@ def category_demand_forecast(
 ) -> DataFrame:
     """Each category's units per day, over all channels, for ``horizon`` days after ``last``."""
     lake = Lake(spark, source_dir, silver_dir)
-    lines = dated_sales(lake).join(item_attributes(lake, "i_category"), "item_sk")
+    sales, categories = dated_sales(lake), item_attributes(lake, "i_category")
+    if not categories.small:
+        # Even a best seller then brings only one row per day into the join.
+        sales = summarise(sales, ["item_sk", "sold_day"], quantity="sum(quantity)")
     demand = summarise(
-        lines.where("i_category IS NOT NULL"),
+        join_even(sales, categories).where("i_category IS NOT NULL"),
         ["i_category AS series", "sold_day AS day"],
         units="sum(quantity)",
     )

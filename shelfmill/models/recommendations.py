@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.functions.text import ascii_lower
 from shelfmill.operators.frames import summarise
+from shelfmill.operators.joins import join_side, measured_side, with_group_aggregate
 from shelfmill.operators.ordering import running_totals
 from shelfmill.plans.channels import dated_sales, item_attributes
 from shelfmill.plans.lake import Lake
@@ -32,7 +33,7 @@ _PAGE = 64
 
 
 def _shelves(purchases: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each product with its ``buyers``, once per ``shelf``, at a ``place`` counted from 0."""
+    """Each product once per ``shelf``, at a ``place`` from 0, with its and the shelf's buyers."""
     products = summarise(purchases, ["product_id"], buyers="count(*)")
     stocked = products.join(categories, "product_id", "left").selectExpr(
         f"explode(array({_WHOLE_RANGE}, concat_ws(':', '', category))) AS shelf",
@@ -41,17 +42,21 @@ def _shelves(purchases: DataFrame, categories: DataFrame) -> DataFrame:
         "-buyers AS obscurity",
     )
     ranked = running_totals(stocked, "shelf", ["obscurity", "product_id"], sums={"rank": "1"})
-    return materialised(ranked.selectExpr("shelf", "rank - 1 AS place", "product_id", "buyers"))
+    placed = materialised(ranked.selectExpr("shelf", "rank - 1 AS place", "product_id", "buyers"))
+    return materialised(
+        with_group_aggregate(placed, "shelf", "sum", "buyers", "shelf_buyers", "place")
+    )
 
 
-def _front_pages(purchases: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
-    """Each ``page`` of a shelf that may hold one of a customer's first ``top`` unbought products.
+def _front_pages(purchases: DataFrame, shelves: DataFrame, top: int) -> tuple[DataFrame, DataFrame]:
+    """The first and the further pages that may hold a customer's first ``top`` unbought products.
 
     Someone who has ``bought`` n products of a shelf finds these among its first n + ``top``. For
     nearly everyone that is the first page, whose ``mask`` comes with the count.
     """
     habit = ["customer_sk", "shelf"]
-    placed = purchases.join(shelves, "product_id").selectExpr(
+    places = measured_side(shelves.select("product_id", "shelf", "place"), "product_id")
+    placed = join_side(purchases, places, spread_by=["customer_sk"]).selectExpr(
         *habit, f"place div {_PAGE} AS page", f"shiftleft(1L, int(place % {_PAGE})) AS bit"
     )
     first = materialised(
@@ -61,9 +66,8 @@ def _front_pages(purchases: DataFrame, shelves: DataFrame, top: int) -> DataFram
     keen = first.where(f"{last_page} > 0")
     masks = summarise(placed.join(keen, habit, "left_semi"), [*habit, "page"], mask="bit_or(bit)")
     further = keen.selectExpr(*habit, "bought", f"explode(sequence(1L, {last_page})) AS page")
-    return first.selectExpr("*", "0L AS page").unionByName(
-        further.join(masks, [*habit, "page"], "left").fillna({"mask": 0})
-    )
+    further = further.join(masks, [*habit, "page"], "left").fillna({"mask": 0})
+    return first.selectExpr("*", "0L AS page"), materialised(further)
 
 
 def _free_places(pages: DataFrame, top: int) -> DataFrame:
@@ -77,6 +81,16 @@ def _free_places(pages: DataFrame, top: int) -> DataFrame:
     )
 
 
+def _candidates(pages: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """The products at the pages' free places. Few places are wanted by nearly all customers."""
+    slot = "concat_ws(' ', place, shelf) AS slot"
+    wanted = _free_places(pages, top).selectExpr("customer_sk", "shelf", "bought", slot)
+    products = measured_side(
+        shelves.selectExpr(slot, "product_id", "buyers", "shelf_buyers"), "slot"
+    )
+    return join_side(wanted, products, spread_by=["customer_sk"])
+
+
 def recommend(purchases: DataFrame, categories: DataFrame, top: int) -> DataFrame:
     """The ``top`` products for each customer, among those that only others have bought.
 
@@ -86,11 +100,12 @@ def recommend(purchases: DataFrame, categories: DataFrame, top: int) -> DataFram
     purchases = materialised(purchases.distinct())
     browsing = BROWSING_WEIGHT / max(purchases.count(), 1)
     shelves = _shelves(purchases, categories)
-    shelf_totals = materialised(summarise(shelves, ["shelf"], shelf_buyers="sum(buyers)"))
-    pages = _front_pages(purchases, shelves, top).join(shelf_totals, "shelf")
+    first, further = _front_pages(purchases, shelves, top)
+    # First pages do not grow with the range of products, so they can go on being broadcast.
+    on_first_pages = _candidates(first, shelves.where(f"place < {_PAGE}"), top)
     habit = F.expr(f"if(shelf = {_WHOLE_RANGE}, 0, bought / shelf_buyers)")
     scored = summarise(
-        _free_places(pages, top).join(shelves, ["shelf", "place"]),
+        on_first_pages.unionByName(_candidates(further, shelves, top)),
         ["customer_sk", "product_id"],
         score=F.max(F.col("buyers") * (habit + browsing)),
     )
@@ -109,7 +124,8 @@ def item_recommendations(
     """Recommend new products to each customer, from the sales of all channels before a day."""
     lake = Lake(spark, source_dir, silver_dir)
     items = item_attributes(lake, "i_item_id AS product_id", "i_category")
-    lines = dated_sales(lake).where(F.col("sold_day") < trained_before).join(items, "item_sk")
+    sales = dated_sales(lake).where(F.col("sold_day") < trained_before)
+    lines = join_side(sales, items, spread_by=["order_number", "customer_sk"])
     purchases = lines.selectExpr("customer_sk", "product_id").where("product_id IS NOT NULL")
-    categories = summarise(items, ["product_id"], category=f"min({ascii_lower('i_category')})")
+    categories = summarise(items.rows, ["product_id"], category=f"min({ascii_lower('i_category')})")
     return recommend(purchases, categories, top)

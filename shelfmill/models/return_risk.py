@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfmill.functions.reporting import ratio
 from shelfmill.functions.text import ascii_lower
 from shelfmill.operators.frames import summarise
+from shelfmill.operators.joins import join_side
 from shelfmill.plans.channels import LINE_KEY, item_attributes, sales_and_returns
 from shelfmill.plans.lake import Lake
 from shelfmill.sources.scratch import materialised
@@ -77,8 +78,9 @@ def return_risk_model(
         returned="bool_or(NOT is_sale)",
         discount=f"rint(100 * least(greatest(1 - {paid_share}, 0), 1)) / 100",
     ).where("order_number IS NOT NULL AND sold_day IS NOT NULL")
-    categories = item_attributes(lake, f"{ascii_lower('i_category')} AS category")
-    cases = materialised(lines.join(categories, "item_sk", "left"))
+    categories = item_attributes(lake, f"{ascii_lower('i_category')} AS category", how="left")
+    lines = lines if categories.small else materialised(lines)
+    cases = materialised(join_side(lines, categories, spread_by=["order_number"]))
     is_scored = F.col("sold_day") >= scored_from
     scored = with_return_risk(cases.where(~is_scored), cases.where(is_scored))
     return scored.select(*LINE_KEY, "returned", "risk")

@@ -2,9 +2,9 @@
 
 Pairing the items of a basket takes quadratic work, so one catch-all ticket would outweigh all
 real ones. The largest baskets are therefore *set aside*. Each item carries a bit mask of those
-that hold it, and the bits that a set of items shares are its exact count among them. Any other
-large basket is cut into chunks that meet in separate tiles, so no basket is ever gathered in one
-row or task.
+that hold it, and the bits that a set of items shares are its exact count among them. An ordinary
+basket is gathered into one sorted array and paired in place. Any other large one is cut into such
+chunks, which meet in separate tiles, so no row or task grows with a basket.
 """
 
 from __future__ import annotations
@@ -12,15 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.operators.frames import literal_rows, shuffle_partitions, summarise, union_all
+from shelfmill.operators.frames import shuffle_partitions, summarise
+from shelfmill.operators.joins import Side, fits_broadcast, join_side, measured_side
 from shelfmill.sources.scratch import materialised
 
 CHUNK_ITEMS = 256
-MOST_SET_ASIDE = 16
+MOST_SET_ASIDE = 62
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class Baskets:
     def bit(self) -> Column:
         """The mask bit of a row's basket, the lowest for the largest; 0 unless it is set aside."""
         bits = (F.when(F.col("basket") == key, 1 << n) for n, key in enumerate(self.set_aside))
-        return F.coalesce(*bits, F.lit(0))
+        return F.coalesce(*bits, F.lit(0).cast("long"))
 
     @property
     def items(self) -> DataFrame:
@@ -69,46 +69,66 @@ class Baskets:
         """Some of the members, with the number of ``chunks`` that they make of their basket."""
         if self.large is None:
             return members.withColumn("chunks", F.lit(1))
+        members = materialised(members)
         sizes = summarise(members, ["basket"], chunks=f"int(ceil(count(*) / {self.chunk_items}))")
-        chunked = materialised(sizes.where("chunks > 1"))
-        return members.join(chunked, "basket", "left").fillna({"chunks": 1})
+        chunked = measured_side(materialised(sizes.where("chunks > 1")), "basket", "left")
+        return join_side(members, chunked, spread_by=["item"]).fillna({"chunks": 1})
 
 
-def _extended(sets: DataFrame, prefix: Sequence[str], next_column: str) -> DataFrame:
+def gather_chunks(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each ``chunk`` of a group's ``chunks``, with its rows' columns as sorted ``entries``."""
+    chunk = f"int(pmod(xxhash64({columns[0]}), chunks)) AS chunk"
+    entries = f"sort_array(collect_list(struct({', '.join(columns)})))"
+    # Chunks give far more rows than they take, so their tasks must not be merged by input size.
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.selectExpr("*", chunk).repartition(tasks, *group, "chunk")
+    return summarise(dealt, [*group, "chunks", "chunk"], entries=entries)
+
+
+def chunk_pairs(own: DataFrame, others: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ``entries`` of each own ``chunk`` beside the ``others`` of each ``other_chunk``."""
+    every_chunk = "explode(sequence(0, chunks - 1))"
+    tile, tasks = [*group, "chunk", "other_chunk"], shuffle_partitions(own.sparkSession)
+    own = own.selectExpr("*", f"{every_chunk} AS other_chunk")
+    others = others.selectExpr(
+        *group, "chunk AS other_chunk", "entries AS others", f"{every_chunk} AS chunk"
+    )
+    return own.repartition(tasks, *tile).join(others.repartition(tasks, *tile).hint("merge"), tile)
+
+
+def _extended(
+    sets: DataFrame, prefix: Sequence[str], next_column: str, is_chunked: bool
+) -> DataFrame:
     """Merge each two sets of a basket that differ only in their last ``item``.
 
     The lesser last item becomes ``next_column`` and the greater one is the new ``item``.
     """
-    own_chunk = "int(pmod(xxhash64(item), chunks))"
-    every_chunk = "explode(sequence(0, chunks - 1))"
-    tile = ["basket", *prefix, "lesser_chunk", "greater_chunk"]
-    lesser = sets.selectExpr(
-        "basket",
-        "chunks",
-        *prefix,
-        f"item AS {next_column}",
-        "mask AS lesser_mask",
-        f"{own_chunk} AS lesser_chunk",
-        f"{every_chunk} AS greater_chunk",
+    group = ["basket", *prefix]
+    chunks = gather_chunks(sets, group, ["item", "mask"])
+    pairs = chunks.selectExpr("*", "posexplode(entries) AS (place, one)").selectExpr(
+        *group, "chunks", "one", "explode(slice(entries, 1, place)) AS other"
     )
-    greater = sets.selectExpr(
-        "basket",
-        *prefix,
-        "item",
-        "mask",
-        f"{every_chunk} AS lesser_chunk",
-        f"{own_chunk} AS greater_chunk",
-    )
-    # Tiles give far more rows than they take, so their tasks must not be merged by input size.
-    tasks = shuffle_partitions(sets.sparkSession)
-    return (
-        lesser.repartition(tasks, *tile)
-        .join(greater.repartition(tasks, *tile).hint("merge"), tile)
-        .where(f"{next_column} < item")
-        .selectExpr("basket", "chunks", *prefix, next_column, "item", "mask & lesser_mask AS mask")
+    if is_chunked:
+        large = chunks.where("chunks > 1")
+        tiles = chunk_pairs(large, large, group).where("chunk < other_chunk")
+        across = tiles.selectExpr("*", "explode(entries) AS one")
+        pairs = pairs.union(across.selectExpr(*group, "chunks", "one", "explode(others)"))
+    return pairs.selectExpr(
+        *group,
+        "chunks",
+        f"least(one.item, other.item) AS {next_column}",
+        "greatest(one.item, other.item) AS item",
+        "one.mask & other.mask AS mask",
     )
 
 
+def _only_listed(sets: DataFrame, listed: DataFrame) -> DataFrame:
+    """The baskets' sets that are among the listed ones, of which some may be in most baskets."""
+    packed = F.struct(*listed.columns).alias("listed")
+    side = Side(listed.select(packed), "listed", "left_semi", fits_broadcast(listed))
+    return join_side(sets.select("*", packed), side, spread_by=["basket"]).drop("listed")
+
+
 def frequent_sets(baskets: Baskets, min_count: int, max_size: int) -> list[DataFrame]:
     """The sets held by at least ``min_count`` baskets, one frame per size from 1 to ``max_size``.
 
@@ -123,50 +143,21 @@ def frequent_sets(baskets: Baskets, min_count: int, max_size: int) -> list[DataF
     found = [frequent.selectExpr("array(item) AS items", "basket_count")]
     is_ordinary = baskets.bit == 0
     larger_baskets = F.bit_count(F.col("mask").bitwiseAND(baskets.bit - 1))
-    members = baskets.members.join(frequent, "item")
+    members = join_side(
+        baskets.members, measured_side(frequent.select("item", "mask"), "item"), ["basket"]
+    )
     held = baskets.with_chunks(members.where(is_ordinary | (larger_baskets >= min_count - 1)))
 
     basket_count = F.count_if(is_ordinary) + F.bit_count("mask")
     prefix: list[str] = []
     for size in range(2, max_size + 1):
-        held = _extended(held, prefix, f"item_{size - 1}")
+        held = _extended(held, prefix, f"item_{size - 1}", is_chunked=baskets.large is not None)
         prefix = [*prefix, f"item_{size - 1}"]
         items = [*prefix, "item"]
         counts = summarise(held, [*items, "mask"], basket_count=basket_count)
         frequent = counts.where(f"basket_count >= {min_count}").drop("mask")
         if size < max_size:
             frequent = materialised(frequent)
-            held = materialised(held.join(frequent, items, "left_semi"))
+            held = materialised(_only_listed(held, frequent.select(items)))
         found.append(frequent.selectExpr(f"array({', '.join(items)}) AS items", "basket_count"))
     return found
-
-
-def neighbour_counts(baskets: Baskets) -> DataFrame:
-    """For each ``item``, the exact ``neighbour_count`` of others that share a basket with it."""
-    items = materialised(baskets.items)
-    ordinary = baskets.with_chunks(baskets.members.where(baskets.bit == 0)).join(items, "item")
-    only_in_ordinary = (
-        _extended(ordinary, [], "other")
-        .where("mask = 0")
-        .select("item", "other")
-        .distinct()
-        .selectExpr("explode(array(item, other)) AS item", "1L AS found")
-    )
-    in_set_aside = items.join(F.broadcast(_mask_neighbours(items, len(baskets.set_aside))), "mask")
-    found = union_all([in_set_aside.select("item", "found"), only_in_ordinary])
-    return summarise(found, ["item"], neighbour_count="sum(found)")
-
-
-def _mask_neighbours(items: DataFrame, bits: int) -> DataFrame:
-    """For each ``mask`` of so many bits that occurs, the other items ``found`` to share a bit."""
-    sizes = np.zeros(1 << bits, dtype=np.int64)
-    for mask, size in items.where("mask > 0").groupBy("mask").count().collect():
-        sizes[mask] = size
-    # Summing along every bit gives, for each mask, the items that have no bit outside it. Read
-    # backwards, that is the same for its complement: the items that share no bit with it.
-    within = sizes.reshape([2] * bits)
-    for axis in range(bits):
-        within = within.cumsum(axis)
-    sharing = sizes.sum() - within.ravel()[::-1]
-    found = [(int(mask), int(sharing[mask]) - 1) for mask in np.flatnonzero(sizes)]
-    return literal_rows(items.sparkSession, [(0, 0), *found], "mask int, found bigint")

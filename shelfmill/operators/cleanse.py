@@ -67,7 +67,8 @@ class Cleanser:
         if not self.spec.unique_by:
             return self.valid(*keep, key_type=key_type)
         # Keys are compared as text, so that the survivor does not depend on the key type.
-        return cast_keys(keep_first(self.valid(*keep), self.spec.unique_by), self.spec, key_type)
+        survivors = keep_first(self.valid(*keep), self.spec.unique_by, self.spec.precedence)
+        return cast_keys(survivors, self.spec, key_type)
 
     def rejected(self) -> DataFrame:
         """The rows that break a rule, as delivered, and their sorted ``failed_columns``."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfmill.operators.frames import summarise
 from shelfmill.operators.joins import with_group_aggregate
-from shelfmill.sources.scratch import checkpointed
+from shelfmill.sources.scratch import materialised
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.where("node != other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS other"
     )
-    links = checkpointed(downward.distinct())
+    links = materialised(downward.distinct())
     while not _only_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = materialised(_small_star(_large_star(links)))
     return links.selectExpr("node", "other AS root")
 
 

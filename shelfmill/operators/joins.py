@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.operators.frames import shuffle_partitions, summarise
 from shelfmill.operators.frequent import frequent_values
 
+# The most memory that a lookup table may take if it is to be broadcast.
+BROADCAST_SETTING = "spark.shelfmill.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+# What a row of a hash table and each of its values take at most, apart from the text itself.
+_BYTES_PER_ROW = 96
+_BYTES_PER_VALUE = 16
+
 # A key is hot from this share of the rows on, which allows about a thousand hot keys per column.
 HOT_SHARE = 0.001
 # Slices are dealt to tasks by a hash, so they must be well below a task's fair share to even out.
@@ -36,6 +44,27 @@ class Side:
     small: bool
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def hash_table_bytes(row_count: int, column_count: int, text_bytes: int) -> int:
+    """The most memory that rows of scalar values take once they are broadcast."""
+    return row_count * (_BYTES_PER_ROW + _BYTES_PER_VALUE * column_count) + text_bytes
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows of scalar values, in one pass, against the broadcast limit."""
+    texts = [f"sum(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
+    row_count, *text_bytes = rows.selectExpr("count(*)", *texts).first()
+    size = hash_table_bytes(row_count, len(rows.columns), sum(filter(None, text_bytes)))
+    return size <= broadcast_limit(rows.sparkSession)
+
+
+def measured_side(rows: DataFrame, key: str, how: str = "inner") -> Side:
+    return Side(rows, key, how, fits_broadcast(rows))
+
+
 def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[int, float]]:
     """For each column, the hashes of its hot values, null included, and their share of the rows.
 
@@ -49,23 +78,54 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[int, flo
     return found
 
 
+@dataclass(frozen=True)
+class Salting:
+    """Cuts each of a column's ``hot_keys`` into slices, as many as its own share calls for.
+
+    The salt is a hash of other columns and not a random number, so that a retried task sends every
+    row where its first attempt did. It is mixed with the key's own hash, which gives the join a
+    number to sort by first.
+    """
+
+    key: str
+    hot: Mapping[int, float]
+
+    @property
+    def join_keys(self) -> list[str]:
+        return [_SALT, self.key]
+
+    def deal(self, facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Put each row into one slice of its key."""
+        return self._salted(facts, F.pmod(F.hash(*spread_by), self._slices(facts.sparkSession)))
+
+    def copy(self, side: DataFrame) -> DataFrame:
+        """Put each row into all slices of its key."""
+        every_slice = F.explode(F.sequence(F.lit(0), self._slices(side.sparkSession) - 1))
+        return self._salted(side.withColumn(_SALT, every_slice), F.col(_SALT))
+
+    def _salted(self, rows: DataFrame, own_slice: Column) -> DataFrame:
+        return rows.withColumn(_SALT, F.xxhash64(self.key).bitwiseXOR(own_slice))
+
+    def _slices(self, spark: SparkSession) -> Column:
+        # Rounding up to powers of two leaves a few sets to test, however many keys are hot.
+        all_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
+        by_count = defaultdict(list)
+        for key_hash, share in self.hot.items():
+            by_count[1 << ceil(log2(max(all_slices * share, 1)))].append(key_hash)
+        choices = (F.when(F.xxhash64(self.key).isin(own), count) for count, own in by_count.items())
+        return F.coalesce(*choices, F.lit(1))
+
+
 def salted_join(
     facts: DataFrame, side: Side, hot: Mapping[int, float], spread_by: Sequence[str]
 ) -> DataFrame:
-    """An inner or left shuffle join in which the rows of ``hot_keys`` are spread over many tasks.
+    """A shuffle join in which the rows of ``hot_keys`` are spread over many tasks.
 
-    Only the dimension rows of hot keys are copied. The salt is a hash of ``spread_by`` and not a
-    random number, so that a retried task sends every row where its first attempt did. It is mixed
-    with the key's own hash, which gives the join a number to sort by first.
+    Only the dimension rows of hot keys are copied. The join may be inner, left or semi.
     """
-    slices = _SLICES_PER_TASK * shuffle_partitions(facts.sparkSession)
-    hot_slices = ceil(slices * max(hot.values(), default=1))
-    key_hash = F.xxhash64(side.key)
-    own_slices = F.when(key_hash.isin(list(hot)), hot_slices).otherwise(1)
-    salted = facts.withColumn(_SALT, key_hash.bitwiseXOR(F.pmod(F.hash(*spread_by), own_slices)))
-    copies = side.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), own_slices - 1)))
-    copies = copies.withColumn(_SALT, key_hash.bitwiseXOR(F.col(_SALT)))
-    return salted.join(copies, [_SALT, side.key], side.how).drop(_SALT)
+    salting = Salting(side.key, hot)
+    dealt, copies = salting.deal(facts, spread_by), salting.copy(side.rows)
+    return dealt.join(copies, salting.join_keys, side.how).drop(_SALT)
 
 
 def join_large_sides(
@@ -118,6 +178,16 @@ def join_small_sides(facts: DataFrame, sides: Sequence[Side]) -> DataFrame:
     return facts
 
 
+def join_side(facts: DataFrame, side: Side, spread_by: Sequence[str]) -> DataFrame:
+    """Broadcast a small side and salt a large one, for which the facts are evaluated twice."""
+    return join_small_sides(join_large_sides(facts, [side], spread_by), [side])
+
+
+def join_even(totals: DataFrame, side: Side) -> DataFrame:
+    """Like ``join_side``, for totals that have few rows per key and so need no salt."""
+    return totals.join(F.broadcast(side.rows) if side.small else side.rows, side.key, side.how)
+
+
 def with_group_aggregate(
     rows: DataFrame, key: str, function: str, value: str, name: str, spread_by: str
 ) -> DataFrame:
@@ -128,7 +198,7 @@ def with_group_aggregate(
     ``spread_by``, and only one row per slice meets the others.
     """
     slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {slices}) AS {_SALT}")
+    salted = rows.withColumn(_SALT, F.expr(f"pmod(xxhash64({spread_by}), {slices})"))
     partial = summarise(salted, [key, _SALT], _partial=f"{function}({value})")
     whole = partial.selectExpr(
         key, _SALT, f"{function}(_partial) OVER (PARTITION BY {key}) AS {name}"

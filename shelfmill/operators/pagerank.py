@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfmill.operators.baskets import Baskets
 from shelfmill.operators.frames import shuffle_partitions, summarise, union_all
-from shelfmill.operators.joins import with_group_aggregate
-from shelfmill.sources.scratch import checkpointed, materialised
+from shelfmill.operators.joins import Salting, hot_keys, with_group_aggregate
+from shelfmill.sources.scratch import materialised
 
 MOST_BROADCAST_ITEMS = 2_000_000
-_ITERATIONS_PER_CHECKPOINT = 4
+_ITERATIONS_PER_STORE = 4
 _BASKETS_WORTH_A_TASK = 10_000
 
 
@@ -26,54 +26,70 @@ def copurchase_pagerank(
     Gives ``item``, ``strength`` (the sum of its weights) and ``score``. What an item receives is,
     over its baskets, what all members send less its own part. So an iteration is linear in the
     number of lines, however large a basket is.
+
+    While the scores can be broadcast, the members stay where they are, by basket. Beyond that they
+    are kept by salted item, so the scores come to them and only the sums by basket need a shuffle.
     """
-    ordinary, large = _members_by_size(baskets)
-    ordinary.persist()
+    parts = _members_by_size(baskets)
+    for part in parts:
+        part.persist()
     try:
-        members = ordinary if large is None else union_all([ordinary, large])
-        items = checkpointed(summarise(members, ["item"], strength="sum(size - 1)"))
+        items = materialised(summarise(union_all(parts), ["item"], strength="sum(size - 1)"))
         item_count = items.count()
+        salting = None
+        if item_count > most_broadcast_items:
+            salting = Salting("item", hot_keys(baskets.members, ["item"])["item"])
+            parts = [_kept_by_item(part, salting) for part in parts]
+
         even_share = 1 / max(item_count, 1)
         received = (1 - damping) * even_share + damping * F.expr("sum(sent_by_all - sent)")
-        is_small = item_count <= most_broadcast_items
-        # Only stored scores can be used twice, or in a shuffle join whose hot items are split.
-        per_checkpoint = _ITERATIONS_PER_CHECKPOINT if is_small and large is None else 1
-
+        # Only stored scores can be used twice, and a lost shuffle should cost one iteration.
+        per_store = 1 if salting or len(parts) > 1 else _ITERATIONS_PER_STORE
         scores = items.withColumn("score", F.lit(even_share))
         for remaining in reversed(range(iterations if item_count else 0)):
-            sent = scores.selectExpr("item", "score / strength AS sent")
-            flows = _flows(ordinary, large, F.broadcast(sent) if is_small else sent)
+            flows = _flows(parts, scores.selectExpr("item", "score / strength AS sent"), salting)
             scores = summarise(flows, ["item"], strength="sum(size - 1)", score=received)
-            if remaining % per_checkpoint == 0:
-                scores = checkpointed(scores)
+            if remaining % per_store == 0:
+                scores = materialised(scores)
         return scores
     finally:
-        ordinary.unpersist()
+        for part in parts:
+            part.unpersist()
 
 
-def _members_by_size(baskets: Baskets) -> tuple[DataFrame, DataFrame | None]:
-    """The members of ordinary and of large baskets, with their ``size``; lone items are left out.
+def _members_by_size(baskets: Baskets) -> list[DataFrame]:
+    """The members of ordinary baskets and of any large ones, with their ``size``.
 
-    The ordinary ones come partitioned and sorted by basket, which every iteration then reuses.
+    Lone items are left out. The ordinary members come partitioned and sorted by basket.
     """
-    members, large = baskets.members, None
+    members, large = baskets.members, []
     if baskets.large is not None:
-        large = materialised(members.join(baskets.large, "basket"))
+        large = [materialised(members.join(baskets.large, "basket"))]
         members = members.join(baskets.large, "basket", "left_anti")
     most_tasks = shuffle_partitions(members.sparkSession)
     tasks = min(baskets.count // _BASKETS_WORTH_A_TASK + 1, most_tasks)
     size = "count(*) OVER (PARTITION BY basket) AS size"
-    return members.repartition(tasks, "basket").selectExpr("*", size).where("size > 1"), large
+    return [members.repartition(tasks, "basket").selectExpr("*", size).where("size > 1"), *large]
 
 
-def _flows(ordinary: DataFrame, large: DataFrame | None, sent: DataFrame) -> DataFrame:
+def _kept_by_item(members: DataFrame, salting: Salting) -> DataFrame:
+    """Cache the members in the order that their join with the scores needs, and in no other."""
+    tasks = shuffle_partitions(members.sparkSession)
+    dealt = salting.deal(members.unpersist(), ["basket"]).repartition(tasks, *salting.join_keys)
+    kept = dealt.sortWithinPartitions(*salting.join_keys).persist()
+    # Spark relies on the partitioning of a cache only once that is filled.
+    kept.count()
+    return kept
+
+
+def _flows(parts: list[DataFrame], sent: DataFrame, salting: Salting | None) -> DataFrame:
     """Each member with what it has ``sent``, and with what was ``sent_by_all`` of its basket."""
-    flows = ordinary.join(sent, "item").selectExpr(
-        "*", "sum(sent) OVER (PARTITION BY basket) AS sent_by_all"
-    )
-    if large is None:
-        return flows
-    senders = large.join(sent, "item")
-    return flows.unionByName(
-        with_group_aggregate(senders, "basket", "sum", "sent", "sent_by_all", spread_by="item")
+    scores = salting.copy(sent).hint("merge") if salting else F.broadcast(sent)
+    ordinary, *large = (
+        part.join(scores, salting.join_keys if salting else "item") for part in parts
     )
+    flows = [ordinary.selectExpr("*", "sum(sent) OVER (PARTITION BY basket) AS sent_by_all")]
+    flows += [
+        with_group_aggregate(own, "basket", "sum", "sent", "sent_by_all", "item") for own in large
+    ]
+    return union_all(flows)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfmill.concurrency import concurrently
 from shelfmill.operators.frames import union_all
+from shelfmill.operators.joins import Side, fits_broadcast
 from shelfmill.plans import tables
 from shelfmill.plans.lake import Lake
 from shelfmill.plans.spec import TableSpec
@@ -129,11 +130,13 @@ def sales_and_returns(lake: Lake, dated: bool = True) -> DataFrame:
     )
 
 
-def item_attributes(lake: Lake, *columns: str) -> DataFrame:
-    """``item_sk`` and columns of every delivered item, ready for lookups.
+def item_attributes(lake: Lake, *columns: str, how: str = "inner") -> Side:
+    """``item_sk`` and columns of every delivered item, ready for ``join_side``.
 
-    The Silver table leaves out current versions, which would hide most recent sales.
+    The Silver table leaves out current versions, which would hide most recent sales. Unless the
+    whole source is small, the chosen columns are measured, since descriptions make up most of it.
     """
     items = lake.cleanser(tables.ITEM).typed(key_type="bigint")
     chosen = items.selectExpr("i_item_sk AS item_sk", *columns)
-    return lake.for_lookup(chosen, tables.ITEM, raw=True)
+    small = lake.is_small(tables.ITEM, raw=True) or fits_broadcast(chosen)
+    return Side(chosen, "item_sk", how, small)

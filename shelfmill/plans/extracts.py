@@ -43,8 +43,9 @@ class ExtractSpec:
         fact: The leading table, all of whose columns are published.
         counterpart: The returns of a sales table, or the sales of a returns table.
         control_amount: The column whose sum lets consumers check what they loaded.
-        complete: Every line of the fact is published exactly once. No match is required, a
-            repeated dimension key counts with its greatest values, and counterparts are added up.
+        complete: Every line of the fact is published exactly once. No match is required, and
+            counterparts are added up. Items come from ``item_current`` and customers from
+            ``customer_latest``; any other repeated key counts with its greatest values.
     """
 
     name: str
@@ -58,8 +59,8 @@ class ExtractSpec:
     def path(self, lookup: Lookup) -> list[TableSpec]:
         """The dimensions that a lookup passes through."""
         path = [tables.TABLES[self.fact.field(lookup.key).dimension]]
-        if self.complete and path == [tables.ITEM]:
-            return [tables.ITEM_WITH_CURRENT]
+        if self.complete and path[0].name in tables.FURTHER_FORMS:
+            return [tables.FURTHER_FORMS[path[0].name]]
         if lookup.onward:
             path.append(tables.TABLES[path[0].field(lookup.onward).dimension])
         return path
@@ -238,15 +239,21 @@ EXTRACTS = {extract.name: extract for extract in (*ALL_EXTRACTS, SALES_COMPLETE)
 def dimension_sides(lake: Lake, extract: ExtractSpec, key_type: str) -> list[Side]:
     """The extract's dimensions, cut down to the columns it takes and checked for size."""
 
-    def side(lookup: Lookup) -> Side:
+    def size(lookup: Lookup) -> float:
         dimension, *onward = extract.path(lookup)
-        rows = lake.silver(dimension, key_type)
         taken = [lookup.onward] if onward else [column for _, column in lookup.columns]
-        small = lake.is_small(dimension, [*dimension.key, *taken])
+        own = lake.memory_size(dimension, [*dimension.key, *taken])
+        return own + sum(map(lake.memory_size, onward))
+
+    sizes = concurrently(lake.spark, size, extract.lookups)
+    is_broadcast = dict(zip(extract.lookups, lake.choose_broadcasts(sizes), strict=True))
+
+    def side(lookup: Lookup) -> Side:
+        dimension, *onward = extract.path(lookup)
+        rows, small = lake.silver(dimension, key_type), is_broadcast[lookup]
         for further in onward:
             details = lake.for_lookup(lake.silver(further, key_type), further)
             rows = rows.join(details, rows[lookup.onward] == details[further.key[0]])
-            small = small and lake.is_small(further)
         rows = rows.selectExpr(
             f"{dimension.key[0]} AS {lookup.key}",
             *(f"{column} AS {name}" for name, column in lookup.columns),

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.operators.cleanse import Cleanser, cast_keys
+from shelfmill.operators.joins import broadcast_limit
 from shelfmill.plans.spec import TableSpec
 from shelfmill.sources.raw import RawSources
 from shelfmill.sources.silver_store import SilverStore
 
-# The most memory that a lookup table may take if it is to be broadcast.
-BROADCAST_SETTING = "spark.shelfmill.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+# The most memory that the broadcasts of all extracts under way may take together.
+BUDGET_SETTING = "spark.shelfmill.broadcastBudgetBytes"
+DEFAULT_BUDGET_BYTES = 1024 * 1024 * 1024
 # Raw sources have not been measured, so their files must leave room to grow this many times.
 _RAW_EXPANSION = 16
 
@@ -23,18 +24,25 @@ class Lake:
     """The tables of one retailer.
 
     With a ``silver_dir``, Silver rows are read from that stored layer. Without one, they are a
-    lazy view that applies the same rules to the raw sources and writes nothing.
+    lazy view that applies the same rules to the raw sources and writes nothing. Jobs that use the
+    lake at the same time, ``concurrent_jobs`` of them, get equal parts of the broadcast budget.
     """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str | None = None, silver_dir: str | None = None
+        self,
+        spark: SparkSession,
+        source_dir: str | None = None,
+        silver_dir: str | None = None,
+        concurrent_jobs: int = 1,
     ) -> None:
         if source_dir is None and silver_dir is None:
             raise ValueError("name a source folder, a Silver folder or both")
         self.spark = spark
         self._sources = RawSources(spark, source_dir) if source_dir else None
         self._store = SilverStore(spark, silver_dir) if silver_dir else None
-        self._broadcast_bytes = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._broadcast_bytes = broadcast_limit(spark)
+        budget = int(spark.conf.get(BUDGET_SETTING, str(DEFAULT_BUDGET_BYTES)))
+        self._job_budget = budget / max(concurrent_jobs, 1)
 
     @property
     def sources(self) -> RawSources:
@@ -44,7 +52,7 @@ class Lake:
 
     def raw(self, spec: TableSpec) -> DataFrame:
         """A table as it was delivered."""
-        return self.sources.read(spec.name)
+        return self.sources.read(spec.source)
 
     def cleanser(self, spec: TableSpec) -> Cleanser:
         """A raw table under the rules of ``spec``, whichever rules the stored layer followed."""
@@ -66,13 +74,23 @@ class Lake:
         keys = cleanser.typed(f"{kept} AS kept", key_type="bigint").selectExpr(key, "kept")
         return keys.union(self.silver(dimension).selectExpr(key, "true")) if self._store else keys
 
-    def is_small(self, spec: TableSpec, columns: Sequence[str] = (), raw: bool = False) -> bool:
-        """Whether some columns, by default all, of a Silver or raw table may be broadcast."""
+    def memory_size(self, spec: TableSpec, columns: Sequence[str] = (), raw: bool = False) -> float:
+        """The most bytes that some columns, by default all, of a Silver or raw table take."""
         if raw or not self._store:
-            size = self.sources.size(spec.name) * _RAW_EXPANSION
-        else:
-            size = self._store.memory_size(spec.name, columns or spec.columns)
-        return size <= self._broadcast_bytes
+            return self.sources.size(spec.source) * _RAW_EXPANSION
+        return self._store.memory_size(spec.name, columns or spec.columns)
+
+    def is_small(self, spec: TableSpec, columns: Sequence[str] = (), raw: bool = False) -> bool:
+        """Whether that ``memory_size`` allows a broadcast."""
+        return self.memory_size(spec, columns, raw) <= self._broadcast_bytes
+
+    def choose_broadcasts(self, sizes: Sequence[float]) -> list[bool]:
+        """Which of a job's lookups to broadcast: the smallest, while its budget lasts."""
+        chosen, spent = [False] * len(sizes), 0
+        for place in sorted(range(len(sizes)), key=sizes.__getitem__):
+            spent += sizes[place]
+            chosen[place] = sizes[place] <= self._broadcast_bytes and spent <= self._job_budget
+        return chosen
 
     def for_lookup(self, rows: DataFrame, made_from: TableSpec, raw: bool = False) -> DataFrame:
         """Mark rows for broadcast if the table they were reduced from is small enough.

@@ -103,6 +103,8 @@ class TableSpec:
         fields: The columns in order. A dimension has its key first.
         checks: Rules that span several columns.
         unique_by: Only one row is kept for each combination of these columns.
+        precedence: Expressions whose greatest values decide which row that is.
+        made_from: The source of a table that is a further form of another one.
         line_key: For a fact, its ticket or order number and its item key.
         file_limit: The most Parquet files that the table may be written to.
     """
@@ -111,6 +113,8 @@ class TableSpec:
     fields: tuple[Field, ...]
     checks: tuple[Rule, ...] = ()
     unique_by: tuple[str, ...] = ()
+    precedence: tuple[str, ...] = ()
+    made_from: str | None = None
     line_key: tuple[str, str] | None = None
     fill: Fill = Fill.ZERO
     file_limit: int | None = None
@@ -119,6 +123,10 @@ class TableSpec:
         if self.file_limit is not None and self.file_limit < 1:
             raise ValueError(f"the file limit of {self.name} must be at least 1")
 
+    @property
+    def source(self) -> str:
+        return self.made_from or self.name
+
     @property
     def is_fact(self) -> bool:
         return self.line_key is not None

@@ -246,6 +246,16 @@ CUSTOMER = TableSpec(
     unique_by=tuple(field.name for field in _CUSTOMER_FIELDS if field.required),
 )
 
+# The greatest record in this order is a customer's latest. Keys compare as numbers.
+RECORD_PRECEDENCE = (
+    "c_first_sales_date_sk",
+    "c_first_shipto_date_sk",
+    "load_date",
+    "c_current_addr_sk",
+    "c_current_hdemo_sk",
+    "c_current_cdemo_sk",
+)
+
 DATE_DIM = TableSpec("date_dim", (_key("d_date_sk"), Field("d_date", Kind.LOOSE_DATE)))
 
 STORE = TableSpec(
@@ -334,3 +344,17 @@ DIMENSIONS = (
 )
 ALL_TABLES = (*FACTS, *DIMENSIONS)
 TABLES = {spec.name: spec for spec in ALL_TABLES}
+
+# Further forms of two dimensions, which are stored on request for the complete sales extract.
+ITEM_CURRENT = replace(ITEM_WITH_CURRENT, name="item_current", made_from=ITEM.name)
+CUSTOMER_LATEST = TableSpec(
+    "customer_latest",
+    (*_CUSTOMER_FIELDS, Field("load_date", Kind.LOOSE_DATE)),
+    unique_by=CUSTOMER.key,
+    precedence=tuple(
+        f"try_cast({name} AS bigint)" if name in CUSTOMER.key_columns else name
+        for name in RECORD_PRECEDENCE
+    ),
+    made_from=CUSTOMER.name,
+)
+FURTHER_FORMS = {spec.source: spec for spec in (ITEM_CURRENT, CUSTOMER_LATEST)}

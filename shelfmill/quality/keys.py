@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from shelfmill.concurrency import concurrently
 from shelfmill.operators.frames import literal_rows, summarise, union_all
 from shelfmill.operators.intervals import with_valid_version
+from shelfmill.operators.joins import fits_broadcast, join_even
 from shelfmill.plans.channels import STORE, dated_sales, item_attributes
 from shelfmill.plans.lake import Lake
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import ALL_TABLES, FACTS, ITEM_WITH_CURRENT, TABLES
+from shelfmill.sources.scratch import materialised
 
 
 def orphan_key_report(
@@ -66,11 +68,10 @@ def orphan_key_report(
     return names.join(counts, "link_id", "left").drop("link_id").fillna(0)
 
 
-def _fingerprint(spec: TableSpec, seed: int) -> str:
-    """A 64-bit hash of a row without its key. Hashing skips nulls, so they go in as flags."""
-    fields = [field for field in spec.fields if field.name not in spec.key]
-    null_flags = [f"{f.name} IS NULL" for f in fields if not (f.required or f.filled)]
-    return f"xxhash64({', '.join([str(seed), *(f.name for f in fields), *null_flags])})"
+def _with_repeated_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key repeats, if those keys can be broadcast, and otherwise all rows."""
+    repeated = materialised(summarise(rows, key, uses="count(*)").where("uses > 1").drop("uses"))
+    return rows.join(F.broadcast(repeated), key, "left_semi") if fits_broadcast(repeated) else rows
 
 
 def repeated_key_report(
@@ -79,38 +80,25 @@ def repeated_key_report(
     """The keys that occur more than once in a Silver table, each of which multiplies joined rows.
 
     A fact's key is its ticket or order number, a slash and its item. ``variant_count`` is 1 if
-    the rows are plain copies. Rows are compared by a 128-bit fingerprint, so that no wide row is
-    shuffled.
+    the rows are equal in every column. A fact's keys are counted first, so that only the few wide
+    rows that repeat one are compared.
     """
     lake = Lake(spark, source_dir, silver_dir)
 
-    def fingerprints(spec: TableSpec) -> DataFrame:
-        return lake.silver(spec).selectExpr(
-            f"{ALL_TABLES.index(spec)} AS table_id",
-            f"{spec.key[0]} AS key",
-            f"{spec.key[1] if spec.is_fact else '0L'} AS item",
-            f"{_fingerprint(spec, 1)} AS first_half",
-            f"{_fingerprint(spec, 2)} AS second_half",
+    def repeats(spec: TableSpec) -> DataFrame:
+        key = list(spec.key)
+        rows = lake.silver(spec).where(f"{key[0]} IS NOT NULL")
+        rows = _with_repeated_key(rows, key) if spec.is_fact else rows
+        variants = summarise(rows, rows.columns, copies="count(*)")
+        counts = summarise(variants, key, row_count="sum(copies)", variant_count="count(*)")
+        return counts.where("row_count > 1").selectExpr(
+            f"'{spec.name}' AS table_name",
+            f"concat_ws('/', {', '.join(key)}) AS key_text",
+            "row_count",
+            "variant_count",
         )
 
-    rows = union_all(concurrently(spark, fingerprints, ALL_TABLES)).where("key IS NOT NULL")
-    repeated = summarise(
-        summarise(rows, rows.columns, copies="count(*)"),
-        ["table_id", "key", "item"],
-        row_count="sum(copies)",
-        variant_count="count(*)",
-    ).where("row_count > 1")
-    names = literal_rows(
-        spark,
-        [(table_id, spec.name, spec.is_fact) for table_id, spec in enumerate(ALL_TABLES)],
-        "table_id int, table_name string, is_fact boolean",
-    )
-    return repeated.join(F.broadcast(names), "table_id").selectExpr(
-        "table_name",
-        "if(is_fact, concat(key, '/', item), string(key)) AS key_text",
-        "row_count",
-        "variant_count",
-    )
+    return union_all(concurrently(spark, repeats, ALL_TABLES))
 
 
 def item_version_at_sale(
@@ -124,7 +112,7 @@ def item_version_at_sale(
     daily = summarise(
         dated_sales(lake, [STORE]), ["item_sk", "sold_day AS day"], line_count="count(*)"
     )
-    sold = daily.join(item_attributes(lake, "i_item_id AS entity"), "item_sk", "left")
+    sold = join_even(daily, item_attributes(lake, "i_item_id AS entity", how="left"))
     versions = lake.cleanser(ITEM_WITH_CURRENT).standardised(key_type="bigint").selectExpr(
         "i_item_id AS entity",
         "i_item_sk AS version",

@@ -33,7 +33,7 @@ def _with_copies(lake: Lake, extract: extracts.ExtractSpec) -> DataFrame:
         counts = summarise(side.rows, [side.key], **{f"{side.key}_rows": "count(*)"})
         sides.append(replace(side, rows=counts, how="left"))
         matches.append(f"coalesce({side.key}_rows, {0 if side.how == 'inner' else 1})")
-    lines = join_large_sides(lake.silver(extract.fact), sides, line_key)
+    lines = join_large_sides(lake.silver(extract.fact), sides, line_key, extract.party_keys)
     return join_small_sides(lines, sides).selectExpr(
         *line_key, f"{extract.control_amount} AS amount", f"{' * '.join(matches)} AS copies"
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.functions.reporting import ratio
-from shelfmill.operators.baskets import Baskets, frequent_sets, neighbour_counts
+from shelfmill.operators.baskets import Baskets, frequent_sets
 from shelfmill.operators.frames import union_all
+from shelfmill.operators.neighbours import neighbour_counts
 from shelfmill.operators.pagerank import copurchase_pagerank
 from shelfmill.plans.lake import Lake
 from shelfmill.plans.tables import STORE_SALES

@@ -7,17 +7,7 @@ from shelfmill.operators.components import connected_components
 from shelfmill.operators.frames import summarise, union_all
 from shelfmill.operators.joins import with_group_aggregate
 from shelfmill.plans.lake import Lake
-from shelfmill.plans.tables import CUSTOMER
-
-# The greatest record in this order stands for its customer.
-_RECORD_PRECEDENCE = (
-    "c_first_sales_date_sk",
-    "c_first_shipto_date_sk",
-    "load_date",
-    "c_current_addr_sk",
-    "c_current_hdemo_sk",
-    "c_current_cdemo_sk",
-)
+from shelfmill.plans.tables import CUSTOMER, RECORD_PRECEDENCE
 
 
 def customer_latest_record(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,7 +19,7 @@ def customer_latest_record(spark: SparkSession, source_dir: str) -> DataFrame:
     winners = summarise(
         Lake(spark, source_dir).cleanser(CUSTOMER).valid("load_date", key_type="bigint"),
         ["c_customer_sk"],
-        winner=f"max(struct({', '.join(_RECORD_PRECEDENCE)}))",
+        winner=f"max(struct({', '.join(RECORD_PRECEDENCE)}))",
         record_count="count(*)",
     )
     return winners.selectExpr("*", "winner.*").selectExpr(

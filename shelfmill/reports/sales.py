@@ -9,6 +9,7 @@ from shelfmill.functions.reporting import TOTAL_TYPE, month_label, ratio, total
 from shelfmill.layers.gold import read_extract
 from shelfmill.layers.gold_queries import gold_sales
 from shelfmill.operators.frames import summarise
+from shelfmill.operators.joins import join_even
 from shelfmill.plans import extracts
 from shelfmill.plans.channels import (
     CATALOG,
@@ -80,7 +81,7 @@ def category_rollup(
         "margin": ratio("sum(net_profit)", "sum(net_paid)"),
     }
     return (
-        per_item.join(item_attributes(lake, "i_category", "i_class"), "item_sk", "left")
+        join_even(per_item, item_attributes(lake, "i_category", "i_class", how="left"))
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),

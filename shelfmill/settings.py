@@ -10,6 +10,7 @@ from typing import Any
 
 from shelfmill.plans.spec import Fill, TableSpec
 from shelfmill.plans.tables import ALL_TABLES, ITEM, ITEM_WITH_CURRENT, TABLES
+from shelfmill.sources.csv_files import Dialect
 
 _REQUIRED_FOLDERS = ("source", "silver", "gold")
 _OPTIONAL_FOLDERS = ("bronze", "quarantine")
@@ -21,6 +22,7 @@ class Settings:
 
     Attributes:
         bronze_dir: Without it there is no Bronze layer, and Silver reads the sources directly.
+        foreign_bronze: If another job fills the Bronze folder, its dialect. It is then only read.
         quarantine_dir: Where the rows that Silver drops are kept, if anywhere.
         tables: The table declarations, with any options applied.
         spark: Spark settings, used when the command line starts the session.
@@ -30,10 +32,16 @@ class Settings:
     silver_dir: str
     gold_dir: str
     bronze_dir: str | None = None
+    foreign_bronze: Dialect | None = None
     quarantine_dir: str | None = None
     tables: tuple[TableSpec, ...] = ALL_TABLES
     spark: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def own_bronze_dir(self) -> str | None:
+        """The Bronze folder, if this library is the one to write it."""
+        return None if self.foreign_bronze else self.bronze_dir
+
     @property
     def folders(self) -> list[str]:
         named = (getattr(self, f"{name}_dir") for name in (*_REQUIRED_FOLDERS, *_OPTIONAL_FOLDERS))
@@ -44,15 +52,20 @@ def load_settings(path: str | Path) -> Settings:
     """Read settings from a TOML file. Unknown names are errors, so typos don't pass unnoticed."""
     document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     folders, options = document.get("folders", {}), document.get("tables", {})
-    _allow_only(document, ("folders", "tables", "spark"), "section")
+    _allow_only(document, ("folders", "bronze", "tables", "spark"), "section")
+    _allow_only(document.get("bronze", {}), ("foreign",), "option of bronze")
     _allow_only(folders, (*_REQUIRED_FOLDERS, *_OPTIONAL_FOLDERS), "folder")
     _allow_only(options, tuple(TABLES), "table")
     if missing := [name for name in _REQUIRED_FOLDERS if name not in folders]:
         raise ValueError(f"missing folder: {', '.join(missing)}")
     if any(isinstance(value, dict) for value in document.get("spark", {}).values()):
         raise ValueError("the names of Spark settings must be in quotes")
+    foreign = document.get("bronze", {}).get("foreign")
+    if foreign and "bronze" not in folders:
+        raise ValueError("missing folder: bronze")
     return Settings(
         **{f"{name}_dir": folder for name, folder in folders.items()},
+        foreign_bronze=Dialect(foreign) if foreign else None,
         tables=tuple(_configured(spec, options.get(spec.name, {})) for spec in ALL_TABLES),
         spark=document.get("spark", {}),
     )

@@ -2,10 +2,13 @@
 
 Commas, quotes, backslashes and line breaks inside values all come back unchanged. Text loses its
 outer blanks and control characters when it is written, and is read as null if nothing was left.
+A record with too few or too many fields fails the read.
 """
 
 from __future__ import annotations
 
+from enum import StrEnum
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,9 +32,25 @@ READ_OPTIONS = {
     "multiLine": "true",
     # A header that disagrees with the schema fails the read instead of shifting columns.
     "enforceSchema": "false",
+    # Spark counts a record's fields only if it has split all of them.
+    "mode": "FAILFAST",
+    "columnPruning": "false",
 }
 
 
+class Dialect(StrEnum):
+    """How a quote inside a quoted value is written: twice, or after a backslash as Spark does."""
+
+    RFC_4180 = "rfc4180"
+    BACKSLASH = "backslash"
+
+    @property
+    def options(self) -> dict[str, str | None]:
+        """For reading another job's files, whose line ends are detected."""
+        escape = "\\" if self is Dialect.BACKSLASH else '"'
+        return {"escape": escape, "charToEscapeQuoteEscaping": escape, "lineSep": None}
+
+
 def write_csv(
     rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, mode: str = "overwrite"
 ) -> None:
@@ -40,6 +59,13 @@ def write_csv(
     writer.save(folder, format="csv", mode=mode)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str | None = None,
+    dialect: Dialect | None = None,
+) -> DataFrame:
     """Read a CSV folder. Without a schema, the header names the columns and all are text."""
-    return spark.read.load(folder, format="csv", schema=schema, **READ_OPTIONS)
+    options = READ_OPTIONS | (dialect.options if dialect else {})
+    given = {name: value for name, value in options.items() if value is not None}
+    return spark.read.load(folder, format="csv", schema=schema, **given)

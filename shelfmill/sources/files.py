@@ -44,6 +44,12 @@ class Location:
     def touch(self) -> None:
         self.file_system.createNewFile(self.path)
 
+    def move_to(self, target: Location) -> None:
+        """Rename this to a path that does not exist yet."""
+        self.file_system.mkdirs(target.path.getParent())
+        if target.exists() or not self.file_system.rename(self.path, target.path):
+            raise OSError(f"cannot move {self.address} to {target.address}")
+
     def read_json(self) -> Any:
         stream = self.file_system.open(self.path)
         try:

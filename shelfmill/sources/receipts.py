@@ -1,7 +1,7 @@
 """Receipts: the proof that an output folder is complete, and the audit of the job that wrote it.
 
-A receipt is written into the folder after its data, and Spark clears the folder when it starts
-to replace the content. So a half-written folder never has one.
+A receipt is written into a new or cleared folder after its data has been checked. So a
+half-written or rejected folder never has one.
 """
 
 from __future__ import annotations

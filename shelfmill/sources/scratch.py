@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,17 +27,20 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster must name that folder. A local session without one gets a temporary folder, which
     is removed when the process ends.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured := _configured_folder(spark):
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _local_folder(context.master))
-    return configured or context.getCheckpointDir()
+        return _local_folder()
 
 
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
+@cache
+def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="shelfmill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
@@ -49,7 +53,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process has made, once no result still reads them."""
-    if spark.sparkContext.getCheckpointDir():
+    if _configured_folder(spark) or _local_folder.cache_info().currsize:
         made = Location(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
         made.file_system.delete(made.path, True)
 
@@ -66,17 +70,11 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         made.file_system.delete(made.path, True)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialised(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet.
+    """Compute the rows once into a Parquet table in the shared folder, which cuts their lineage.
 
-    That suits large results that are read several times: later reads take only the columns they
-    need, and Spark chooses join strategies from the true size.
+    Later reads take only the columns they need, Spark chooses join strategies from the true size,
+    and ``clear_scratch`` removes the table.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")

@@ -7,14 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.functions.text import ddl
 from shelfmill.operators.frames import literal_rows
+from shelfmill.operators.joins import hash_table_bytes
 from shelfmill.plans.spec import TableSpec
 from shelfmill.sources.files import Location
 from shelfmill.sources.receipts import IncompleteOutput, Receipt, read_receipt
 
-# What a row of a hash table and each of its values take at most, apart from the text itself.
-_BYTES_PER_ROW = 96
-_BYTES_PER_VALUE = 16
-
 
 class SilverStore:
     """Read access to the completely written tables of a Silver folder."""
@@ -30,6 +27,8 @@ class SilverStore:
         receipt = self._receipt(spec.name)
         if receipt is None:
             return literal_rows(self._spark, [], ddl(spec.column_types))
+        if missing := [name for name in spec.columns if name not in receipt.columns]:
+            raise IncompleteOutput(f"the Silver table {spec.name} lacks {', '.join(missing)}")
         if spec.name not in self._opened:
             reader = self._spark.read.schema(receipt.schema)
             self._opened[spec.name] = reader.parquet(f"{self._folder}/{spec.name}")
@@ -46,8 +45,8 @@ class SilverStore:
             return 0
         if receipt.text_bytes is None:
             return math.inf
-        fixed = receipt.rows_out * (_BYTES_PER_ROW + _BYTES_PER_VALUE * len(columns))
-        return fixed + sum(receipt.text_bytes.get(column, 0) for column in columns)
+        text_bytes = sum(receipt.text_bytes.get(column, 0) for column in columns)
+        return hash_table_bytes(receipt.rows_out, len(columns), text_bytes)
 
     def note_empty_delivery(self, name: str) -> None:
         """Leave a note beside the tables that tells an empty table from one never loaded."""

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results regardless of row order."""
 
 import io
+import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -63,14 +65,20 @@ def _without_doubles(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 
 
-def delivery(spark: SparkSession, spec: TableSpec, *changes: dict[str, str | None]) -> DataFrame:
-    """Text rows for a table: for each of ``changes``, a valid row with those values put in."""
+def valid_row(spec: TableSpec) -> dict[str, str]:
+    """A delivered row of text in which every value is 1, apart from the dates."""
     dates = (Kind.DATE, Kind.LOOSE_DATE)
     fields = [field for field in spec.fields if not field.formula]
     valid = {field.source: "2022-01-01" if field.kind in dates else "1" for field in fields}
     valid["load_date"] = "2022-01-02"
     if spec.name == CUSTOMER.name:
         valid |= dict(zip(BIRTH_DATE_PARTS, ("1990", "1", "9")))
+    return valid
+
+
+def delivery(spark: SparkSession, spec: TableSpec, *changes: dict[str, str | None]) -> DataFrame:
+    """Text rows for a table: for each of ``changes``, a valid row with those values put in."""
+    valid = valid_row(spec)
     rows = [list((valid | change).values()) for change in changes]
     return literal_rows(spark, rows, ddl(dict.fromkeys(valid, "string")))
 
@@ -94,3 +102,16 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
+
+
+def shuffle_keys(rows: DataFrame) -> list[list[str]]:
+    """The columns by which each shuffle deals its rows, leaving out those that filled a cache."""
+    found, cache_depth = [], math.inf
+    for line in plan_of(rows, "simple").splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth > cache_depth or "Plan ==" in line:
+            continue
+        cache_depth = depth if "InMemoryTableScan" in line else math.inf
+        if keys := re.search(r"Exchange hashpartitioning\((.*), \d+\)", line):
+            found.append(re.findall(r"(\w+)#\d+", keys[1]))
+    return found

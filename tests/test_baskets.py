@@ -6,11 +6,13 @@ from itertools import combinations, permutations
 
 import pytest
 
-from shelfmill.operators.baskets import Baskets, frequent_sets, neighbour_counts
+from shelfmill.operators import pagerank
+from shelfmill.operators.baskets import Baskets, frequent_sets
 from shelfmill.operators.frames import literal_rows, union_all
+from shelfmill.operators.neighbours import neighbour_counts
 from shelfmill.operators.pagerank import copurchase_pagerank
 from shelfmill.reports.baskets import item_copurchase_rank
-from tests.support import assert_same_rows, stated, tuples
+from tests.support import NO_BROADCASTS, assert_same_rows, configured, shuffle_keys, stated, tuples
 
 
 def made_up_lines() -> list[tuple]:
@@ -31,6 +33,14 @@ def item_sets(lines) -> list[list[int]]:
     return [sorted(items) for items in held.values()]
 
 
+def plain_neighbours(lines) -> list[tuple]:
+    reach = defaultdict(set)
+    for items in item_sets(lines):
+        for item in items:
+            reach[item].update(items)
+    return [(item, len(reach[item]) - 1) for item in reach]
+
+
 def plain_pagerank(lines, iterations: int) -> list[tuple]:
     weights = Counter(pair for items in item_sets(lines) for pair in permutations(items, 2))
     neighbours, strength = Counter(), Counter()
@@ -79,11 +89,37 @@ def test_frequent_sets_are_counted_exactly(baskets, min_count, max_size):
 
 def test_neighbours_are_counted_once_each(baskets):
     assert baskets.count == len(item_sets(LINES))
-    reach = defaultdict(set)
-    for items in item_sets(LINES):
-        for item in items:
-            reach[item].update(items)
-    assert_same_rows(neighbour_counts(baskets), [(item, len(reach[item]) - 1) for item in reach])
+    assert_same_rows(neighbour_counts(baskets), plain_neighbours(LINES))
+
+
+def test_many_large_baskets_are_counted_exactly_without_broadcasts(spark):
+    chance = random.Random(12)
+    items = [chance.randrange(-(2**40), 2**40) for _ in range(900)]
+    sizes = [*range(11, 81), *[3] * 50]
+    lines = [(b, item) for b, size in enumerate(sizes) for item in chance.sample(items, size)]
+    lines += [(b, item) for b in range(len(sizes)) for item in items[:2]]
+    triples = Counter(subset for own in item_sets(lines) for subset in combinations(own, 3))
+    with configured(spark, NO_BROADCASTS):
+        baskets = baskets_of(spark, lines, chunk_items=10)
+        assert_same_rows(neighbour_counts(baskets), plain_neighbours(lines))
+        found = frequent_sets(baskets, min_count=7, max_size=3)[-1].collect()
+    assert {tuple(own): count for own, count in found} == {
+        t: n for t, n in triples.items() if n >= 7
+    }
+
+
+def test_ordinary_baskets_are_shuffled_once_to_be_paired(spark):
+    _, pairs = frequent_sets(baskets_of(spark, LINES), min_count=2, max_size=2)
+    assert [keys[0] for keys in shuffle_keys(pairs)] == ["item_1", "basket"]
+
+
+def test_scores_that_cannot_be_broadcast_come_to_the_members(spark, monkeypatch):
+    stored, store = [], pagerank.materialised
+    monkeypatch.setattr(
+        pagerank, "materialised", lambda rows: stored.append(shuffle_keys(rows)) or store(rows)
+    )
+    copurchase_pagerank(baskets_of(spark, LINES), 1, 0.85, most_broadcast_items=0)
+    assert stored[-1] == [["item"], ["basket"], ["_salt", "item"]]
 
 
 @pytest.mark.parametrize("most_broadcast_items", [0, 1000])

@@ -7,10 +7,17 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from shelfmill.layers.bronze import file_tier, land_table, open_bronze, run_bronze
+from shelfmill.layers.bronze import (
+    file_tier,
+    land_table,
+    open_bronze,
+    open_foreign_bronze,
+    run_bronze,
+)
 from shelfmill.layers.jobs import JobFailed
 from shelfmill.operators.frames import literal_rows, spread_and_count
 from shelfmill.plans.tables import STORE
+from shelfmill.sources.csv_files import Dialect
 from shelfmill.sources.receipts import IncompleteOutput
 from tests.samples import read_sample
 from tests.support import assert_same_rows, plan_of
@@ -90,12 +97,32 @@ def test_sources_cannot_be_landed_onto_themselves(spark, tmp_path):
         run_bronze(spark, str(tmp_path), f"file://{tmp_path}/", [STORE])
 
 
-def test_a_folder_from_another_job_is_read_only_once_it_is_complete(spark, tmp_path):
-    (tmp_path / "reason").mkdir()
-    (tmp_path / "reason" / "part.csv").write_text("key,text\n1,late\n")
+def test_a_folder_from_another_job_is_read_only_on_request_and_once_complete(spark, tmp_path):
+    (tmp_path / "reason" / "_temporary").mkdir(parents=True)
+    (tmp_path / "reason" / "part.csv").write_bytes(b'key,text\r\n1,"too ""late"""\r\n')
     with pytest.raises(IncompleteOutput):
-        open_bronze(spark, str(tmp_path), "reason")
+        open_foreign_bronze(spark, str(tmp_path), "reason", Dialect.RFC_4180)
+    (tmp_path / "reason" / "_temporary").rmdir()
     (tmp_path / "reason" / "_SUCCESS").touch()
-    rows, row_count = open_bronze(spark, str(tmp_path), "reason")
+    with pytest.raises(IncompleteOutput):
+        open_bronze(spark, str(tmp_path), "reason")
+    rows, row_count = open_foreign_bronze(spark, str(tmp_path), "reason", Dialect.RFC_4180)
     assert row_count == 1
-    assert_same_rows(rows, [("1", "late")])
+    assert_same_rows(rows, [("1", 'too "late"')])
+
+
+def test_any_text_with_escaping_backslashes_is_read_unchanged(spark, tmp_path):
+    chance = random.Random(4)
+    pieces = ['"', ",", "\\", "\\", "\n", "\r\n", " ", "'", "a", "é"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 6))).strip() for _ in range(9000)]
+    rows = [("a", "b", "c"), *zip(texts[0::3], texts[1::3], texts[2::3])]
+
+    def field(text):
+        escaped = text.replace("\\", "\\\\").replace('"', '\\"')
+        return f'"{escaped}"' if set(text) & set('",\r\n') else text
+
+    (tmp_path / "sample").mkdir()
+    lines = "".join(",".join(map(field, row)) + "\n" for row in rows)
+    (tmp_path / "sample" / "part.csv").write_bytes(lines.encode())
+    read, _ = open_foreign_bronze(spark, str(tmp_path), "sample", Dialect.BACKSLASH)
+    assert_same_rows(read, [tuple(text or None for text in row) for row in rows[1:]])

@@ -1,5 +1,6 @@
 """The settings file and the command line."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -43,6 +44,8 @@ def test_table_options_change_the_declarations(tmp_path):
     [
         'bronce = "x"',
         "[tables.shop]",
+        '[bronze]\nforeign = "backslash"',
+        'bronze = "b"\n[bronze]\nforeign = "excel"',
         "[tables.store]\nkeep_current = true",
         "[tables.store]\nfile_limit = 0",
         '[tables.item]\nfill = "median"',
@@ -54,8 +57,8 @@ def test_mistakes_in_the_settings_are_refused(tmp_path, mistake):
         load_settings(settings_file(tmp_path, "raw", mistake))
 
 
-def test_layers_and_reports_run_one_after_the_other(spark, tiny_dir, tmp_path, capsys):
-    file = settings_file(tmp_path, tiny_dir, "[tables.item]\nkeep_current = true")
+def test_layers_and_reports_run_one_after_the_other(spark, tiny_dir, tmp_path, capsys, caplog):
+    file = settings_file(tmp_path, tiny_dir)
 
     def shelfmill(*arguments):
         return main(["--settings", file, *map(str, arguments)])
@@ -63,11 +66,19 @@ def test_layers_and_reports_run_one_after_the_other(spark, tiny_dir, tmp_path, c
     assert shelfmill("--log-dir", tmp_path / "logs", "silver") == 0
     assert "silver store_sales:" in next((tmp_path / "logs").iterdir()).read_text()
 
+    assert shelfmill("gold", "--only", "sales_complete") == 1
+    assert re.search("no Silver table in .*(item_current|customer_latest)", caplog.text)
+    assert shelfmill("silver", "--only", "item_current", "customer_latest") == 0
     assert shelfmill("gold", "--only", "sales_complete", "web_catalog") == 0
     for name in ("sales_complete", "web_catalog"):
         extract = read_extract(spark, str(tmp_path / "gold"), name)
         assert_same_rows(extract, stated(tiny_dir, f"gold_{name}"))
 
+    assert shelfmill("changes", "sales_complete") == 1
+    assert shelfmill("gold", "--only", "sales_complete") == 0
+    assert shelfmill("changes", "sales_complete") == 0
+    assert "0 inserted, 0 deleted" in capsys.readouterr().out
+
     output = tmp_path / "report"
     assert shelfmill("report", "channel_overlap", "--output", output, "--format", "csv") == 0
     assert read_csv(spark, str(output)).count() == len(stated(tiny_dir, "channel_overlap"))
@@ -95,3 +106,16 @@ def test_a_failure_gives_an_exit_code(spark, tmp_path, caplog):
     file = settings_file(tmp_path, str(tmp_path / "nowhere"), f'bronze = "{tmp_path}/bronze"')
     assert main(["--settings", file, "bronze", "--only", "store"]) == 1
     assert "there is no source store" in caplog.text
+
+
+def test_the_bronze_folder_of_another_job_is_only_read(spark, tmp_path):
+    folder = tmp_path / "bronze" / "reason"
+    folder.mkdir(parents=True)
+    (folder / "1.csv").write_text('r_reason_sk,r_reason_id,r_reason_desc\n1,a\\b,"5\\" short"\n')
+    file = settings_file(
+        tmp_path, "raw", f'bronze = "{folder.parent}"\n[bronze]\nforeign = "backslash"'
+    )
+    assert main(["--settings", file, "bronze"]) == 1
+    assert main(["--settings", file, "silver", "--only", "reason"]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/silver/reason"), [("1", "a\\b", '5" short')])
+    assert [path.name for path in folder.iterdir()] == ["1.csv"]

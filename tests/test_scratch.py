@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from shelfmill.operators.components import connected_components
 from shelfmill.sources.scratch import (
     CHECKPOINT_SETTING,
     clear_scratch,
@@ -23,10 +24,9 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
 def test_clearing_removes_only_what_this_process_made(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     (shared / "of-another-job").touch()
-    materialised(spark.range(3))
+    connected_components(spark.range(3).selectExpr("id AS node", "id + 1 AS other"))
     clear_scratch(spark)
-    assert not list(shared.rglob("*.parquet"))
-    assert (shared / "of-another-job").exists()
+    assert [path.name for path in shared.rglob("*") if path.is_file()] == ["of-another-job"]
 
 
 def test_a_temporary_folder_is_removed_even_after_a_failure(spark):

@@ -4,15 +4,20 @@ import os
 
 import pytest
 
+from shelfmill.layers import bronze as bronze_layer
 from shelfmill.layers.bronze import land_table
 from shelfmill.layers.jobs import JobFailed
 from shelfmill.layers.silver import load_table, run_silver, run_silver_from_sources
 from shelfmill.layers.silver_queries import silver_compact_files
-from shelfmill.plans.lake import BROADCAST_SETTING, Lake
-from shelfmill.plans.tables import CUSTOMER, FACTS, REASON
+from shelfmill.operators.joins import BROADCAST_SETTING
+from shelfmill.plans.lake import BUDGET_SETTING, Lake
+from shelfmill.plans.tables import CUSTOMER, FACTS, ITEM, ITEM_WITH_CURRENT, REASON, STORE_SALES
+from shelfmill.sources.csv_files import Dialect
+from shelfmill.sources.editions import superseded_editions
+from shelfmill.sources.raw import read_source
 from shelfmill.sources.receipts import RECEIPT_FILE, IncompleteOutput
 from shelfmill.sources.silver_store import SilverStore
-from tests.support import configured, delivery, stated
+from tests.support import assert_same_rows, configured, delivery, stated
 
 
 def load(spark, folder, spec, *changes):
@@ -73,3 +78,54 @@ def test_broadcasts_go_by_the_uncompressed_size_of_the_columns_used(spark, tmp_p
         lake = Lake(spark, silver_dir=str(tmp_path))
     assert lake.is_small(REASON, ["r_reason_sk", "r_reason_id"])
     assert not lake.is_small(REASON, ["r_reason_sk", "r_reason_desc"])
+
+
+def test_jobs_that_run_together_share_one_broadcast_budget(spark):
+    with configured(spark, {BROADCAST_SETTING: "60", BUDGET_SETTING: "200"}):
+        alone, one_of_four = Lake(spark, "raw"), Lake(spark, "raw", concurrent_jobs=4)
+    assert alone.choose_broadcasts([50, 70, 10, 40]) == [True, False, True, True]
+    assert one_of_four.choose_broadcasts([50, 70, 10, 40]) == [False, False, True, True]
+
+
+def test_a_rejected_landing_fails_the_table(spark, tmp_path, monkeypatch):
+    bronze, silver = str(tmp_path / "bronze"), str(tmp_path / "silver")
+    monkeypatch.setattr(bronze_layer, "as_landed", lambda rows: rows.where("r_reason_sk = '1'"))
+    with pytest.raises(IncompleteOutput, match="holds 1 of 2 rows"):
+        land_table(delivery(spark, REASON, {}, {"r_reason_sk": "2"}), "reason", bronze)
+    with pytest.raises(JobFailed, match="silver job for reason"):
+        run_silver(spark, bronze, silver, [REASON])
+
+
+# The damage is made up: a record cut off, one with a field too many, and a lost record.
+@pytest.mark.parametrize("damage", [lambda r: r[:-11], lambda r: f"{r},1", lambda _: ""])
+@pytest.mark.parametrize("spec", [STORE_SALES, CUSTOMER], ids=lambda spec: spec.name)
+def test_a_damaged_record_fails_the_reload_and_spares_the_table(spark, tmp_path, spec, damage):
+    bronze, silver = tmp_path / "bronze", tmp_path / "silver"
+    load(spark, silver, spec, {})
+    land_table(delivery(spark, spec, {}, {}, {}).coalesce(1), spec.name, str(bronze))
+    (file,) = (bronze / spec.name).glob("*.csv")
+    *lines, last = file.read_text().splitlines()
+    file.write_text("\n".join([*lines, damage(last)]))
+    file.with_name(f".{file.name}.crc").unlink()
+    with pytest.raises(JobFailed, match=f"silver job for {spec.name}"):
+        run_silver(spark, str(bronze), str(silver), [spec])
+    assert SilverStore(spark, str(silver)).read(spec).count() == 1
+    assert {file.parent.name for file in silver.rglob("*.parquet")} == {spec.name}
+
+
+def test_a_replaced_edition_is_kept(spark, tmp_path):
+    load(spark, tmp_path, REASON, {})
+    load(spark, tmp_path, REASON, {}, {})
+    (earlier,) = superseded_editions(spark, str(tmp_path / "reason"))
+    assert spark.read.parquet(earlier).count() == 1
+
+
+def test_items_in_the_default_dialect_of_spark_give_the_same_table(spark, sample_dir, tmp_path):
+    bronze, silver = tmp_path / "bronze", str(tmp_path / "silver")
+    read_source(spark, sample_dir, "item").write.csv(str(bronze / "item"), header=True)
+    (bronze / "reason").mkdir()
+    _, reason = run_silver(spark, str(bronze), silver, [ITEM, REASON], foreign=Dialect.BACKSLASH)
+    assert_same_rows(SilverStore(spark, silver).read(ITEM), stated(sample_dir, "silver_item"))
+    assert reason.rows_in == 0
+    with pytest.raises(IncompleteOutput, match="item lacks is_current"):
+        SilverStore(spark, silver).read(ITEM_WITH_CURRENT)
