@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = f"shelfmill-{uuid.uuid4().hex}"
 
 _choosing_folder = threading.Lock()
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +50,8 @@ def _local_folder() -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    parent = _working_folder.get() or f"{shared_folder(spark)}/{_OWN_FOLDER}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
@@ -80,3 +83,14 @@ def materialised(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``compute`` gives, and remove the tables that it has stored on the way."""
+    with temporary_folder(spark, "steps") as folder:
+        outer = _working_folder.set(folder)
+        try:
+            rows = compute()
+        finally:
+            _working_folder.reset(outer)
+        return materialised(rows)

@@ -10,6 +10,7 @@ from shelfmill.sources.scratch import (
     CHECKPOINT_SETTING,
     clear_scratch,
     materialised,
+    result_only,
     shared_folder,
     temporary_folder,
 )
@@ -44,3 +45,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+
+
+def test_only_the_result_of_several_steps_is_kept(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialised(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    result = result_only(spark, compute)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in steps[0].inputFiles())
+    assert result.count() == 2
