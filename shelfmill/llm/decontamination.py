@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.llm.expressions import ascii_lower, indexes, let
-from shelfmill.llm.lookups import broadcast_if_few, row_key
+from shelfmill.llm.lookups import are_few, broadcast_if_few, row_key
+from shelfmill.operators.frames import summarise
+from shelfmill.operators.joins import Side, join_side
 from shelfmill.sources.scratch import materialised
 
 # Java matches ``\w`` by a table, which is much faster than ranges. Underscores are blanked first.
 _WORD = r"[\w\x80-\x{10FFFF}]+"
 # A mark is a hash whose low bits are replaced by its place, so that ties go to the leftmost.
 _PLACE_BITS = (1 << 30) - 1
-# Where the benchmark is too large to broadcast, each fingerprint is dealt to this many tasks.
-_SLICES = 32
+# The sieve for a large benchmark has a cell of 64 bits for each value of this many bits.
+_SIEVE_BITS = 20
 
 
 def find_contamination(
@@ -97,10 +99,12 @@ def _hits(
     passages = materialised(_passages(benchmark, passage_words))
     windows = _windows(passages, gram_words)
     index = _index(passages, windows, gram_words)
-    shared_index = broadcast_if_few(index, weight=2 + F.size("item_ids"))
+    width = 2 + F.size("item_ids") + F.octet_length(F.array_join("passage", "")) / 100
+    side = Side(index, "fingerprint", "left", small=are_few(passages, weight=width))
 
     marks = [winnow(F.col("words"), gram, window) for gram, window in windows.items()]
     roll_call = F.array(F.lit(None).cast("long"))
+    matches_nothing = F.xxhash64("row_key").bitwiseOR(1)
     marked = documents.select(
         row_key(id_column, text_column).alias("row_key"), _words(text_column).alias("words")
     ).withColumn("marks", F.concat(roll_call, *marks))
@@ -110,7 +114,7 @@ def _hits(
         "row_key",
         F.size("words").cast("long").alias("n_words"),
         F.col("mark").isNull().alias("is_roll_call"),
-        F.coalesce(_fingerprint(F.col("mark")), F.xxhash64("row_key")).alias("fingerprint"),
+        F.coalesce(_fingerprint(F.col("mark")), matches_nothing).alias("fingerprint"),
         place.alias("place"),
         context_start.alias("context_start"),
         F.slice("words", context_start + 1, 2 * passage_words).alias("context"),
@@ -119,12 +123,8 @@ def _hits(
     start = F.col("place") - F.col("lead")
     offset = F.greatest(start - F.col("context_start"), F.lit(0))
     extends = (start >= 0) & (F.slice("context", offset + 1, F.size("passage")) == F.col("passage"))
-    if shared_index is index:
-        slices = F.explode(indexes(0, F.lit(_SLICES)))
-        dealt = fingerprints.withColumn("slice", F.pmod(F.hash("row_key", "place"), _SLICES))
-        joined = dealt.join(index.withColumn("slice", slices), ["fingerprint", "slice"], "left")
-    else:
-        joined = fingerprints.join(shared_index, "fingerprint", "left")
+    probes = fingerprints if side.small else _sieved(fingerprints, index)
+    joined = join_side(probes, side, spread_by=["row_key", "place"])
     return joined.where(F.col("is_roll_call") | (F.col("lead").isNotNull() & extends)).select(
         "row_key",
         "n_words",
@@ -135,6 +135,17 @@ def _hits(
     )
 
 
+def _sieved(fingerprints: DataFrame, index: DataFrame) -> DataFrame:
+    """Drop most fingerprints that the index lacks, by a bitmap of fixed size, before a shuffle."""
+    cell = f"shiftrightunsigned(fingerprint, {64 - _SIEVE_BITS}) AS cell"
+    bit = f"int(shiftrightunsigned(fingerprint, {58 - _SIEVE_BITS}) & 63)"
+    sieve = summarise(index, [cell], bits=f"bit_or(shiftleft(1L, {bit}))")
+    tested = fingerprints.selectExpr("*", cell).join(F.broadcast(sieve), "cell", "left")
+    return materialised(
+        tested.where(f"is_roll_call OR getbit(bits, {bit}) = 1").drop("cell", "bits")
+    )
+
+
 def _passages(benchmark: DataFrame, passage_words: int) -> DataFrame:
     """Each distinct ``passage``, with the ``item_ids`` that have it."""
     items = benchmark.select("item_id", _words("text").alias("words")).where("size(words) > 0")

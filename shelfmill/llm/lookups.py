@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS_SETTING = "spark.shelfmill.llm.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
-_SALTED_GROUPS = 100_000
-_ROWS_PER_SLICE = 64
-_MOST_SLICES = 1 << 16
+_MOST_SLICED_GROUPS = 100_000
+_SMALLEST_SLICE = 64
 
 
 def row_key(id_column: str, text_column: str) -> Column:
@@ -17,14 +16,16 @@ def row_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.hash(text_column).alias("text_hash"))
 
 
-def broadcast_if_few(rows: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Mark stored rows for a broadcast if a count allows it; otherwise their join shuffles.
-
-    ``weight`` says how many narrow rows a wide row stands for.
-    """
+def are_few(rows: DataFrame, weight: Column | None = None) -> bool:
+    """Whether stored rows may be broadcast. A wide row has the ``weight`` of several."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
     size = rows.count() if weight is None else rows.agg(F.sum(weight)).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+    return size <= limit
+
+
+def broadcast_if_few(rows: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Mark stored rows for a broadcast if they ``are_few``; otherwise their join shuffles."""
+    return F.broadcast(rows) if are_few(rows, weight) else rows
 
 
 def join_groups(
@@ -32,17 +33,17 @@ def join_groups(
 ) -> DataFrame:
     """Give each member the columns of its group, however many members one group has.
 
-    ``groups`` is a stored table with one row per key, which states the number of ``members``. The
-    100,000 largest groups are cut into slices by a hash of ``spread_by``, so that no slice and no
-    other group holds more than a sliver of the rows. The hash makes retried tasks agree.
+    ``groups`` is a stored table with one row per key, which states the number of ``members``. A
+    group with over a hundred-thousandth of all members is cut into slices of that size, so there
+    are never more such groups to broadcast. Slices go by a hash of ``spread_by``, on which retried
+    tasks agree.
     """
-    slices = F.least(F.ceil(F.col("members") / _ROWS_PER_SLICE), F.lit(_MOST_SLICES))
-    largest = F.broadcast(
-        groups.where(F.col("members") > _ROWS_PER_SLICE)
-        .orderBy(F.desc("members"), *keys)
-        .limit(_SALTED_GROUPS)
-        .select(*keys, slices.alias("_slices"))
-    )
+    total, most = groups.agg(F.sum("members"), F.max("members")).fillna(0).first()
+    slice_size = max(total / _MOST_SLICED_GROUPS, _SMALLEST_SLICE)
+    if most <= slice_size:
+        return members.join(groups, keys, how)
+    slices = F.ceil(F.col("members") / slice_size).alias("_slices")
+    largest = F.broadcast(groups.where(F.col("members") > slice_size).select(*keys, slices))
     count = F.coalesce("_slices", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
