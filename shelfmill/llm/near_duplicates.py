@@ -6,6 +6,8 @@
 3. Only the members of neighbourhoods are read again, and linked by their full shingle sets.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from shelfmill.llm.lookups import broadcast_if_few, join_groups, row_key
 from shelfmill.llm.minhash import FULL_SET, SKETCH, BitMinHash
 from shelfmill.operators.components import connected_components
 from shelfmill.operators.frames import summarise
-from shelfmill.sources.scratch import materialised
+from shelfmill.sources.scratch import materialised, result_only
 
 _DEFAULT_METHOD = BitMinHash()
 # In a block of full sets, a set counts as one member for every so many shingles.
@@ -41,7 +43,8 @@ def find_near_duplicates(
     different texts under one id may join their components. No other column is read. A task
     compares two blocks of about ``block_members`` at a time.
     """
-    found = _components(documents, method, id_column, text_column, block_members)
+    components = partial(_components, documents, method, id_column, text_column, block_members)
+    found = result_only(documents.sparkSession, components)
     return found.select(F.col("id").alias(id_column), "n_shingles", "component_id", "kept")
 
 
@@ -56,7 +59,8 @@ def drop_near_duplicates(
 
     Of rows with the same id and text, only one stays.
     """
-    found = _components(documents, method, id_column, text_column, block_members)
+    components = partial(_components, documents, method, id_column, text_column, block_members)
+    found = result_only(documents.sparkSession, components)
     verdicts = summarise(found, ["row_key"], kept="every(kept)", copies="count(*)")
     exceptions = materialised(verdicts.where("NOT kept OR copies > 1"))
     key = row_key(id_column, text_column).alias("row_key")

@@ -24,7 +24,7 @@ from shelfmill.llm.lookups import broadcast_if_few, join_groups, row_key
 from shelfmill.llm.pieces import SHORTEST_ANCHOR, cut_pieces
 from shelfmill.llm.suffix_array import suffix_arrays
 from shelfmill.operators.frames import summarise
-from shelfmill.sources.scratch import materialised
+from shelfmill.sources.scratch import materialised, result_only
 
 _SPANS = "array<struct<start: long, end: long>>"
 # Sorting takes about a hundred bytes of memory for each byte.
@@ -59,7 +59,8 @@ def remove_repeats(
         F.lit(False).alias("copied"),
     )
     anchor_bytes = max(window_bytes // 4, SHORTEST_ANCHOR)
-    found = materialised(_repeated_spans(texts, window_bytes, anchor_bytes, most_pieces))
+    search = partial(_repeated_spans, texts, window_bytes, anchor_bytes, most_pieces)
+    found = result_only(documents.sparkSession, search)
     return texts.join(broadcast_if_few(found, weight=F.size("spans")), "key", "left").select(
         F.col("key.id").alias(id_column),
         F.length("data").cast("long").alias("n_bytes"),
