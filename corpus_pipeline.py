@@ -19,7 +19,7 @@ from shelfmill.llm.queries import (
     train_quality_classifier,
 )
 from shelfmill.llm.secret_scan import SecretScanner
-from shelfmill.sources.scratch import materialised
+from shelfmill.sources.scratch import materialised, result_only
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +68,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialised(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    Only the last result outlives the call.
+    """
+
+    def all_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        *filters, last = (stage for _, stage in STAGES)
+        for stage in filters:
+            docs = materialised(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return result_only(spark, all_stages)
