@@ -7,14 +7,16 @@ raw tables under their own names, and other statements under the names of their
 import re
 from pathlib import Path
 
+import shelfmill
+
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 class Statements:
-    """The statements of this package, and those found below any further folders."""
+    """The statements of the library, and those found below any further folders."""
 
     def __init__(self, *further_folders: Path) -> None:
-        folders = (Path(__file__).parent, *further_folders)
+        folders = (Path(shelfmill.__file__).parent, *further_folders)
         self._files = {file.stem: file for folder in folders for file in folder.rglob("*.sql")}
 
     def __contains__(self, name: str) -> bool:

@@ -16,8 +16,8 @@ from shelfmill.functions.text import ddl
 from shelfmill.operators.frames import literal_rows
 from shelfmill.plans.spec import Kind, TableSpec
 from shelfmill.plans.tables import BIRTH_DATE_PARTS, CUSTOMER
-from shelfmill.statements import Statements
 from tests.samples import SOURCE_FILES
+from tests.statements import Statements
 
 STATEMENTS = Statements()
 
