@@ -13,7 +13,7 @@ _SMALLEST_SLICE = 64
 
 def row_key(id_column: str, text_column: str) -> Column:
     """A join key that works for null ids, and tells apart different texts under one id."""
-    return F.struct(F.col(id_column).alias("id"), F.hash(text_column).alias("text_hash"))
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
 
 
 def are_few(rows: DataFrame, weight: Column | None = None) -> bool:
