@@ -5,6 +5,8 @@ tables. All but the last return the columns they were given, whatever their name
 texts of any length, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from shelfmill.llm.queries import (
     train_quality_classifier,
 )
 from shelfmill.llm.secret_scan import SecretScanner
-from shelfmill.sources.scratch import materialised, result_only
+from shelfmill.session import start_session
+from shelfmill.sources.scratch import clear_scratch, materialised, result_only
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,3 +84,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
     return result_only(spark, all_stages)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean and encode a corpus.")
+    parser.add_argument("source", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a folder for the token ids that does not exist yet")
+    options = parser.parse_args()
+    spark = start_session("corpus-pipeline")
+    try:
+        run(spark, options.source).write.parquet(options.output)
+    finally:
+        clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
