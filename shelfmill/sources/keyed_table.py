@@ -41,17 +41,22 @@ class KeyedTable:
         return self._read_blocks(blocks.values())
 
     def merge(self, changes: DataFrame) -> None:
-        """Insert new keys and update known ones. The changes may be evaluated twice."""
+        """Insert new keys and update known ones. The changes are evaluated more than once."""
         version, blocks = self._current()
         rows = changes.selectExpr(*self.columns)
+        merged = self._with_block(keep_first(rows, self.key, self.greatest))
         if blocks:
             touched = {block for (block,) in rows.selectExpr(self.block).distinct().collect()}
             stored = [folder for block, folder in blocks.items() if int(block) in touched]
-            rows = rows.union(self._read_blocks(stored))
-        merged = keep_first(rows, self.key, self.greatest).selectExpr("*", f"{self.block} AS block")
+            # Ranges of keys suit both the merge and the files, so stored rows move only once.
+            place = ["block", *self.key]
+            both = merged.union(self._with_block(self._read_blocks(stored)))
+            merged = keep_first(both.repartitionByRange(*place), place, self.greatest)
+        else:
+            merged = merged.hint("rebalance", "block")
         target = f"data/{version + 1}-{uuid.uuid4().hex}"
         folder = f"{self.folder}/{target}"
-        merged.hint("rebalance", "block").write.parquet(folder, partitionBy="block")
+        merged.write.parquet(folder, partitionBy="block")
         for block in Location(self.spark, folder).partition_values("block"):
             blocks[block] = f"{target}/block={block}"
         Location(self.spark, f"{self.folder}/versions/{version + 1:010d}.json").create_json(
@@ -65,6 +70,9 @@ class KeyedTable:
         written = Location(self.spark, self.folder).find("data/*/block=*")
         return [path for path in written if "/".join(path.split("/")[-3:]) not in current]
 
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.block} AS block")
+
     def _current(self) -> tuple[int, dict[str, str]]:
         versions = Location(self.spark, self.folder).find("versions/*.json")
         if not versions:
