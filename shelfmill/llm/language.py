@@ -121,7 +121,7 @@ class LanguageIdentifier:
         )
         # Two codewords differ in about half of their bits, so the mean loss counts twice.
         likelihoods = np.exp(2 * (losses.min(axis=1, keepdims=True) - losses))
-        return losses.argmin(axis=1), 1 / likelihoods.sum(axis=1)
+        return losses.argmin(axis=1), (1 / likelihoods.sum(axis=1)).round(9)
 
     def _margins(self, texts: pa.Array) -> np.ndarray:
         """The log odds of each bit for each text, squashed so that no bit outvotes all others."""

@@ -43,20 +43,19 @@ class QualityClassifier:
             bounds = np.arange(len(chunk) + 1) * pooled.strides[0]
             return binary_array(pooled.ravel(), bounds).cast(pa.binary())
 
-        shuffled = (F.xxhash64("id"), "id", "label")
         chosen = (
             labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
             .where("label IN (0, 1)")
             .join(texts, "id", "left_semi")
             .distinct()
-            .orderBy(*shuffled)
+            .orderBy(F.xxhash64("id"), "id", "label")
             .limit(most_examples)
         )
         examples = (
             texts.join(F.broadcast(chosen), "id")
             .select("id", "label", apply_in_chunks(pooled_bytes, "text", "binary").alias("pooled"))
             .distinct()
-            .orderBy(*shuffled, "pooled")
+            .orderBy(F.xxhash64("pooled"), "label")
             .limit(most_examples)
             .toArrow()
         )
@@ -65,13 +64,13 @@ class QualityClassifier:
         return cls(vectors, TwoLayerNetwork.fit(inputs, examples["label"].to_numpy()))
 
     def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that a whole text has label 1.
+        """The chance, from 0 to 1, that a whole text has label 1. Equal texts score the same.
 
         Null, empty and blank texts score 0. A classifier that saw no example gives all others 0.5.
         """
 
         def scores(chunk: pa.Array) -> pa.Array:
             pooled = self.vectors.pool(chunk)
-            return pa.array(self.network.probabilities(pooled) * pooled.any(axis=1))
+            return pa.array(self.network.probabilities(pooled).round(9) * pooled.any(axis=1))
 
         return apply_in_chunks(scores, text, "double")

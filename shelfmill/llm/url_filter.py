@@ -20,7 +20,7 @@ _ENTRIES = "/"
 
 
 class UrlRule(NamedTuple):
-    """A verdict for a lower-case host and its subdomains, on paths that start with ``path``."""
+    """A verdict for a host and its subdomains, on paths that start with ``path``."""
 
     verdict: str
     host: str
@@ -69,6 +69,7 @@ def build_trie(rules: Collection[UrlRule]) -> dict:
     for verdict, host, path in rules:
         if verdict not in (ALLOW, BLOCK) or not host or "/" in host or path[:1] not in ("", "/"):
             raise ValueError(f"not a valid rule: {verdict} {host!r} {path!r}")
+        host = host.encode().lower().decode()
         *segments, rest = path.split("/")
         node = root
         for step in (*reversed(host.split(".")), _ENTRIES, *segments, _ENTRIES):

@@ -61,13 +61,15 @@ class WordVectors:
         """
         words = split_words(texts, WHITE_SPACE, keep_case=True)
         hashes = words.vocabulary_hashes()
-        vectors = np.hstack(
-            (_index_vectors(words, hashes), self.contexts[hashes % len(self.contexts)])
-        )
+        contexts = self.contexts[hashes % len(self.contexts)]
+        # Summing in the order of the hashes makes a text's row independent of the other texts.
+        by_hash = hashes.argsort()
+        vectors = np.hstack((_index_vectors(words, hashes), contexts))[by_hash]
+        ranks = by_hash.argsort()[words.codes]
         pooled = np.zeros((len(texts), self.pooled_size), np.float32)
         for row, (start, stop) in zip(pooled, pairwise(words.bounds.tolist()), strict=True):
             if count := stop - start:
-                codes, repeats = np.unique(words.codes[start:stop], return_counts=True)
+                codes, repeats = np.unique(ranks[start:stop], return_counts=True)
                 own, weights = vectors[codes], (repeats / count).astype(np.float32)
                 mean = weights @ own
                 variance = np.maximum(weights @ np.square(own) - np.square(mean), 0)

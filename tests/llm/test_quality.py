@@ -44,7 +44,7 @@ def test_odd_rows_and_labels(spark):
     scores = [score for _, score in sorted(scored.collect())]
     assert scores[:3] == [0, 0, 0]
     assert scores[3] < 0.1 and min(scores[4:]) > 0.9
-    assert scores[4] == pytest.approx(scores[5])
+    assert scores[4] == scores[5]
 
 
 def test_empty_tables_teach_nothing(spark):

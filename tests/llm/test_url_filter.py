@@ -49,6 +49,11 @@ def test_random_rules_match_brute_force(spark):
         assert (rule, verdict) == ((best.host + best.path, best.verdict) if best else (None, BLOCK))
 
 
+def test_the_case_of_a_rule_matters_only_in_its_path(spark):
+    found = judged(spark, ["http://a.org/X", "http://a.org/x"], [UrlRule(BLOCK, "A.org", "/X")])
+    assert [row[2:] for row in found] == [("a.org/X", BLOCK), (None, ALLOW)]
+
+
 def test_empty_table(spark):
     assert judged(spark, [], URL_RULES) == []
 
