@@ -29,6 +29,8 @@ from shelfmill.sources.scratch import new_folder
 
 # The least number of files for a source with more than so many rows.
 FILE_TIERS = ((1_000_000, 5), (200_000, 3))
+# A file cannot be split among tasks, so each holds the rows of at most this much Parquet.
+SOURCE_BYTES_PER_FILE = 32 * 1024 * 1024
 
 log = logging.getLogger(__name__)
 
@@ -63,18 +65,20 @@ def land_table(
     bronze_dir: str,
     attempt: Attempt | None = None,
     verify: bool = False,
+    source_bytes: int = 0,
 ) -> Receipt:
     """Replace one Bronze folder with the rows.
 
     The tier is met by bounding the rows per file, so a large source needs no shuffle and gets as
-    many files as its size calls for. With ``verify``, the written rows are counted by reading
-    them back and not on their way out.
+    many files as its rows and ``source_bytes`` call for. With ``verify``, the written rows are
+    counted by reading them back and not on their way out.
     """
     spark = rows.sparkSession
     folder = f"{bronze_dir}/{name}"
     columns = dict.fromkeys(rows.columns, "string")
     rows, rows_in = spread_and_count(rows)
-    rows_per_file = min(ceil(max(rows_in, 1) / file_tier(rows_in)), ROWS_PER_FILE)
+    files = max(file_tier(rows_in), source_bytes / SOURCE_BYTES_PER_FILE)
+    rows_per_file = min(ceil(max(rows_in, 1) / files), ROWS_PER_FILE)
     landed, written = counted(as_landed(rows))
     write_csv(landed, folder, rows_per_file)
     rows_out = read_csv(spark, folder, ddl(columns)).count() if verify else written.get["rows"]
@@ -127,7 +131,8 @@ def run_bronze(
     attempt = attempt or Attempt()
 
     def land(spec: TableSpec) -> Receipt:
-        return land_table(sources.read(spec.name), spec.name, bronze_dir, attempt, verify)
+        rows, size = sources.read(spec.name), sources.size(spec.name)
+        return land_table(rows, spec.name, bronze_dir, attempt, verify, size)
 
     return run_jobs(spark, BRONZE, land, tables)
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmill.layers.bronze import (
+    SOURCE_BYTES_PER_FILE,
     file_tier,
     land_table,
     open_bronze,
@@ -67,6 +68,12 @@ def test_a_source_gets_at_least_the_files_of_its_tier(spark, tmp_path, row_count
     assert len(list((tmp_path / "numbers").glob("*.csv"))) >= file_tier(row_count)
 
 
+def test_few_but_wide_rows_get_files_by_their_size(spark, tmp_path):
+    rows = spark.range(40, numPartitions=1)
+    land_table(rows, "wide", str(tmp_path), source_bytes=4 * SOURCE_BYTES_PER_FILE)
+    assert len(list((tmp_path / "wide").glob("*.csv"))) == 4
+
+
 @pytest.mark.parametrize(("row_count", "tasks"), [(100_000, 16), (100, 1), (0, 1)])
 def test_tiny_and_well_split_sources_are_not_shuffled(spark, row_count, tasks):
     rows, counted = spread_and_count(spark.range(row_count, numPartitions=tasks))
