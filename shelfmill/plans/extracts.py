@@ -10,11 +10,18 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmill.concurrency import concurrently
 from shelfmill.operators.dedupe import keep_first
 from shelfmill.operators.frames import summarise
-from shelfmill.operators.joins import Side, join_large_sides, join_small_sides
+from shelfmill.operators.joins import (
+    Side,
+    hot_keys,
+    join_large_sides,
+    join_small_sides,
+    salted_join,
+)
 from shelfmill.plans import tables
 from shelfmill.plans.lake import Lake
 from shelfmill.plans.spec import TableSpec
@@ -281,6 +288,27 @@ def counterpart_lines(lake: Lake, extract: ExtractSpec, key_type: str) -> DataFr
     return materialised(summarise(lines, extract.fact.line_key, **totals))
 
 
+def _with_counterparts(lake: Lake, extract: ExtractSpec, lines: DataFrame) -> DataFrame:
+    """Pair the lines with their returns or sales.
+
+    In a large fact, a catch-all ticket and item is salted. The keys of a small one are broadcast,
+    so that only the matching part of a large counterpart is shuffled.
+    """
+    line_key = list(extract.fact.line_key)
+    facts, others = lake.silver(extract.fact, "string"), counterpart_lines(lake, extract, "string")
+    if not lake.has_few_rows(extract.fact):
+        line = F.struct(*line_key).alias("line")
+        keyed = others.dropna(subset=line_key).select(line, *extract.counterpart_columns)
+        side = Side(keyed, "line", "left", small=False)
+        hot = hot_keys(facts.select(line), ["line"])["line"]
+        spread_by = [extract.fact.event_date_key, extract.control_amount, extract.party_keys[0]]
+        return salted_join(lines.select("*", line), side, hot, spread_by)
+    if not lake.has_few_rows(extract.counterpart):
+        wanted = F.broadcast(facts.select(F.xxhash64(*line_key).alias("wanted")))
+        others = others.join(wanted, F.xxhash64(*line_key) == F.col("wanted"), "left_semi")
+    return lines.join(others, line_key, "left")
+
+
 def build_extract(lake: Lake, extract: ExtractSpec) -> DataFrame:
     """The rows of an extract.
 
@@ -290,5 +318,5 @@ def build_extract(lake: Lake, extract: ExtractSpec) -> DataFrame:
     sides = dimension_sides(lake, extract, "string")
     facts = lake.silver(extract.fact, "string")
     lines = join_large_sides(facts, sides, spread_by=line_key, recurring=extract.party_keys)
-    paired = lines.join(counterpart_lines(lake, extract, "string"), line_key, "left")
+    paired = _with_counterparts(lake, extract, lines)
     return join_small_sides(paired, sides).selectExpr(*extract.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.operators.cleanse import Cleanser, cast_keys
-from shelfmill.operators.joins import broadcast_limit
+from shelfmill.operators.joins import broadcast_limit, hash_table_bytes
 from shelfmill.plans.spec import TableSpec
 from shelfmill.sources.raw import RawSources
 from shelfmill.sources.silver_store import SilverStore
@@ -84,6 +84,11 @@ class Lake:
         """Whether that ``memory_size`` allows a broadcast."""
         return self.memory_size(spec, columns, raw) <= self._broadcast_bytes
 
+    def has_few_rows(self, spec: TableSpec) -> bool:
+        """Whether one number for each row of a Silver table may be broadcast."""
+        size = hash_table_bytes(self.silver_count(spec), 1, 0)
+        return size <= min(self._broadcast_bytes, self._job_budget)
+
     def choose_broadcasts(self, sizes: Sequence[float]) -> list[bool]:
         """Which of a job's lookups to broadcast: the smallest, while its budget lasts."""
         chosen, spent = [False] * len(sizes), 0

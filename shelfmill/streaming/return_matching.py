@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmill.functions.layout import day_block, day_blocks_around
 from shelfmill.functions.parsing import AMOUNT_TYPE
 from shelfmill.operators.cleanse import Cleanser
+from shelfmill.operators.joins import Side, join_side
 from shelfmill.plans.channels import with_day
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import STORE_RETURNS, STORE_SALES
@@ -92,17 +93,20 @@ class ReturnMatches:
         log.info("batch %d: %d sales paired with returns", batch_no, written)
 
     def _pair(self, with_sales: DataFrame, with_returns: DataFrame) -> DataFrame:
+        line = f"struct({', '.join(_LINE_KEY)}) AS line"
         sales = with_sales.where("is_sale").selectExpr(
-            *_LINE_KEY, "event_day AS sold_day", "quantity AS sold_quantity", "amount AS net_paid"
+            line, "event_day AS sold_day", "quantity AS sold_quantity", "amount AS net_paid"
         )
         returns = with_returns.where("NOT is_sale").selectExpr(
-            *_LINE_KEY,
+            line,
             "event_day AS returned_day",
             "quantity AS return_quantity",
             "amount AS return_amount",
         )
         in_time = F.datediff("returned_day", "sold_day").between(0, self._window_days)
-        return sales.join(returns, list(_LINE_KEY)).where(in_time)
+        side = Side(returns, "line", "inner", small=False)
+        pairs = join_side(sales, side, spread_by=["sold_day", "sold_quantity", "net_paid"])
+        return pairs.where(in_time).select("*", "line.*").select(*_PAIR_COLUMNS)
 
 
 def _events(feed: DataFrame, spec: TableSpec, date_key: str, units: str, amount: str) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 
 from shelfmill.catalog import QUERIES
 from shelfmill.layers.silver import run_silver_from_sources
-from shelfmill.plans.extracts import ALL_EXTRACTS, SALES_WEB, build_extract
+from shelfmill.operators.joins import BROADCAST_SETTING
+from shelfmill.plans.extracts import ALL_EXTRACTS, RETURNS, SALES_WEB, build_extract
 from shelfmill.plans.lake import Lake
 from tests.samples import derive
 from tests.support import (
@@ -44,6 +45,13 @@ def test_small_dimensions_cost_an_extract_no_shuffle(spark, silver_dir):
     assert plan.count("SortMergeJoin") == 1
 
 
+def test_few_returns_pick_their_sales_before_the_shuffle(spark, rough_dir, silver_dir):
+    with configured(spark, {BROADCAST_SETTING: "300000"}):
+        rows = build_extract(Lake(spark, silver_dir=silver_dir), RETURNS)
+        assert "LeftSemi" in plan_of(rows)
+        assert_same_rows(rows, stated(rough_dir, "gold_returns"))
+
+
 @pytest.mark.parametrize("extract", ALL_EXTRACTS, ids=lambda extract: extract.name)
 def test_extract_is_the_same_when_nothing_can_be_broadcast(spark, rough_dir, silver_dir, extract):
     with configured(spark, NO_BROADCASTS):
