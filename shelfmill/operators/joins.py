@@ -111,8 +111,12 @@ class Salting:
         all_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
         by_count = defaultdict(list)
         for key_hash, share in self.hot.items():
-            by_count[1 << ceil(log2(max(all_slices * share, 1)))].append(key_hash)
-        choices = (F.when(F.xxhash64(self.key).isin(own), count) for count, own in by_count.items())
+            by_count[1 << ceil(log2(max(all_slices * share, 1)))].append(f"{key_hash}L")
+        # Given as text, a thousand hashes cost one call into the JVM instead of one each.
+        choices = (
+            F.when(F.expr(f"xxhash64({self.key}) IN ({', '.join(own)})"), count)
+            for count, own in by_count.items()
+        )
         return F.coalesce(*choices, F.lit(1))
 
 
