@@ -4,7 +4,8 @@ Only connectivity is wanted, so two members are compared only while nothing else
 each member yields one link. A group is dealt into blocks of bounded size, and its least member
 joins every block as a pivot. Whatever reaches the pivot within its block is connected across blocks
 too, which settles a tight group in linear time. The remaining stragglers then visit every other
-block of their group, so that no link is lost.
+block of their group, so that no link is lost. That is quadratic in a loose group, whose stragglers
+fill more than one block, so a caller may deal the members of such groups into better ones instead.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,18 +18,28 @@ from pyspark.sql import functions as F
 
 from shelfmill.llm.arrays import chunks, owners, run_bounds, whole_groups
 from shelfmill.llm.lookups import join_groups
+from shelfmill.operators.frames import union_all
 from shelfmill.sources.scratch import materialised
 
 # Given a batch of rows, a test of pairs of its row numbers.
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+_STRAGGLES = "root != pivot"
 
-def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
+
+def spanning_links(
+    members: DataFrame,
+    payloads: DataFrame,
+    test: PairTest,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links ``node``, ``other`` that connect just what the passing pairs within groups connect.
 
     Args:
         members: ``group``, ``id``, and the ``share`` of a block that the member takes up.
         payloads: By ``id``, the columns that the test reads, with the widest one last.
+        regroup: From the ``id`` of all members of loose groups, the ``members`` of the groups that
+            take their place.
     """
     groups = materialised(
         members.groupBy("group")
@@ -47,26 +58,37 @@ def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest) -> D
     )
     settled = materialised(_settle(dealt.drop("members"), payloads, test).drop("tile", "side"))
 
-    stragglers = settled.where("blocks > 1 AND root != pivot")
-    if stragglers.isEmpty():
+    divided = settled.where("blocks > 1")
+    if divided.where(_STRAGGLES).isEmpty():
         return _links(settled)
-    return _links(settled).union(_links(_settle(_visits(settled), payloads, test)))
 
+    divided = _with_parties(divided)
+    replaced = (F.col("parties") > 1) & F.lit(regroup is not None)
+    staying, leaving = divided.where(~replaced), divided.where(replaced)
+    visited = _settle(_visits(staying), payloads, test)
+    links = union_all(map(_links, (settled.where("blocks = 1"), staying, visited)))
+    if leaving.isEmpty():
+        return links
+    regrouped = regroup(materialised(leaving.select("id").distinct()))
+    return links.union(spanning_links(regrouped, payloads, test))
 
-def _visits(settled: DataFrame) -> DataFrame:
-    """Tiles in which a party of a group's stragglers meets one of its blocks."""
-    divided = settled.where("blocks > 1")
-    straggles = F.col("root") != F.col("pivot")
+
+def _with_parties(divided: DataFrame) -> DataFrame:
+    """Add the number of ``parties``: the blocks that the stragglers of the row's group fill."""
     groups = materialised(
-        divided.withColumn("share", F.when(straggles, F.col("share")))
+        divided.withColumn("share", F.when(F.expr(_STRAGGLES), F.col("share")).otherwise(0))
         .groupBy("group")
         .agg(F.count("*").alias("members"), _parts().alias("parties"))
-        .where("parties > 0")
     )
-    rows = join_groups(divided, groups, ["group"], ["id", "block"])
+    return materialised(join_groups(divided, groups, ["group"], ["id", "block"]))
+
+
+def _visits(divided: DataFrame) -> DataFrame:
+    """Tiles in which a party of a group's stragglers meets one of its blocks."""
+    rows = divided.where("parties > 0")
     residents = rows.withColumn("party", F.explode(_all("parties"))).withColumn("side", F.lit(0))
     visitors = (
-        rows.where(straggles)
+        rows.where(_STRAGGLES)
         .withColumn("block", F.explode(F.array_except(_all("blocks"), F.array("block"))))
         .withColumns({"party": _home("parties"), "side": F.lit(1)})
     )

@@ -52,6 +52,10 @@ class BitMinHash:
         safe = (r for r in lengths if (1 - self.threshold**r) ** (self.minima // r) < _MISS_CHANCE)
         return max(safe, default=1)
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """The ``SKETCH`` of each text. That of an empty set has only its size to go by."""
         sets = self._shingle_sets(texts)
@@ -71,6 +75,11 @@ class BitMinHash:
         columns = [self._packed(self._minima(sets)), shingles]
         return pa.StructArray.from_arrays(columns, ["signature", "shingles"])
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """The 64-bit hashes of each text's distinct shingles, as a list."""
+        sets = [own.view(np.int64) for own in self._shingle_sets(texts)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The similarity of pairs of signatures, corrected for bits that agree by chance."""
         planes = (left ^ right).reshape(len(left), self.bits, self.minima // 64)
@@ -94,7 +103,7 @@ class BitMinHash:
         sizes = np.diff(bounds)
         codes = pa.array(data.view(np.int64)).dictionary_encode().indices.to_numpy()
         entries = np.sort(owners(bounds) << 32 | codes)
-        threshold = Fraction(self.threshold).limit_denominator()
+        threshold = self.exact_threshold
 
         def passes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             passed = may_be_similar(left, right)

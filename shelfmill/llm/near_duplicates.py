@@ -2,7 +2,8 @@
 
 1. One scan sketches every text, and documents with equal shingle sets get one representative.
 2. Representatives that share a band are compared by the bit counts of their signatures. Those that
-   may be similar form neighbourhoods.
+   may be similar form neighbourhoods. Boilerplate makes large buckets of texts that are otherwise
+   unlike; their members are compared only where they share a rare shingle, which loses no link.
 3. Only the members of neighbourhoods are read again, and linked by their full shingle sets.
 """
 
@@ -15,6 +16,7 @@ from shelfmill.llm.arrays import apply_in_chunks
 from shelfmill.llm.linking import spanning_links
 from shelfmill.llm.lookups import broadcast_if_few, join_groups, row_key
 from shelfmill.llm.minhash import FULL_SET, SKETCH, BitMinHash
+from shelfmill.llm.rare_tokens import groups_by_rare_tokens
 from shelfmill.operators.components import connected_components
 from shelfmill.operators.frames import summarise
 from shelfmill.sources.scratch import materialised, result_only
@@ -97,9 +99,9 @@ def _components(
         )
     )
 
-    neighbours = _neighbourhoods(sets, method, block_members)
+    neighbours = _neighbourhoods(texts, sets, method, block_members)
     full_set = apply_in_chunks(method.full_set, "text", FULL_SET).alias("full_set")
-    wanted = texts.join(broadcast_if_few(neighbours.select("id")), "id", "left_semi")
+    wanted = _texts_of(neighbours, texts)
     full_sets = materialised(wanted.select("id", full_set).select("id", "full_set.*").distinct())
     roots = connected_components(spanning_links(neighbours, full_sets, method.is_similar))
 
@@ -117,11 +119,23 @@ def _components(
     )
 
 
-def _neighbourhoods(sets: DataFrame, method: BitMinHash, block_members: int) -> DataFrame:
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_few(members.select("id")), "id", "left_semi")
+
+
+def _neighbourhoods(
+    texts: DataFrame, sets: DataFrame, method: BitMinHash, block_members: int
+) -> DataFrame:
     """The sets that may have a similar one, in groups between which no pair may be similar."""
     share = F.lit(1 / block_members)
+    shingles = apply_in_chunks(method.shingles, "text", "array<long>").alias("tokens")
+
+    def regroup(members: DataFrame) -> DataFrame:
+        own_sets = _texts_of(members, texts).select("id", shingles)
+        return groups_by_rare_tokens(own_sets, method.exact_threshold).withColumn("share", share)
+
     buckets = sets.select("id", F.explode("bands").alias("group"), share.alias("share"))
-    links = spanning_links(buckets, sets.select("id", "signature"), method.may_be_similar)
+    links = spanning_links(buckets, sets.select("id", "signature"), method.may_be_similar, regroup)
     ends = connected_components(links).selectExpr(
         "explode(array(node, root)) AS id", "root AS group"
     )

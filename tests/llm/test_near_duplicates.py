@@ -1,6 +1,8 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from shelfmill.llm.arrays import byte_view
 from shelfmill.llm.minhash import BitMinHash
 from shelfmill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from shelfmill.llm.queries import near_duplicates, read_table
+from shelfmill.llm.rare_tokens import groups_by_rare_tokens
 from tests.llm.samples import broadcast_rows, documents, prose
 
 
@@ -54,6 +57,43 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
     assert 5 < sum(row.kept for row in found) <= 25
 
 
+def test_buckets_crowded_by_boilerplate_are_regrouped_and_lose_no_link(spark):
+    footer = prose(110, "footer")
+    pages = [f"{prose(10 + seed // 2, seed)} {footer}" for seed in range(90)]
+    revised = [edited(page, 1 + seed % 3, seed) for seed, page in enumerate(pages[::3])]
+    rows = [*enumerate(reversed([*pages, *revised, footer, None])), (2, revised[-1])]
+    spy = patch("shelfmill.llm.near_duplicates.groups_by_rare_tokens", wraps=groups_by_rare_tokens)
+    with spy as regrouping:
+        found = find_near_duplicates(documents(spark, rows), block_members=4).collect()
+    assert regrouping.called
+    assert Counter(map(tuple, found)) == brute_force(rows, 5)
+
+
+def rare_token_groups(spark, sets, threshold):
+    rows = [(number, sorted(tokens)) for number, tokens in enumerate(sets)]
+    table = spark.createDataFrame(rows, "id long, tokens array<long>")
+    groups = defaultdict(set)
+    for number, group in groups_by_rare_tokens(table, threshold).collect():
+        groups[number].add(group)
+    return groups
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_all_similar_sets_share_a_group_of_a_rare_token(spark, threshold):
+    chance = random.Random(5)
+    sets = [set(chance.sample(range(12), chance.randint(1, 11))) for _ in range(300)]
+    sets += [set(range(100, 110)), set(range(100, 108)), set(range(200, 209)), set(range(201, 210))]
+    groups = rare_token_groups(spark, sets, threshold)
+    for (one, left), (other, right) in combinations(enumerate(sets), 2):
+        assert len(left & right) < threshold * len(left | right) or groups[one] & groups[other]
+
+
+def test_boilerplate_alone_forms_no_group(spark):
+    sets = [{*range(85), *range(100 * page, 100 * page + 15)} for page in range(1, 200)]
+    groups = rare_token_groups(spark, [*sets, sets[0] | {-1}, set()], Fraction(4, 5))
+    assert set(groups) == {0, len(sets)}
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words = [f"w{number}" for number in range(104)]
     long = prose(200_000, "long")
