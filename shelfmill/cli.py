@@ -100,7 +100,7 @@ def _report(spark: SparkSession, settings: Settings, options: argparse.Namespace
     if not options.output:
         rows.show(truncate=False)
     elif options.format == "csv":
-        write_csv(rows, options.output, mode="errorifexists")
+        write_csv(rows, options.output)
     else:
         rows.write.parquet(options.output)
 

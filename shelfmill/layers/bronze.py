@@ -15,13 +15,16 @@ from shelfmill.operators.frames import literal_rows, spread_and_count
 from shelfmill.plans.spec import TableSpec
 from shelfmill.plans.tables import ALL_TABLES, ITEM, STORE_SALES
 from shelfmill.sources.csv_files import ROWS_PER_FILE, Dialect, read_csv, write_csv
+from shelfmill.sources.editions import new_edition
 from shelfmill.sources.files import Location, require_apart
 from shelfmill.sources.raw import RawSources
 from shelfmill.sources.receipts import (
+    OUTDATED_FILE,
     Attempt,
     IncompleteOutput,
     Receipt,
     counted,
+    mark_outdated,
     read_receipt,
     write_receipt,
 )
@@ -72,6 +75,9 @@ def land_table(
     The tier is met by bounding the rows per file, so a large source needs no shuffle and gets as
     many files as its rows and ``source_bytes`` call for. With ``verify``, the written rows are
     counted by reading them back and not on their way out.
+
+    If the landing fails, the earlier files stay, but are marked so that Silver does not take them
+    for the new delivery.
     """
     spark = rows.sparkSession
     folder = f"{bronze_dir}/{name}"
@@ -80,12 +86,14 @@ def land_table(
     files = max(file_tier(rows_in), source_bytes / SOURCE_BYTES_PER_FILE)
     rows_per_file = min(ceil(max(rows_in, 1) / files), ROWS_PER_FILE)
     landed, written = counted(as_landed(rows))
-    write_csv(landed, folder, rows_per_file)
-    rows_out = read_csv(spark, folder, ddl(columns)).count() if verify else written.get["rows"]
-    if rows_out != rows_in:
-        raise IncompleteOutput(f"{folder} holds {rows_out} of {rows_in} rows")
-    receipt = Receipt(BRONZE, name, columns, rows_in, rows_out, attempt or Attempt())
-    write_receipt(spark, folder, receipt)
+    mark_outdated(spark, folder)
+    with new_edition(spark, folder) as draft:
+        write_csv(landed, draft, rows_per_file)
+        rows_out = read_csv(spark, draft, ddl(columns)).count() if verify else written.get["rows"]
+        if rows_out != rows_in:
+            raise IncompleteOutput(f"the draft of {folder} holds {rows_out} of {rows_in} rows")
+        receipt = Receipt(BRONZE, name, columns, rows_in, rows_out, attempt or Attempt())
+        write_receipt(spark, draft, receipt)
     log.info("bronze %s: %d rows landed in %s", name, rows_out, folder)
     return receipt
 
@@ -105,11 +113,11 @@ def open_foreign_bronze(
     """Like ``open_bronze``, for plain CSV files that another job has landed.
 
     The columns come from the header, and the rows have to be counted. A folder in which a Spark or
-    Hadoop job has left its working files is refused.
+    Hadoop job has left its working files is refused, and so is an outdated one.
     """
     folder = f"{bronze_dir}/{name}"
     location = Location(spark, folder)
-    if not location.exists() or location.find("_temporary"):
+    if not location.exists() or any(map(location.find, ("_temporary", OUTDATED_FILE))):
         raise IncompleteOutput(f"there is no completely written Bronze table in {folder}")
     if read_receipt(spark, folder):
         return open_bronze(spark, bronze_dir, name)

@@ -52,8 +52,8 @@ def load_table(
         if rows_read != rows_in:
             raise IncompleteOutput(f"{rows_in} rows were delivered, but {rows_read} were read")
         if quarantine_dir:
-            rejected = Cleanser(delivery, spec).rejected()
-            rejected.write.parquet(f"{quarantine_dir}/{spec.name}", mode="overwrite")
+            with new_edition(spark, f"{quarantine_dir}/{spec.name}") as quarantine:
+                Cleanser(delivery, spec).rejected().write.parquet(quarantine)
         receipt = Receipt(
             SILVER, spec.name, spec.column_types, rows_in, rows_out, attempt, text_bytes=text_bytes
         )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.functions.text import ddl
 from shelfmill.operators.frames import literal_rows
+from shelfmill.sources.editions import new_edition
 from shelfmill.sources.files import Location
 from shelfmill.sources.receipts import counted
 
@@ -21,7 +23,7 @@ class BatchTable:
 
     A batch owns its folder and counts only once it is marked complete. Writing it again replaces
     exactly its own rows, even if they now fall into other partitions, and never touches those of
-    another batch.
+    another batch. The earlier rows stay in force until the new ones are complete.
 
     Attributes:
         columns: The columns with their SQL types, ``partition_by`` among them.
@@ -64,8 +66,10 @@ class BatchTable:
             # This gives few files per partition, yet shares a hot partition among many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         rows, written = counted(rows)
-        rows.write.parquet(folder, mode="overwrite", partitionBy=self.partition_by)
-        self._marker(folder).touch()
+        is_rewrite = Location(self.spark, folder).exists()
+        with new_edition(self.spark, folder) if is_rewrite else nullcontext(folder) as target:
+            rows.write.parquet(target, partitionBy=self.partition_by)
+            self._marker(target).touch()
         return written.get["rows"]
 
     def _batch(self, batch_no: int) -> str:

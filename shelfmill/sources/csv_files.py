@@ -52,9 +52,9 @@ class Dialect(StrEnum):
 
 
 def write_csv(
-    rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, mode: str = "overwrite"
+    rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, mode: str = "errorifexists"
 ) -> None:
-    """Replace the folder's content with the rows or, with mode ``append``, add to it."""
+    """Write the rows to a new folder or, with mode ``append``, add them to an existing one."""
     writer = rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
     writer.save(folder, format="csv", mode=mode)
 

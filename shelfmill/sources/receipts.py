@@ -1,7 +1,7 @@
 """Receipts: the proof that an output folder is complete, and the audit of the job that wrote it.
 
-A receipt is written into a new or cleared folder after its data has been checked. So a
-half-written or rejected folder never has one.
+A receipt is written into a new folder after its data has been checked. So a half-written or
+rejected folder never has one.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from shelfmill.functions.text import ddl
 from shelfmill.sources.files import Location
 
 RECEIPT_FILE = "_receipt.json"
+OUTDATED_FILE = "_outdated"
 
 
 class IncompleteOutput(RuntimeError):
@@ -67,10 +68,16 @@ def write_receipt(spark: SparkSession, folder: str, receipt: Receipt) -> None:
     Location(spark, f"{folder}/{RECEIPT_FILE}").create_json(asdict(receipt))
 
 
+def mark_outdated(spark: SparkSession, folder: str) -> None:
+    """Void the folder's receipt, if it has one, and leave its data as it is."""
+    if Location(spark, f"{folder}/{RECEIPT_FILE}").exists():
+        Location(spark, f"{folder}/{OUTDATED_FILE}").touch()
+
+
 def read_receipt(spark: SparkSession, folder: str) -> Receipt | None:
-    """The folder's receipt, or None if the folder is missing or incomplete."""
+    """The folder's receipt, or None if the folder is missing, incomplete or outdated."""
     file = Location(spark, f"{folder}/{RECEIPT_FILE}")
-    if not file.exists():
+    if not file.exists() or Location(spark, f"{folder}/{OUTDATED_FILE}").exists():
         return None
     stored = file.read_json()
     return Receipt(**{**stored, "attempt": Attempt(**stored["attempt"])})

@@ -13,6 +13,7 @@ from shelfmill.loads.history import as_history
 from shelfmill.loads.monthly import MonthlySales
 from shelfmill.operators.frames import literal_rows
 from shelfmill.plans.tables import CATALOG_SALES, STORE_SALES
+from shelfmill.sources.batch_table import BatchTable
 from tests.support import assert_same_rows, delivery, tuples
 
 
@@ -53,6 +54,18 @@ def test_half_written_and_corrected_batches_leave_no_doubles(spark, days, tmp_pa
     assert_same_rows(line_counts(table), [("2022-02", 1, 1)])
 
 
+def test_a_failed_rewrite_leaves_the_batch_in_force(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), {"id": "bigint"})
+    table.write(1, spark.range(2))
+    with pytest.raises(PySparkException, match="disk full"):
+        failing = spark.range(2).select(F.raise_error("disk full").cast("long").alias("id"))
+        table.write(1, failing.repartition(2))
+    assert_same_rows(table.read(), [(0, 1), (1, 1)])
+    table.write(1, spark.range(5, 6))
+    assert_same_rows(table.read(), [(5, 1)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(5, 1)])
+
+
 def order_lines(spark, *lines):
     names = ("cs_order_number", "load_date", "cs_net_paid")
     return delivery(spark, CATALOG_SALES, *(dict(zip(names, line)) for line in lines))

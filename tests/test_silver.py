@@ -15,7 +15,7 @@ from shelfmill.plans.tables import CUSTOMER, FACTS, ITEM, ITEM_WITH_CURRENT, REA
 from shelfmill.sources.csv_files import Dialect
 from shelfmill.sources.editions import superseded_editions
 from shelfmill.sources.raw import read_source
-from shelfmill.sources.receipts import RECEIPT_FILE, IncompleteOutput
+from shelfmill.sources.receipts import OUTDATED_FILE, RECEIPT_FILE, IncompleteOutput
 from shelfmill.sources.silver_store import SilverStore
 from tests.support import assert_same_rows, configured, delivery, stated
 
@@ -96,6 +96,33 @@ def test_a_rejected_landing_fails_the_table(spark, tmp_path, monkeypatch):
         run_silver(spark, bronze, silver, [REASON])
 
 
+@pytest.mark.parametrize("foreign", [None, Dialect.RFC_4180])
+def test_a_failed_landing_spares_the_earlier_files_but_voids_them(spark, tmp_path, foreign):
+    bronze, silver = tmp_path / "bronze", str(tmp_path / "silver")
+    two_rows = delivery(spark, REASON, {}, {"r_reason_sk": "2"})
+    land_table(delivery(spark, REASON, {}), "reason", str(bronze))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(IncompleteOutput):
+        patch.setattr(bronze_layer, "as_landed", lambda rows: rows.where("r_reason_sk = '2'"))
+        land_table(two_rows, "reason", str(bronze))
+    with pytest.raises(JobFailed, match="silver job for reason"):
+        run_silver(spark, str(bronze), silver, [REASON], foreign=foreign)
+
+    (bronze / "reason" / OUTDATED_FILE).unlink()
+    run_silver(spark, str(bronze), silver, [REASON], foreign=foreign)
+    assert_same_rows(SilverStore(spark, silver).read(REASON).select("r_reason_sk"), [("1",)])
+    land_table(two_rows, "reason", str(bronze))
+    assert run_silver(spark, str(bronze), silver, [REASON], foreign=foreign)[0].rows_out == 2
+
+
+def test_a_reload_keeps_the_earlier_quarantine(spark, tmp_path):
+    silver, quarantine = str(tmp_path / "silver"), str(tmp_path / "quarantine")
+    for count in (1, 2):
+        faulty = delivery(spark, REASON, *[{"r_reason_sk": None}] * count)
+        load_table(faulty, count, REASON, silver, quarantine_dir=quarantine)
+    editions = [*superseded_editions(spark, f"{quarantine}/reason"), f"{quarantine}/reason"]
+    assert [spark.read.parquet(edition).count() for edition in editions] == [1, 2]
+
+
 # The damage is made up: a record cut off, one with a field too many, and a lost record.
 @pytest.mark.parametrize("damage", [lambda r: r[:-11], lambda r: f"{r},1", lambda _: ""])
 @pytest.mark.parametrize("spec", [STORE_SALES, CUSTOMER], ids=lambda spec: spec.name)
