@@ -3,7 +3,9 @@
 The method is from Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document
 Fingerprinting" (2003). Both sides hash their runs of a few words and keep the least hash of every
 sliding window. Equal passages keep the same hash at the same place, so joining the fingerprints
-misses none. Each hit is then extended to the whole passage and compared word by word.
+misses none. Each hit is then extended to a whole passage, which is looked up word for word. However
+many passages share a fingerprint, as those of templated questions do, a hit is extended only once
+for each place that the fingerprint can have in a passage.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -100,17 +102,30 @@ def _hits(
     windows = _windows(passages, gram_words)
     index = _index(passages, windows, gram_words)
     width = 2 + F.size("item_ids") + F.octet_length(F.array_join("passage", "")) / 100
-    side = Side(index, "fingerprint", "left", small=are_few(passages, weight=width))
+    small = are_few(passages, weight=width)
 
+    texts = documents.select(
+        row_key(id_column, text_column).alias("row_key"), _words(text_column).alias("words")
+    )
+    fingerprints = _fingerprints(texts, windows, passage_words)
+    probes = fingerprints if small else _sieved(fingerprints, index)
+    extended = _extended(
+        join_side(probes, Side(index, "fingerprint", "left", small), ["row_key", "place"])
+    )
+    known = Side(passages, "passage", "left", small)
+    compared = join_side(extended if small else materialised(extended), known, ["row_key", "start"])
+    return compared.where("is_roll_call OR item_ids IS NOT NULL").drop("passage")
+
+
+def _fingerprints(texts: DataFrame, windows: dict[int, int], passage_words: int) -> DataFrame:
+    """Each text's fingerprints with the words around them, after one row that matches nothing."""
     marks = [winnow(F.col("words"), gram, window) for gram, window in windows.items()]
     roll_call = F.array(F.lit(None).cast("long"))
     matches_nothing = F.xxhash64("row_key").bitwiseOR(1)
-    marked = documents.select(
-        row_key(id_column, text_column).alias("row_key"), _words(text_column).alias("words")
-    ).withColumn("marks", F.concat(roll_call, *marks))
+    marked = texts.withColumn("marks", F.concat(roll_call, *marks))
     place = F.col("mark").bitwiseAND(_PLACE_BITS).cast("int")
     context_start = F.greatest(place - max(windows.values()) + 1, F.lit(0))
-    fingerprints = marked.withColumn("mark", F.explode_outer("marks")).select(
+    return marked.withColumn("mark", F.explode_outer("marks")).select(
         "row_key",
         F.size("words").cast("long").alias("n_words"),
         F.col("mark").isNull().alias("is_roll_call"),
@@ -120,18 +135,19 @@ def _hits(
         F.slice("words", context_start + 1, 2 * passage_words).alias("context"),
     )
 
+
+def _extended(hits: DataFrame) -> DataFrame:
+    """The document's own words where a hit says that a ``passage`` may stand."""
     start = F.col("place") - F.col("lead")
     offset = F.greatest(start - F.col("context_start"), F.lit(0))
-    extends = (start >= 0) & (F.slice("context", offset + 1, F.size("passage")) == F.col("passage"))
-    probes = fingerprints if side.small else _sieved(fingerprints, index)
-    joined = join_side(probes, side, spread_by=["row_key", "place"])
-    return joined.where(F.col("is_roll_call") | (F.col("lead").isNotNull() & extends)).select(
+    passage = F.slice("context", offset + 1, F.col("length"))
+    return hits.where(F.col("is_roll_call") | (start >= 0)).select(
         "row_key",
         "n_words",
         "is_roll_call",
-        "item_ids",
+        passage.alias("passage"),
         start.alias("start"),
-        (start + F.size("passage")).alias("stop"),
+        (start + F.size(passage)).alias("stop"),
     )
 
 
@@ -168,18 +184,18 @@ def _windows(passages: DataFrame, gram_words: int) -> dict[int, int]:
 
 
 def _index(passages: DataFrame, windows: dict[int, int], gram_words: int) -> DataFrame:
-    """Each passage with the ``fingerprint`` of its first window, which follows ``lead`` words."""
+    """Each ``fingerprint`` of a first window, after ``lead`` of its passage's ``length`` words."""
     own_gram = F.least(F.size("passage"), F.lit(gram_words))
     first_marks = [
         F.when(own_gram == gram, F.get(winnow(F.col("passage"), gram, window), 0))
         for gram, window in windows.items()
     ]
-    return passages.withColumn("mark", F.coalesce(*first_marks)).select(
+    entries = passages.withColumn("mark", F.coalesce(*first_marks)).select(
         _fingerprint(F.col("mark")).alias("fingerprint"),
         F.col("mark").bitwiseAND(_PLACE_BITS).cast("int").alias("lead"),
-        "passage",
-        "item_ids",
+        F.size("passage").alias("length"),
     )
+    return entries.distinct()
 
 
 def _words(text_column: str) -> Column:

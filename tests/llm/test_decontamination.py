@@ -62,6 +62,22 @@ def test_odd_rows(spark):
     check(spark, rows, items)
 
 
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_templated_items_are_told_apart(spark, limit):
+    stem = prose(9, "stem")
+    items = [(number, f"{stem} q{number}") for number in range(2000)]
+    rows = [(number, f"so {stem} q{number * 100} end") for number in range(40)] + [(40, stem)]
+    with broadcast_rows(spark, limit):
+        found = check(spark, rows, items)
+    assert sorted(len(row.item_ids) for row in found) == [0] * 21 + [1] * 20
+
+
+def test_a_text_may_end_within_a_longer_item(spark):
+    words = prose(10, "item").split()
+    items = [(count, " ".join(words[:count])) for count in (5, 7, 10)]
+    check(spark, [(count, " ".join(words[:count])) for count in range(11)], items)
+
+
 def test_empty_tables(spark):
     check(spark, [], [(1, "some item")])
     check(spark, [(1, "some text")], [])
