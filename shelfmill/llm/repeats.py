@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.llm.arrays import byte_view, chunks, owners, run_bounds, whole_groups
+from shelfmill.llm.expressions import let
 from shelfmill.llm.lookups import broadcast_if_few, join_groups, row_key
 from shelfmill.llm.pieces import SHORTEST_ANCHOR, cut_pieces
 from shelfmill.llm.suffix_array import suffix_arrays
@@ -211,7 +212,9 @@ def _outside(data: Column, spans: Column) -> Column:
     """The bytes between the spans. Only strings can be joined in one pass, hence the hex."""
     starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
     stops = F.array_append(spans["start"].cast("array<int>"), F.length(data))
-    parts = F.zip_with(
-        starts, stops, lambda start, stop: F.hex(data.substr(start + 1, stop - start))
-    )
-    return F.unhex(F.array_join(parts, ""))
+
+    def parts(own: Column) -> Column:
+        return F.zip_with(starts, stops, lambda at, stop: F.hex(own.substr(at + 1, stop - at)))
+
+    # Each reading of a binary column copies all its bytes, so it is read once for all spans.
+    return F.unhex(F.array_join(let(data, parts), ""))

@@ -99,5 +99,11 @@ def test_crowded_anchors_are_cut_again_and_lose_nothing(spark):
         check(spark, rows, 40, most_pieces=4)
 
 
+def test_a_long_text_with_thousands_of_spans(spark):
+    chance = random.Random(9)
+    footer = prose(20, "footer")[:45]
+    check(spark, [(1, footer.join(chance.randbytes(20).hex() for _ in range(3000)))], 40)
+
+
 def test_empty_table(spark):
     check(spark, [], 200)
