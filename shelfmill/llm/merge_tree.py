@@ -5,6 +5,7 @@ node holds the lesser of its children, so the root names the leftmost pair of lo
 changes three leaves, and a word of n symbols costs n log n.
 """
 
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,8 +15,9 @@ from shelfmill.llm.arrays import bounds_of, ranges
 
 _NO_MERGE = 1 << 62
 _GONE = -1
-# Words up to this length are many, and their trees advance together as rows of an array.
-_LONGEST_IN_STEP = 32
+# The trees of words of like length advance together as rows of an array, if they are this many.
+_FEWEST_IN_STEP = 64
+_MOST_CELLS = 1 << 19
 
 
 class Merges:
@@ -30,27 +32,37 @@ class Merges:
     def apply(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge within each word until no pair has a rank. Gives the new symbols and bounds."""
         symbols, lengths = symbols.astype(np.int64), np.diff(bounds)
-        for bits in range(1, _LONGEST_IN_STEP.bit_length()):
-            words = np.flatnonzero((lengths - 1) >> (bits - 1) == 1)
-            places = ranges(bounds[words], lengths[words])
-            rows = np.full((len(words), 2 << bits), _GONE)
-            filled = np.arange(2 << bits) < lengths[words, None]
-            rows[filled] = symbols[places]
-            self._merge_rows(rows, bits)
-            symbols[places] = rows[filled]
-        for word in np.flatnonzero(lengths > _LONGEST_IN_STEP):
-            own = symbols[bounds[word] : bounds[word + 1]]
-            own[:] = self._merge_word(own.tolist())
+        for bits in range(1, int(lengths.max(initial=1) - 1).bit_length() + 1):
+            alike = np.flatnonzero((lengths - 1) >> (bits - 1) == 1)
+            at_once = max(_MOST_CELLS >> (bits + 1), 1)
+            for first in range(0, len(alike), at_once):
+                words = alike[first : first + at_once]
+                self._merge_alike(symbols, bounds[words], lengths[words], bits)
         remaining = symbols != _GONE
         return symbols[remaining], bounds_of(remaining)[bounds]
 
-    def _merge_word(self, symbols: list[int]) -> list[int]:
+    def _merge_alike(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bits: int
+    ) -> None:
+        """Merge in place within words whose trees have ``bits`` levels below the root."""
+        if len(starts) < _FEWEST_IN_STEP:
+            for start, stop in zip(starts, starts + lengths, strict=True):
+                symbols[start:stop] = self._merge_word(array("q", symbols[start:stop].tobytes()))
+            return
+        places = ranges(starts, lengths)
+        rows = np.full((len(starts), 2 << bits), _GONE)
+        filled = np.arange(2 << bits) < lengths[:, None]
+        rows[filled] = symbols[places]
+        self._merge_rows(rows, bits)
+        symbols[places] = rows[filled]
+
+    def _merge_word(self, symbols: array) -> array:
         count = len(symbols)
         bits = (count - 1).bit_length()
         leaves = 1 << bits
         symbols.append(_GONE)
-        following, preceding = list(range(1, count + 2)), list(range(-1, count))
-        tree = [_NO_MERGE] * (2 * leaves)
+        following, preceding = array("q", range(1, count + 2)), array("q", range(-1, count))
+        tree = array("q", [_NO_MERGE]) * (2 * leaves)
 
         def update(place: int) -> None:
             rank = self._ranks.get(symbols[place] << 32 | symbols[following[place]])

@@ -40,8 +40,9 @@ def merged_by_scanning(word):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 70), max_size=6), st.randoms())
-def test_trees_take_the_leftmost_pair_of_lowest_rank(lengths, chance):
+@given(st.lists(st.integers(0, 70), max_size=6), st.sampled_from([1, 70]), st.integers())
+def test_trees_take_the_leftmost_pair_of_lowest_rank(lengths, words_per_length, seed):
+    lengths, chance = lengths * words_per_length, random.Random(seed)
     words = [chance.choices((0, 1), k=length) for length in lengths]
     symbols, bounds = Merges(PAIRS, range(2, 10)).apply(
         np.array(sum(words, [])), bounds_of(lengths)
@@ -63,6 +64,15 @@ def test_odd_texts_match_the_library_and_come_back(spark, tokenizer, library_ids
         assert (ids, decoded) == (library_ids(text), text or "")
 
 
+def test_scripts_without_spaces_match_the_library(spark, tokenizer, library_ids):
+    chance = random.Random(4)
+    letters = list(map(chr, range(0x3041, 0x3097)))
+    sentences = ("".join(chance.choices(letters, k=chance.randint(5, 90))) for _ in range(3000))
+    text = "。".join(sentences)
+    encoded = documents(spark, [(1, text)]).select(tokenizer.encode("text"))
+    assert encoded.first()[0] == library_ids(text)
+
+
 def test_decoding_what_no_text_encodes_to(spark, tokenizer, library_ids):
     arrays = [None, [], [64, None, -1, 999_999, 65], library_ids("😀")[:1]]
     decoded = literal_rows(spark, zip(arrays), "ids array<int>").select(tokenizer.decode("ids"))
