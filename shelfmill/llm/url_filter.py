@@ -60,7 +60,8 @@ def judge_urls(
 def build_trie(rules: Collection[UrlRule]) -> dict:
     """Nest the rules by host label from the right, and below a host by whole path segment.
 
-    What follows a rule's last slash is kept with its entry, since it need only begin a segment.
+    What follows a rule's last slash need only begin a segment. These rests are filed by their
+    length, so a segment costs one lookup per length, however many rules its folder has.
     Entries are tuples that sort by precedence, and end in the verdict and the rule's name.
     """
     if sum(len(rule.host) + len(rule.path) for rule in rules) > MOST_RULE_CHARACTERS:
@@ -72,7 +73,7 @@ def build_trie(rules: Collection[UrlRule]) -> dict:
         host = host.encode().lower().decode()
         *segments, rest = path.split("/")
         node = root
-        for step in (*reversed(host.split(".")), _ENTRIES, *segments, _ENTRIES):
+        for step in (*reversed(host.split(".")), _ENTRIES, *segments, _ENTRIES, len(rest)):
             node = node.setdefault(step, {})
         entry = (len(host) + len(path), len(host), verdict == BLOCK, verdict, host + path)
         node[rest] = max(entry, node.get(rest, entry))
@@ -91,8 +92,8 @@ def _fitting(root: dict, address: str) -> Iterator[tuple]:
 
 def _fitting_paths(node: dict, segments: list[str]) -> Iterator[tuple]:
     for segment in segments:
-        for rest, entry in node.get(_ENTRIES, {}).items():
-            if segment.startswith(rest):
+        for length, entries in node.get(_ENTRIES, {}).items():
+            if entry := entries.get(segment[:length]):
                 yield entry
         if (node := node.get(segment)) is None:
             return

@@ -54,6 +54,19 @@ def test_the_case_of_a_rule_matters_only_in_its_path(spark):
     assert [row[2:] for row in found] == [("a.org/X", BLOCK), (None, ALLOW)]
 
 
+def test_many_rules_in_one_folder(spark):
+    rules = [UrlRule([ALLOW, BLOCK][n % 2], "a.org", f"/user{n}") for n in range(20_000)]
+    paths = ["/user", "/user7", "/user123x/y", "/user199980", "/user20000"]
+    found = judged(spark, [f"http://a.org{path}" for path in paths], rules)
+    assert [row[2:] for row in found] == [
+        (None, ALLOW),
+        ("a.org/user7", BLOCK),
+        ("a.org/user123", BLOCK),
+        ("a.org/user19998", ALLOW),
+        ("a.org/user2000", ALLOW),
+    ]
+
+
 def test_empty_table(spark):
     assert judged(spark, [], URL_RULES) == []
 
