@@ -76,6 +76,18 @@ class BytePairTokenizer:
         """
         return apply_in_chunks(self._decode, ids, "string")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Each text's packed ``ids``, and the text ``decoded`` from them.
+
+        Encoding and decoding as two columns would take two Python workers for each task.
+        """
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = self._encode_to_bytes(texts)
+            return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+
+        return apply_in_chunks(both_ways, F.make_valid_utf8(text), "ids binary, decoded string")
+
     def _encode_to_lists(self, texts: pa.Array) -> pa.Array:
         packed, bounds = byte_view(self._encode_to_bytes(texts))
         return pa.ListArray.from_arrays(bounds // 4, packed.view("<i4"))

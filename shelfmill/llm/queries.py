@@ -67,11 +67,11 @@ def bpe_round_trip(
     """Each document's number of tokens, and digests of their ids and of the text decoded again."""
     tokenizer = BytePairTokenizer.load(TOKENIZER_FILE, tokenizer_dir)
     documents = read_table(spark, source_dir, "documents")
-    return documents.select("doc_id", tokenizer.encode_packed("text").alias("ids")).select(
+    return documents.select("doc_id", tokenizer.round_trip("text").alias("trip")).selectExpr(
         "doc_id",
-        F.expr("length(ids) DIV 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "length(trip.ids) DIV 4 AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 

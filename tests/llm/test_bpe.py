@@ -79,6 +79,14 @@ def test_decoding_what_no_text_encodes_to(spark, tokenizer, library_ids):
     assert [row[0] for row in decoded.collect()] == ["", "", "ab", "\ufffd"]
 
 
+def test_packed_ids_come_back_in_one_step_or_two(spark, tokenizer, library_ids):
+    table = documents(spark, enumerate([None, "", "é's 😀", prose(300, "packed")]))
+    packed = tokenizer.encode_packed("text")
+    found = table.select("text", packed, tokenizer.decode(packed), tokenizer.round_trip("text"))
+    for text, ids, decoded, trip in found.collect():
+        assert (ids, decoded) == trip == (np.array(library_ids(text), "<u4").tobytes(), text or "")
+
+
 def test_empty_table(spark, tokenizer):
     assert documents(spark, []).select(tokenizer.encode("text")).collect() == []
 
