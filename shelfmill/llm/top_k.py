@@ -27,8 +27,9 @@ from shelfmill.llm.arrays import owners, run_bounds
 from shelfmill.operators.frames import union_all
 from shelfmill.sources.scratch import materialised
 
-# A task scores this many queries against this many rows at a time.
+# A task scores this many queries against this many rows at a time, or fewer if the rows are wide.
 _TILE_QUERIES, _TILE_ROWS = 256, 4096
+_TILE_COMPONENTS = 1 << 22
 # With squared lengths below this bound, no sum of products overflows or falls to ``_NO_SCORE``.
 _LARGEST_SQUARE = 2.0**62
 _NO_SCORE = -(1 << 63) + 1
@@ -75,11 +76,13 @@ def top_inner_products(
     queries = materialised(_usable(queries, id_column, vector_column).distinct())
     count, width = queries.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     blocks = max(1, ceil(8 * count * (width + 3 * k) / block_bytes))
-    block_of = F.pmod(F.xxhash64("id"), blocks)
-    return union_all(
+    block_of = F.pmod(F.xxhash64("id", "vector"), blocks)
+    found = [
         _search(_as_matrix(queries.where(block_of == block).toArrow(), width), rows, k, lists)
         for block in range(blocks)
-    )
+    ]
+    # The vectors of one id may lie in several blocks.
+    return found[0] if blocks == 1 else _ranked(union_all(found), k)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -99,13 +102,7 @@ def _search(queries: _Vectors, rows: DataFrame, k: int, lists: int) -> DataFrame
         def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _scan(batches, _Vectors(*shared_queries.value), choose, k, lists)
 
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        scores = rows.mapInArrow(best_of_task, _SCORES).repartition("query_id")
-        best = scores.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        ranked = best.select(
-            "query_id", F.row_number().over(order).alias("rank"), "vec_id", "score"
-        )
-        return ranked.where(F.col("rank") <= k)
+        return _ranked(rows.mapInArrow(best_of_task, _SCORES), k)
 
     last_places = scan(partial(_list_heads, k=k)).where(F.col("rank") == k)
     known = dict(last_places.select("query_id", "score").collect())
@@ -117,6 +114,16 @@ def _search(queries: _Vectors, rows: DataFrame, k: int, lists: int) -> DataFrame
     return found
 
 
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best ids, each with the best of its scores."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    pairs = scores.repartition("query_id").groupBy("query_id", "vec_id")
+    ranked = pairs.agg(F.max("score").alias("score")).select(
+        "query_id", F.row_number().over(order).alias("rank"), "vec_id", "score"
+    )
+    return ranked.where(F.col("rank") <= k)
+
+
 def _list_heads(parts: np.ndarray, _tile: slice, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The query and row of each list's best entries, with one to spare for the query itself."""
     depth = min(k + 1, parts.shape[2])
@@ -138,9 +145,11 @@ def _scan(
     tiles = [slice(at, at + _TILE_QUERIES) for at in range(0, len(queries.ids), _TILE_QUERIES)]
     nothing = np.zeros((3, 0), np.int64)
     best = [nothing] * len(tiles)
+    width = queries.matrix.shape[1]
+    at_once = min(_TILE_ROWS, ceil(_TILE_COMPONENTS / max(width, 1)))
     for batch in batches:
-        for start in range(0, len(batch), _TILE_ROWS):
-            rows = _as_matrix(pa.table(batch.slice(start, _TILE_ROWS)), queries.matrix.shape[1])
+        for start in range(0, len(batch), at_once):
+            rows = _as_matrix(pa.table(batch.slice(start, at_once)), width)
             for number, tile in enumerate(tiles):
                 parts = _partial_scores(queries.matrix[tile], rows.matrix, lists)
                 query, row = choose(parts, tile)

@@ -45,6 +45,17 @@ def test_odd_rows(spark):
     assert search(spark, usable + odd, usable + odd, 2) == brute_force(usable, usable, 2)
 
 
+def test_the_vectors_of_one_query_id_may_fill_several_blocks(spark):
+    chance = random.Random(7)
+    rows = [(number, [chance.randint(-99, 99) for _ in range(4)]) for number in range(90)]
+    queries = [(0, vector) for _, vector in rows[:30]]
+    best = sorted(
+        (-max(sum(map(mul, query, vector)) for _, query in queries), i) for i, vector in rows[1:]
+    )
+    expected = [(0, rank, i, -score) for rank, (score, i) in enumerate(best[:5], 1)]
+    assert search(spark, queries, rows, 5, block_bytes=1600) == expected
+
+
 def test_empty_tables(spark):
     assert search(spark, [], [(1, [1])], 3) == search(spark, [(1, [1])], [], 3) == []
 
