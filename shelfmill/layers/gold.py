@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from shelfmill.functions.reporting import TOTAL_TYPE, total
 from shelfmill.layers.jobs import GOLD, run_jobs
 from shelfmill.operators.frames import summarise
 from shelfmill.plans.channels import CATALOG, WEB, sales_lines
-from shelfmill.plans.extracts import ALL_EXTRACTS, ExtractSpec, build_extract
+from shelfmill.plans.extracts import ALL_EXTRACTS, ExtractSpec, build_extract, lookup_sizes
 from shelfmill.plans.lake import Lake
 from shelfmill.sources.csv_files import read_csv, write_csv
 from shelfmill.sources.editions import new_edition
@@ -75,6 +76,16 @@ def read_extract(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
     return open_extract(spark, f"{gold_dir}/{name}")[0]
 
 
+def _extracts_at_once(lake: Lake, extracts: Sequence[ExtractSpec]) -> int:
+    """As many as leave each its broadcasts, since every lookup without one shuffles the fact."""
+    at_once = min(len(extracts), CONCURRENT_JOBS)
+    for extract in extracts:
+        # An extract with an unreadable input meets the same error in its job, which names it.
+        with suppress(Exception):
+            at_once = min(at_once, lake.jobs_within_budget(lookup_sizes(lake, extract)))
+    return max(at_once, 1)
+
+
 def run_gold(
     spark: SparkSession,
     silver_dir: str,
@@ -86,7 +97,8 @@ def run_gold(
     """Publish extracts from an existing Silver layer and, with ``verify``, read each one back."""
     require_apart(spark, silver_dir, gold_dir)
     extracts = list(extracts)
-    lake = Lake(spark, silver_dir=silver_dir, concurrent_jobs=min(len(extracts), CONCURRENT_JOBS))
+    at_once = _extracts_at_once(Lake(spark, silver_dir=silver_dir), extracts)
+    lake = Lake(spark, silver_dir=silver_dir, concurrent_jobs=at_once)
     attempt = attempt or Attempt()
 
     def job(extract: ExtractSpec) -> Receipt:
@@ -100,7 +112,7 @@ def run_gold(
             verify=verify,
         )
 
-    return run_jobs(spark, GOLD, job, extracts)
+    return run_jobs(spark, GOLD, job, extracts, at_once)
 
 
 def web_beside_catalog(lake: Lake) -> DataFrame:

@@ -4,8 +4,10 @@ import io
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -98,6 +100,29 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """What the jobs of an action write to shuffles, by an event log that is kept meanwhile."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        address = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), address, settings, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = Path(folder, "events").read_text(encoding="utf-8")
+    return sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', events)))
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
