@@ -1,6 +1,7 @@
 """Storing Silver tables: replacing, auditing, limiting files and noticing damage."""
 
 import os
+from dataclasses import replace
 
 import pytest
 
@@ -17,7 +18,7 @@ from shelfmill.sources.editions import superseded_editions
 from shelfmill.sources.raw import read_source
 from shelfmill.sources.receipts import OUTDATED_FILE, RECEIPT_FILE, IncompleteOutput
 from shelfmill.sources.silver_store import SilverStore
-from tests.support import assert_same_rows, configured, delivery, stated
+from tests.support import assert_same_rows, configured, delivery, shuffled_bytes, stated
 
 
 def load(spark, folder, spec, *changes):
@@ -72,6 +73,20 @@ def test_file_limits_hold_and_lose_no_rows(spark, rough_dir):
         assert table.rows_written == len(stated(rough_dir, f"silver_{table.table_name}"))
 
 
+def test_a_file_limit_costs_no_shuffle(spark, tmp_path):
+    spec = replace(REASON, file_limit=3)
+    reasons = spark.range(0, 1000, 1, 8).selectExpr(*(f"id AS {name}" for name in spec.columns))
+    # Counting the delivery shuffles one number from each task.
+    assert shuffled_bytes(spark, lambda: load_table(reasons, 1000, spec, str(tmp_path))) < 1000
+    stored = SilverStore(spark, str(tmp_path)).read(spec)
+    assert len(stored.inputFiles()) == 3
+    assert_same_rows(stored, [(str(key),) * 3 for key in range(1000)])
+
+    load_table(reasons.coalesce(1), 1000, spec, str(tmp_path))
+    assert len(SilverStore(spark, str(tmp_path)).read(spec).inputFiles()) == 3
+    assert load(spark, tmp_path, spec, {"r_reason_sk": None}) == (1, 1, 0, 0)
+
+
 def test_broadcasts_go_by_the_uncompressed_size_of_the_columns_used(spark, tmp_path):
     load(spark, tmp_path, REASON, *[{"r_reason_desc": "x" * 100_000}] * 20)
     with configured(spark, {BROADCAST_SETTING: "1000000"}):
