@@ -5,13 +5,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmill.functions.text import quoted
 from shelfmill.layers.gold import open_extract
 from shelfmill.layers.jobs import GOLD
 from shelfmill.operators.frames import summarise
+from shelfmill.operators.joins import broadcast_limit
+from shelfmill.operators.sieve import sieve
 from shelfmill.sources.csv_files import write_csv
 from shelfmill.sources.editions import new_edition
 from shelfmill.sources.files import require_apart
 from shelfmill.sources.receipts import Attempt, IncompleteOutput, Receipt, counted, write_receipt
+from shelfmill.sources.scratch import materialised
 
 # A row's copies are made in lots, so that no array grows with the most repeated row.
 _COPIES_PER_LOT = 1024
@@ -24,15 +28,31 @@ class ChangeCounts(NamedTuple):
     deleted: int
 
 
+def _without_unchanged(both: DataFrame, columns: list[str]) -> DataFrame:
+    """Leave out nearly all rows whose gains cancel, shuffling only their 128-bit fingerprints."""
+    # A hash skips nulls, so without the flags a value could move to the next column unnoticed.
+    values = ", ".join(f"{name}, isnull({name})" for name in map(quoted, columns))
+    marked = both.selectExpr(
+        "*", f"xxhash64(1, {values}) AS _high", f"xxhash64(2, {values}) AS _low"
+    )
+    gains = summarise(marked, ["_high", "_low"], _gain="sum(_gain)")
+    changed = materialised(gains.where("_gain != 0").select("_high"))
+    most_bytes = broadcast_limit(both.sparkSession)
+    candidates, _ = sieve(marked, changed, ["_high"], changed.count(), most_bytes)
+    return candidates.drop("_high", "_low")
+
+
 def changes_between(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Each row with its ``change_type``, ``insert`` or ``delete``, once per copy gained or lost.
 
-    Rows are compared exactly in all columns, null being equal to null. One aggregation over both
-    editions finds the changes in both directions.
+    A first pass over both editions sets aside the rows whose fingerprint occurs equally often in
+    each. Only the others are shuffled, and compared exactly in all columns, null being equal to
+    null. A change is missed only if a lost and a gained row agree in all 128 bits.
     """
     columns = later.columns
     both = later.selectExpr("*", "1 AS _gain").unionByName(earlier.selectExpr("*", "-1 AS _gain"))
-    changed = summarise(both, columns, _gain="sum(_gain)").where("_gain != 0")
+    candidates = _without_unchanged(both, columns)
+    changed = summarise(candidates, columns, _gain="sum(_gain)").where("_gain != 0")
     return (
         changed.selectExpr("*", f"explode(sequence(abs(_gain), 1, -{_COPIES_PER_LOT})) AS _due")
         .selectExpr("*", f"explode(sequence(1, least(_due, {_COPIES_PER_LOT}))) AS _copy")

@@ -5,8 +5,9 @@ import pytest
 from shelfmill.layers.changes import changes_between, publish_changes
 from shelfmill.layers.gold import open_extract, publish, read_extract
 from shelfmill.operators.frames import literal_rows
+from shelfmill.operators.joins import BROADCAST_SETTING
 from shelfmill.sources.receipts import IncompleteOutput
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured, shuffled_bytes
 
 SCHEMA = "name string, amount int"
 
@@ -28,6 +29,30 @@ def test_changes_count_copies_and_compare_exactly(spark):
     )
 
 
+def test_unchanged_rows_are_not_shuffled_whole(spark):
+    text = " || ".join(f"sha2(string(id * 8 + {part}), 512)" for part in range(8))
+    earlier, later = (spark.range(n, n + 5000).selectExpr("id", f"{text} AS text") for n in (0, 1))
+
+    def compare():
+        changes = changes_between(earlier, later).drop("text")
+        assert_same_rows(changes, [("delete", 0), ("insert", 5000)])
+
+    text_bytes = 2 * 5000 * 1024
+    assert 0 < shuffled_bytes(spark, compare) < text_bytes / 10
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "200", "1000000"])
+def test_a_value_that_moves_to_another_column_is_a_change(spark, broadcast_bytes):
+    earlier = literal_rows(spark, [("a", None), ("bc", "d"), ("e", "f")], "x string, y string")
+    later = literal_rows(spark, [(None, "a"), ("b", "cd"), ("e", "f")], "x string, y string")
+    with configured(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        assert_same_rows(
+            changes_between(earlier, later),
+            [("delete", "a", None), ("insert", None, "a")]
+            + [("delete", "bc", "d"), ("insert", "b", "cd")],
+        )
+
+
 def test_published_changes_replace_earlier_ones_unless_an_edition_is_damaged(spark, tmp_path):
     monday = edition(spark, tmp_path / "monday", [("a", 1), ("b", 2)])
     tuesday = edition(spark, tmp_path / "tuesday", [("a", 1), ("b", 3), ('"c",\nd', None)])
