@@ -3,10 +3,13 @@
 import pytest
 
 from shelfmill.layers.gold import run_gold
+from shelfmill.layers.run import run_layers
 from shelfmill.layers.silver import run_silver_from_sources
 from shelfmill.plans.extracts import EXTRACTS, SALES, SALES_CATALOG, SALES_WEB, build_extract
 from shelfmill.plans.lake import Lake
-from shelfmill.plans.tables import CUSTOMER, CUSTOMER_ADDRESS, ITEM
+from shelfmill.plans.tables import ALL_TABLES, CUSTOMER, CUSTOMER_ADDRESS, ITEM
+from shelfmill.settings import Settings
+from shelfmill.sources.receipts import Attempt
 from tests.support import assert_same_rows, configured, shuffled_bytes, stated
 
 
@@ -47,3 +50,14 @@ def test_sieved_sales_meet_large_dimensions(spark, rough_dir, silver_dir, monkey
     monkeypatch.setattr(Lake, "memory_size", lambda _, spec, *rest: 1e12 * (spec in large))
     rows = build_extract(Lake(spark, silver_dir=silver_dir), SALES)
     assert_same_rows(rows, stated(rough_dir, "gold_sales"))
+
+
+def test_a_resumed_run_does_not_shuffle_whole_sales(spark, rough_dir, silver_dir, tmp_path):
+    settings = Settings(
+        source_dir=rough_dir, silver_dir=f"{tmp_path}/silver", gold_dir=f"{tmp_path}/gold"
+    )
+    loaded = [spec for spec in ALL_TABLES if spec is not CUSTOMER_ADDRESS]
+    run_silver_from_sources(spark, rough_dir, settings.silver_dir, loaded, Attempt("monday"))
+    moved = shuffled_bytes(spark, lambda: run_layers(spark, settings, "monday"))
+    sales = (SALES, SALES_WEB, SALES_CATALOG)
+    assert moved < sum(shuffled_whole(spark, silver_dir, extract) for extract in sales)
