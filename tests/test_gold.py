@@ -1,12 +1,15 @@
 """What the extracts shuffle once facts are large and their lookups compete for memory."""
 
+import threading
+
 import pytest
 
+from shelfmill.layers import gold
 from shelfmill.layers.gold import run_gold
 from shelfmill.layers.run import run_layers
 from shelfmill.layers.silver import run_silver_from_sources
 from shelfmill.plans.extracts import EXTRACTS, SALES, SALES_CATALOG, SALES_WEB, build_extract
-from shelfmill.plans.lake import Lake
+from shelfmill.plans.lake import BUDGET_SETTING, Lake
 from shelfmill.plans.tables import ALL_TABLES, CUSTOMER, CUSTOMER_ADDRESS, ITEM
 from shelfmill.settings import Settings
 from shelfmill.sources.receipts import Attempt
@@ -61,3 +64,20 @@ def test_a_resumed_run_does_not_shuffle_whole_sales(spark, rough_dir, silver_dir
     moved = shuffled_bytes(spark, lambda: run_layers(spark, settings, "monday"))
     sales = (SALES, SALES_WEB, SALES_CATALOG)
     assert moved < sum(shuffled_whole(spark, silver_dir, extract) for extract in sales)
+
+
+def test_extracts_take_turns_to_keep_their_broadcasts(spark, silver_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Lake, "memory_size", lambda _, spec, *rest: 1e6 * (spec is ITEM))
+    threads = set()
+    monkeypatch.setattr(
+        gold,
+        "build_extract",
+        lambda *given: threads.add(threading.get_ident()) or build_extract(*given),
+    )
+    both = (SALES_WEB, SALES_CATALOG)
+    with configured(spark, {BUDGET_SETTING: "1500000"}):
+        moved = shuffled_bytes(
+            spark, lambda: run_gold(spark, silver_dir, str(tmp_path), both, verify=True)
+        )
+    assert len(threads) == 1
+    assert moved < sum(shuffled_whole(spark, silver_dir, extract) for extract in both) / 2
