@@ -15,7 +15,7 @@ from shelfmill.operators.frames import summarise
 from shelfmill.plans.channels import CATALOG, WEB, sales_lines
 from shelfmill.plans.extracts import ALL_EXTRACTS, ExtractSpec, build_extract, lookup_sizes
 from shelfmill.plans.lake import Lake
-from shelfmill.sources.csv_files import read_csv, write_csv
+from shelfmill.sources.csv_files import layer_compression, read_csv, write_csv
 from shelfmill.sources.editions import new_edition
 from shelfmill.sources.files import require_apart
 from shelfmill.sources.receipts import (
@@ -41,6 +41,7 @@ def publish(
     control_amount: str,
     attempt: Attempt | None = None,
     verify: bool = False,
+    compression: str = "none",
 ) -> Receipt:
     """Replace one extract with the rows, taking their count and control total on the way out.
 
@@ -50,7 +51,7 @@ def publish(
     spark, folder = rows.sparkSession, f"{gold_dir}/{name}"
     observed, written = counted(rows, amount=total(control_amount))
     with new_edition(spark, folder) as draft:
-        write_csv(observed, draft)
+        write_csv(observed, draft, compression=compression)
         rows_out, amount = totals = written.get["rows"], written.get["amount"]
         if verify:
             stored = read_csv(spark, draft, rows.schema)
@@ -110,6 +111,7 @@ def run_gold(
             control_amount=extract.control_amount,
             attempt=attempt,
             verify=verify,
+            compression=layer_compression(spark),
         )
 
     return run_jobs(spark, GOLD, job, extracts, at_once)
@@ -138,5 +140,11 @@ def publish_web_catalog(spark: SparkSession, silver_dir: str, gold_dir: str) ->
     lake = Lake(spark, silver_dir=silver_dir)
     rows_in = lake.silver_count(WEB.sales) + lake.silver_count(CATALOG.sales)
     amount = "coalesce(web_net_paid, 0) + coalesce(catalog_net_paid, 0)"
-    rows = web_beside_catalog(lake)
-    return publish(rows, WEB_CATALOG, gold_dir, rows_in=rows_in, control_amount=amount)
+    return publish(
+        web_beside_catalog(lake),
+        WEB_CATALOG,
+        gold_dir,
+        rows_in=rows_in,
+        control_amount=amount,
+        compression=layer_compression(spark),
+    )

@@ -1,19 +1,22 @@
 """Whole runs: failing, resuming and coping with empty sources."""
 
+import csv
+import gzip
 from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
+from shelfmill.layers.bronze import run_bronze
 from shelfmill.layers.gold import read_extract
 from shelfmill.layers.jobs import JobFailed
 from shelfmill.layers.run import recount, run_layers, settings_below
 from shelfmill.plans.extracts import SALES
 from shelfmill.plans.spec import Field
 from shelfmill.plans.tables import ALL_TABLES, STORE
-from shelfmill.sources.receipts import RECEIPT_FILE, IncompleteOutput
+from shelfmill.sources.receipts import RECEIPT_FILE, Attempt, IncompleteOutput
 from tests.samples import derive
-from tests.support import assert_same_rows, stated, tuples
+from tests.support import assert_same_rows, configured, stated, tuples
 
 
 def data_files(folder):
@@ -43,6 +46,31 @@ def test_a_failed_run_is_resumed_from_what_storage_holds(spark, tiny_dir, tmp_pa
     assert [(r.layer, r.name) for r in redone] == [("silver", "web_site"), ("gold", "sales_web")]
 
 
+def test_a_resumed_run_compresses_its_csv_and_reads_plain_folders(spark, tiny_dir, tmp_path):
+    settings = settings_below(tiny_dir, str(tmp_path))
+    with configured(spark, {"spark.shelfmill.csvCompression": "none"}):
+        run_bronze(spark, tiny_dir, settings.bronze_dir, [STORE], Attempt("monday"))
+    plain = data_files(tmp_path)
+
+    receipts = run_layers(spark, settings, "monday")
+    assert plain and set(tmp_path.rglob("*.csv")) == plain
+    sales = read_extract(spark, settings.gold_dir, "sales")
+    assert_same_rows(sales, stated(tiny_dir, "gold_sales"))
+
+    stored_bytes = text_bytes = 0
+    for receipt in (r for r in receipts if r.layer != "silver" and r.attempt.number == 2):
+        row_count = 0
+        for file in data_files(tmp_path / receipt.layer / receipt.name):
+            with gzip.open(file, "rt", encoding="utf-8", newline="") as text:
+                header, *records = csv.reader(text)
+            assert header == list(receipt.columns)
+            row_count += len(records)
+            stored_bytes += file.stat().st_size
+            text_bytes += len(gzip.decompress(file.read_bytes()))
+        assert row_count == receipt.rows_out
+    assert stored_bytes < text_bytes / 2
+
+
 def test_empty_sources_give_empty_extracts(spark, tiny_dir, tmp_path):
     source_dir = derive(tiny_dir, tmp_path / "raw", lambda _, table: table[:0])
     settings = settings_below(source_dir, str(tmp_path))
