@@ -8,6 +8,7 @@ from shelfmill.layers import gold
 from shelfmill.layers.gold import run_gold
 from shelfmill.layers.run import run_layers
 from shelfmill.layers.silver import run_silver_from_sources
+from shelfmill.operators.joins import BROADCAST_SETTING
 from shelfmill.plans.extracts import EXTRACTS, SALES, SALES_CATALOG, SALES_WEB, build_extract
 from shelfmill.plans.lake import BUDGET_SETTING, Lake
 from shelfmill.plans.tables import ALL_TABLES, CUSTOMER, CUSTOMER_ADDRESS, ITEM
@@ -55,6 +56,15 @@ def test_sieved_sales_meet_large_dimensions(spark, rough_dir, silver_dir, monkey
     assert_same_rows(rows, stated(rough_dir, "gold_sales"))
 
 
+def test_sales_of_popular_items_are_not_shuffled(spark, silver_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Lake, "memory_size", lambda _, spec, *rest: 1e12 * (spec is ITEM))
+    with configured(spark, {BROADCAST_SETTING: "40000"}):
+        moved = shuffled_bytes(
+            spark, lambda: run_gold(spark, silver_dir, str(tmp_path), [SALES_CATALOG])
+        )
+    assert moved < shuffled_whole(spark, silver_dir, SALES_CATALOG) * 2 / 3
+
+
 def test_a_resumed_run_does_not_shuffle_whole_sales(spark, rough_dir, silver_dir, tmp_path):
     settings = Settings(
         source_dir=rough_dir, silver_dir=f"{tmp_path}/silver", gold_dir=f"{tmp_path}/gold"
